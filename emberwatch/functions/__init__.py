@@ -1 +1 @@
-"""Column expressions: the rules for reading numbers, CSV fields and times."""
+"""Column expressions: the rules for reading numbers, CSV fields, times and model inputs."""

@@ -16,6 +16,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A ``timestamp`` as the UTC clock shows it. A cast would show it in the session's zone."""
+    epoch = time_literal(datetime(1970, 1, 1))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))

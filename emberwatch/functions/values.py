@@ -4,13 +4,17 @@ Spark's casts are more forgiving than a survey load should be: they trim white s
 ``NaN`` or ``7d``. These expressions accept plain decimal notation only, and give null otherwise.
 """
 
+import json
 import math
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType
 
-from emberwatch.schemas import BIGINT, DOUBLE
+from emberwatch.schemas import BIGINT, BOOLEAN, DOUBLE
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
@@ -24,6 +28,22 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array. ``lit`` would make one call to the JVM for each element."""
+    text = F.lit(json.dumps(list(values)))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def count_of(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold. None of them may be null."""
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
+
+
 def finite(value: Column) -> Column:
     """The value, or null for NaN and infinities. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < math.inf, value)
@@ -60,6 +80,12 @@ def parse_truncated(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), whole_part).otherwise(truncate(parse_number(text)))
 
 
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """The value that the whole text spells in the type, without cutting off fractions."""
+    parsers = {BIGINT: parse_integer, DOUBLE: parse_number, BOOLEAN: parse_boolean}
+    return parsers[data_type](text) if data_type in parsers else text.try_cast(data_type)
+
+
 def present(value: Column, data_type: DataType) -> Column:
     """The value, with every way of being missing turned into null."""
     return finite(value) if isinstance(data_type, (DoubleType, FloatType)) else value
@@ -76,6 +102,11 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     return parse_truncated(text) if target == BIGINT else parse_number(text)
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -1,4 +1,8 @@
-"""Reports on the decisions that scores lead to, over rows with a 0/1 ``label`` and a ``score``."""
+"""Reports on the decisions that scores lead to.
+
+They take rows with a ``score`` and the ``positives`` and ``negatives`` that have it: score counts,
+or single rows passed through ``as_counts``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.values import percent, ratio_or_zero
-from emberwatch.operators.frames import stack
+from emberwatch.operators.frames import stack, sums
 from emberwatch.operators.quantiles import decile_bins
-from emberwatch.operators.roc import label_counts
+from emberwatch.operators.roc import LABEL_COUNTS
 
 DECISION_THRESHOLD = 0.5
 CONFUSION_COUNTS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
@@ -19,6 +23,11 @@ def decision(probability: Column) -> Column:
     return (probability >= DECISION_THRESHOLD).cast("int")
 
 
+def as_counts(rows: DataFrame) -> DataFrame:
+    """Let each row with a 0/1 ``label`` count for itself, which takes no shuffle."""
+    return rows.withColumns({"positives": F.col("label"), "negatives": 1 - F.col("label")})
+
+
 def confusion_counts(flagged: Column) -> list[Column]:
     """Aggregates for the four cells, over rows that carry ``positives`` and ``negatives``."""
     cells = [
@@ -31,7 +40,7 @@ def confusion_counts(flagged: Column) -> list[Column]:
 
 def classification_report(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Five rows per group: each class's precision, recall and F1, two averages, and accuracy."""
-    sides = rows.groupBy(*by, decision(F.col("score")).alias("decision")).agg(*label_counts())
+    sides = rows.groupBy(*by, decision(F.col("score")).alias("decision")).agg(*sums(LABEL_COUNTS))
     cells = sides.groupBy(*by).agg(*confusion_counts(F.col("decision") == 1))
     hits, false_alarms, misses, passes = (F.col(name) for name in CONFUSION_COUNTS)
     positives, negatives = hits + misses, passes + false_alarms
@@ -65,7 +74,7 @@ def threshold_sweep(rows: DataFrame, by: Sequence[str], percents: Sequence[int])
     for every threshold.
     """
     reaches = [F.when(F.col("score") >= p / 100, p) for p in sorted(percents, reverse=True)]
-    levels = rows.groupBy(*by, F.coalesce(*reaches).alias("_reached")).agg(*label_counts())
+    levels = rows.groupBy(*by, F.coalesce(*reaches).alias("_reached")).agg(*sums(LABEL_COUNTS))
     flagged = F.coalesce(F.col("_reached") >= F.col("threshold_percent"), F.lit(False))
     cells = (
         levels.withColumn("threshold_percent", F.explode(F.lit(list(percents))))

@@ -1,4 +1,4 @@
-"""Small DataFrame helpers, among them the only gates between Python values and Spark rows."""
+"""Small DataFrame helpers, among them the gates between Python values and Spark rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -19,12 +19,21 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """All the rows of a summary that is meant to be small. Fails rather than cut it short."""
-    collected = rows.coalesce(1).take(bound + 1)
+    collected = rows.take(bound + 1)
     if len(collected) > bound:
         raise TooLargeError(f"more than {bound:,} {what}")
     return collected
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of costly parsing, deal out a scan that would leave half of the cores idle.
+
+    A scan with enough splits, as any large table has, is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row.
 
@@ -34,12 +43,27 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its key."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def stack(entries: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each row into one row per entry, with the entry's keys as columns."""
-    structs = [F.struct(*(value.alias(name) for name, value in e.items())) for e in entries]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*(F.struct(*named(entry)) for entry in entries)))
+
+
+def summarize(rows: DataFrame, entries: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One row for each entry of aggregates, all of them from a single pass over the rows."""
+    lines = F.array(*(F.struct(*named(entry)) for entry in entries))
+    return rows.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def sums(names: Iterable[str]) -> list[Column]:
     """Aggregates that add up each of the columns under its own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def counts_where(conditions: Mapping[str, Column]) -> list[Column]:
+    """Aggregates that count the rows meeting each condition, under its key."""
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]

@@ -1,11 +1,27 @@
-"""A many-to-one join that holds up when one key has a large share of the rows."""
+"""Many-to-one joins that hold up when one key has a large share of the rows."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from emberwatch.functions.values import array_literal
+from emberwatch.operators.frames import local_frame
+from emberwatch.schemas import STRING, schema_of
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.005
+# Spark searches a map entry by entry, so only a short one is faster than a join.
+MAX_INLINE_ENTRIES = 512
 
 _VALUE_BYTES = 16
 
@@ -13,7 +29,7 @@ _VALUE_BYTES = 16
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
@@ -24,15 +40,29 @@ def lookup(
     table's rows for those keys, at most ``1 / HOT_KEY_SHARE`` of them, are copied to each.
     """
     if measured_bytes(table) <= broadcast_bytes:
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), list(keys), how)
 
-    frequent = rows.stat.freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = key_hash.isin(frequent)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(every_salt))
-    return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_mapped(
+    rows: DataFrame, name: str, text: Column, mapping: Mapping[str, object], value_type: DataType
+) -> DataFrame:
+    """Add a column with what ``mapping`` holds for each row's text; null where it holds nothing."""
+    if len(mapping) <= MAX_INLINE_ENTRIES:
+        values = array_literal(mapping.values(), value_type.simpleString())
+        inline = F.map_from_arrays(array_literal(mapping, "string"), values)
+        return rows.withColumn(name, F.try_element_at(inline, text))
+    schema = schema_of(_text=STRING, **{name: value_type})
+    entries = local_frame(rows.sparkSession, mapping.items(), schema)
+    return lookup(rows.withColumn("_text", text), entries, ["_text"], "left").drop("_text")
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -24,6 +24,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "broken",
 }
 
 
@@ -87,8 +88,11 @@ def tagged_members(value: Column, keys: Sequence[str]) -> Column:
 
 
 def _with_marked_list(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    return with_column_once(rows, name, F.from_json(marked, f"array<{element_type}>", _STRICT))
+    marked = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    # Spark keeps what it could read of broken JSON. Only the corrupt-record column tells.
+    parsed = F.from_json(marked, f"list array<{element_type}>, broken string", _STRICT)
+    sound_list = F.when(F.col(name)["broken"].isNull(), F.col(name)["list"])
+    return with_column_once(rows, name, parsed).withColumn(name, sound_list)
 
 
 def _only_object(pair: Column) -> Column:

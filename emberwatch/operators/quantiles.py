@@ -7,6 +7,7 @@ position ``k (n - 1) / parts``. Positions are worked out in integers, so roundin
 value across an edge.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,6 +59,20 @@ def quantile_edges(counts: DataFrame, by: Sequence[str], value: str, parts: int)
     )
 
 
+def approx_quantile_edges(
+    rows: DataFrame, by: Sequence[str], value: str, parts: int, rank_error: float
+) -> DataFrame:
+    """Each group's ``row_count`` and inner edges, from one pass over rows with a mergeable sketch.
+
+    An edge is one of the group's values, no more than ``rank_error`` of its rows out of place.
+    """
+    shares = F.lit([no / parts for no in range(1, parts)])
+    edges = F.percentile_approx(value, shares, math.ceil(2 / rank_error))
+    groups = rows.groupBy(*by).agg(edges.alias("_edges"), F.count("*").alias("row_count"))
+    numbered = groups.select(*by, F.posexplode("_edges").alias("edge_no", "edge_value"), "row_count")
+    return numbered.withColumn("edge_no", F.col("edge_no") + 1)
+
+
 def medians(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median_value``: the middle value, or the mean of the two middle ones."""
     middle = quantile_edges(counts, by, value, parts=2).where(F.col("edge_no") == 1)
@@ -87,7 +102,13 @@ def decile_bins(
     )
     closing = F.col("_closing_edges")
     passed = F.sum(closing).over(Window.partitionBy(*by).orderBy("_bin")) - closing
-    return bins.withColumn("decile", (DECILES - passed).cast("int")).drop("_bin", "_closing_edges")
+    numbered = bins.withColumn("decile", (DECILES - passed).cast("int"))
+    # The minimum closes no bin, so it shares its decile with the values just above it.
+    return numbered.groupBy(*by, "row_count_total", "decile").agg(
+        F.min("min_score").alias("min_score"),
+        F.max("max_score").alias("max_score"),
+        *sums(["row_count", *amounts]),
+    )
 
 
 def with_decile(rows: DataFrame, by: str, value: str) -> DataFrame:
@@ -97,7 +118,7 @@ def with_decile(rows: DataFrame, by: str, value: str) -> DataFrame:
     ladders = checkpoint(bins.groupBy(by).agg(ladder))
     steps = [F.get("_ladder", index) for index in range(DECILES)]
     decile = F.coalesce(*(F.when(F.col(value) <= s["max_score"], s["decile"]) for s in steps))
-    return lookup(rows, ladders, by, "left").withColumn("decile", decile).drop("_ladder")
+    return lookup(rows, ladders, [by], "left").withColumn("decile", decile).drop("_ladder")
 
 
 def _with_positions(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:

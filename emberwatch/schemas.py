@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -15,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 INT, BIGINT, DOUBLE, STRING = IntegerType(), LongType(), DoubleType(), StringType()
-TIMESTAMP = TimestampNTZType()
+BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampNTZType()
 
 
 def schema_of(*fields: StructField, **types: DataType) -> StructType:
@@ -63,8 +65,11 @@ SURVEY_FIELDS = (
 EMPLOYEE_ID = "id_funcionario"
 BURNOUT_RISK = "risco_burnout"
 COMMENT_HEADER = "FreeText"
+# Every bronze row carries its place in the order of arrival and the load that brought it.
+ARRIVAL_COLUMNS = ("row_seq", "load_id")
 
-SURVEY_HEADERS = tuple(field.header for field in SURVEY_FIELDS)
+SILVER_NAMES = {field.header: field.name for field in SURVEY_FIELDS}
+SURVEY_HEADERS = tuple(SILVER_NAMES)
 NUMERIC_FIELDS = tuple(field for field in SURVEY_FIELDS if field.data_type != STRING)
 MEASURES = tuple(f.name for f in NUMERIC_FIELDS if f.name not in (EMPLOYEE_ID, BURNOUT_RISK))
 DECIMAL_MEASURES = tuple(field.name for field in SURVEY_FIELDS if field.data_type == DOUBLE)
@@ -99,10 +104,23 @@ PREDICTIONS = schema_of(
     predicted_at=TIMESTAMP,
     model_id=BIGINT,
     message_id=BIGINT,
+    raw_message=STRING,
     file_name=STRING,
     line_no=BIGINT,
 )
 
+# What a prediction file holds. Its batch_id and line_no name the line that was scored.
+PREDICTION_FILE = schema_of(
+    batch_id=BIGINT,
+    line_no=BIGINT,
+    id_funcionario=BIGINT,
+    raw_text=STRING,
+    probability=DOUBLE,
+    prediction=INT,
+    raw_features=STRING,
+    predicted_at=TIMESTAMP,
+)
+
 BUCKET_OBJECTS = schema_of(
     object_id=BIGINT, object_name=STRING, last_modified=TIMESTAMP, header_line=STRING
 )
@@ -110,6 +128,9 @@ SURVEY_LINES = schema_of(object_id=BIGINT, line_no=BIGINT, line_text=STRING)
 DELIVERIES = schema_of(
     message_id=BIGINT, employee_key=BIGINT, published_at=TIMESTAMP, payload=BinaryType()
 )
+INGEST_LOG = schema_of(
+    message_id=BIGINT, payload_kind=STRING, raw_message=STRING, key_count=INT, json_line=STRING
+)
 BATCH_LINES = schema_of(batch_id=BIGINT, line_no=BIGINT, line_text=STRING)
 SCORER_CALLS = schema_of(
     call_id=BIGINT, called_at=TIMESTAMP, request_body=STRING, http_status=INT, response_body=STRING
@@ -136,3 +157,15 @@ MODEL_VERSIONS = schema_of(
     hours_weight=DOUBLE,
 )
 MODEL_WEIGHTS = schema_of(model_id=BIGINT, feature_name=STRING, category=STRING, weight=DOUBLE)
+TRAINING_RUNS = schema_of(
+    run_id=STRING,
+    model_name=STRING,
+    model_id=BIGINT,
+    created_at=TIMESTAMP,
+    test_share=DOUBLE,
+    seed=BIGINT,
+    synthetic_data=BOOLEAN,
+    train_rows=BIGINT,
+    test_rows=BIGINT,
+    roc_auc=DOUBLE,
+)

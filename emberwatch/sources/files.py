@@ -7,6 +7,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A CSV dialect in which all text reads back as it was: null is an empty field, and "" is "".
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+CSV_READ_OPTIONS = _CSV_DIALECT | {
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    # The reader takes "" for null unless null is given a spelling that no value has.
+    "nullValue": uuid.uuid4().hex,
+}
+# A file with quoted line breaks cannot be split, so none may grow beyond one task's work.
+CSV_WRITE_OPTIONS = _CSV_DIALECT | {"maxRecordsPerFile": "1000000"}
+
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path. Spark takes every path it reads as a pattern."""
@@ -40,11 +59,6 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().toString() if len(matches) else None
 
-    def size(self) -> tuple[int, int]:
-        """The number of files at any depth, and their bytes."""
-        summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     @contextmanager
     def staged(self) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to this location if the block succeeds.

@@ -15,11 +15,17 @@ from pyspark.sql.types import StructType
 
 from emberwatch.errors import MissingInputError, SchemaMismatchError
 from emberwatch.operators.frames import local_frame
-from emberwatch.sources.files import Location, escape_glob
+from emberwatch.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Location, escape_glob
+
+FILES_PER_BATCH = 200
 
 _VERSIONS = "v" + "[0-9]" * 6
 _VISIBLE = "[^_.]*"
-_ROW_GROUP_BYTES = 128 * 2**20
+
+
+def new_commit() -> str:
+    """A name for a write that no other write has."""
+    return uuid.uuid4().hex
 
 
 class Table:
@@ -36,15 +42,22 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self._location = Location(spark, path)
-        self._declared = schema
+        self._schema = schema
         self.path = self._location.path
 
+    @classmethod
+    def of(cls, rows: DataFrame, path: str) -> "Table":
+        """Make the rows the content of the table at the path, and return the table."""
+        table = cls(rows.sparkSession, path, rows.schema)
+        table.replace(rows)
+        return table
+
     @property
     def schema(self) -> StructType | None:
         """The declared or stored columns; None while neither exists."""
-        if self._declared is None and self.exists():
+        if self._schema is None and self.exists():
             return self.read().schema
-        return self._declared
+        return self._schema
 
     def with_default_schema(self, schema: StructType) -> "Table":
         """This table, declared with ``schema`` unless it has its columns already."""
@@ -59,21 +72,22 @@ class Table:
         return self._location.count_matches(f"{_VERSIONS}/{escape_glob(commit)}") > 0
 
     def commit_count(self) -> int:
-        """How many writes have ever completed."""
-        return self._location.count_matches(f"{_VERSIONS}/{_VISIBLE}")
+        """How many writes make up the table's present content."""
+        current = self._current()
+        return 0 if current is None else Location(self.spark, current).count_matches(_VISIBLE)
 
-    def read(self, spread_by: Sequence[str] = ()) -> DataFrame:
-        """The rows as of now; none if the table is declared but not yet written.
+    def is_empty(self) -> bool:
+        """Whether the table is absent or has no rows."""
+        return not self.exists() or self.read().isEmpty()
 
-        Before costly per-row work, name well-spread columns in ``spread_by``: a table too small
-        to give every core a split of its own is then dealt out by them. A large one is left as is.
-        """
+    def read(self) -> DataFrame:
+        """The rows as of now; none if the table is declared but not yet written."""
         current = self._current()
         if current is not None:
-            return self._spread(self._load(current), current, spread_by)
-        if self._declared is None:
+            return self._load(current)
+        if self._schema is None:
             raise MissingInputError(f"there is no table at {self.path}")
-        return local_frame(self.spark, [], self._declared)
+        return local_frame(self.spark, [], self._schema)
 
     def read_commit(self, commit: str) -> DataFrame:
         """The rows of one named write."""
@@ -82,18 +96,19 @@ class Table:
             raise MissingInputError(f"{self.path} has no commit {commit}")
         return self._load(folder)
 
-    def stream(self, batch_files: int | None = None, spread_by: Sequence[str] = ()) -> DataFrame:
-        """The rows and later appends as a stream, of at most ``batch_files`` files per batch."""
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The rows and later appends as a stream, of at most ``batch_size`` files per batch.
+
+        Replacing the table makes its rows new to the stream, so do that only to unfollowed tables.
+        """
         current = self._current()
         if current is None:
             raise MissingInputError(f"there is no table at {self.path}")
-        reader = self.spark.readStream.options(**self._options_for(current))
-        if batch_files is not None:
-            reader = reader.option("maxFilesPerTrigger", batch_files)
+        options = self._options_for(current) | {"maxFilesPerTrigger": batch_size or FILES_PER_BATCH}
         # A file stream takes a single file only in the form of a pattern.
         parent, _, name = escape_glob(current).rpartition("/")
         pattern = f"{parent}/{{{name}}}" if self._location.is_file() else f"{parent}/{name}"
-        return self._spread(reader.load(pattern, self.file_format, self.schema), current, spread_by)
+        return self.spark.readStream.load(pattern, self.file_format, self.schema, **options)
 
     def append(self, rows: DataFrame, commit: str | None = None) -> int:
         """Add all the rows or none, by column name, and return how many were added.
@@ -106,7 +121,7 @@ class Table:
         version = self._writable_version()
         if version == 0:
             return self.replace(rows, commit)
-        folder = f"{self.path}/v{version:06d}/{commit or uuid.uuid4().hex}"
+        folder = f"{self.path}/v{version:06d}/{commit or new_commit()}"
         with Location(self.spark, folder).staged() as staging:
             return self._write(rows, staging)
 
@@ -115,15 +130,20 @@ class Table:
         rows: DataFrame,
         keys: Sequence[str],
         commit: str | None = None,
-        among: Column | None = None,
+        key_range: DataFrame | None = None,
     ) -> int:
-        """Append the rows whose key the table lacks. Keys must be unique and not null.
+        """Append the rows, one per key, whose key the table lacks. A null key fails the write.
 
-        If all the rows meet some condition, pass it as ``among`` to read fewer stored keys.
+        Where the first key rises over time, pass rows that are cheap to read and span the same
+        values as ``key_range``. Stored row groups outside their range are then not read.
         """
+        rows = rows.withColumns({key: self._required(key) for key in keys})
         if self.exists():
-            stored = self.read() if among is None else self.read().where(among)
-            rows = rows.join(stored.select(*keys), list(keys), "left_anti")
+            stored = self.read().select(*keys)
+            if key_range is not None:
+                lowest, highest = key_range.agg(F.min(keys[0]), F.max(keys[0])).first()
+                stored = stored.where(F.col(keys[0]).between(lowest, highest))
+            rows = rows.join(stored, list(keys), "left_anti")
         return self.append(rows, commit)
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> int:
@@ -134,7 +154,7 @@ class Table:
         """
         folder = f"{self.path}/v{self._writable_version() + 1:06d}"
         with Location(self.spark, folder).staged() as staging:
-            return self._write(rows, f"{staging}/{commit or uuid.uuid4().hex}")
+            return self._write(rows, f"{staging}/{commit or new_commit()}")
 
     def _current(self) -> str | None:
         if self._location.is_file():
@@ -155,15 +175,12 @@ class Table:
 
     def _load(self, folder: str) -> DataFrame:
         reader = self.spark.read.options(**self._options_for(folder))
-        return reader.load(escape_glob(folder), self.file_format, self._declared)
+        rows = reader.load(escape_glob(folder), self.file_format, self._schema)
+        self._schema = self._schema or rows.schema
+        return rows
 
-    def _spread(self, rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-        if not keys:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = Location(self.spark, folder).size()
-        splits = max(files, size // _ROW_GROUP_BYTES)
-        return rows.repartition(cores, *keys) if splits < cores else rows
+    def _required(self, key: str) -> Column:
+        return F.coalesce(key, F.raise_error(f"{self.path} takes no rows with a null {key}"))
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         written = Observation()
@@ -182,23 +199,14 @@ class Table:
 
 
 class CsvTable(Table):
-    """A table of UTF-8 CSV files with headers, for other tools to read. Needs a declared schema.
+    """A table of UTF-8 CSV files with headers, for other tools to read. Needs a declared schema."""
 
-    Null is written as an empty field and the empty string as ``""``; all text reads back as it was.
-    """
+    file_format = "csv"
+    read_options = CSV_READ_OPTIONS
+    write_options = CSV_WRITE_OPTIONS
 
-    _FORMAT = {
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
 
-    file_format = "csv"
-    # The reader takes "" for null unless null is given a spelling that no value has.
-    read_options = {**_FORMAT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    read_options["nullValue"] = uuid.uuid4().hex
-    # A file with quoted line breaks cannot be split, so none may grow beyond one task's work.
-    write_options = {**_FORMAT, "maxRecordsPerFile": "1000000"}
+class TextTable(Table):
+    """A table of UTF-8 text files, whose one column holds a line for each row."""
+
+    file_format = "text"
