@@ -17,5 +17,9 @@ class NotTrainableError(EmberwatchError):
     """The data lacks the label, the features or the rows to fit a model."""
 
 
+class NotConvergedError(EmberwatchError):
+    """A fit stopped short of its optimum."""
+
+
 class TooLargeError(EmberwatchError):
     """Something that must fit in one process, such as a model's weights, exceeds its bound."""

@@ -9,10 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
 
-from emberwatch.functions.values import convert, parse_number, zero_or_one
-from emberwatch.schemas import DOUBLE, EMPLOYEE_ID
+from emberwatch.functions.values import parse_number, zero_or_one
+from emberwatch.schemas import EMPLOYEE_ID
 
 
 class ModelInput(NamedTuple):
@@ -29,15 +28,8 @@ COMMUTE = ModelInput("CommuteTime", "tempo_deslocamento")
 SUPPORT = ModelInput("HasMentalHealthSupport", "possui_apoio_saude_mental")
 MODEL_INPUTS = (HOURS, SLEEP, GENDER, COMMUTE, SUPPORT)
 
-RECORD_COLUMNS = (
-    EMPLOYEE_ID,
-    "work_hours",
-    "sleep_band",
-    "gender",
-    "commute_minutes",
-    "commute_word",
-    "support",
-)
+INPUT_COLUMNS = ("work_hours", "sleep_band", "gender", "commute_minutes", "commute_word", "support")
+RECORD_COLUMNS = (EMPLOYEE_ID, *INPUT_COLUMNS)
 
 # The spellings of the support answer that have a code.
 SUPPORT_YES = ("Sim", "yes")
@@ -58,21 +50,6 @@ def support_code(text: Column) -> Column:
     )
 
 
-def normalized(model_input: ModelInput, value: Column, data_type: DataType) -> dict[str, Column]:
-    """The record columns that the raw value of one input gives."""
-    number, text = convert(value, data_type, DOUBLE), value.cast("string")
-    word = F.lit(None).cast("string") if isinstance(data_type, NumericType) else text
-    if model_input == HOURS:
-        return {"work_hours": number}
-    if model_input == SLEEP:
-        return {"sleep_band": F.coalesce(sleep_band(number), word)}
-    if model_input == GENDER:
-        return {"gender": text}
-    if model_input == COMMUTE:
-        return {"commute_minutes": number, "commute_word": F.when(number.isNull(), word)}
-    return {"support": support_code(text)}
-
-
 def is_scorable() -> Column:
     """Whether a record has what the model cannot do without."""
     return F.col("work_hours").isNotNull() & F.col("support").isNotNull()

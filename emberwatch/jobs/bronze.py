@@ -44,12 +44,51 @@ class BronzeLoad:
 
 def load_named_object(bucket: Bucket, object_name: str, bronze: Table, malformed: Table) -> BronzeLoad:
     """Append the object of this name to bronze. Loading it again appends its rows again."""
-    return _load_object(bucket.named(object_name), bronze, malformed)
+    return load_object(bucket.named(object_name), bronze, malformed)
 
 
 def load_newest_object(bucket: Bucket, prefix: str, bronze: Table, malformed: Table) -> BronzeLoad:
     """Append the newest CSV object under the prefix to bronze."""
-    return _load_object(bucket.newest(prefix), bronze, malformed)
+    return load_object(bucket.newest(prefix), bronze, malformed)
+
+
+def load_object(
+    source: CsvObject, bronze: Table, malformed: Table, as_text: bool = False
+) -> BronzeLoad:
+    """Append the well-formed lines, all or none, and set the others aside in ``malformed``.
+
+    An absent table is created with the types inferred from the object, or all ``as_text``. An
+    existing one keeps its columns, and refuses an object that has others or values of a wider type.
+    """
+    split = with_fields(source.lines, len(source.header))
+    object_name = F.lit(source.name).alias("object_name")
+    set_aside = split.where("not well_formed").select(object_name, "line_no", "line_text")
+    types = infer_types(split, [], F.min("line_no").alias("first_line"))
+    if as_text and bronze.schema is None:
+        types = types.withColumn("column_type", F.lit("TEXT"))
+    malformed_lines, columns, (last_row, last_load) = run_together(
+        bronze.spark,
+        lambda: malformed.append(set_aside),
+        lambda: collect_bounded(types, len(source.header), "columns"),
+        lambda: _last_arrival(bronze),
+    )
+    if not columns:
+        return BronzeLoad(source.name, 0, malformed_lines)
+
+    by_header = {}
+    for column in sorted(columns, key=lambda column: column.column_no):
+        by_header.setdefault(source.header[column.column_no - 1], column)
+    fields = _new_fields(by_header) if bronze.schema is None else _fitting_fields(by_header, bronze)
+    values = [
+        parse_as(field_at(column.column_no - 1), field.dataType).alias(field.name, metadata=field.metadata)
+        for column, field in zip(by_header.values(), fields, strict=True)
+    ]
+    rows = split.where("well_formed").select(
+        (F.col("line_no") - columns[0].first_line + last_row + 1).alias("row_seq"),
+        F.lit(last_load + 1).cast("bigint").alias("load_id"),
+        *values,
+    )
+    return BronzeLoad(source.name, bronze.append(rows), malformed_lines)
 
 
 def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
@@ -87,41 +126,6 @@ def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
     return verdicts.select("object_id", "object_name", "status", "line_count", "appended_rows")
 
 
-def _load_object(source: CsvObject, bronze: Table, malformed: Table) -> BronzeLoad:
-    """Append the well-formed lines, all or none, and set the others aside in ``malformed``.
-
-    An absent table is created with the types inferred from the object. An existing one keeps its
-    columns, and refuses an object that has others, or values of a wider type.
-    """
-    split = with_fields(source.lines, len(source.header))
-    object_name = F.lit(source.name).alias("object_name")
-    set_aside = split.where("not well_formed").select(object_name, "line_no", "line_text")
-    types = infer_types(split, [], F.min("line_no").alias("first_line"))
-    malformed_lines, columns, (last_row, last_load) = run_together(
-        bronze.spark,
-        lambda: malformed.append(set_aside),
-        lambda: collect_bounded(types, len(source.header), "columns"),
-        lambda: _last_arrival(bronze),
-    )
-    if not columns:
-        return BronzeLoad(source.name, 0, malformed_lines)
-
-    by_header = {}
-    for column in sorted(columns, key=lambda column: column.column_no):
-        by_header.setdefault(source.header[column.column_no - 1], column)
-    fields = _new_fields(by_header) if bronze.schema is None else _fitting_fields(by_header, bronze)
-    values = [
-        parse_as(field_at(column.column_no - 1), field.dataType).alias(field.name, metadata=field.metadata)
-        for column, field in zip(by_header.values(), fields, strict=True)
-    ]
-    rows = split.where("well_formed").select(
-        (F.col("line_no") - columns[0].first_line + last_row + 1).alias("row_seq"),
-        F.lit(last_load + 1).cast("bigint").alias("load_id"),
-        *values,
-    )
-    return BronzeLoad(source.name, bronze.append(rows), malformed_lines)
-
-
 def _new_fields(columns: Mapping[str | None, Row]) -> list[StructField]:
     """Columns named as in the header, and made unique where Spark could not tell them apart."""
     fields, taken = [], set(ARRIVAL_COLUMNS)

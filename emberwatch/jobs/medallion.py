@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from emberwatch.jobs.bronze import SURVEY_OBJECT, BronzeLoad, load_named_object
+from emberwatch.jobs.bronze import SURVEY_OBJECT, BronzeLoad, load_object
 from emberwatch.jobs.gold import load_gold
 from emberwatch.jobs.silver import SilverLoad, load_silver
 from emberwatch.operators.conform import conform
@@ -40,10 +40,14 @@ class Backfill:
 
 
 def run_medallion(bucket: Bucket, lake: Lake, object_name: str = SURVEY_OBJECT) -> MedallionRun:
-    """Load a survey file into the lake's bronze table, bronze into silver, and silver into gold."""
+    """Load a survey file into the lake's bronze table, bronze into silver, and silver into gold.
+
+    A new bronze table holds text only. Then no digit or spelling is lost on the way to silver, and
+    a bad value in a later file rejects its row instead of the file.
+    """
     bronze, silver = lake.table("bronze_employees"), lake.table("silver_employees")
     return MedallionRun(
-        load_named_object(bucket, object_name, bronze, lake.table("malformed_lines")),
+        load_object(bucket.named(object_name), bronze, lake.table("malformed_lines"), as_text=True),
         load_silver(bronze, silver, lake.table("rejected_rows")),
         load_gold(silver, lake.table("gold_employees")),
     )

@@ -8,23 +8,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.functions.inputs import HOURS, category_and_minutes
+from emberwatch.functions.inputs import HOURS, INPUT_COLUMNS, category_and_minutes
 from emberwatch.functions.values import finite
-from emberwatch.model.encoder import fit_encoder
 from emberwatch.model.features import (
     LABEL,
     is_trainable,
     label_of,
+    require_trainable,
     training_table,
-    usable_employees,
 )
-from emberwatch.model.fitting import encoder_for, fit_all, fit_groups
+from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import score_by_choice
 from emberwatch.model.store import MODEL_NAME, ModelStore
-from emberwatch.operators.frames import local_frame, named
-from emberwatch.operators.roc import roc_auc, score_counts
+from emberwatch.operators.columns import Scale, scale_of, standardize
+from emberwatch.operators.frames import local_frame, named, sums
+from emberwatch.operators.logistic import fit_numeric
+from emberwatch.operators.roc import LABEL_COUNTS, merge_counts, roc_auc
 from emberwatch.operators.splits import DEFAULT_SEED, with_fold
 from emberwatch.schemas import BIGINT, DOUBLE, EMPLOYEE_ID, MEASURES, STRING, schema_of
+from emberwatch.session import checkpoint
 
 DEFAULT_FOLDS = 5
 
@@ -40,15 +42,17 @@ class CrossValidation(NamedTuple):
 
 def fit_and_explain(employees: DataFrame, store: ModelStore, name: str = MODEL_NAME) -> DataFrame:
     """Fit on all usable employees and save the model. Returns each term's rows and odds ratio."""
-    table = training_table(employees)
-    encoder = encoder_for(table)
-    fit = fit_all(table.rows, encoder)
-    store.publish(fit.as_burnout_model(), name)
-
-    terms = [("intercept", None, fit.group.row_count, fit.intercept)]
-    terms += [(HOURS.feature, None, fit.group.row_count, w) for w in fit.numeric_weights.values()]
-    for feature, weights in fit.category_weights.items():
-        terms += [(feature, each, encoder.vocabulary[feature][each], w) for each, w in weights.items()]
+    trainer = Trainer.of(training_table(employees))
+    model = store.publish(trainer.fit_all(), name)
+    terms = [
+        ("intercept", None, trainer.row_count, model.intercept),
+        (HOURS.feature, None, trainer.row_count, model.hours_weight),
+        *(
+            (feature, category, row_count, model.weights[feature].get(category, 0.0))
+            for feature, row_counts in trainer.encoder.vocabulary.items()
+            for category, row_count in row_counts.items()
+        ),
+    ]
     schema = schema_of(feature_name=STRING, category=STRING, row_count=BIGINT, weight=DOUBLE)
     return local_frame(employees.sparkSession, terms, schema).select(
         "feature_name", *category_and_minutes(), "row_count", F.exp("weight").alias("odds_ratio")
@@ -62,14 +66,19 @@ def fit_measures(employees: DataFrame, measures: Sequence[str] = MEASURES) -> Da
     """
     columns = {name: finite(F.col(name).cast("double")) for name in measures}
     rows = employees.select(*named({LABEL: label_of(employees), **columns})).dropna()
-    fit = fit_all(rows, fit_encoder(rows, measures, {}))
-    row_count, scales = fit.group.row_count, fit.group.scales
-    terms = [("intercept", row_count, None, None, math.exp(fit.intercept))]
-    terms += [(name, row_count, *scales[name], math.exp(w)) for name, w in fit.numeric_weights.items()]
+    row_count, cases, *found = rows.agg(
+        F.count("*"), F.count_if(F.col(LABEL) == 1), *(scale_of(F.col(name)) for name in measures)
+    ).first()
+    require_trainable(row_count, cases)
+    scales = {name: Scale(*scale) for name, scale in zip(measures, found, strict=True)}
+    weights = fit_numeric(standardize(rows, scales), measures, LABEL, row_count)
+
+    terms = zip([*scales.items(), ("intercept", Scale(None, None))], weights, strict=True)
+    lines = [(name, row_count, *scale, math.exp(weight)) for (name, scale), weight in terms]
     schema = schema_of(
         term=STRING, row_count=BIGINT, mean_value=DOUBLE, deviation=DOUBLE, odds_ratio=DOUBLE
     )
-    return local_frame(employees.sparkSession, terms, schema)
+    return local_frame(employees.sparkSession, lines, schema)
 
 
 def compare_groups(employees: DataFrame, by: str) -> DataFrame:
@@ -77,33 +86,37 @@ def compare_groups(employees: DataFrame, by: str) -> DataFrame:
 
     Groups with too few rows or one label are listed without an odds ratio and objective.
     """
-    table = training_table(employees, by)
-    encoder = encoder_for(table, by)
-    trainable = [group for group in encoder.groups if is_trainable(group.row_count, group.cases)]
-    fits = fit_groups(table.rows, encoder, trainable)
-    results = {f.group.key: (math.exp(f.as_burnout_model().hours_weight), f.objective) for f in fits}
-    groups = [(g.key, g.row_count, g.cases, *results.get(g.key, (None, None))) for g in encoder.groups]
+    trainer = Trainer.of(training_table(employees, by), by)
+    groups = trainer.encoder.groups
+    fits = trainer.fit([group for group in groups if is_trainable(group.row_count, group.cases)])
+    results = dict.fromkeys(groups, (None, None))
+    results |= {fit.group: (math.exp(fit.model.hours_weight), fit.objective) for fit in fits}
+    lines = [(group.key, group.row_count, group.cases, *found) for group, found in results.items()]
     schema = schema_of(
         **{by: STRING}, row_count=BIGINT, cases=BIGINT, hours_odds_ratio=DOUBLE, objective=DOUBLE
     )
     key = F.col(by).cast(employees.schema[by].dataType)
-    return local_frame(employees.sparkSession, groups, schema).withColumn(by, key)
+    return local_frame(employees.sparkSession, lines, schema).withColumn(by, key)
 
 
 def cross_validate(
     employees: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> CrossValidation:
     """Score each stratified fold with a model of the other folds, all fitted in the same passes."""
-    table = usable_employees(employees)
+    table = training_table(employees)
     rows = with_fold(table.rows, EMPLOYEE_ID, LABEL, folds, seed)
-    every_fold = list(range(1, folds + 1))
-    copies = rows.withColumn("held_out", F.explode(F.lit(every_fold))).where("held_out != fold")
-    encoder = encoder_for(table.with_rows(copies), "held_out")
-    fits = {int(fit.group.key): fit for fit in fit_groups(copies, encoder, encoder.groups)}
-    models = [fits[fold].as_burnout_model() for fold in every_fold]
-
-    scored = score_by_choice(rows, models, F.col("fold") - 1)
-    ranked = scored.select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))
-    auc = roc_auc(score_counts(ranked, []), []).first().roc_auc
+    cells = checkpoint(table.with_rows(rows).cells("fold"))
+
+    every_fold = [str(fold) for fold in range(1, folds + 1)]
+    other_folds = F.explode(F.array_remove(F.lit(every_fold), F.col("group")))
+    copies = cells.withColumn("group", other_folds).groupBy("group", *INPUT_COLUMNS)
+    trainer = Trainer(copies.agg(*sums(LABEL_COUNTS)), table.categorical)
+    require_trainable(trainer.row_count // (folds - 1), trainer.cases // (folds - 1))
+    without = {fit.group.key: fit.model for fit in trainer.fit(trainer.encoder.groups)}
+    models = [without[fold] for fold in every_fold]
+
+    scored_cells = score_by_choice(cells, models, F.col("group").cast("int") - 1)
+    auc = roc_auc(merge_counts(scored_cells, [], "probability"), []).first().roc_auc
     _log.info("ROC AUC of the out-of-fold scores: %s", auc)
-    return CrossValidation(scored.select(EMPLOYEE_ID, LABEL, "fold", "probability"), auc)
+    scores = score_by_choice(rows, models, F.col("fold") - 1)
+    return CrossValidation(scores.select(EMPLOYEE_ID, LABEL, "fold", "probability"), auc)

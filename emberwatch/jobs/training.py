@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from emberwatch.errors import NotTrainableError
 from emberwatch.jobs.snapshot import snapshot_or_silver
-from emberwatch.model.features import LABEL, TrainingTable, training_table, usable_employees
-from emberwatch.model.fitting import encoder_for, fit_groups
+from emberwatch.model.features import LABEL, require_trainable, training_table
+from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import BurnoutModel, score
 from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.model.synthetic import synthetic_employees
 from emberwatch.operators.classification import classification_report, decile_table
 from emberwatch.operators.frames import local_frame
-from emberwatch.operators.roc import roc_auc, roc_curve, score_counts
+from emberwatch.operators.roc import merge_counts, roc_auc, roc_curve
 from emberwatch.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, with_split
 from emberwatch.schemas import EMPLOYEE_ID, TRAINING_RUNS
 from emberwatch.session import checkpoint, run_together
@@ -68,15 +68,16 @@ def train_and_publish(
     employees instead, which the log then says.
     """
     spark, run_id, is_synthetic = lake.spark, uuid.uuid4().hex, False
+    folder = lake.path(f"runs/{run_id}")
     try:
-        table = usable_employees(snapshot_or_silver(snapshot_folder, silver))
+        study = run_study(snapshot_or_silver(snapshot_folder, silver), folder, test_share, seed)
     except NotTrainableError as failure:
         if not allow_synthetic:
             raise
         _log.warning("training on random employees: %s", failure)
-        table, is_synthetic = training_table(synthetic_employees(spark, seed=seed)), True
+        study = run_study(synthetic_employees(spark, seed=seed), folder, test_share, seed)
+        is_synthetic = True
 
-    study = run_study(table, lake.path(f"runs/{run_id}"), test_share, seed)
     model = ModelStore(lake).publish(study.model, model_name)
     settings = (run_id, model_name, model.model_id, model.created_at, test_share, seed, is_synthetic)
     outcome = (study.train_rows, study.test_rows, study.roc_auc)
@@ -85,25 +86,23 @@ def train_and_publish(
 
 
 def run_study(
-    table: TrainingTable,
+    employees: DataFrame,
     folder: str,
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> Study:
     """Hold out a stratified share, fit on the rest, and write the held-out rows' reports as CSV."""
+    table = training_table(employees)
     rows = with_split(table.rows, EMPLOYEE_ID, LABEL, test_share, seed)
-    train = table.with_rows(rows.where("split = 'train'"))
-    encoder = encoder_for(train)
-    if not encoder.groups:
-        raise NotTrainableError(f"a test share of {test_share} leaves no rows to train on")
-    (fit,) = fit_groups(train.rows, encoder, encoder.groups)
-    model = fit.as_burnout_model()
-
-    scores = score(rows, model)
-    test = scores.where("split = 'test'").select(
-        F.col(LABEL).alias("label"), F.col("probability").alias("score")
-    )
-    counts = checkpoint(score_counts(test, []))
+    trainer = Trainer.of(table.with_rows(rows), "split")
+    require_trainable(trainer.row_count, trainer.cases)
+    fits = trainer.fit([group for group in trainer.encoder.groups if group.key == "train"])
+    if not fits:
+        raise ValueError(f"a test share of {test_share} leaves no rows to train on")
+    train, model, _ = fits[0]
+
+    test = score(trainer.cells.where(F.col("group") == "test"), model)
+    counts = checkpoint(merge_counts(test, [], "probability"))
     quality, *reports = run_together(
         rows.sparkSession,
         lambda: roc_auc(counts, []).first(),
@@ -113,4 +112,4 @@ def run_study(
     )
     test_rows = quality.positives + quality.negatives
     _log.info("ROC AUC of %d held-out rows: %s", test_rows, quality.roc_auc)
-    return Study(model, fit.group.row_count, test_rows, quality.roc_auc, scores, *reports)
+    return Study(model, train.row_count, test_rows, quality.roc_auc, score(rows, model), *reports)

@@ -1,5 +1,6 @@
-"""The model's preprocessing: numbers are standardised, and each category gets an indicator."""
+"""The model's preprocessing: hours are standardised, and each category gets an indicator."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -9,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.errors import NotTrainableError
-from emberwatch.functions.inputs import COMMUTE
+from emberwatch.functions.inputs import COMMUTE, categories
 from emberwatch.functions.values import parse_number
-from emberwatch.model.features import LABEL
-from emberwatch.operators.columns import Scale, scale_of, standardize
+from emberwatch.model.features import TrainingTable
+from emberwatch.operators.columns import Scale, standardize
 from emberwatch.operators.frames import collect_bounded, named
 from emberwatch.operators.joins import with_mapped
 from emberwatch.schemas import INT
@@ -22,88 +23,98 @@ MAX_TERMS = 1_000_000
 
 
 class Group(NamedTuple):
-    """Rows that get a model of their own: their key as text, their counts and their scales."""
+    """Rows that get a model of their own: their key as text, their counts and their scale."""
 
     key: str | None
     row_count: int
     cases: int
-    scales: dict[str, Scale]
+    hours: Scale
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The layout of the feature vector: the numeric columns, then each feature's categories.
+    """The layout of the feature vector: slot 0 is the hours, then come each feature's categories.
 
     ``vocabulary`` gives the number of rows in each category, in slot order. It is shared by all
-    groups, since a term that a group never sees gets the weight 0 there. Scales are per group.
+    groups, since a term that a group never sees gets the weight 0 there.
     """
 
-    numeric: Sequence[str]
-    categorical: Mapping[str, Column]
-    group_key: Column
     vocabulary: Mapping[str, Mapping[str, int]]
     groups: Sequence[Group]
 
     @property
     def width(self) -> int:
         """The number of slots."""
-        return len(self.numeric) + sum(map(len, self.vocabulary.values()))
+        return 1 + sum(map(len, self.vocabulary.values()))
 
     @property
     def slots(self) -> dict[str, dict[str, int]]:
         """The slot of each category of each feature."""
-        free = count(len(self.numeric))
+        free = count(1)
         return {name: {each: next(free) for each in seen} for name, seen in self.vocabulary.items()}
 
-    def with_slots(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
-        """Add the slot of each feature's text under the feature's name; null if it has none."""
-        for feature, slots in self.slots.items():
-            rows = with_mapped(rows, f"_{feature}", texts[feature], slots, INT)
-        renamed = {f"_{feature}": feature for feature in self.vocabulary}
-        return rows.drop(*self.vocabulary).withColumnsRenamed(renamed)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Standardise the numeric columns and add ``hot_slots``. Unseen categories set no slot."""
+    @property
+    def slot_columns(self) -> list[str]:
+        """The columns that ``with_slots`` adds."""
+        return [f"{feature}_slot" for feature in self.vocabulary]
+
+    def with_slots(self, records: DataFrame) -> DataFrame:
+        """Add the slot of each feature's category; null for a null or unseen category."""
+        texts = categories()
+        for column, (feature, slots) in zip(self.slot_columns, self.slots.items(), strict=True):
+            records = with_mapped(records, column, texts[feature], slots, INT)
+        return records
+
+    def encode(self, records: DataFrame) -> DataFrame:
+        """Add each record's sparse feature vector: ``width``, ``hours_scaled`` and ``hot_slots``."""
         if len(self.groups) != 1:
             raise NotTrainableError("the encoder must be fitted on exactly one group of rows")
-        slotted = self.with_slots(standardize(rows, self.groups[0].scales), self.categorical)
-        hot_slots = F.array_compact(F.array(*self.vocabulary)).cast("array<int>")
-        return slotted.withColumn("hot_slots", hot_slots).drop(*self.vocabulary)
+        hot_slots = F.array_compact(F.array(*self.slot_columns)).cast("array<int>")
+        vector = {"width": F.lit(self.width), "hours_scaled": F.col("work_hours"), "hot_slots": hot_slots}
+        encoded = self.with_slots(records).select(*records.columns, *named(vector))
+        return standardize(encoded, {"hours_scaled": self.groups[0].hours})
 
 
-def fit_encoder(
-    rows: DataFrame,
-    numeric: Sequence[str],
-    categorical: Mapping[str, Column],
-    by: str | None = None,
-) -> Encoder:
-    """Learn the scales and the categories of labelled rows without gaps, in one pass.
+def fit_encoder(cells: DataFrame, features: Sequence[str]) -> Encoder:
+    """Learn each group's scale and these features' categories from a training table's cells.
 
     Commutes in minutes take their slots in ascending order, all other text in code point order.
     """
-    group_key = F.lit("") if by is None else F.col(by).cast("string")
-    keys = ["_group", *categorical]
+    texts = {feature: text for feature, text in categories().items() if feature in features}
+    people, keys = F.col("positives") + F.col("negatives"), ["group", *texts]
     summary = (
-        rows.select(group_key.alias("_group"), *named(categorical), *numeric, LABEL)
+        cells.select("group", *named(texts), "work_hours", "positives", people.alias("people"))
         .groupingSets([[key] for key in keys], *keys)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.sum(LABEL).alias("_cases"),
-            *(scale_of(F.col(name).cast("double")).alias(name) for name in numeric),
-        )
+        .agg(F.sum("people").alias("people"), F.sum("positives").alias("cases"), *_hours_scale())
     )
-    commute = F.col(COMMUTE.feature) if COMMUTE.feature in categorical else F.lit(None)
-    summary = summary.withColumn("_minutes", F.coalesce(parse_number(commute), F.lit(float("inf"))))
-    lines = collect_bounded(summary, MAX_TERMS, "categories and groups")
+    minutes = parse_number(F.col(COMMUTE.feature)) if COMMUTE.feature in texts else F.lit(None)
+    ranked = summary.withColumn("minutes", F.coalesce(minutes, F.lit(math.inf)))
+    lines = collect_bounded(ranked, MAX_TERMS, "categories and groups")
 
     vocabulary = {}
-    for feature in categorical:
+    for feature in texts:
         seen = (line for line in lines if line[feature] is not None)
-        in_order = sorted((line["_minutes"], line[feature], line["_rows"]) for line in seen)
+        in_order = sorted((line.minutes, line[feature], line.people) for line in seen)
         vocabulary[feature] = {category: row_count for _, category, row_count in in_order}
     groups = [
-        Group(line["_group"], line["_rows"], line["_cases"], {n: Scale(*line[n]) for n in numeric})
+        Group(line.group, line.people, line.cases, Scale(line.mean, line.deviation))
         for line in lines
-        if all(line[feature] is None for feature in categorical)
+        if all(line[feature] is None for feature in texts)
+    ]
+    return Encoder(vocabulary, groups)
+
+
+def encoder_of(table: TrainingTable) -> Encoder:
+    """The preprocessing fitted on all rows of the table."""
+    return fit_encoder(table.cells(), table.categorical)
+
+
+def _hours_scale() -> list[Column]:
+    hours, people = F.col("work_hours").cast("double"), F.col("people")
+    mean = F.sum(hours * people) / F.sum(people)
+    variance = F.sum(hours * hours * people) / F.sum(people) - mean * mean
+    varies = (F.min(hours) < F.max(hours)) & (variance > 0)
+    return [
+        F.when(varies, mean).otherwise(F.min(hours)).alias("mean"),
+        F.when(varies, F.sqrt(variance)).otherwise(1.0).alias("deviation"),
     ]
-    return Encoder(numeric, categorical, group_key, vocabulary, groups)

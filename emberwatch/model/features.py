@@ -12,16 +12,17 @@ from emberwatch.functions.inputs import (
     COMMUTE,
     GENDER,
     HOURS,
+    INPUT_COLUMNS,
     RECORD_COLUMNS,
     SLEEP,
     SUPPORT,
     ModelInput,
-    categories,
     sleep_band,
 )
 from emberwatch.functions.values import any_of, convert, zero_or_one
 from emberwatch.operators.frames import collect_bounded
 from emberwatch.operators.records import input_fields, table_records
+from emberwatch.operators.roc import label_counts
 from emberwatch.schemas import BURNOUT_RISK, DOUBLE
 
 LABEL = "burnout"
@@ -29,7 +30,7 @@ LABEL_NAMES = ("Burnout", BURNOUT_RISK)
 MIN_TRAINING_ROWS = 10
 
 _SLEEP_BANDS = 3
-_INPUT_COLUMNS = {
+_COLUMNS_OF = {
     HOURS: ["work_hours"],
     SLEEP: ["sleep_band"],
     GENDER: ["gender"],
@@ -42,26 +43,27 @@ _INPUT_COLUMNS = {
 class TrainingTable:
     """Records with a 0/1 ``burnout`` label and no gap in any of the ``inputs``.
 
-    The inputs are those that the source had a column for. The others take no part in a fit.
+    The inputs are those that the source had a column for. The others take no part in a fit: absent
+    hours are a constant, which gets the weight 0.
     """
 
     rows: DataFrame
     inputs: Sequence[ModelInput]
 
     @property
-    def numeric(self) -> list[str]:
-        """The columns to standardise."""
-        return ["work_hours"] if HOURS in self.inputs else []
-
-    @property
-    def categorical(self) -> dict[str, Column]:
+    def categorical(self) -> list[str]:
         """The features that get one indicator per category."""
-        present = {model_input.feature for model_input in self.inputs}
-        return {feature: value for feature, value in categories().items() if feature in present}
+        return [model_input.feature for model_input in self.inputs if model_input != HOURS]
+
+    def cells(self, by: str | None = None) -> DataFrame:
+        """The ``positives`` and ``negatives`` among equal inputs, per ``group``: a column's text."""
+        group = F.lit("") if by is None else F.col(by).cast("string")
+        labelled = self.rows.withColumnRenamed(LABEL, "label")
+        return labelled.groupBy(group.alias("group"), *INPUT_COLUMNS).agg(*label_counts())
 
     def features(self) -> DataFrame:
         """The rows without the columns of absent inputs."""
-        absent = (names for each, names in _INPUT_COLUMNS.items() if each not in self.inputs)
+        absent = (names for each, names in _COLUMNS_OF.items() if each not in self.inputs)
         return self.rows.drop(*(name for names in absent for name in names))
 
     def with_rows(self, rows: DataFrame) -> "TrainingTable":
@@ -79,7 +81,7 @@ def label_of(employees: DataFrame) -> Column:
 
 def lacks(model_input: ModelInput) -> Column:
     """Whether a record has no value for the input."""
-    return ~any_of(F.col(name).isNotNull() for name in _INPUT_COLUMNS[model_input])
+    return ~any_of(F.col(name).isNotNull() for name in _COLUMNS_OF[model_input])
 
 
 def training_table(employees: DataFrame, *carried: str) -> TrainingTable:
@@ -103,13 +105,6 @@ def training_table(employees: DataFrame, *carried: str) -> TrainingTable:
     return TrainingTable(usable.select(*RECORD_COLUMNS, label.alias(LABEL), *carried), [*fields])
 
 
-def usable_employees(employees: DataFrame) -> TrainingTable:
-    """The training table, provided that it can be trained on."""
-    table = training_table(employees)
-    require_trainable(*table.rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first())
-    return table
-
-
 def is_trainable(row_count: int, cases: int) -> bool:
     """Whether there are enough rows for a fit, and both labels among them."""
     return row_count >= MIN_TRAINING_ROWS and 0 < cases < row_count

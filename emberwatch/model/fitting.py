@@ -1,7 +1,7 @@
-"""Fitting the penalised logistic regression, to all rows or to each group of them at once."""
+"""Fitting the burnout model, to all rows of a training table or to each group of them at once."""
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,119 +10,81 @@ from pyspark.sql import functions as F
 from emberwatch.errors import TooLargeError
 from emberwatch.functions.values import array_literal
 from emberwatch.model.encoder import MAX_TERMS, Encoder, Group, fit_encoder
-from emberwatch.model.features import LABEL, TrainingTable, require_trainable
+from emberwatch.model.features import TrainingTable, require_trainable
 from emberwatch.model.scoring import BurnoutModel
-from emberwatch.operators.columns import Scale
-from emberwatch.operators.frames import named, sums
 from emberwatch.operators.joins import with_mapped
-from emberwatch.operators.logistic import fit_logistic
+from emberwatch.operators.logistic import fit_indicators
 from emberwatch.operators.roc import LABEL_COUNTS
 from emberwatch.schemas import INT
 from emberwatch.session import checkpoint
 
-MAX_TERM_PAIRS = 20_000_000
+MAX_COMBINATIONS = 5_000_000
 
 
 class Fit(NamedTuple):
-    """The optimum for one group. Numeric weights are per deviation of their column."""
+    """The optimum for one group of rows, and the penalised loss that it reaches."""
 
     group: Group
-    intercept: float
-    numeric_weights: Mapping[str, float]
-    category_weights: Mapping[str, Mapping[str, float]]
+    model: BurnoutModel
     objective: float
 
-    def as_burnout_model(self) -> BurnoutModel:
-        """The fit of a training table, ready to score and publish."""
-        mean, deviation = self.group.scales.get("work_hours", Scale(0.0, 1.0))
-        hours_weight = self.numeric_weights.get("work_hours", 0.0)
-        return BurnoutModel(self.intercept, mean, deviation, hours_weight, self.category_weights)
 
+class Trainer:
+    """The stored cells of a training table with their encoder, from which models are fitted.
 
-def encoder_for(table: TrainingTable, by: str | None = None) -> Encoder:
-    """The preprocessing of a training table's features, with scales for each value of ``by``."""
-    return fit_encoder(table.rows, table.numeric, table.categorical, by)
-
-
-def fit_burnout_model(table: TrainingTable) -> BurnoutModel:
-    """The burnout model of all the table's rows."""
-    return fit_all(table.rows, encoder_for(table)).as_burnout_model()
-
-
-def fit_all(rows: DataFrame, encoder: Encoder) -> Fit:
-    """One fit to the rows that the encoder was fitted on."""
-    (group,) = encoder.groups or [Group(None, 0, 0, {})]
-    require_trainable(group.row_count, group.cases)
-    (fit,) = fit_groups(rows, encoder, [group])
-    return fit
-
-
-def fit_groups(rows: DataFrame, encoder: Encoder, groups: Sequence[Group]) -> list[Fit]:
-    """A separate fit for each of these groups of the encoder.
-
-    All fits share their passes over the rows, which stay spread over the cluster, so a group may
-    be of any size.
+    The source is read once. Each further pass reads only the cells, which stay spread over the
+    cluster, so a group may hold any share of the rows.
     """
-    if not groups:
-        return []
-    _check_size(encoder, groups)
-    numeric, slots = encoder.numeric, encoder.slots
-    cells = checkpoint(_cells(rows, encoder, groups))
-    optimum = fit_logistic(cells, numeric, list(slots), len(groups), encoder.width)
-    return [
-        Fit(
-            group,
-            intercept=weights[-1],
-            numeric_weights=dict(zip(numeric, weights, strict=False)),
-            category_weights={
-                feature: {category: weights[slot] for category, slot in categories.items()}
-                for feature, categories in slots.items()
-            },
-            objective=objective,
-        )
-        for group, weights, objective in zip(
-            groups, optimum.weights.tolist(), optimum.objectives.tolist(), strict=True
-        )
-    ]
-
-
-def _cells(rows: DataFrame, encoder: Encoder, groups: Sequence[Group]) -> DataFrame:
-    """The encoded rows of the groups, with equal rows counted together."""
-    cells = rows.select(
-        encoder.group_key.alias("_group"),
-        *encoder.numeric,
-        *named(encoder.categorical),
-        F.col(LABEL).alias("positives"),
-        (1 - F.col(LABEL)).alias("negatives"),
-    )
-    # Rows hardly ever agree in several numeric columns, so there the shuffle would save nothing.
-    if len(encoder.numeric) <= 1:
-        features = ["_group", *encoder.numeric, *encoder.categorical]
-        cells = cells.groupBy(*features).agg(*sums(LABEL_COUNTS))
-
-    numbers = {group.key: no for no, group in enumerate(groups)}
-    null_number = F.lit(numbers.pop(None, None))
-    model_no = F.when(F.col("_group").isNull(), null_number).otherwise(F.col("model_no"))
-    cells = with_mapped(cells, "model_no", F.col("_group"), numbers, INT)
-    cells = cells.withColumn("model_no", model_no).drop("_group")
-    if len(groups) < len(encoder.groups):
-        cells = cells.dropna(subset="model_no")
-
-    scaled = {}
-    for name in encoder.numeric:
-        scales = array_literal((group.scales[name] for group in groups), "array<double>")
-        own = F.get(scales, "model_no")
-        scaled[name] = (F.col(name) - own[0]) / own[1]
-    texts = {feature: F.col(feature) for feature in encoder.categorical}
-    return encoder.with_slots(cells.withColumns(scaled), texts)
-
-
-def _check_size(encoder: Encoder, groups: Sequence[Group]) -> None:
-    """Bound, before the first pass, the weights that go out and the sums that come back."""
-    sizes = [len(categories) for categories in encoder.vocabulary.values()]
-    terms = len(groups) * (encoder.width + 1)
-    pairs = sum(min(a * b, group.row_count) for a, b in combinations(sizes, 2) for group in groups)
-    if terms > MAX_TERMS or pairs > MAX_TERM_PAIRS:
-        raise TooLargeError(
-            f"{len(groups):,} models with {sizes} categories per feature have too many terms"
-        )
+
+    def __init__(self, cells: DataFrame, features: Sequence[str]) -> None:
+        self.cells = checkpoint(cells)
+        self.encoder: Encoder = fit_encoder(self.cells, features)
+        self.row_count = sum(group.row_count for group in self.encoder.groups)
+        self.cases = sum(group.cases for group in self.encoder.groups)
+
+    @classmethod
+    def of(cls, table: TrainingTable, by: str | None = None) -> "Trainer":
+        """A trainer with one group for each value of the column, or else with a single group."""
+        return cls(table.cells(by), table.categorical)
+
+    def fit_all(self) -> BurnoutModel:
+        """The model of a trainer's only group, which must be fit to train on."""
+        require_trainable(self.row_count, self.cases)
+        (fit,) = self.fit(self.encoder.groups)
+        return fit.model
+
+    def fit(self, groups: Sequence[Group]) -> list[Fit]:
+        """A separate fit for each of these groups, all in the same passes."""
+        if not groups:
+            return []
+        self._check_size(groups)
+        encoded, encoder = checkpoint(self._encoded(groups)), self.encoder
+        optimum = fit_indicators(encoded, ["hours"], encoder.slot_columns, len(groups), encoder.width)
+        results = zip(groups, optimum.weights.tolist(), optimum.objectives.tolist(), strict=True)
+        return [Fit(group, self._model(group, weights), loss) for group, weights, loss in results]
+
+    def _encoded(self, groups: Sequence[Group]) -> DataFrame:
+        numbers = {group.key: no for no, group in enumerate(groups)}
+        key, null_number = F.col("group"), F.lit(numbers.pop(None, None))
+        model_no = F.when(key.isNull(), null_number).otherwise(F.col("model_no"))
+        numbered = with_mapped(self.cells, "model_no", key, numbers, INT)
+        wanted = numbered.withColumn("model_no", model_no).dropna(subset="model_no")
+        scale = F.get(array_literal((group.hours for group in groups), "array<double>"), "model_no")
+        hours = ((F.col("work_hours") - scale[0]) / scale[1]).alias("hours")
+        slotted = self.encoder.with_slots(wanted)
+        return slotted.select("model_no", hours, *self.encoder.slot_columns, *LABEL_COUNTS)
+
+    def _model(self, group: Group, weights: Sequence[float]) -> BurnoutModel:
+        """A category that the group has not seen keeps the weight 0, and is left out."""
+        known = {
+            feature: {category: weights[slot] for category, slot in slots.items() if weights[slot]}
+            for feature, slots in self.encoder.slots.items()
+        }
+        return BurnoutModel(weights[-1], *group.hours, weights[0], known)
+
+    def _check_size(self, groups: Sequence[Group]) -> None:
+        """Bound, before the first pass, the weights that go out and the sums that come back."""
+        sizes = [len(categories) for categories in self.encoder.vocabulary.values()]
+        combinations = sum(min(math.prod(sizes), group.row_count) for group in groups)
+        if len(groups) * self.encoder.width > MAX_TERMS or combinations > MAX_COMBINATIONS:
+            raise TooLargeError(f"{len(groups):,} models of {sizes} categories are too large to fit")

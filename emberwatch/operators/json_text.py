@@ -30,9 +30,8 @@ _STRICT = {
 
 def with_json_validity(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a column that says whether the text is one JSON value of any type."""
-    parsed, pair = _with_marked_list(rows, name, text, "string"), F.col(name)
-    is_whole = (F.size(pair) == 2) & F.get(pair, 1).contains(_END)
-    return parsed.withColumn(name, F.coalesce(is_whole, F.lit(False)))
+    is_whole = _is_pair() & F.get("_json.list", 1).contains(_END)
+    return _with_parsed(rows, text, "string", name, is_whole.eqNullSafe(True))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
@@ -41,14 +40,12 @@ def with_json_object(rows: DataFrame, name: str, text: Column, keys: Sequence[st
     A string gives its content and any other value its JSON. Of a repeated key the last counts.
     """
     members = ", ".join(f"`{key}`: string" for key in (*keys, _END))
-    parsed, pair = _with_marked_list(rows, name, text, f"struct<{members}>"), F.col(name)
-    return parsed.withColumn(name, _only_object(pair))
+    return _with_parsed(rows, text, f"struct<{members}>", name, _only_object())
 
 
 def with_json_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Like ``with_json_object`` for unknown keys: a map of all members, repeats included."""
-    parsed = _with_marked_list(rows, name, text, "map<string, string>")
-    return parsed.withColumn(name, _only_object(F.col(name)))
+    return _with_parsed(rows, text, "map<string, string>", name, _only_object())
 
 
 def tag_strings(text: Column) -> Column:
@@ -87,13 +84,17 @@ def tagged_members(value: Column, keys: Sequence[str]) -> Column:
     return members.cast(f"struct<{plain}>")
 
 
-def _with_marked_list(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
+def _with_parsed(rows: DataFrame, text: Column, as_type: str, name: str, result: Column) -> DataFrame:
     marked = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(marked, f"list array<{as_type}>, broken string", _STRICT)
+    return with_column_once(with_column_once(rows, "_json", parsed), name, result).drop("_json")
+
+
+def _is_pair() -> Column:
     # Spark keeps what it could read of broken JSON. Only the corrupt-record column tells.
-    parsed = F.from_json(marked, f"list array<{element_type}>, broken string", _STRICT)
-    sound_list = F.when(F.col(name)["broken"].isNull(), F.col(name)["list"])
-    return with_column_once(rows, name, parsed).withColumn(name, sound_list)
+    return F.col("_json.broken").isNull() & (F.array_size("_json.list") == 2)
 
 
-def _only_object(pair: Column) -> Column:
-    return F.when((F.size(pair) == 2) & F.get(pair, 1)[_END].isNotNull(), F.get(pair, 0))
+def _only_object() -> Column:
+    is_marked = F.get("_json.list", 1)[_END].isNotNull()
+    return F.when(_is_pair() & is_marked, F.get("_json.list", 0))

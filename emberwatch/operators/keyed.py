@@ -1,6 +1,6 @@
 """Choosing rows per key. Every task cuts its own share of a hot key down before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes first by the ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return top_per_key(rows, keys, [F.asc(name) for name in order], 1).drop("rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last by the ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
 
 
 def top_per_key(
@@ -22,18 +22,8 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in ``rank``.
 
     Spark applies a limit on ``row_number`` on both sides of the shuffle, for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default). The window of a key
+    therefore sees at most ``count`` rows from each task, however many the key has.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*keys).agg(pick(others, position).alias("_row")).select(*keys, "_row.*")

@@ -1,32 +1,30 @@
-"""Ridge logistic regression for many models at once, by Newton's method over Spark aggregates.
+"""Logistic regression that minimises the summed log loss plus half the sum of squared weights.
 
-Each model minimises its summed log loss plus half the sum of its squared weights, intercept
-included. ``pyspark.ml`` fits one model at a time and never penalises the intercept, and where no
-category is dropped its first-order solver takes hundreds of passes to pin the weights down.
-
-With indicator features, the gradient and the Hessian are sums over all rows, over each category
-and over each two categories that occur together. That is one ``GROUPING SETS`` aggregate, whose
-size depends on the number of terms only. About five such passes reach the optimum of all models.
+The intercept is penalised like any weight, which ``pyspark.ml`` does not offer. Over numeric
+columns, ``fit_numeric`` gets it to do so. With an indicator for every category the columns are
+collinear, and its first-order solver needs hundreds of passes per model to pin the weights down.
+``fit_indicators`` takes Newton steps instead: about five passes, shared by any number of models.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.errors import NotTrainableError
+from emberwatch.errors import NotConvergedError
 from emberwatch.functions.values import array_literal, sigmoid
 from emberwatch.operators.frames import named
 
-MAX_PASSES = 100
+MAX_PASSES = 500
 # Newton's method squares the error at each step: after a step this short, about 1e-10 is left.
 LAST_STEP = 1e-5
 
-_NO_SLOT = -1
 _SOLVER_PRECISION = 1e-12
 _MAX_SOLVER_STEPS = 2000
 
@@ -38,132 +36,164 @@ class Optimum(NamedTuple):
     objectives: np.ndarray
 
 
-def fit_logistic(
+def fit_numeric(rows: DataFrame, columns: Sequence[str], label: str, row_count: int) -> list[float]:
+    """The weight of each column and then the intercept, for ``row_count`` rows without gaps.
+
+    The intercept enters as a column of ones. Spark would drop such a constant column, so one row of
+    zeros is added: its loss does not depend on the weights, but it makes that column vary.
+    """
+
+    def instances(source: DataFrame, values: list[Column], outcome: Column, weight: int) -> DataFrame:
+        features = array_to_vector(F.array(*values))
+        return source.select(*named({"features": features, "label": outcome, "weight": F.lit(weight)}))
+
+    values = [*map(F.col, columns), F.lit(1.0)]
+    zeros = instances(rows.sparkSession.range(1, numPartitions=1), [F.lit(0.0)] * len(values), F.lit(0), row_count)
+    regression = LogisticRegression(
+        regParam=1 / (2 * row_count),
+        fitIntercept=False,
+        standardization=False,
+        weightCol="weight",
+        maxIter=MAX_PASSES,
+        tol=1e-15,
+    )
+    model = regression.fit(instances(rows, values, F.col(label), 1).union(zeros))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise NotConvergedError(f"the fit did not converge in {MAX_PASSES} passes")
+    return model.coefficients.toArray().tolist()
+
+
+def fit_indicators(
     cells: DataFrame, numeric: Sequence[str], slots: Sequence[str], models: int, width: int
 ) -> Optimum:
     """Fit ``models`` regressions, each with ``width`` terms and an intercept.
 
-    A cell stands for so many ``positives`` and ``negatives`` of the model ``model_no``. The
+    A cell stands for so many ``positives`` and ``negatives`` of the model ``model_no``. The few
     ``numeric`` columns are the first terms, and each of the ``slots`` columns gives the number of
     one further term that is 1 in the cell. Every pass reads the cells, so store them first.
+
+    A pass sums the loss and its derivatives per model and combination of slots. Only those sums
+    leave the cluster, and their number is bounded by the categories, not by the rows.
     """
-    loss = _Loss(cells, numeric, slots, width)
+    derivatives = _Derivatives(numeric, slots, width)
     weights, step = np.zeros((2, models, width + 1))
     best = np.full(models, np.inf)
     for _ in range(MAX_PASSES):
-        objectives, gradient, hessian = loss.expand_at(weights + step)
+        around = derivatives.around(weights + step, cells)
         # A model whose step overshot stays where it was and tries half the step.
-        improved = objectives <= best * (1 + 1e-12)
+        improved = around.objectives <= best * (1 + 1e-12)
         weights[improved] += step[improved]
-        best[improved] = objectives[improved]
-        step = np.where(improved[:, None], hessian.solve(-gradient), step / 2)
+        best[improved] = around.objectives[improved]
+        step = np.where(improved[:, None], around.newton_step(), step / 2)
         if improved.all() and np.abs(step).max() < LAST_STEP:
-            return Optimum(weights + step, objectives + (gradient * step).sum(axis=1) / 2)
-    raise NotTrainableError(f"the fit did not converge in {MAX_PASSES} passes")
-
-
-class _Hessian:
-    """One sparse symmetric matrix per model, which starts as the penalty's identity matrix."""
-
-    def __init__(self, shape: tuple[int, int]) -> None:
-        self._diagonal = np.ones(shape)
-        self._entries = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-
-    def add(self, model_no: pd.Series, one: pd.Series | int, other: pd.Series | int, amount) -> None:
-        """Add amounts where two terms meet, and at the mirrored place."""
-        start = model_no.to_numpy(int) * self._diagonal.shape[1]
-        rows, columns, amount = start + np.asarray(one), start + np.asarray(other), np.asarray(amount)
-        off = rows != columns
-        self._diagonal.flat[rows[~off]] += amount[~off]
-        self._entries += [
-            (rows[off], columns[off], amount[off]),
-            (columns[off], rows[off], amount[off]),
-        ]
-
-    def solve(self, targets: np.ndarray) -> np.ndarray:
-        """Solve each model's system by conjugate gradients, preconditioned with the diagonal."""
-        rows, columns, amounts = map(np.concatenate, zip(*self._entries, strict=True))
-        solution, residual = np.zeros_like(targets), targets.copy()
-        direction = residual / self._diagonal
+            return Optimum(weights + step, best + (around.gradient * step).sum(axis=1) / 2)
+    raise NotConvergedError(f"the fit did not converge in {MAX_PASSES} passes")
+
+
+class _Quadratic:
+    """The objectives of all models to second order around their weights.
+
+    Each combination of slots has a *value* for every numeric term, and a last one that its
+    indicators and the intercept share. ``slopes`` and ``curves`` are derivatives by these values.
+    """
+
+    def __init__(
+        self,
+        weights: np.ndarray,
+        model_no: np.ndarray,
+        slots: np.ndarray,
+        losses: np.ndarray,
+        slopes: np.ndarray,
+        curves: np.ndarray,
+    ) -> None:
+        models, terms = self._shape = weights.shape
+        first_term = model_no[:, None] * terms
+        self._numeric_terms = first_term + np.arange(slopes.shape[1] - 1)
+        self._unit_terms = np.hstack([first_term + slots, first_term + terms - 1])
+        self._curves = curves
+        self.objectives = np.bincount(model_no, losses, models) + (weights**2).sum(axis=1) / 2
+        self.gradient = self._to_terms(slopes) + weights
+
+    def newton_step(self) -> np.ndarray:
+        """The way to each model's minimum, by conjugate gradients scaled with the diagonal."""
+        diagonal = self._to_terms(self._curves.diagonal(axis1=1, axis2=2)) + 1
+        step, residual = np.zeros(self._shape), -self.gradient
+        direction = residual / diagonal
         size = _dots(residual, direction)
         small_enough = size * _SOLVER_PRECISION**2
         for _ in range(_MAX_SOLVER_STEPS):
             unsolved = size > small_enough
             if not unsolved.any():
                 break
-            mixed = np.bincount(rows, amounts * direction.ravel()[columns], direction.size)
-            image = self._diagonal * direction + mixed.reshape(direction.shape)
-            length = _ratios(size, _dots(direction, image), unsolved)
-            solution += length * direction
-            residual -= length * image
-            previous, size = size, _dots(residual, residual / self._diagonal)
-            direction = residual / self._diagonal + _ratios(size, previous, unsolved) * direction
-        return solution
-
-
-class _Loss:
-    """The penalised loss over the cells. Its expressions are built once and serve every pass."""
-
-    def __init__(
-        self, cells: DataFrame, numeric: Sequence[str], slots: Sequence[str], width: int
-    ) -> None:
-        self._cells, self._slots, self._intercept = cells, slots, width
-        values = {**dict(enumerate(map(F.col, numeric))), self._intercept: F.lit(1.0)}
-        self._dense_terms = list(values)
-
-        parts = [F.get("_weights", term) * value for term, value in values.items()]
-        self._log_odds = sum(parts + [F.get("_weights", slot) for slot in slots])
-
-        log_odds, cases = F.col("_log_odds"), F.col("positives")
+            bend = self._hessian_times(direction)
+            length = _ratios(size, _dots(direction, bend), unsolved)
+            step += length * direction
+            residual -= length * bend
+            previous, size = size, _dots(residual, residual / diagonal)
+            direction = residual / diagonal + _ratios(size, previous, unsolved) * direction
+        return step
+
+    def _hessian_times(self, direction: np.ndarray) -> np.ndarray:
+        flat = direction.ravel()
+        values = np.column_stack([flat[self._numeric_terms], flat[self._unit_terms].sum(axis=1)])
+        return self._to_terms(np.einsum("cij,cj->ci", self._curves, values)) + direction
+
+    def _to_terms(self, amounts: np.ndarray) -> np.ndarray:
+        """Add up each combination's amount per value at the terms that have this value."""
+        totals = np.zeros(self._shape).ravel()
+        np.add.at(totals, self._numeric_terms.ravel(), amounts[:, :-1].ravel())
+        for terms in self._unit_terms.T:
+            np.add.at(totals, terms, amounts[:, -1])
+        return totals.reshape(self._shape)
+
+
+class _Derivatives:
+    """The aggregate behind a pass. Its expressions are built once and serve all weights."""
+
+    def __init__(self, numeric: Sequence[str], slots: Sequence[str], intercept: int) -> None:
+        self._slots, values = slots, [*map(F.col, numeric), F.lit(1.0)]
+        parts = [F.get("weights", term) * F.col(name) for term, name in enumerate(numeric)]
+        self._log_odds = sum(parts + [F.get("weights", term) for term in (*slots, intercept)])
+
+        log_odds, cases = F.col("log_odds"), F.col("positives")
         people = cases + F.col("negatives")
         softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
         self._per_cell = {
-            "_loss": people * softplus - cases * log_odds,
-            "_slope": people * sigmoid(log_odds) - cases,
-            "_curve": people * sigmoid(log_odds) * sigmoid(-log_odds),
+            "loss": people * softplus - cases * log_odds,
+            "slope": people * sigmoid(log_odds) - cases,
+            "curve": people * sigmoid(log_odds) * sigmoid(-log_odds),
+        }
+        self._slopes = {f"slope{no}": F.sum(F.col("slope") * one) for no, one in enumerate(values)}
+        self._curves = {
+            f"curve{no}": F.sum(F.col("curve") * one * other)
+            for no, (one, other) in enumerate(product(values, values))
         }
+        self._sums = named({"loss": F.sum("loss"), **self._slopes, **self._curves})
 
-        slope, curve = F.col("_slope"), F.col("_curve")
-        sums = {"loss": F.sum("_loss")}
-        sums |= {f"slope_{term}": F.sum(slope * value) for term, value in values.items()}
-        for one, other in combinations_with_replacement(values, 2):
-            sums[f"curve_{one}_{other}"] = F.sum(curve * values[one] * values[other])
-        self._sums = named(sums)
-
-    def expand_at(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, _Hessian]:
-        """Each model's objective, gradient and Hessian at the weights, from one pass."""
-        sums, unit = self._aggregate(weights), self._intercept
-        overall = sums[sums.low == _NO_SLOT]
-        in_categories = sums[sums.low != _NO_SLOT]
-        in_one = in_categories[in_categories.low == in_categories.high]
-
-        objectives, gradient = (weights**2).sum(axis=1) / 2, weights.copy()
-        hessian = _Hessian(weights.shape)
-        objectives[overall.model_no] += overall.loss
-        gradient[in_one.model_no, in_one.low] += in_one[f"slope_{unit}"]
-        for term in self._dense_terms:
-            gradient[overall.model_no, term] += overall[f"slope_{term}"]
-            hessian.add(in_one.model_no, in_one.low, term, in_one[f"curve_{term}_{unit}"])
-        for one, other in combinations_with_replacement(self._dense_terms, 2):
-            hessian.add(overall.model_no, one, other, overall[f"curve_{one}_{other}"])
-        curves = in_categories[f"curve_{unit}_{unit}"]
-        hessian.add(in_categories.model_no, in_categories.low, in_categories.high, curves)
-        return objectives, gradient, hessian
-
-    def _aggregate(self, weights: np.ndarray) -> pd.DataFrame:
-        """The sums per model and set of up to two slots, which ``low`` and ``high`` name."""
+    def around(self, weights: np.ndarray, cells: DataFrame) -> _Quadratic:
+        """One pass over the cells with these weights."""
         own_weights = F.get(array_literal(weights.tolist(), "array<double>"), "model_no")
-        cells = (
-            self._cells.withColumn("_weights", own_weights)
-            .withColumn("_log_odds", self._log_odds)
+        sums = (
+            cells.withColumn("weights", own_weights)
+            .withColumn("log_odds", self._log_odds)
             .withColumns(self._per_cell)
+            .groupBy("model_no", *self._slots)
+            .agg(*self._sums)
+            .toArrow()
+        )
+        values = len(self._slopes)
+        return _Quadratic(
+            weights,
+            model_no=sums["model_no"].to_numpy().astype(int),
+            slots=_matrix(sums, self._slots).astype(int),
+            losses=sums["loss"].to_numpy(),
+            slopes=_matrix(sums, list(self._slopes)),
+            curves=_matrix(sums, list(self._curves)).reshape(-1, values, values),
         )
-        sets = [["model_no", *some] for size in range(3) for some in combinations(self._slots, size)]
-        sums = cells.groupingSets(sets, "model_no", *self._slots).agg(*self._sums)
-        found = sums.toArrow().to_pandas()
-        slots = found[list(self._slots)]
-        ends = {"low": slots.min(axis=1), "high": slots.max(axis=1)}
-        return found.assign(**{name: end.fillna(_NO_SLOT).astype(int) for name, end in ends.items()})
+
+
+def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    return np.array([table[name].to_numpy() for name in names]).reshape(-1, table.num_rows).T
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

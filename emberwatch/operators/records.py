@@ -1,15 +1,26 @@
 """Turning check-ins and table rows into records, the common form of the model's inputs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
-
-from emberwatch.functions.inputs import MODEL_INPUTS, RECORD_COLUMNS, ModelInput, normalized
-from emberwatch.functions.values import parse_integer
+from pyspark.sql.types import DataType, NumericType, StructField
+
+from emberwatch.functions.inputs import (
+    COMMUTE,
+    GENDER,
+    HOURS,
+    MODEL_INPUTS,
+    RECORD_COLUMNS,
+    SLEEP,
+    SUPPORT,
+    ModelInput,
+    sleep_band,
+    support_code,
+)
+from emberwatch.functions.values import convert, parse_integer
 from emberwatch.operators.json_text import with_json_object
-from emberwatch.schemas import EMPLOYEE_ID, STRING
+from emberwatch.schemas import DOUBLE, EMPLOYEE_ID, STRING
 
 RECORD_KEYS = (EMPLOYEE_ID, *(key for model_input in MODEL_INPUTS for key in model_input))
 
@@ -19,13 +30,11 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def record_columns(member: Callable[[str], Column]) -> dict[str, Column]:
-    """The record columns of an object, given the text under each key. English keys go first."""
-    columns = {EMPLOYEE_ID: parse_integer(member(EMPLOYEE_ID))}
-    for model_input in MODEL_INPUTS:
-        text = F.coalesce(member(model_input.feature), member(model_input.silver_name))
-        columns |= normalized(model_input, text, STRING)
-    return columns
+def object_records(rows: DataFrame, member: Callable[[str], Column]) -> DataFrame:
+    """Add the record columns of an object, given the text under each key. English keys go first."""
+    texts = {each: F.coalesce(member(each.feature), member(each.silver_name)) for each in MODEL_INPUTS}
+    identified = rows.withColumn(EMPLOYEE_ID, parse_integer(member(EMPLOYEE_ID)))
+    return _with_inputs(identified, texts, dict.fromkeys(MODEL_INPUTS, STRING))
 
 
 def json_records(rows: DataFrame, text: Column) -> DataFrame:
@@ -34,8 +43,8 @@ def json_records(rows: DataFrame, text: Column) -> DataFrame:
     Text that is not one JSON object gives a record without id or hours, so it is never scorable.
     """
     parsed = F.col("_object")
-    columns = {"is_object": parsed.isNotNull(), **record_columns(parsed.getField)}
-    return with_json_object(rows, "_object", text, RECORD_KEYS).withColumns(columns).drop("_object")
+    records = object_records(with_json_object(rows, "_object", text, RECORD_KEYS), parsed.getField)
+    return records.withColumn("is_object", parsed.isNotNull()).drop("_object")
 
 
 def message_records(deliveries: DataFrame) -> DataFrame:
@@ -59,13 +68,10 @@ def input_fields(rows: DataFrame) -> dict[ModelInput, StructField]:
 
 def table_records(rows: DataFrame) -> DataFrame:
     """Add the record columns to rows of a table such as silver. Absent columns count as null."""
-    fields, columns = input_fields(rows), {}
-    for model_input in MODEL_INPUTS:
-        if field := fields.get(model_input):
-            columns |= normalized(model_input, F.col(field.name), field.dataType)
-        else:
-            columns |= normalized(model_input, F.lit(None), STRING)
-    return rows.withColumns(columns)
+    values, types = dict.fromkeys(MODEL_INPUTS, F.lit(None)), dict.fromkeys(MODEL_INPUTS, STRING)
+    for model_input, field in input_fields(rows).items():
+        values[model_input], types[model_input] = F.col(field.name), field.dataType
+    return _with_inputs(rows, values, types)
 
 
 def once_per_message(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
@@ -75,3 +81,30 @@ def once_per_message(deliveries: DataFrame, *columns: Column | str) -> DataFrame
     reduced to a few narrow columns, and each task drops its own before the shuffle.
     """
     return deliveries.select("message_id", *columns).distinct()
+
+
+def _with_inputs(
+    rows: DataFrame, values: Mapping[ModelInput, Column], types: Mapping[ModelInput, DataType]
+) -> DataFrame:
+    def number(model_input: ModelInput) -> Column:
+        return convert(values[model_input], types[model_input], DOUBLE)
+
+    def word(model_input: ModelInput) -> Column:
+        is_numeric = isinstance(types[model_input], NumericType)
+        return (F.lit(None) if is_numeric else values[model_input]).cast("string")
+
+    read = rows.withColumns(
+        {
+            "work_hours": number(HOURS),
+            "sleep_band": number(SLEEP),
+            "gender": values[GENDER].cast("string"),
+            "commute_minutes": number(COMMUTE),
+            "support": support_code(values[SUPPORT].cast("string")),
+        }
+    )
+    return read.withColumns(
+        {
+            "sleep_band": F.coalesce(sleep_band(F.col("sleep_band")), word(SLEEP)),
+            "commute_word": F.when(F.col("commute_minutes").isNull(), word(COMMUTE)),
+        }
+    )

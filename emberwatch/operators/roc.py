@@ -27,6 +27,11 @@ def score_counts(rows: DataFrame, by: Sequence[str], *amounts: Column) -> DataFr
     return rows.groupBy(*by, "score").agg(*label_counts(), *amounts)
 
 
+def merge_counts(counted: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """The score counts of rows that each stand for some ``positives`` and ``negatives``."""
+    return counted.groupBy(*by, F.col(score).alias("score")).agg(*sums(LABEL_COUNTS))
+
+
 def roc_auc(counts: DataFrame, by: Sequence[str], amounts: Sequence[str] = ()) -> DataFrame:
     """Each group's ``positives``, ``negatives``, summed amounts and exact ``roc_auc``.
 

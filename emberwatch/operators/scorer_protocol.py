@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.inputs import RECORD_COLUMNS, features_json, is_scorable
 from emberwatch.functions.values import parse_number, zero_or_one
+from emberwatch.operators.frames import with_column_once, with_columns_once
 from emberwatch.operators.json_text import (
     STRING_TAG,
     tag_strings,
@@ -20,7 +21,7 @@ from emberwatch.operators.json_text import (
     untag,
     with_json_object,
 )
-from emberwatch.operators.records import RECORD_KEYS, record_columns
+from emberwatch.operators.records import RECORD_KEYS, object_records
 from emberwatch.operators.running import with_position
 
 DEFAULT_SLICE_SIZE = 100
@@ -74,10 +75,11 @@ def instance_records(calls: DataFrame) -> DataFrame:
         F.col("instances").isNotNull().alias("is_request"),
         F.posexplode_outer("instances").alias("instance_no", "_instance"),
     )
-    instance = F.col("_instance")
-    parsed = elements.withColumn("_instance", tagged_members(instance, RECORD_KEYS))
-    columns = record_columns(lambda key: untag(instance[key]))
-    return parsed.withColumns({"instance_no": F.col("instance_no") + 1, **columns}).drop(instance)
+    numbered = elements.withColumn("instance_no", F.col("instance_no") + 1)
+    parsed = with_column_once(numbered, "_object", tagged_members(F.col("_instance"), RECORD_KEYS))
+    texts = with_columns_once(parsed, {f"_{key}": untag(F.col("_object")[key]) for key in RECORD_KEYS})
+    records = object_records(texts, lambda key: F.col(f"_{key}"))
+    return records.select("call_id", "is_request", "instance_no", *RECORD_COLUMNS)
 
 
 def build_responses(scored: DataFrame) -> DataFrame:

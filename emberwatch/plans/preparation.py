@@ -1,12 +1,11 @@
 """Looking at silver before training, and turning it into model input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberwatch.functions.inputs import is_scorable
 from emberwatch.jobs.scaling import fit_and_standardize
+from emberwatch.model.encoder import encoder_of
 from emberwatch.model.features import LABEL, label_of, training_table
-from emberwatch.model.fitting import encoder_for
 from emberwatch.operators import columns
 from emberwatch.operators.records import line_records
 from emberwatch.operators.splits import with_split
@@ -61,15 +60,10 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_batch_features(spark: SparkSession, folder: str) -> DataFrame:
     """The scorable waiting check-ins as sparse feature vectors, in the layout fitted on silver."""
-    encoder = encoder_for(training_table(_silver(spark, folder)))
+    encoder = encoder_of(training_table(_silver(spark, folder)))
     records = line_records(Lake(spark, folder).read_for_parsing("batch_lines"))
-    return encoder.encode(records.where(is_scorable())).select(
-        "batch_id",
-        "line_no",
-        F.lit(encoder.width).alias("width"),
-        F.col("work_hours").alias("hours_scaled"),
-        "hot_slots",
-    )
+    encoded = encoder.encode(records.where(is_scorable()))
+    return encoded.select("batch_id", "line_no", "width", "hours_scaled", "hot_slots")
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:

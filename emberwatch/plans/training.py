@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.jobs import modelling
 from emberwatch.jobs.training import run_study, train_and_publish
-from emberwatch.model.features import LABEL, usable_employees
+from emberwatch.model.features import LABEL
 from emberwatch.model.store import ModelStore
 from emberwatch.schemas import EMPLOYEE_ID
 from emberwatch.sources.lake import Lake
@@ -19,8 +19,7 @@ def train_and_publish_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_decile_study(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 70% of the employees, and show how burnout gathers in the others' risk deciles."""
-    table = usable_employees(_silver(spark, folder))
-    return run_study(table, Lake.scratch(spark, "study").folder).deciles.read()
+    return run_study(_silver(spark, folder), Lake.scratch(spark, "study").folder).deciles.read()
 
 
 def fit_logistic_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from emberwatch.functions.inputs import (
     COMMUTE,
     GENDER,
     HOURS,
-    RECORD_COLUMNS,
+    INPUT_COLUMNS,
     SLEEP,
     SUPPORT,
     is_scorable,
@@ -108,9 +108,8 @@ def backtest(employees: DataFrame, versions: Sequence[BurnoutModel]) -> DataFram
 
     Employees with equal inputs are counted together first, and only those counts meet every version.
     """
-    inputs = [name for name in RECORD_COLUMNS if name != EMPLOYEE_ID]
     labelled = table_records(employees).withColumn("label", label_of(employees)).dropna(subset="label")
-    alike = labelled.where(is_scorable()).groupBy(*inputs).agg(*label_counts())
+    alike = labelled.where(is_scorable()).groupBy(*INPUT_COLUMNS).agg(*label_counts())
     current = score(alike, versions[-1]).select(*alike.columns, F.col("prediction").alias("current"))
     every_version = F.explode(F.sequence(F.lit(0), F.lit(len(versions) - 1)))
     scored = score_by_choice(current.withColumn("version", every_version), versions, F.col("version"))

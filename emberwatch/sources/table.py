@@ -207,6 +207,6 @@ class CsvTable(Table):
 
 
 class TextTable(Table):
-    """A table of UTF-8 text files, whose one column holds a line for each row."""
+    """A table of UTF-8 text files, whose one column, ``value``, holds the lines."""
 
     file_format = "text"

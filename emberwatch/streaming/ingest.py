@@ -25,7 +25,8 @@ def ingest_topic(
 
     def write_lines(batch: DataFrame, commit: str) -> int:
         log.append(as_json_lines(spread(batch, "message_id")), commit)
-        return files.append(log.read_commit(commit).select("json_line").dropna(), commit)
+        lines = log.read_commit(commit).select(F.col("json_line").alias("value")).dropna()
+        return files.append(lines, commit)
 
     def handle(batch: DataFrame, commit: str) -> int:
         lines, _ = run_together(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.jobs.predictions import append_scored
 from emberwatch.model.features import training_table
-from emberwatch.model.fitting import fit_burnout_model
+from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import score
 from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.operators.frames import spread
@@ -64,5 +64,5 @@ def retrain_and_score(
     """
     store = ModelStore(lake)
     if not (Location(lake.spark, subscription).exists() and store.holds(model_name)):
-        store.publish(fit_burnout_model(training_table(silver.read())), model_name)
+        store.publish(Trainer.of(training_table(silver.read())).fit_all(), model_name)
     return score_topic(topic, subscription, store, lake, model_name, batch_size)

@@ -22,8 +22,9 @@ def sql_rows(sql: str, folder: str) -> list[dict]:
     return sql_table(sql, folder).to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    found, wanted = result.toArrow(), sql_table(sql, folder)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    wanted = sql_table(sql, folder)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert_same_rows(_tuples(found), _tuples(wanted))

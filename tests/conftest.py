@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from emberwatch.model.store import ModelStore
 from emberwatch.session import build_session
 from emberwatch.sources.lake import Lake
+from tests.awkward_lake import write_awkward_lake
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -26,6 +28,30 @@ def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_lake(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def store(spark: SparkSession, awkward_folder: str) -> ModelStore:
+    return ModelStore(Lake(spark, awkward_folder))
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def like_large_data(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small partitions and from broadcasting small tables by itself."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
