@@ -152,7 +152,7 @@ def predict_files_remotely(
     url: str,
     slice_size: int = DEFAULT_SLICE_SIZE,
     timeout: float = endpoint.DEFAULT_TIMEOUT_SECONDS,
-    connections: int = endpoint.DEFAULT_CONNECTIONS,
+    connections: int | None = None,
 ) -> str:
     """Score JSON-lines files through an HTTP endpoint into a prediction file."""
     lines, log = read_batch_lines(lake.spark, input_folder), lake.table("call_log")

@@ -7,7 +7,7 @@ its object. Later layers need that order to tell an employee's first survey from
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -23,7 +23,6 @@ from emberwatch.operators.csv_lines import (
     with_fields,
 )
 from emberwatch.operators.frames import collect_bounded
-from emberwatch.operators.joins import lookup
 from emberwatch.operators.running import running_totals
 from emberwatch.schemas import ARRIVAL_COLUMNS, BIGINT, DOUBLE, STRING
 from emberwatch.session import checkpoint, run_together
@@ -100,29 +99,19 @@ def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
     """
     objects, lines = bucket.csv_objects()
     fields = answer_fields(bronze.read().schema)
-    text_names = {header: f"_text{no}" for no, header in enumerate(fields)}
-    texts = read_by_header(objects, lines, text_names)
-    values = {
-        text_names[header]: parse_as(F.col(text_names[header]), field.dataType).alias(field.name)
-        for header, field in fields.items()
-    }
-    is_unreadable = any_of(F.col(text).isNotNull() & value.isNull() for text, value in values.items())
-    verdicts, (last_row, last_load) = run_together(
+    texts = {header: f"_text{no}" for no, header in enumerate(fields)}
+    values = {texts[h]: parse_as(F.col(texts[h]), f.dataType).alias(f.name) for h, f in fields.items()}
+    is_unreadable = any_of(F.isnotnull(text) & value.isNull() for text, value in values.items())
+    checked = read_by_header(objects, lines, texts).withColumn("unreadable", is_unreadable)
+    verdicts, last_arrival = run_together(
         bronze.spark,
-        lambda: checkpoint(_judge_objects(objects, texts, is_unreadable, list(fields))),
+        lambda: checkpoint(_judge_objects(objects, checked, list(fields))),
         lambda: _last_arrival(bronze),
     )
-
-    accepted = verdicts.where("status = 'appended'").withColumn("loads", F.lit(1))
-    in_order = running_totals(accepted, [], ["last_modified", "object_name", "object_id"], ["span", "loads"])
-    starts = in_order.select(
-        "object_id",
-        (last_row + 1 + F.col("span_before") - F.col("first_line")).alias("_shift"),
-        (last_load + 1 + F.col("loads_before")).alias("load_id"),
-    )
+    accepted = checkpoint(_with_arrival(verdicts.where("status = 'appended'"), *last_arrival))
+    rows = read_by_header(accepted, lines, texts, carried=["load_id", "_shift"])
     row_seq = (F.col("line_no") + F.col("_shift")).alias("row_seq")
-    placed = lookup(texts, checkpoint(starts), ["object_id"])
-    bronze.append(placed.select(row_seq, "load_id", *values.values()))
+    bronze.append(rows.select(row_seq, "load_id", *values.values()))
     return verdicts.select("object_id", "object_name", "status", "line_count", "appended_rows")
 
 
@@ -153,17 +142,15 @@ def _fitting_fields(columns: Mapping[str | None, Row], bronze: Table) -> list[St
     return [stored[header] for header in columns]
 
 
-def _judge_objects(
-    objects: DataFrame, texts: DataFrame, is_unreadable: Column, known_headers: Sequence[str | None]
-) -> DataFrame:
-    findings = texts.groupBy("object_id").agg(
+def _judge_objects(objects: DataFrame, lines: DataFrame, known: Sequence[str | None]) -> DataFrame:
+    findings = lines.groupBy("object_id").agg(
         F.count("*").alias("line_count"),
         F.bool_and("well_formed").alias("well_formed"),
-        F.bool_or(is_unreadable).alias("unreadable"),
+        F.bool_or("unreadable").alias("unreadable"),
         F.min("line_no").alias("first_line"),
         (F.max("line_no") - F.min("line_no") + 1).alias("span"),
     )
-    unknown = F.array_except(header_names(F.col("header_line")), array_literal(known_headers, "string"))
+    unknown = F.array_except(header_names(F.col("header_line")), array_literal(known, "string"))
     status = (
         F.when(F.col("line_count") == 0, "empty")
         .when(~F.col("well_formed"), "malformed")
@@ -176,6 +163,18 @@ def _judge_objects(
     return judged.withColumn("status", status).withColumn("appended_rows", appended_rows)
 
 
+def _with_arrival(objects: DataFrame, last_row: int, last_load: int) -> DataFrame:
+    """Add each object's ``load_id``, and the ``_shift`` from its line numbers to ``row_seq``."""
+    age = ["last_modified", "object_name", "object_id"]
+    in_order = running_totals(objects.withColumn("loads", F.lit(1)), [], age, ["span", "loads"])
+    return in_order.withColumns(
+        {
+            "load_id": last_load + 1 + F.col("loads_before"),
+            "_shift": last_row + 1 + F.col("span_before") - F.col("first_line"),
+        }
+    )
+
+
 def _last_arrival(bronze: Table) -> tuple[int, int]:
     if not bronze.exists():
         return 0, 0

@@ -15,7 +15,7 @@ from emberwatch.operators.conform import conform
 from emberwatch.operators.csv_lines import read_by_header
 from emberwatch.operators.keyed import first_per_key
 from emberwatch.schemas import EMPLOYEE_ID, SILVER, SILVER_NAMES
-from emberwatch.session import run_together
+from emberwatch.session import checkpoint, run_together
 from emberwatch.sources.bucket import Bucket
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.table import Table
@@ -62,15 +62,16 @@ def backfill(bucket: Bucket, silver: Table, gold: Table, quarantine: Table) -> B
     """
     objects, lines = bucket.csv_objects()
     age, line = ["last_modified", "object_name"], ["line_no", "object_id"]
-    rows = conform(read_by_header(objects, lines, SILVER_NAMES, carried=age))
+    parsed = conform(read_by_header(objects, lines, SILVER_NAMES, carried=age))
+    # Parsing is most of the work, and both the accepted and the refused lines need it.
+    rows = checkpoint(parsed.withColumn("line_text", F.when(~parsed.accepted, parsed.line_text)))
     silver = silver.with_default_schema(SILVER)
-    accepted = rows.where("accepted").select(*silver.schema.names, F.struct(*age, *line).alias("_at"))
-    first = first_per_key(accepted, [EMPLOYEE_ID], ["_at"]).drop("_at")
+    first = first_per_key(rows.where("accepted"), [EMPLOYEE_ID], age + line)
     reason = F.when(F.col("well_formed"), "rejected").otherwise("malformed").alias("reason")
     refused = rows.where("not accepted").select("object_name", *line, reason, "line_text")
     counts = run_together(
         silver.spark,
         lambda: quarantine.insert_absent(refused, line),
-        lambda: silver.insert_absent(first, [EMPLOYEE_ID]),
+        lambda: silver.insert_absent(first.select(*silver.schema.names), [EMPLOYEE_ID]),
     )
     return Backfill(*counts, load_gold(silver, gold))

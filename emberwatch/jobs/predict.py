@@ -66,7 +66,7 @@ def predict_lines_remotely(
     call_log.append(calls.withColumn("called_at", time_literal(utc_now())), commit)
 
     request = ["batch_id", "slice_no"]
-    answers = answer_rows(call_log.read_commit(commit), *request)
+    answers = answer_rows(call_log.read_commits(commit), *request)
     answered = sliced.join(answers, [*request, "instance_no"])
     unscorable = records.where(~is_scorable())
     return _write_predictions(answered.unionByName(unscorable, allowMissingColumns=True), output_folder)

@@ -8,13 +8,13 @@ columns that say where a row came from, such as ``row_seq``; a load fills those
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.functions.values import any_of, column_named, present
-from emberwatch.operators.conform import conform_bronze
+from emberwatch.functions.values import any_of
+from emberwatch.operators.conform import compared_answers, conform_bronze, stored_and_newest
 from emberwatch.operators.joins import lookup
-from emberwatch.operators.keyed import first_per_key, last_per_key
+from emberwatch.operators.keyed import first_per_key
 from emberwatch.operators.running import running_totals
 from emberwatch.schemas import EMPLOYEE_ID, SILVER
 from emberwatch.session import checkpoint, run_together
@@ -23,10 +23,10 @@ from emberwatch.sources.table import Table
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """How many bronze rows a load read and rejected, and how many silver rows it wrote."""
+    """How many bronze rows a load read and newly quarantined, and the silver rows it wrote."""
 
     processed_rows: int = 0
-    rejected_rows: int = 0
+    quarantined_rows: int = 0
     written_rows: int = 0
 
 
@@ -45,13 +45,15 @@ def insert_new_employees(
 ) -> SilverLoad:
     """Do the work of ``load_silver`` for some bronze rows, such as a batch of a stream."""
     silver = silver.with_default_schema(SILVER)
-    first = first_per_key(_accepted(raw), [EMPLOYEE_ID], ["row_seq"]).select(*silver.schema.names)
-    counts, written = run_together(
+    rows = _conformed_beside_raw(raw)
+    first = first_per_key(rows.where("accepted"), [EMPLOYEE_ID], ["row_seq"])
+    counts = run_together(
         silver.spark,
-        lambda: _quarantine_rejected(raw, quarantine),
-        lambda: silver.insert_absent(first, [EMPLOYEE_ID], commit),
+        raw.count,
+        lambda: _quarantine_rejected(rows, raw, quarantine),
+        lambda: silver.insert_absent(first.select(*silver.schema.names), [EMPLOYEE_ID], commit),
     )
-    return SilverLoad(*counts, written)
+    return SilverLoad(*counts)
 
 
 def load_silver_strictly(bronze: Table, silver: Table) -> DataFrame:
@@ -102,54 +104,28 @@ def upsert_silver(
     stored = silver.with_default_schema(SILVER).read()
     target = (target or silver).with_default_schema(SILVER)
     raw = bronze.read()
+    rows = _conformed_beside_raw(raw)
     old, new = F.col("stored"), F.col("newest")
     differs = any_of(~before.eqNullSafe(after) for before, after in compared_answers().values())
     change_kind = F.when(old.isNull(), "inserted").when(new.isNotNull() & differs, "updated")
     merged = (
-        stored_and_newest(stored, raw, "full")
+        stored_and_newest(stored, rows, "full")
         .select(F.coalesce(new, old).alias("row"), change_kind.otherwise("kept").alias("change_kind"))
         .select("row.*", "change_kind")
     )
-    counts, written = run_together(
+    counts = run_together(
         target.spark,
-        lambda: _quarantine_rejected(raw, quarantine),
+        raw.count,
+        lambda: _quarantine_rejected(rows, raw, quarantine),
         lambda: target.replace(merged.select(*target.schema.names)),
     )
-    return SilverLoad(*counts, written)
+    return SilverLoad(*counts)
 
 
-def stored_and_newest(stored: DataFrame, raw: DataFrame, how: str) -> DataFrame:
-    """Join each employee's ``stored`` silver row to their ``newest`` accepted bronze row."""
-    newest = last_per_key(_accepted(raw), [EMPLOYEE_ID], ["row_seq"])
-    row = F.struct(*SILVER.names)
-    return stored.select(EMPLOYEE_ID, row.alias("stored")).join(
-        newest.select(EMPLOYEE_ID, row.alias("newest")), EMPLOYEE_ID, how
-    )
-
-
-def compared_answers() -> dict[str, tuple[Column, Column]]:
-    """Each answer in ``stored`` and in ``newest``, with every way of being missing as null."""
-    return {
-        field.name: (
-            present(F.col("stored")[field.name], field.dataType),
-            present(F.col("newest")[field.name], field.dataType),
-        )
-        for field in SILVER
-        if field.name != EMPLOYEE_ID
-    }
+def _conformed_beside_raw(raw: DataFrame) -> DataFrame:
+    return conform_bronze(raw, F.struct("*").alias("raw"))
 
 
-def _accepted(raw: DataFrame) -> DataFrame:
-    return conform_bronze(raw).where("accepted").drop("accepted", "bad_fields")
-
-
-def _quarantine_rejected(raw: DataFrame, quarantine: Table) -> tuple[int, int]:
-    """Keep each rejected row once. Returns how many rows were read, and how many rejected."""
-    whole_row = F.struct(*map(column_named, raw.columns)).alias("raw")
-    seen = Observation()
-    judged = conform_bronze(raw, whole_row).select("accepted", "raw")
-    counted = judged.observe(
-        seen, F.count("*").alias("read"), F.count_if(~F.col("accepted")).alias("rejected")
-    )
-    quarantine.insert_absent(counted.where("not accepted").select("raw.*"), ["row_seq"], key_range=raw)
-    return seen.get["read"], seen.get["rejected"]
+def _quarantine_rejected(rows: DataFrame, raw: DataFrame, quarantine: Table) -> int:
+    rejected = rows.where("not accepted").select("raw.*")
+    return quarantine.insert_absent(rejected, ["row_seq"], key_range=raw)

@@ -4,18 +4,20 @@ Exact medians and distinct counts start from value counts, which every task redu
 shuffle, and which are ranked in chunks. No column is ever gathered in one place.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
+from pyspark.sql.types import DataType, NumericType
 
-from emberwatch.functions.values import count_of, finite
-from emberwatch.operators.frames import collect_bounded, local_frame, stack
+from emberwatch.functions.values import count_of, finite, present
+from emberwatch.operators.frames import collect_bounded, local_frame
 from emberwatch.operators.quantiles import medians, value_counts
 from emberwatch.operators.running import with_position
-from emberwatch.schemas import INT, STRING, schema_of
+from emberwatch.schemas import STRING, schema_of
 from emberwatch.session import checkpoint
 
 
@@ -53,10 +55,10 @@ def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
 
 def column_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column's non-missing values; None if it has none."""
-    entries = ({"column_no": F.lit(no), "value": _number(name)} for no, name in enumerate(names))
-    counts = value_counts(rows.select(stack(entries)), ["column_no"], "value")
-    found = dict(collect_bounded(medians(counts, ["column_no"], "value"), len(names), "medians"))
-    return {name: found.get(no) for no, name in enumerate(names)}
+    numbers = rows.withColumns({name: _number(name) for name in names})
+    values = numbers.unpivot([], list(names), "name", "value")
+    middles = medians(value_counts(values, ["name"], "value"), ["name"], "value")
+    return dict.fromkeys(names) | dict(collect_bounded(middles, len(names), "medians"))
 
 
 def fill_gaps(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
@@ -77,42 +79,34 @@ def vocabulary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: its type, its gaps, its distinct values, and its range and median."""
-    cells = rows.select(stack(_cell(no, field) for no, field in enumerate(rows.schema)))
-    number, row_count = F.col("number"), F.col("row_count")
-    counts = checkpoint(
-        cells.groupBy(*cells.columns)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("number", F.coalesce(F.col("whole").cast("double"), number))
-        .withColumn("missing", number.isNull() & F.col("text").isNull())
-        .drop("whole", "text")
-    )
-    totals = counts.groupBy("column_no").agg(
-        F.sum(row_count).alias("row_count"),
-        F.sum(F.when(F.col("missing"), row_count)).alias("missing_count"),
+    names_by_type = defaultdict(list)
+    for field in rows.schema:
+        names_by_type[field.dataType].append(field.name)
+    parts = (_count_values(rows, names, data_type) for data_type, names in names_by_type.items())
+    counts = checkpoint(reduce(DataFrame.union, parts))
+    totals = counts.groupBy("column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.when(F.col("missing"), F.col("row_count"))).alias("missing_count"),
         F.count_if(~F.col("missing")).alias("distinct_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-    )
-    middles = medians(counts.where(number.isNotNull()).drop("missing"), ["column_no"], "number")
-    columns = local_frame(
-        rows.sparkSession,
-        [(no, name, data_type) for no, (name, data_type) in enumerate(rows.dtypes)],
-        schema_of(column_no=INT, column_name=STRING, column_type=STRING),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
     )
-    described = columns.join(totals, "column_no", "left").join(middles, "column_no", "left")
-    return described.fillna(0, ["row_count", "missing_count", "distinct_count"]).drop("column_no")
+    middles = medians(counts.drop("missing").dropna(), ["column_name"], "number")
+    schema = schema_of(column_name=STRING, column_type=STRING)
+    listed = local_frame(rows.sparkSession, rows.dtypes, schema)
+    described = listed.join(totals, "column_name", "left").join(middles, "column_name", "left")
+    return described.fillna(0, ["row_count", "missing_count", "distinct_count"])
 
 
 def _number(name: str) -> Column:
     return finite(F.col(name).cast("double"))
 
 
-def _cell(column_no: int, field: StructField) -> dict[str, Column]:
-    """A value of any type in one shape. Integers stay apart, as doubles would merge large ones."""
-    nothing = F.lit(None)
-    cell = {"column_no": F.lit(column_no), "whole": nothing, "number": nothing, "text": nothing}
-    if isinstance(field.dataType, IntegralType):
-        return cell | {"whole": F.col(field.name)}
-    if isinstance(field.dataType, NumericType):
-        return cell | {"number": _number(field.name)}
-    return cell | {"text": F.col(field.name).cast("string")}
+def _count_values(rows: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
+    """Values are counted in their own type, as doubles would merge large integers."""
+    value = present(F.col("value"), data_type)
+    number = value if isinstance(data_type, NumericType) else F.lit(None)
+    values = rows.unpivot([], names, "column_name", "value")
+    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    described = {"missing": value.isNull(), "number": number.cast("double")}
+    return counts.withColumns(described).drop("value")

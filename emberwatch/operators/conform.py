@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from emberwatch.functions.values import column_named, convert, count_of, parse_as, present
 from emberwatch.operators.frames import named, with_column_once
+from emberwatch.operators.keyed import last_per_key
 from emberwatch.schemas import (
     ARRIVAL_COLUMNS,
     COMMENT_HEADER,
@@ -82,6 +83,27 @@ def conform_bronze(bronze: DataFrame, *carried: Column | str) -> DataFrame:
     return conform(with_silver_names(bronze, *ARRIVAL_COLUMNS, *carried))
 
 
+def stored_and_newest(stored: DataFrame, conformed: DataFrame, how: str) -> DataFrame:
+    """Join each employee's ``stored`` silver row to their ``newest`` accepted bronze row."""
+    newest = last_per_key(conformed.where("accepted"), [EMPLOYEE_ID], ["row_seq"])
+    row = F.struct(*SILVER.names)
+    return stored.select(EMPLOYEE_ID, row.alias("stored")).join(
+        newest.select(EMPLOYEE_ID, row.alias("newest")), EMPLOYEE_ID, how
+    )
+
+
+def compared_answers() -> dict[str, tuple[Column, Column]]:
+    """Each answer in ``stored`` and in ``newest``, with every way of being missing as null."""
+    return {
+        field.name: (
+            present(F.col("stored")[field.name], field.dataType),
+            present(F.col("newest")[field.name], field.dataType),
+        )
+        for field in SILVER
+        if field.name != EMPLOYEE_ID
+    }
+
+
 def cast_whole_columns(
     rows: DataFrame, targets: Sequence[StructField], order: str
 ) -> tuple[DataFrame, dict[str, CastFailure]]:

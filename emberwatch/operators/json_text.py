@@ -58,16 +58,21 @@ def untag(value: Column) -> Column:
     return F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2))).otherwise(value)
 
 
-def tagged_type(value: Column) -> Column:
-    """The JSON type of a value that was read from tagged JSON."""
+def type_letter(value: Column) -> Column:
+    """All that ``type_name`` needs of a value that was read from tagged JSON."""
     first = F.substring(value, 1, 1)
+    return F.when(first.between("-", "9"), "0").otherwise(first)
+
+
+def type_name(letter: Column) -> Column:
+    """The JSON type that a ``type_letter`` stands for."""
     return (
-        F.when(value.isNull(), "null")
-        .when(first == STRING_TAG, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+        F.when(letter.isNull(), "null")
+        .when(letter == STRING_TAG, "string")
+        .when(letter == "{", "object")
+        .when(letter == "[", "array")
+        .when(letter == "0", "number")
+        .otherwise("boolean")
     )
 
 

@@ -19,6 +19,7 @@ from emberwatch.functions.inputs import (
     support_code,
 )
 from emberwatch.functions.values import convert, parse_integer
+from emberwatch.operators.frames import with_column_once
 from emberwatch.operators.json_text import with_json_object
 from emberwatch.schemas import DOUBLE, EMPLOYEE_ID, STRING
 
@@ -48,8 +49,8 @@ def json_records(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def message_records(deliveries: DataFrame) -> DataFrame:
-    """Add the record columns of each delivery's payload, and ``is_object``."""
-    return json_records(deliveries, payload_text())
+    """Add each delivery's payload as ``text``, its record columns, and ``is_object``."""
+    return json_records(with_column_once(deliveries, "text", payload_text()), F.col("text"))
 
 
 def line_records(lines: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql.types import NumericType, StructField
 
 from emberwatch.functions.csv_text import header_names
 from emberwatch.functions.values import column_named, convert, parse_number, present
-from emberwatch.jobs.silver import compared_answers, stored_and_newest
 from emberwatch.operators.conform import (
     CastFailure,
     answer_fields,
     cast_whole_columns,
+    compared_answers,
     conform_bronze,
     convert_values,
+    stored_and_newest,
     with_silver_names,
 )
 from emberwatch.operators.csv_lines import INFERRED_TYPES, infer_types, read_by_header, with_fields
@@ -181,7 +182,7 @@ def ignored_changes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         }
         for name, (old, new) in compared_answers().items()
     )
-    return summarize(stored_and_newest(silver, bronze, "inner"), changes)
+    return summarize(stored_and_newest(silver, conform_bronze(bronze), "inner"), changes)
 
 
 def _bronze_column(column_no: int, header: str | None, field: StructField) -> dict[str, Column]:

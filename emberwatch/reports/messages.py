@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.inputs import (
     HOURS,
-    RECORD_COLUMNS,
+    INPUT_COLUMNS,
     SUPPORT,
     categories,
     category_and_minutes,
@@ -19,14 +19,16 @@ from emberwatch.functions.times import week_start
 from emberwatch.model.scoring import BurnoutModel, score_as_of
 from emberwatch.operators.conform import with_silver_names
 from emberwatch.operators.frames import counts_where, named
-from emberwatch.operators.joins import with_mapped
+from emberwatch.operators.joins import lookup, with_mapped
 from emberwatch.operators.json_text import (
     tag_strings,
-    tagged_type,
+    type_letter,
+    type_name,
     untag,
     with_json_members,
     with_json_object,
 )
+from emberwatch.operators.keyed import last_per_key
 from emberwatch.operators.records import (
     message_records,
     once_per_message,
@@ -42,34 +44,38 @@ DAYS_PER_WEEK = 7
 
 
 def key_census(deliveries: DataFrame) -> DataFrame:
-    """Each top-level key and JSON type that senders use, with its frequency and when last seen."""
-    messages = once_per_message(deliveries, "published_at", "payload")
-    objects = with_json_members(messages, "members", tag_strings(payload_text())).dropna(subset="members")
-    keys, position = F.map_keys("members"), F.col("pos")
-    members = objects.withColumn(
-        "repeating_keys", F.when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), F.reverse(keys))
-    ).select("published_at", "repeating_keys", F.posexplode_outer("members"))
-    last_position = F.array_size("repeating_keys") - F.array_position("repeating_keys", F.col("key"))
-    counts_for_key = F.col("repeating_keys").isNull() | (position == last_position)
-    census = checkpoint(
-        members.groupBy(
-            untag(F.col("key")).alias("json_key"), tagged_type(F.col("value")).alias("json_type")
-        ).agg(
-            F.count_if(counts_for_key).alias("message_count"),
-            F.max(F.when(counts_for_key, F.col("published_at"))).alias("last_seen"),
-            F.count_if(position.isNull() | (position == 0)).alias("objects"),
-        )
+    """Each top-level key and JSON type that senders use, with its frequency and when last seen.
+
+    Messages are counted by their shape, the list of their keys and types. Values are never
+    shuffled, and only the distinct shapes are taken apart.
+    """
+    parsed = with_json_members(deliveries, "members", tag_strings(payload_text()))
+    types = F.transform(F.map_values("members"), type_letter)
+    shape = {"keys": F.map_keys("members"), "types": types}
+    shapes = checkpoint(
+        once_per_message(parsed.dropna(subset="members"), "published_at", *named(shape))
+        .groupBy(*shape)
+        .agg(F.count("*").alias("messages"), F.max("published_at").alias("last_seen"))
+        .withColumn("shape_no", F.monotonically_increasing_id())
+    )
+    members = (
+        shapes.select("shape_no", "messages", "last_seen", F.posexplode(F.arrays_zip(*shape)))
+        .withColumn("json_key", untag(F.col("col.keys")))
+        .withColumn("json_type", type_name(F.col("col.types")))
     )
-    share = F.col("message_count") / census.agg(F.sum("objects")).scalar()
-    return census.where("json_key is not null and message_count > 0").select(
-        "json_key", "json_type", "message_count", share.alias("message_share"), "last_seen"
+    census = (
+        last_per_key(members, ["shape_no", "json_key"], ["pos"])
+        .groupBy("json_key", "json_type")
+        .agg(F.sum("messages").alias("message_count"), F.max("last_seen").alias("last_seen"))
     )
+    share = (F.col("message_count") / shapes.agg(F.sum("messages")).scalar()).alias("message_share")
+    return census.select("json_key", "json_type", "message_count", share, "last_seen")
 
 
 def daily_quality(deliveries: DataFrame) -> DataFrame:
     """Per day the deliveries and the messages, each message under the first fault that it has."""
     faults = {
-        "undecodable": ~F.col("is_object") & payload_text().isNull(),
+        "undecodable": F.col("text").isNull(),
         "not_object": ~F.col("is_object"),
         "no_hours": F.col("work_hours").isNull(),
         "no_support_code": F.col("support").isNull(),
@@ -130,20 +136,29 @@ def weekly_drift(deliveries: DataFrame, employees: DataFrame) -> DataFrame:
     Both sets of shares add up to 1, so the distance is the sum of what live shares have in excess.
     Categories that only the employees have need not be paired with each week.
     """
-    week, value = ["week_start", "feature_name"], ["feature_name", "category"]
-    messages = once_per_message(
-        _scorable(deliveries), week_start(F.col("published_at")).alias("week_start"), *RECORD_COLUMNS
-    )
-    live = _shares(messages, ["week_start"])
-    baseline = _shares(table_records(employees).where(is_scorable()), [])
-    usual = baseline.select(*value, F.col("share").alias("usual"))
-    excess = F.greatest(F.col("share") - F.coalesce("usual", F.lit(0.0)), F.lit(0.0))
-    return (
-        live.join(usual, value, "left")
-        .groupBy(*week)
-        .agg(F.sum("count").alias("message_count"), F.least(F.sum(excess), F.lit(1.0)).alias("distance"))
-        .withColumn("distance", F.when(baseline.exists(), F.col("distance")))
+    week = week_start(F.col("published_at")).alias("week_start")
+    live = once_per_message(_scorable(deliveries), week, *INPUT_COLUMNS)
+    known = table_records(employees).where(is_scorable()).select(*INPUT_COLUMNS)
+    # The employees' rows have no week. A value is put in a struct so that missing joins missing.
+    inputs = {HOURS.feature: (F.col("work_hours") + 0.0).cast("string"), **categories()}
+    counts = checkpoint(
+        live.unionByName(known, allowMissingColumns=True)
+        .select("week_start", *named(inputs))
+        .unpivot("week_start", list(inputs), "feature_name", "value")
+        .groupBy("week_start", "feature_name", "value")
+        .count()
+        .withColumn("value", F.struct("value"))
     )
+    sizes = counts.where(F.col("feature_name") == SUPPORT.feature).groupBy("week_start")
+    sizes = sizes.agg(F.sum("count").alias("message_count"))
+    usual_size = sizes.where("week_start is null").select("message_count").scalar()
+    usual = counts.where("week_start is null").select("feature_name", "value", F.col("count").alias("usual"))
+
+    compared = lookup(counts, sizes, ["week_start"]).join(usual, ["feature_name", "value"], "left")
+    gap = F.col("count") / F.col("message_count") - F.coalesce("usual", F.lit(0)) / usual_size
+    excess = F.when(F.col("gap") < 0, 0.0).otherwise(F.col("gap"))
+    weeks = compared.withColumn("gap", gap).groupBy("week_start", "feature_name", "message_count")
+    return weeks.agg(F.sum(excess).alias("distance"))
 
 
 def replay(deliveries: DataFrame, versions: Sequence[BurnoutModel]) -> DataFrame:
@@ -178,14 +193,3 @@ def _scorable(deliveries: DataFrame) -> DataFrame:
 
 def _publish_date() -> Column:
     return F.col("published_at").cast("date").alias("publish_date")
-
-
-def _shares(records: DataFrame, by: list[str]) -> DataFrame:
-    """``count`` and ``share`` of each value of each input. A struct lets missing join missing."""
-    inputs = {HOURS.feature: (F.col("work_hours") + 0.0).cast("string"), **categories()}
-    values = records.select(*by, *named(inputs)).unpivot(by, list(inputs), "feature_name", "category")
-    counts = checkpoint(values.groupBy(*values.columns).count())
-    totals = counts.groupBy(*by, "feature_name").agg(F.sum("count").alias("total"))
-    return counts.join(totals, [*by, "feature_name"]).withColumns(
-        {"category": F.struct("category"), "share": F.col("count") / F.col("total")}
-    )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_TIMEOUT_SECONDS = 30.0
-DEFAULT_CONNECTIONS = 8
 
 # Takes a request body and a timeout in seconds; gives the HTTP status and the response body.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -33,11 +32,11 @@ def http_transport(url: str) -> Transport:
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A remote scorer. At most ``connections`` calls are open at once, so size that for it."""
+    """A remote scorer. Every core of the cluster calls it, unless ``connections`` allows fewer."""
 
     transport: Transport
     timeout: float = DEFAULT_TIMEOUT_SECONDS
-    connections: int = DEFAULT_CONNECTIONS
+    connections: int | None = None
 
     def with_responses(self, requests: DataFrame) -> DataFrame:
         """Send each ``request_body`` and add ``http_status``, ``response_body`` and ``failure``.
@@ -59,5 +58,6 @@ class Endpoint:
             return pd.DataFrame(map(call, bodies), columns=columns, dtype=object)
 
         response = respond.asNondeterministic()("request_body")
-        called = requests.repartition(self.connections).withColumn("_response", response)
+        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
+        called = requests.repartition(tasks).withColumn("_response", response)
         return called.select(*requests.columns, "_response.*")

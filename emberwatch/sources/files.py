@@ -50,9 +50,9 @@ class Location:
         """Whether there is a file."""
         return self._file_system.isFile(self._path)
 
-    def count_matches(self, pattern: str) -> int:
-        """How many paths under this folder match the glob pattern."""
-        return len(self._matches(pattern))
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match the glob pattern."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
         """The path under this folder that matches the glob pattern and sorts last."""

@@ -69,12 +69,12 @@ class Table:
 
     def has_commit(self, commit: str) -> bool:
         """Whether a write of this name has ever completed."""
-        return self._location.count_matches(f"{_VERSIONS}/{escape_glob(commit)}") > 0
+        return self._commit_folder(commit) is not None
 
-    def commit_count(self) -> int:
-        """How many writes make up the table's present content."""
+    def commits(self) -> list[str]:
+        """The names of the writes that make up the table's present content."""
         current = self._current()
-        return 0 if current is None else Location(self.spark, current).count_matches(_VISIBLE)
+        return [] if current is None else Location(self.spark, current).names(_VISIBLE)
 
     def is_empty(self) -> bool:
         """Whether the table is absent or has no rows."""
@@ -89,12 +89,12 @@ class Table:
             raise MissingInputError(f"there is no table at {self.path}")
         return local_frame(self.spark, [], self._schema)
 
-    def read_commit(self, commit: str) -> DataFrame:
-        """The rows of one named write."""
-        folder = self._location.last_match(f"{_VERSIONS}/{escape_glob(commit)}")
-        if folder is None:
-            raise MissingInputError(f"{self.path} has no commit {commit}")
-        return self._load(folder)
+    def read_commits(self, *commits: str) -> DataFrame:
+        """The rows of some named writes."""
+        folders = [self._commit_folder(commit) for commit in commits]
+        if None in folders:
+            raise MissingInputError(f"{self.path} lacks one of the commits {commits}")
+        return self._load(*folders)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The rows and later appends as a stream, of at most ``batch_size`` files per batch.
@@ -160,10 +160,13 @@ class Table:
         if self._location.is_file():
             return self.path
         newest = self._location.last_match(_VERSIONS)
-        if newest is None and self._location.count_matches(_VISIBLE):
+        if newest is None and self._location.last_match(_VISIBLE):
             return self.path
         return newest
 
+    def _commit_folder(self, commit: str) -> str | None:
+        return self._location.last_match(f"{_VERSIONS}/{escape_glob(commit)}")
+
     def _writable_version(self) -> int:
         current = self._current()
         if current == self.path:
@@ -173,9 +176,9 @@ class Table:
     def _options_for(self, folder: str) -> dict[str, str]:
         return {**self.read_options, "recursiveFileLookup": str(folder != self.path)}
 
-    def _load(self, folder: str) -> DataFrame:
-        reader = self.spark.read.options(**self._options_for(folder))
-        rows = reader.load(escape_glob(folder), self.file_format, self._schema)
+    def _load(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.options(**self._options_for(folders[0]))
+        rows = reader.load([*map(escape_glob, folders)], self.file_format, self._schema)
         self._schema = self._schema or rows.schema
         return rows
 

@@ -25,7 +25,7 @@ def ingest_topic(
 
     def write_lines(batch: DataFrame, commit: str) -> int:
         log.append(as_json_lines(spread(batch, "message_id")), commit)
-        lines = log.read_commit(commit).select(F.col("json_line").alias("value")).dropna()
+        lines = log.read_commits(commit).select(F.col("json_line").alias("value")).dropna()
         return files.append(lines, commit)
 
     def handle(batch: DataFrame, commit: str) -> int:

@@ -23,7 +23,7 @@ def follow_bronze(
 
     def handle(batch: DataFrame, commit: str) -> int:
         insert_new_employees(batch, silver, quarantine, commit)
-        return insert_into_gold(silver.read_commit(commit), gold, commit)
+        return insert_into_gold(silver.read_commits(commit), gold, commit)
 
     return drain(bronze.stream(_ALL_NEW_FILES), subscription, handle)
 

@@ -9,12 +9,13 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from emberwatch.functions.inputs import is_scorable
 from emberwatch.functions.times import hour_start
 from emberwatch.model.scoring import BurnoutModel, score
 from emberwatch.operators.frames import spread, sums
-from emberwatch.operators.records import message_records, once_per_message
+from emberwatch.operators.records import message_records
 from emberwatch.schemas import (
     BIGINT,
     BOOLEAN,
@@ -30,6 +31,7 @@ from emberwatch.sources.lake import Lake
 from emberwatch.sources.table import Table
 from emberwatch.sources.topic import Topic
 from emberwatch.streaming.drain import drain
+from emberwatch.streaming.ledger import Ledger
 from emberwatch.streaming.rollup import Rollup
 
 _SCORE = schema_of(published_at=TIMESTAMP, message_id=BIGINT, probability=DOUBLE, prediction=INT)
@@ -40,52 +42,41 @@ class Monitor(ABC):
     """A view that is fed with the scored deliveries of each batch."""
 
     def __init__(self, lake: Lake) -> None:
-        self._lake = lake
+        self._subscription = lake.path("subscription")
 
     def update(self, topic: Topic, model: BurnoutModel, batch_size: int | None = None) -> int:
         """Catch up with the topic, and return how many rows of the view were written."""
 
         def handle(batch: DataFrame, commit: str) -> int:
-            return self._take(score(message_records(spread(batch, "message_id")), model), commit)
+            scored = score(message_records(spread(batch, "message_id")), model)
+            return self._take(scored, batch, commit)
 
-        return drain(topic.stream(batch_size), self._lake.path("subscription"), handle)
+        return drain(topic.stream(batch_size), self._subscription, handle)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
 
     @abstractmethod
-    def _take(self, scored: DataFrame, commit: str) -> int:
+    def _take(self, scored: DataFrame, batch: DataFrame, commit: str) -> int:
         """Add a batch to the view."""
 
-    def _first_deliveries(self, scored: DataFrame, commit: str) -> DataFrame:
-        """The batch's messages that no earlier batch has brought, each once.
-
-        Ids rise along the topic, so only the recent part of the ledger is compared with.
-        """
-        ledger = self._lake.table("seen_messages", schema_of(*_SCORE, employee_key=BIGINT))
-        others = (name for name in ledger.schema.names if name != "message_id")
-        ledger.insert_absent(once_per_message(scored, *others), ["message_id"], commit, scored)
-        return ledger.read_commit(commit)
-
-    def _tally_rollup(self, name: str, **keys) -> Rollup:
-        table = self._lake.table(name, schema_of(*schema_of(**keys), *_TALLIES))
-        return Rollup(table, list(keys), {tally: F.sum(tally) for tally in _TALLIES.names})
-
 
 class HourlyRisk(Monitor):
     """Per clock hour: all messages, the scored and the flagged ones, and their mean probability."""
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self._hours = self._tally_rollup("hourly_risk", hour_start=TIMESTAMP)
+        self._seen = Ledger(lake.table("seen_messages", _SCORE))
+        self._hours = _tally_rollup(lake, "hourly_risk", hour_start=TIMESTAMP)
 
     def read(self) -> DataFrame:
         return _with_mean(self._hours.read())
 
-    def _take(self, scored: DataFrame, commit: str) -> int:
-        messages = _with_tallies(self._first_deliveries(scored, commit))
-        return self._hours.add(messages.withColumn("hour_start", hour_start(F.col("published_at"))), commit)
+    def _take(self, scored: DataFrame, batch: DataFrame, commit: str) -> int:
+        messages = _with_tallies(self._seen.first_deliveries(scored, batch, commit))
+        timed = messages.withColumn("hour_start", hour_start(F.col("published_at")))
+        return self._hours.add(timed, commit)
 
 
 class DepartmentRisk(Monitor):
@@ -94,21 +85,23 @@ class DepartmentRisk(Monitor):
     def __init__(self, lake: Lake, silver: Table) -> None:
         super().__init__(lake)
         self._silver = silver
-        self._days = self._tally_rollup(
-            "department_risk", publish_date=DATE, known_employee=BOOLEAN, departamento=STRING
+        self._seen = Ledger(lake.table("seen_messages", schema_of(*_SCORE, employee_key=BIGINT)))
+        self._days = _tally_rollup(
+            lake, "department_risk", publish_date=DATE, known_employee=BOOLEAN, departamento=STRING
         )
 
     def read(self) -> DataFrame:
         return _with_mean(self._days.read()).drop("scored")
 
-    def _take(self, scored: DataFrame, commit: str) -> int:
-        messages = _with_tallies(self._first_deliveries(scored.where(is_scorable()), commit))
-        publish_date = F.col("published_at").cast("date").alias("publish_date")
+    def _take(self, scored: DataFrame, batch: DataFrame, commit: str) -> int:
+        messages = self._seen.first_deliveries(scored.where(is_scorable()), batch, commit)
+        day = F.col("published_at").cast("date").alias("publish_date")
         # A shared account may send much of the traffic. It reaches the join as one row per day.
-        senders = messages.groupBy("employee_key", publish_date).agg(*sums(_TALLIES.names))
+        senders = _with_tallies(messages).groupBy("employee_key", day).agg(*sums(_TALLIES.names))
         departments = self._silver.read().select(EMPLOYEE_ID, "departamento")
         placed = senders.join(departments, F.col("employee_key") == F.col(EMPLOYEE_ID), "left")
-        return self._days.add(placed.withColumn("known_employee", F.col(EMPLOYEE_ID).isNotNull()), commit)
+        is_known = F.col(EMPLOYEE_ID).isNotNull()
+        return self._days.add(placed.withColumn("known_employee", is_known), commit)
 
 
 class LatestRisk(Monitor):
@@ -124,7 +117,7 @@ class LatestRisk(Monitor):
         latest = (f"latest.{name}" for name in ("message_id", "published_at", "probability", "prediction"))
         return self._employees.read().select("employee_key", *latest, "first_flagged_at")
 
-    def _take(self, scored: DataFrame, commit: str) -> int:
+    def _take(self, scored: DataFrame, batch: DataFrame, commit: str) -> int:
         messages = scored.where(is_scorable() & F.col("employee_key").isNotNull()).select(
             "employee_key",
             F.struct(*_SCORE.names).alias("latest"),
@@ -133,6 +126,11 @@ class LatestRisk(Monitor):
         return self._employees.add(messages, commit)
 
 
+def _tally_rollup(lake: Lake, name: str, **keys: DataType) -> Rollup:
+    table = lake.table(name, schema_of(*schema_of(**keys), *_TALLIES))
+    return Rollup(table, list(keys), {tally: F.sum(tally) for tally in _TALLIES.names})
+
+
 def _with_tallies(messages: DataFrame) -> DataFrame:
     return messages.withColumns(
         {

@@ -33,14 +33,14 @@ class Rollup:
         if self.table.has_commit(commit):
             return 0
         rows = rows.select(*self.keys, *self.aggregates)
-        if self.table.commit_count() < self.max_unfolded:
+        if len(self.table.commits()) < self.max_unfolded:
             return self.table.append(self._combined(rows), commit)
         return self.table.replace(self._combined(self.table.read().unionByName(rows)), commit)
 
     def read(self) -> DataFrame:
         """The aggregates of everything taken in so far."""
         stored = self.table.read()
-        return self._combined(stored) if self.table.commit_count() > 1 else stored
+        return self._combined(stored) if len(self.table.commits()) > 1 else stored
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*named(self.aggregates))

@@ -9,7 +9,7 @@ from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import score
 from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.operators.frames import spread
-from emberwatch.operators.records import message_records, payload_text
+from emberwatch.operators.records import message_records
 from emberwatch.session import run_together
 from emberwatch.sources.files import Location
 from emberwatch.sources.lake import Lake
@@ -35,11 +35,10 @@ def score_topic(
     """
     model = store.latest(model_name)
     predictions, quarantine = lake.table("predictions"), lake.table("undecodable_messages")
-    raw_message = F.when(~F.col("is_object"), payload_text()).alias("raw_message")
+    raw_message = F.when(~F.col("is_object"), F.col("text")).alias("raw_message")
 
     def handle(batch: DataFrame, commit: str) -> int:
-        decodable = spread(batch, "message_id").where(payload_text().isNotNull())
-        scored = score(message_records(decodable), model)
+        scored = score(message_records(spread(batch, "message_id")).dropna(subset="text"), model)
         appended, _ = run_together(
             lake.spark,
             lambda: append_scored(scored, predictions, commit, "message_id", raw_message),

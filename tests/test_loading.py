@@ -94,7 +94,7 @@ def test_an_existing_table_takes_a_file_whole_or_not_at_all(bucket, lake, bronze
 def test_silver_keeps_each_first_accepted_row_and_a_rerun_changes_nothing(lake, bronze):
     silver, rejected = lake.table("silver"), lake.table("rejected")
     assert load_silver(bronze, silver, rejected) == SilverLoad(5, 1, 3)
-    assert load_silver(bronze, silver, rejected) == SilverLoad(5, 1, 0)
+    assert load_silver(bronze, silver, rejected) == SilverLoad(5, 0, 0)
     assert ages(silver) == {10: 30, 11: 41, 12: 9}
     assert rejected.read().collect() == [(2, 1, 11, "old")]
 
@@ -118,7 +118,7 @@ def test_an_upsert_replaces_whole_rows_in_silver_but_not_in_gold(lake, bronze):
     silver, gold, rejected = map(lake.table, ("silver_employees", "gold_employees", "rejected"))
     load_silver(bronze, silver, rejected)
     assert load_gold(silver, gold) == 3
-    assert upsert_silver(bronze, silver, rejected) == SilverLoad(5, 1, 3)
+    assert upsert_silver(bronze, silver, rejected) == SilverLoad(5, 0, 3)
     assert load_gold(silver, gold) == 0
     assert (ages(silver)[10], ages(gold)[10]) == (None, 30)
 
@@ -139,7 +139,7 @@ def test_the_whole_flow_can_be_run_again_after_a_stop(bucket, lake, monkeypatch)
         patch.setattr(medallion, "load_gold", stop)
         medallion.run_medallion(source, lake, "survey.csv")
     run = medallion.run_medallion(source, lake, "survey.csv")
-    assert run == medallion.MedallionRun(BronzeLoad("survey.csv", 4, 1), SilverLoad(8, 2, 0), 2)
+    assert run == medallion.MedallionRun(BronzeLoad("survey.csv", 4, 1), SilverLoad(8, 1, 0), 2)
     assert ages(lake.table("gold_employees")) == {1: 30, 2: 41}
 
 

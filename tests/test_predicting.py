@@ -4,7 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
-from datetime import datetime, timedelta
+from datetime import timedelta
 from itertools import batched, groupby
 from pathlib import Path
 from urllib.response import addinfourl

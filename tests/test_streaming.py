@@ -130,7 +130,7 @@ def test_a_rollup_is_folded_without_changing_its_sums(spark, lake):
     rollup = Rollup(table, ["id"], {"total": F.sum("total")}, max_unfolded=2)
     for batch in (1, 2, 3, 1, 3, 4):
         rollup.add(spark.range(batch).withColumn("total", F.lit(1)), f"batch-{batch}")
-        assert table.commit_count() <= 2
+        assert len(table.commits()) <= 2
     assert_same_rows(rollup.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
 
 
