@@ -36,12 +36,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("emberwatch", description="Employee burnout analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        "emberwatch", description="Employee burnout analytics on Spark."
+    )
     choices = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        description = inspect.getdoc(command)
-        summary = description.splitlines()[0].replace("%", "%%")
-        choice = choices.add_parser(_dashed(command.__name__), help=summary, description=description)
+        name, text = _dashed(command.__name__), inspect.getdoc(command)
+        choice = choices.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(choice, command)
     return parser
 
@@ -60,7 +61,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(option, required=True, **values)
         else:
-            parser.add_argument(option, default=parameter.default, help="default: %(default)s", **values)
+            parser.add_argument(
+                option, default=parameter.default, help="default: %(default)s", **values
+            )
 
 
 def _dashed(name: str) -> str:

@@ -5,7 +5,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from emberwatch.errors import MissingInputError
-from emberwatch.jobs import bronze, gold, medallion, predict, predictions, silver, snapshot, training
+from emberwatch.jobs import (
+    bronze,
+    gold,
+    medallion,
+    predict,
+    predictions,
+    silver,
+    snapshot,
+    training,
+)
 from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.operators.scorer_protocol import DEFAULT_SLICE_SIZE
 from emberwatch.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
@@ -31,7 +40,9 @@ def load_file(
     return bronze.load_named_object(source, object_name, lake.table(table), malformed)
 
 
-def load_newest_file(lake: Lake, bucket: str, prefix: str = "", table: str = BRONZE) -> bronze.BronzeLoad:
+def load_newest_file(
+    lake: Lake, bucket: str, prefix: str = "", table: str = BRONZE
+) -> bronze.BronzeLoad:
     """Append the newest CSV under a prefix of the bucket to the bronze table."""
     source, malformed = FolderBucket(lake.spark, bucket), lake.table("malformed_lines")
     return bronze.load_newest_object(source, prefix, lake.table(table), malformed)
@@ -76,7 +87,9 @@ def load_gold_in_database(
     return f"{gold.load_gold_in_database(tables, source, target)} rows written"
 
 
-def run_medallion(lake: Lake, bucket: str, object_name: str = bronze.SURVEY_OBJECT) -> medallion.MedallionRun:
+def run_medallion(
+    lake: Lake, bucket: str, object_name: str = bronze.SURVEY_OBJECT
+) -> medallion.MedallionRun:
     """Take one survey CSV through bronze and silver to gold."""
     return medallion.run_medallion(FolderBucket(lake.spark, bucket), lake, object_name)
 
@@ -118,10 +131,15 @@ def score_workforce(lake: Lake, model_name: str = MODEL_NAME) -> str:
 
 
 def serve_requests(
-    lake: Lake, requests: str = "scorer_calls", responses: str = "responses", model_name: str = MODEL_NAME
+    lake: Lake,
+    requests: str = "scorer_calls",
+    responses: str = "responses",
+    model_name: str = MODEL_NAME,
 ) -> str:
     """Answer the scoring requests in one table into another."""
-    count = predict.serve_requests(lake.read(requests), lake.table(responses), ModelStore(lake), model_name)
+    count = predict.serve_requests(
+        lake.read(requests), lake.table(responses), ModelStore(lake), model_name
+    )
     return f"{count} requests answered"
 
 
@@ -138,7 +156,9 @@ def ingest_topic(
     return f"{ingest.ingest_topic(source, subscription, folder, lake, batch_size)} lines written"
 
 
-def predict_files(lake: Lake, input_folder: str, output_folder: str, model_name: str = MODEL_NAME) -> str:
+def predict_files(
+    lake: Lake, input_folder: str, output_folder: str, model_name: str = MODEL_NAME
+) -> str:
     """Score JSON-lines files with the latest model into a prediction file."""
     store = ModelStore(lake)
     path = predict.predict_batch_files(lake.spark, input_folder, output_folder, store, model_name)
@@ -161,15 +181,20 @@ def predict_files_remotely(
     return path or "no lines are waiting"
 
 
-def save_predictions(lake: Lake, folder: str, table: str = "predictions") -> predictions.SavedPredictions:
+def save_predictions(
+    lake: Lake, folder: str, table: str = "predictions"
+) -> predictions.SavedPredictions:
     """Append the latest prediction file in the folder to the predictions table."""
     tables = map(lake.table, (table, "set_aside_predictions"))
     return predictions.save_latest_file(PredictionFolder(lake.spark, folder), *tables)
 
 
-def follow_predictions(lake: Lake, folder: str, subscription: str, table: str = "predictions") -> str:
+def follow_predictions(
+    lake: Lake, folder: str, subscription: str, table: str = "predictions"
+) -> str:
     """Append every prediction file that is new to the subscription to the predictions table."""
-    files, tables = PredictionFolder(lake.spark, folder), map(lake.table, (table, "set_aside_predictions"))
+    files = PredictionFolder(lake.spark, folder)
+    tables = map(lake.table, (table, "set_aside_predictions"))
     return f"{loads.follow_prediction_files(files, subscription, *tables)} rows saved"
 
 

@@ -56,7 +56,8 @@ def zero_or_one(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite double that the whole text spells."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    # Like finite(), but without casting twice: the remainder of an overflow is NaN.
+    return F.when(text.rlike(_NUMBER), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_integer(text: Column) -> Column:

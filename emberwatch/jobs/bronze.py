@@ -7,7 +7,7 @@ its object. Later layers need that order to tell an employee's first survey from
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -41,7 +41,9 @@ class BronzeLoad:
     malformed_lines: int
 
 
-def load_named_object(bucket: Bucket, object_name: str, bronze: Table, malformed: Table) -> BronzeLoad:
+def load_named_object(
+    bucket: Bucket, object_name: str, bronze: Table, malformed: Table
+) -> BronzeLoad:
     """Append the object of this name to bronze. Loading it again appends its rows again."""
     return load_object(bucket.named(object_name), bronze, malformed)
 
@@ -79,7 +81,7 @@ def load_object(
         by_header.setdefault(source.header[column.column_no - 1], column)
     fields = _new_fields(by_header) if bronze.schema is None else _fitting_fields(by_header, bronze)
     values = [
-        parse_as(field_at(column.column_no - 1), field.dataType).alias(field.name, metadata=field.metadata)
+        _value_for(field, field_at(column.column_no - 1))
         for column, field in zip(by_header.values(), fields, strict=True)
     ]
     rows = split.where("well_formed").select(
@@ -100,7 +102,7 @@ def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
     objects, lines = bucket.csv_objects()
     fields = answer_fields(bronze.read().schema)
     texts = {header: f"_text{no}" for no, header in enumerate(fields)}
-    values = {texts[h]: parse_as(F.col(texts[h]), f.dataType).alias(f.name) for h, f in fields.items()}
+    values = {text: _value_for(fields[header], F.col(text)) for header, text in texts.items()}
     is_unreadable = any_of(F.isnotnull(text) & value.isNull() for text, value in values.items())
     checked = read_by_header(objects, lines, texts).withColumn("unreadable", is_unreadable)
     verdicts, last_arrival = run_together(
@@ -115,6 +117,10 @@ def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
     return verdicts.select("object_id", "object_name", "status", "line_count", "appended_rows")
 
 
+def _value_for(field: StructField, text: Column) -> Column:
+    return parse_as(text, field.dataType).alias(field.name, metadata=field.metadata)
+
+
 def _new_fields(columns: Mapping[str | None, Row]) -> list[StructField]:
     """Columns named as in the header, and made unique where Spark could not tell them apart."""
     fields, taken = [], set(ARRIVAL_COLUMNS)
@@ -134,7 +140,8 @@ def _fitting_fields(columns: Mapping[str | None, Row], bronze: Table) -> list[St
         if header not in stored:
             raise SchemaMismatchError(f"{bronze.path} has no column for {header!r}")
         found, wanted = INFERRED_TYPES[column.column_type], stored[header].dataType
-        if column.value_count and wanted not in (found, STRING) and (found, wanted) != (BIGINT, DOUBLE):
+        fits = wanted in (found, STRING) or (found, wanted) == (BIGINT, DOUBLE)
+        if column.value_count and not fits:
             raise SchemaMismatchError(
                 f"{header!r} is {wanted.simpleString()} in {bronze.path},"
                 f" but the object holds {found.simpleString()} values"

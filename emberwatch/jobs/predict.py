@@ -69,7 +69,8 @@ def predict_lines_remotely(
     answers = answer_rows(call_log.read_commits(commit), *request)
     answered = sliced.join(answers, [*request, "instance_no"])
     unscorable = records.where(~is_scorable())
-    return _write_predictions(answered.unionByName(unscorable, allowMissingColumns=True), output_folder)
+    every_line = answered.unionByName(unscorable, allowMissingColumns=True)
+    return _write_predictions(every_line, output_folder)
 
 
 def score_workforce(
@@ -93,5 +94,7 @@ def serve_requests(
 
 def _write_predictions(scored: DataFrame, folder: str) -> str:
     now = utc_now()
-    stamped = scored.withColumns({"raw_features": features_json(), "predicted_at": time_literal(now)})
+    stamped = scored.withColumns(
+        {"raw_features": features_json(), "predicted_at": time_literal(now)}
+    )
     return PredictionFolder(scored.sparkSession, folder).write(stamped, now)

@@ -40,7 +40,9 @@ def append_scored(scored: DataFrame, predictions: Table, commit: str, *origin: C
     return predictions.with_default_schema(PREDICTIONS).append(rows, commit)
 
 
-def save_latest_file(files: PredictionFiles, predictions: Table, set_aside: Table) -> SavedPredictions:
+def save_latest_file(
+    files: PredictionFiles, predictions: Table, set_aside: Table
+) -> SavedPredictions:
     """Save the rows of the latest prediction file. Without one, or if it is empty, do nothing."""
     rows = files.latest()
     if rows is None or rows.isEmpty():
@@ -48,7 +50,9 @@ def save_latest_file(files: PredictionFiles, predictions: Table, set_aside: Tabl
     return save_file_rows(rows, predictions, set_aside, new_commit())
 
 
-def save_file_rows(rows: DataFrame, predictions: Table, set_aside: Table, commit: str) -> SavedPredictions:
+def save_file_rows(
+    rows: DataFrame, predictions: Table, set_aside: Table, commit: str
+) -> SavedPredictions:
     """Save rows of prediction files, but set aside those whose features are not JSON.
 
     A line of a file is taken once, however often it is offered. Equal rows on different lines are

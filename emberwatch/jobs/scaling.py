@@ -12,7 +12,9 @@ from emberwatch.sources.table import Table
 SCALES = schema_of(column_name=STRING, mean_value=DOUBLE, deviation=DOUBLE)
 
 
-def fit_and_standardize(rows: DataFrame, scales: Table, names: Sequence[str] = MEASURES) -> DataFrame:
+def fit_and_standardize(
+    rows: DataFrame, scales: Table, names: Sequence[str] = MEASURES
+) -> DataFrame:
     """Scale the columns to mean 0 and population deviation 1, and save their scales."""
     fitted = fit_scales(rows, names)
     lines = [(name, *scale) for name, scale in fitted.items()]

@@ -73,7 +73,8 @@ def load_silver_strictly(bronze: Table, silver: Table) -> DataFrame:
     loads, stored_rows = run_together(silver.spark, lambda: checkpoint(per_load), stored.count)
 
     clean = loads.where("bad_rows = 0").select("load_id", "load_start")
-    first = first_per_key(lookup(rows, clean, ["load_id"]), [EMPLOYEE_ID], ["load_start", "row_seq"])
+    committed = lookup(rows, clean, ["load_id"])
+    first = first_per_key(committed, [EMPLOYEE_ID], ["load_start", "row_seq"])
     new = checkpoint(first.join(stored.select(EMPLOYEE_ID), EMPLOYEE_ID, "left_anti"))
     inserted = new.groupBy("load_id").agg(F.count("*").alias("inserted_rows"))
     outcomes = loads.join(inserted, "load_id", "left").fillna(0, "inserted_rows")
@@ -107,10 +108,14 @@ def upsert_silver(
     rows = _conformed_beside_raw(raw)
     old, new = F.col("stored"), F.col("newest")
     differs = any_of(~before.eqNullSafe(after) for before, after in compared_answers().values())
-    change_kind = F.when(old.isNull(), "inserted").when(new.isNotNull() & differs, "updated")
+    change_kind = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNotNull() & differs, "updated")
+        .otherwise("kept")
+    )
     merged = (
         stored_and_newest(stored, rows, "full")
-        .select(F.coalesce(new, old).alias("row"), change_kind.otherwise("kept").alias("change_kind"))
+        .select(F.coalesce(new, old).alias("row"), change_kind.alias("change_kind"))
         .select("row.*", "change_kind")
     )
     counts = run_together(

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emberwatch.model.features import SOURCE_COLUMNS
 from emberwatch.operators.conform import convert_values
 from emberwatch.schemas import EMPLOYEE_ID, SILVER
 from emberwatch.session import checkpoint
@@ -31,17 +32,20 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_or_silver(folder: str | None, silver: Table) -> DataFrame:
-    """The employees in the snapshot if there is a readable one, else those in silver.
+    """The employees to train on: those in the snapshot if it is readable, else those in silver.
 
     The snapshot is taken by its own header, so one made by hand may have fewer columns.
     """
     snapshot = None if folder is None else CsvTable(silver.spark, folder)
     if snapshot is not None and snapshot.exists():
         try:
-            texts = snapshot.read()
-            present = StructType([field for field in SILVER if field.name in texts.columns])
-            others = (name for name in texts.columns if name != EMPLOYEE_ID)
-            return checkpoint(convert_values(texts, present).select(EMPLOYEE_ID, *others))
+            return checkpoint(_training_columns(snapshot.read()))
         except (PySparkException, Py4JJavaError) as failure:
             _log.warning("using %s, as the snapshot cannot be read: %s", silver.path, failure)
     return silver.with_default_schema(SILVER).read()
+
+
+def _training_columns(texts: DataFrame) -> DataFrame:
+    names = [EMPLOYEE_ID, *(name for name in SOURCE_COLUMNS if name in texts.columns)]
+    typed = StructType([field for field in SILVER if field.name in texts.columns])
+    return convert_values(texts, typed).select(*names)

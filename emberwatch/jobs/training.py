@@ -79,9 +79,10 @@ def train_and_publish(
         is_synthetic = True
 
     model = ModelStore(lake).publish(study.model, model_name)
-    settings = (run_id, model_name, model.model_id, model.created_at, test_share, seed, is_synthetic)
+    version = (model_name, model.model_id, model.created_at)
     outcome = (study.train_rows, study.test_rows, study.roc_auc)
-    lake.table("training_runs").append(local_frame(spark, [settings + outcome], TRAINING_RUNS))
+    entry = (run_id, *version, test_share, seed, is_synthetic, *outcome)
+    lake.table("training_runs").append(local_frame(spark, [entry], TRAINING_RUNS))
     return TrainingRun(run_id, model.model_id, replace(study, model=model))
 
 

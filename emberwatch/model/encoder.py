@@ -66,11 +66,15 @@ class Encoder:
         return records
 
     def encode(self, records: DataFrame) -> DataFrame:
-        """Add each record's sparse feature vector: ``width``, ``hours_scaled`` and ``hot_slots``."""
+        """Add the sparse feature vector: ``width``, ``hours_scaled`` and ``hot_slots``."""
         if len(self.groups) != 1:
             raise NotTrainableError("the encoder must be fitted on exactly one group of rows")
         hot_slots = F.array_compact(F.array(*self.slot_columns)).cast("array<int>")
-        vector = {"width": F.lit(self.width), "hours_scaled": F.col("work_hours"), "hot_slots": hot_slots}
+        vector = {
+            "width": F.lit(self.width),
+            "hours_scaled": F.col("work_hours"),
+            "hot_slots": hot_slots,
+        }
         encoded = self.with_slots(records).select(*records.columns, *named(vector))
         return standardize(encoded, {"hours_scaled": self.groups[0].hours})
 

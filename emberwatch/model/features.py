@@ -13,6 +13,7 @@ from emberwatch.functions.inputs import (
     GENDER,
     HOURS,
     INPUT_COLUMNS,
+    MODEL_INPUTS,
     RECORD_COLUMNS,
     SLEEP,
     SUPPORT,
@@ -27,6 +28,7 @@ from emberwatch.schemas import BURNOUT_RISK, DOUBLE
 
 LABEL = "burnout"
 LABEL_NAMES = ("Burnout", BURNOUT_RISK)
+SOURCE_COLUMNS = (*(name for model_input in MODEL_INPUTS for name in model_input), *LABEL_NAMES)
 MIN_TRAINING_ROWS = 10
 
 _SLEEP_BANDS = 3
@@ -56,7 +58,10 @@ class TrainingTable:
         return [model_input.feature for model_input in self.inputs if model_input != HOURS]
 
     def cells(self, by: str | None = None) -> DataFrame:
-        """The ``positives`` and ``negatives`` among equal inputs, per ``group``: a column's text."""
+        """Rows with equal inputs counted together, into ``positives`` and ``negatives``.
+
+        The text of the column ``by`` is kept as ``group``. Without one, all rows form one group.
+        """
         group = F.lit("") if by is None else F.col(by).cast("string")
         labelled = self.rows.withColumnRenamed(LABEL, "label")
         return labelled.groupBy(group.alias("group"), *INPUT_COLUMNS).agg(*label_counts())

@@ -58,8 +58,8 @@ class Trainer:
         if not groups:
             return []
         self._check_size(groups)
-        encoded, encoder = checkpoint(self._encoded(groups)), self.encoder
-        optimum = fit_indicators(encoded, ["hours"], encoder.slot_columns, len(groups), encoder.width)
+        encoded, slots = checkpoint(self._encoded(groups)), self.encoder.slot_columns
+        optimum = fit_indicators(encoded, ["hours"], slots, len(groups), self.encoder.width)
         results = zip(groups, optimum.weights.tolist(), optimum.objectives.tolist(), strict=True)
         return [Fit(group, self._model(group, weights), loss) for group, weights, loss in results]
 
@@ -87,4 +87,4 @@ class Trainer:
         sizes = [len(categories) for categories in self.encoder.vocabulary.values()]
         combinations = sum(min(math.prod(sizes), group.row_count) for group in groups)
         if len(groups) * self.encoder.width > MAX_TERMS or combinations > MAX_COMBINATIONS:
-            raise TooLargeError(f"{len(groups):,} models of {sizes} categories are too large to fit")
+            raise TooLargeError(f"{len(groups):,} models of {sizes} categories are too large")

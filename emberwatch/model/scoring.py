@@ -43,11 +43,13 @@ def score_as_of(records: DataFrame, versions: Sequence[BurnoutModel], moment: Co
     """Score each record with the last of the versions, oldest first, created by its moment."""
 
     def last_created(low: int, high: int) -> Column:
+        """A binary search over the creation times, spelled out as an expression."""
         if low == high:
             return F.lit(low - 1)
         middle = (low + high) // 2
         is_created = time_literal(versions[middle].created_at) <= moment
-        return F.when(is_created, last_created(middle + 1, high)).otherwise(last_created(low, middle))
+        earlier, later = last_created(low, middle), last_created(middle + 1, high)
+        return F.when(is_created, later).otherwise(earlier)
 
     return score_by_choice(records, versions, last_created(0, len(versions)))
 
@@ -56,20 +58,20 @@ def score_by_choice(records: DataFrame, models: Sequence[BurnoutModel], index: C
     """Score each record with the model at its ``index``; with nulls if there is none there."""
 
     def chosen(values: Sequence, element_type: str = "double") -> Column:
-        return F.get(array_literal(values, element_type), index)
+        return F.get(array_literal(values, element_type), "_model")
 
     centred_hours = F.col("work_hours") - chosen([model.hours_mean for model in models])
     hours_scale = chosen([model.hours_scale or 1.0 for model in models])
     log_odds = chosen([model.intercept for model in models])
     log_odds += chosen([model.hours_weight for model in models]) * centred_hours / hours_scale
 
-    weighted = records
+    weighted = records.withColumn("_model", index)
     for feature, category in categories().items():
         own = [model.weights.get(feature, {}) for model in models]
         known = dict.fromkeys(each for weights in own for each in weights)
         per_model = {each: [weights.get(each, 0.0) for weights in own] for each in known}
         weighted = with_mapped(weighted, f"_{feature}", category, per_model, ArrayType(DOUBLE))
-        log_odds += F.coalesce(F.get(f"_{feature}", index), F.lit(0.0))
+        log_odds += F.coalesce(F.get(f"_{feature}", "_model"), F.lit(0.0))
 
     return weighted.select(
         *records.columns,

@@ -13,7 +13,6 @@ from emberwatch.functions.times import utc_now
 from emberwatch.model.encoder import MAX_TERMS
 from emberwatch.model.scoring import BurnoutModel
 from emberwatch.operators.frames import collect_bounded, local_frame
-from emberwatch.schemas import MODEL_VERSIONS, MODEL_WEIGHTS
 from emberwatch.sources.lake import Lake
 
 MODEL_NAME = "burnout_model"
@@ -62,9 +61,9 @@ class ModelStore:
         ]
         hours = (model.hours_mean, model.hours_scale, model.hours_weight)
         version = (model.model_id, name, model.created_at, model.intercept, *hours)
-        spark, commit = self.lake.spark, f"model-{model.model_id}"
-        self.lake.table("model_weights").append(local_frame(spark, weights, MODEL_WEIGHTS), commit)
-        self.lake.table("model_versions").append(local_frame(spark, [version], MODEL_VERSIONS), commit)
+        for table_name, rows in {"model_weights": weights, "model_versions": [version]}.items():
+            table = self.lake.table(table_name)
+            table.append(local_frame(table.spark, rows, table.schema), f"model-{model.model_id}")
         return model
 
     def _entries(self, name: str) -> DataFrame:
@@ -82,8 +81,8 @@ class ModelStore:
         spelled_alike = wanted.select(*keys, *category_and_minutes(), "weight").select(
             *keys, commute_category(F.col("commute_minutes"), F.col("category")), "weight"
         )
-        weights = defaultdict(dict)
-        for model_id, feature, category, weight in collect_bounded(spelled_alike, MAX_TERMS, "weights"):
+        terms, weights = collect_bounded(spelled_alike, MAX_TERMS, "weights"), defaultdict(dict)
+        for model_id, feature, category, weight in terms:
             own = weights[model_id].setdefault(feature, {})
             own[category] = own.get(category, 0.0) + weight
         return [

@@ -22,14 +22,17 @@ SHARES = {
 }
 
 
-def synthetic_employees(spark: SparkSession, count: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+def synthetic_employees(
+    spark: SparkSession, count: int = 1000, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Employees whose answers and label are independent draws. A model of them predicts nothing.
 
     The draws are hashes of the id, so they do not depend on how the rows are partitioned.
     """
     hours = WEEKLY_HOURS.start + F.floor(_uniform(seed, HOURS.feature) * len(WEEKLY_HOURS))
     drawn = {name: _choice(_uniform(seed, name), shares) for name, shares in SHARES.items()}
-    return spark.range(count).select(*named({EMPLOYEE_ID: F.col("id"), HOURS.feature: hours, **drawn}))
+    columns = {EMPLOYEE_ID: F.col("id"), HOURS.feature: hours, **drawn}
+    return spark.range(count).select(*named(columns))
 
 
 def _uniform(seed: int, purpose: str) -> Column:
@@ -38,4 +41,5 @@ def _uniform(seed: int, purpose: str) -> Column:
 
 def _choice(draw: Column, shares: Mapping[str | int, float]) -> Column:
     limits = zip(shares, accumulate(shares.values()), strict=True)
-    return F.coalesce(*(F.when(draw < limit, value) for value, limit in limits), F.lit([*shares][-1]))
+    last_value = F.lit(list(shares)[-1])
+    return F.coalesce(*(F.when(draw < limit, value) for value, limit in limits), last_value)

@@ -43,11 +43,6 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
-def with_columns_once(rows: DataFrame, costly: Mapping[str, Column]) -> DataFrame:
-    """Like ``with_column_once`` for several columns."""
-    return rows.select("*", stack([costly]))
-
-
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions, each under its key."""
     return [value.alias(name) for name, value in columns.items()]

@@ -89,7 +89,9 @@ def tagged_members(value: Column, keys: Sequence[str]) -> Column:
     return members.cast(f"struct<{plain}>")
 
 
-def _with_parsed(rows: DataFrame, text: Column, as_type: str, name: str, result: Column) -> DataFrame:
+def _with_parsed(
+    rows: DataFrame, text: Column, as_type: str, name: str, result: Column
+) -> DataFrame:
     marked = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{_END}":""}}]}}'))
     parsed = F.from_json(marked, f"list array<{as_type}>, broken string", _STRICT)
     return with_column_once(with_column_once(rows, "_json", parsed), name, result).drop("_json")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.errors import NotConvergedError
@@ -42,13 +42,11 @@ def fit_numeric(rows: DataFrame, columns: Sequence[str], label: str, row_count:
     The intercept enters as a column of ones. Spark would drop such a constant column, so one row of
     zeros is added: its loss does not depend on the weights, but it makes that column vary.
     """
-
-    def instances(source: DataFrame, values: list[Column], outcome: Column, weight: int) -> DataFrame:
-        features = array_to_vector(F.array(*values))
-        return source.select(*named({"features": features, "label": outcome, "weight": F.lit(weight)}))
-
-    values = [*map(F.col, columns), F.lit(1.0)]
-    zeros = instances(rows.sparkSession.range(1, numPartitions=1), [F.lit(0.0)] * len(values), F.lit(0), row_count)
+    vector = array_to_vector(F.array(*columns, F.lit(1.0)))
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(columns) + 1))
+    zero_row = rows.sparkSession.range(1, numPartitions=1).select(zeros, F.lit(0), F.lit(row_count))
+    instances = rows.select(vector, label, F.lit(1)).union(zero_row)
+    # Spark averages the loss over the weights. Giving the zeros half of them keeps it well scaled.
     regression = LogisticRegression(
         regParam=1 / (2 * row_count),
         fitIntercept=False,
@@ -57,7 +55,7 @@ def fit_numeric(rows: DataFrame, columns: Sequence[str], label: str, row_count:
         maxIter=MAX_PASSES,
         tol=1e-15,
     )
-    model = regression.fit(instances(rows, values, F.col(label), 1).union(zeros))
+    model = regression.fit(instances.toDF("features", "label", "weight"))
     if model.summary.totalIterations >= MAX_PASSES:
         raise NotConvergedError(f"the fit did not converge in {MAX_PASSES} passes")
     return model.coefficients.toArray().tolist()

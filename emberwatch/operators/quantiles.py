@@ -69,8 +69,8 @@ def approx_quantile_edges(
     shares = F.lit([no / parts for no in range(1, parts)])
     edges = F.percentile_approx(value, shares, math.ceil(2 / rank_error))
     groups = rows.groupBy(*by).agg(edges.alias("_edges"), F.count("*").alias("row_count"))
-    numbered = groups.select(*by, F.posexplode("_edges").alias("edge_no", "edge_value"), "row_count")
-    return numbered.withColumn("edge_no", F.col("edge_no") + 1)
+    each_edge = F.posexplode("_edges").alias("edge_no", "edge_value")
+    return groups.select(*by, each_edge, "row_count").withColumn("edge_no", F.col("edge_no") + 1)
 
 
 def medians(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:

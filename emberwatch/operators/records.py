@@ -19,7 +19,7 @@ from emberwatch.functions.inputs import (
     support_code,
 )
 from emberwatch.functions.values import convert, parse_integer
-from emberwatch.operators.frames import with_column_once
+from emberwatch.operators.frames import stack, with_column_once
 from emberwatch.operators.json_text import with_json_object
 from emberwatch.schemas import DOUBLE, EMPLOYEE_ID, STRING
 
@@ -33,7 +33,9 @@ def payload_text() -> Column:
 
 def object_records(rows: DataFrame, member: Callable[[str], Column]) -> DataFrame:
     """Add the record columns of an object, given the text under each key. English keys go first."""
-    texts = {each: F.coalesce(member(each.feature), member(each.silver_name)) for each in MODEL_INPUTS}
+    texts = {
+        each: F.coalesce(member(each.feature), member(each.silver_name)) for each in MODEL_INPUTS
+    }
     identified = rows.withColumn(EMPLOYEE_ID, parse_integer(member(EMPLOYEE_ID)))
     return _with_inputs(identified, texts, dict.fromkeys(MODEL_INPUTS, STRING))
 
@@ -45,7 +47,9 @@ def json_records(rows: DataFrame, text: Column) -> DataFrame:
     """
     parsed = F.col("_object")
     records = object_records(with_json_object(rows, "_object", text, RECORD_KEYS), parsed.getField)
-    return records.withColumn("is_object", parsed.isNotNull()).drop("_object")
+    added = {"is_object": parsed.isNotNull(), **{name: F.col(name) for name in RECORD_COLUMNS}}
+    # The generator keeps filters on these columns from repeating the work that went into them.
+    return records.select(*rows.columns, stack([added]))
 
 
 def message_records(deliveries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.inputs import RECORD_COLUMNS, features_json, is_scorable
 from emberwatch.functions.values import parse_number, zero_or_one
-from emberwatch.operators.frames import with_column_once, with_columns_once
+from emberwatch.operators.frames import with_column_once
 from emberwatch.operators.json_text import (
     STRING_TAG,
     tag_strings,
@@ -77,8 +77,8 @@ def instance_records(calls: DataFrame) -> DataFrame:
     )
     numbered = elements.withColumn("instance_no", F.col("instance_no") + 1)
     parsed = with_column_once(numbered, "_object", tagged_members(F.col("_instance"), RECORD_KEYS))
-    texts = with_columns_once(parsed, {f"_{key}": untag(F.col("_object")[key]) for key in RECORD_KEYS})
-    records = object_records(texts, lambda key: F.col(f"_{key}"))
+    texts = {f"_{key}": untag(F.col("_object")[key]) for key in RECORD_KEYS}
+    records = object_records(parsed.withColumns(texts), lambda key: F.col(f"_{key}"))
     return records.select("call_id", "is_request", "instance_no", *RECORD_COLUMNS)
 
 

@@ -4,6 +4,8 @@ The statements favour the plainest wording over speed, and read the lake's table
 the same names. Functions here take and give SQL text.
 """
 
+from collections.abc import Iterable
+
 from emberwatch.schemas import BIGINT, GOLD, SILVER, STRING, SURVEY_FIELDS, SurveyField
 
 SILVER_COLUMNS = ", ".join(SILVER.names)
@@ -17,7 +19,7 @@ def count_of(condition: str) -> str:
     return f"count(*) FILTER (WHERE {condition})"
 
 
-def union_all(selects) -> str:
+def union_all(selects: Iterable[str]) -> str:
     """The rows of all the statements."""
     return "\nUNION ALL\n".join(selects)
 
@@ -36,7 +38,8 @@ def number(text: str) -> str:
 
 def integer(text: str) -> str:
     """The 64-bit integer that the whole text spells."""
-    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS BIGINT) END)"
+    is_digits = f"regexp_full_match({text}, '[+-]?[0-9]+')"
+    return f"(CASE WHEN {is_digits} THEN try_cast({text} AS BIGINT) END)"
 
 
 def silver_value(text: str, field: SurveyField) -> str:
@@ -87,7 +90,8 @@ def list_member(doc: str, key: str) -> str:
 
 def band(hours: str) -> str:
     """The sleep band of a number."""
-    return f"(CASE WHEN {hours} <= 6 THEN '<6' WHEN {hours} <= 8 THEN '6-8' WHEN {hours} > 8 THEN '>8' END)"
+    return f"""(CASE WHEN {hours} <= 6 THEN '<6' WHEN {hours} <= 8 THEN '6-8'
+        WHEN {hours} > 8 THEN '>8' END)"""
 
 
 def support_code(text: str) -> str:

@@ -66,9 +66,10 @@ UNION ALL
 SELECT run_id, 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT
 FROM classes GROUP BY run_id"""
 
+_FLAGGED, _CASES = "true_positives + false_positives", "true_positives + false_negatives"
+
 THRESHOLD_SWEEP = f"""
-SELECT *,
-    {_scores("true_positives", "true_positives + false_positives", "true_positives + false_negatives")}
+SELECT *, {_scores("true_positives", _FLAGGED, _CASES)}
 FROM (
     SELECT run_id, threshold_percent,
         {count_of("flagged AND label = 1")} AS true_positives,
@@ -95,7 +96,8 @@ LEFT JOIN (SELECT DISTINCT run_id, label, score, decile FROM {with_deciles(_USED
 
 DECILE_EDGES = f"""
 SELECT *,
-    (SELECT count(*) FROM {_USED} u WHERE u.run_id = e.run_id AND score <= edge_value) AS rows_up_to,
+    (SELECT count(*) FROM {_USED} u WHERE u.run_id = e.run_id AND score <= edge_value)
+        AS rows_up_to,
     edge_value IS NOT DISTINCT FROM lag(edge_value) OVER (PARTITION BY run_id ORDER BY edge_no)
         AS repeated_edge
 FROM {edges(_USED)} e"""

@@ -73,7 +73,9 @@ _BRONZE = conformed(f"(SELECT row_seq, load_id, {_TEXTS} FROM bronze_employees)"
 _NEWEST = f"""(
     SELECT * FROM {_BRONZE} WHERE accepted
     QUALIFY row_number() OVER (PARTITION BY id_funcionario ORDER BY row_seq DESC) = 1)"""
-_DIFFERS = " OR ".join(f"{_present('s', f)} IS DISTINCT FROM {_present('n', f)}" for f in SURVEY_FIELDS)
+_DIFFERS = " OR ".join(
+    f"{_present('s', f)} IS DISTINCT FROM {_present('n', f)}" for f in SURVEY_FIELDS
+)
 
 NEW_EMPLOYEES = f"""(
     SELECT * FROM {_BRONZE} ANTI JOIN silver_employees USING (id_funcionario) WHERE accepted

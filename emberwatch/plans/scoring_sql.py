@@ -120,7 +120,8 @@ SELECT call_id, instance_no, if(probability IS NULL, 'unscorable', 'ok') AS stat
     model_id, probability, prediction
 FROM {scored(records(f"(SELECT call_id, instance_no, instance FROM {_INSTANCES})", "instance"))}
 UNION ALL
-SELECT call_id, 0, 'bad_request', {CURRENT_MODEL}, NULL, NULL FROM {_CALLS} WHERE instances IS NULL"""
+SELECT call_id, 0, 'bad_request', {CURRENT_MODEL}, NULL, NULL
+FROM {_CALLS} WHERE instances IS NULL"""
 
 ALIGNED_ANSWERS = f"""
 SELECT call_id, instance_no,

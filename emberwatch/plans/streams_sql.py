@@ -14,6 +14,8 @@ DELIVERY_PREDICTIONS = f"""
 SELECT message_id, id_funcionario, model_id, probability, prediction
 FROM {scored(DELIVERY_RECORDS)} WHERE text IS NOT NULL"""
 
+SAVED_SCORES = f"SELECT id_funcionario, probability, prediction FROM ({DELIVERY_PREDICTIONS})"
+
 PREDICTION_FILE_TOTALS = f"""
 SELECT file_name, {count_of("saved")} AS saved_rows, {count_of("NOT saved")} AS set_aside_rows,
     {count_of("saved AND isfinite(probability)")} AS scored_rows,

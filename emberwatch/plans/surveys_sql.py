@@ -57,8 +57,8 @@ _LOADED_COLUMNS = f"""(
     FROM {_COLUMNS} WHERE is_first_of_name)"""
 
 _TEXTS = ", ".join(
-    f"CASE WHEN well_formed THEN fields[list_position(header, '{field.header}')] END AS {field.name}"
-    for field in SURVEY_FIELDS
+    f"CASE WHEN well_formed THEN fields[list_position(header, '{header}')] END AS {name}"
+    for header, name, _ in SURVEY_FIELDS
 )
 _SURVEYS = conformed(f"(SELECT *, {_TEXTS} FROM {_LINES})")
 

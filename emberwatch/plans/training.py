@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.jobs import modelling
+from emberwatch.jobs.snapshot import export_snapshot
 from emberwatch.jobs.training import run_study, train_and_publish
 from emberwatch.model.features import LABEL
 from emberwatch.model.store import ModelStore
@@ -17,6 +18,14 @@ def train_and_publish_model(spark: SparkSession, folder: str) -> DataFrame:
     return run.study.scores.select(EMPLOYEE_ID, LABEL, "split", "probability", "prediction")
 
 
+def training_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the snapshot, train on it, and give the settings and quality that the run logged."""
+    silver, work = Lake(spark, folder).table("silver_employees"), Lake.scratch(spark, "training")
+    export_snapshot(silver, work.path("snapshot"))
+    train_and_publish(silver, work, snapshot_folder=work.path("snapshot"))
+    return work.read("training_runs").drop("run_id", "model_id", "created_at")
+
+
 def risk_decile_study(spark: SparkSession, folder: str) -> DataFrame:
     """Train on 70% of the employees, and show how burnout gathers in the others' risk deciles."""
     return run_study(_silver(spark, folder), Lake.scratch(spark, "study").folder).deciles.read()

@@ -48,7 +48,8 @@ def daily_agreement(predictions: DataFrame, employees: DataFrame) -> DataFrame:
         labels,
         [EMPLOYEE_ID],
     )
-    cells = [(F.col("prediction") == said) & (F.col("label") == was) for said in (1, 0) for was in (1, 0)]
+    flagged, case = F.col("prediction") == 1, F.col("label") == 1
+    cells = [flagged & case, flagged & ~case, ~flagged & case, ~flagged & ~case]
     confusion = counts_where(dict(zip(CONFUSION_COUNTS, cells, strict=True)))
     quality = roc_auc(score_counts(rows, day, *confusion), day, CONFUSION_COUNTS)
     reach = rows.groupBy(*day).agg(F.count_distinct(EMPLOYEE_ID).alias("employees"))

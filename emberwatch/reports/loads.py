@@ -16,7 +16,7 @@ from emberwatch.operators.conform import (
     stored_and_newest,
     with_silver_names,
 )
-from emberwatch.operators.csv_lines import INFERRED_TYPES, infer_types, read_by_header, with_fields
+from emberwatch.operators.csv_lines import infer_types, read_by_header, with_fields
 from emberwatch.operators.frames import local_frame, named, stack, summarize
 from emberwatch.operators.joins import lookup
 from emberwatch.schemas import (
@@ -35,7 +35,6 @@ from emberwatch.schemas import (
 from emberwatch.sources.bucket import Bucket
 from emberwatch.sources.table import Table
 
-_TYPE_NAMES = {data_type: name for name, data_type in INFERRED_TYPES.items()}
 _BRONZE_COLUMNS = schema_of(
     column_no=INT,
     column_name=STRING,
@@ -52,7 +51,8 @@ def column_types(bucket: Bucket) -> DataFrame:
     objects, lines = bucket.csv_objects()
     headers = objects.select("object_id", header_names(F.col("header_line")).alias("header"))
     widths = headers.select("object_id", F.array_size("header").alias("width"))
-    types = infer_types(with_fields(lookup(lines, widths, ["object_id"]), F.col("width")), ["object_id"])
+    split = with_fields(lookup(lines, widths, ["object_id"]), F.col("width"))
+    types = infer_types(split, ["object_id"])
     name = F.get("header", F.col("column_no") - 1)
     return types.join(headers, "object_id").select(
         "object_id",
@@ -75,8 +75,8 @@ def bronze_columns(bronze: Table) -> DataFrame:
     """One row per loaded column: its place in the header, its type, its gaps and a checksum."""
     if not bronze.exists():
         return local_frame(bronze.spark, [], _BRONZE_COLUMNS)
-    fields = answer_fields(bronze.schema).items()
-    return summarize(bronze.read(), [_bronze_column(no, *each) for no, each in enumerate(fields, 1)])
+    fields = enumerate(answer_fields(bronze.schema).items(), 1)
+    return summarize(bronze.read(), (_bronze_column(no, *field) for no, field in fields))
 
 
 def repeated_loads(bronze: DataFrame) -> DataFrame:
@@ -106,7 +106,8 @@ def repeated_loads(bronze: DataFrame) -> DataFrame:
 def whole_column_casts(bronze: DataFrame) -> DataFrame:
     """For each numeric silver column, whether all of its bronze values convert, and their sum."""
     targets = [SILVER[field.name] for field in NUMERIC_FIELDS]
-    converted, failures = cast_whole_columns(with_silver_names(bronze, "row_seq"), targets, "row_seq")
+    rows = with_silver_names(bronze, "row_seq")
+    converted, failures = cast_whole_columns(rows, targets, "row_seq")
     final_types = dict(converted.dtypes)
 
     def outcome(target: StructField) -> dict[str, Column]:
@@ -146,11 +147,13 @@ def rejected_values(bronze: DataFrame) -> DataFrame:
 
 
 def load_outcomes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """What a silver load makes of each load's rows: rejected, already known, repeated or inserted."""
+    """How many rows of each load silver rejects, already knows, finds repeated, and inserts."""
     accepted_id = F.when(F.col("accepted"), F.col(EMPLOYEE_ID)).alias(EMPLOYEE_ID)
     # After this step a frequent id has one row per load at most, so nothing below is skewed.
-    claims = conform_bronze(bronze).groupBy("load_id", accepted_id).agg(
-        F.count("*").alias("rows"), F.min("row_seq").alias("row_seq")
+    claims = (
+        conform_bronze(bronze)
+        .groupBy("load_id", accepted_id)
+        .agg(F.count("*").alias("rows"), F.min("row_seq").alias("row_seq"))
     )
     known = silver.select(EMPLOYEE_ID, F.lit(True).alias("known"))
     is_first = F.col("row_seq") == F.min("row_seq").over(Window.partitionBy(EMPLOYEE_ID))
@@ -192,7 +195,7 @@ def _bronze_column(column_no: int, header: str | None, field: StructField) -> di
     return {
         "column_no": F.lit(field.metadata.get("column_no", column_no)),
         "column_name": F.lit(header).cast("string"),
-        "column_type": F.lit(_TYPE_NAMES.get(field.dataType, field.dataType.simpleString().upper())),
+        "column_type": F.lit("TEXT" if is_text else field.dataType.simpleString().upper()),
         "row_count": F.count("*"),
         "null_count": F.count("*") - F.count(value),
         "number_sum": F.sum(value.cast("double")) if is_number else nothing.cast("double"),

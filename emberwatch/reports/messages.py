@@ -96,18 +96,23 @@ def daily_quality(deliveries: DataFrame) -> DataFrame:
 
 def support_spellings(bronze: DataFrame, silver: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each spelling of the support answer in each origin, with its frequency and its code."""
-    parsed = with_json_object(deliveries, "answers", payload_text(), SUPPORT).dropna(subset="answers")
+    parsed = with_json_object(deliveries, "answers", payload_text(), SUPPORT)
+    either_key = F.coalesce(*(F.col("answers")[key] for key in SUPPORT))
     origins = {
-        "bronze": with_silver_names(bronze).select(SUPPORT.silver_name),
-        "silver": silver.select(SUPPORT.silver_name),
-        "messages": parsed.select(F.coalesce(*(F.col("answers")[key] for key in SUPPORT))),
+        "bronze": (with_silver_names(bronze), F.col(SUPPORT.silver_name)),
+        "silver": (silver, F.col(SUPPORT.silver_name)),
+        "messages": (parsed.dropna(subset="answers"), either_key),
     }
     answers = (
-        rows.toDF("raw_value").select(F.lit(origin).alias("origin"), F.col("raw_value").cast("string"))
-        for origin, rows in origins.items()
+        rows.select(F.lit(origin).alias("origin"), answer.cast("string").alias("raw_value"))
+        for origin, (rows, answer) in origins.items()
+    )
+    return (
+        reduce(DataFrame.union, answers)
+        .groupBy("origin", "raw_value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("support_code", support_code(F.col("raw_value")))
     )
-    counts = reduce(DataFrame.union, answers).groupBy("origin", "raw_value").agg(F.count("*").alias("row_count"))
-    return counts.withColumn("support_code", support_code(F.col("raw_value")))
 
 
 def unseen_categories(deliveries: DataFrame, model: BurnoutModel) -> DataFrame:
@@ -138,27 +143,23 @@ def weekly_drift(deliveries: DataFrame, employees: DataFrame) -> DataFrame:
     """
     week = week_start(F.col("published_at")).alias("week_start")
     live = once_per_message(_scorable(deliveries), week, *INPUT_COLUMNS)
-    known = table_records(employees).where(is_scorable()).select(*INPUT_COLUMNS)
-    # The employees' rows have no week. A value is put in a struct so that missing joins missing.
-    inputs = {HOURS.feature: (F.col("work_hours") + 0.0).cast("string"), **categories()}
-    counts = checkpoint(
-        live.unionByName(known, allowMissingColumns=True)
-        .select("week_start", *named(inputs))
-        .unpivot("week_start", list(inputs), "feature_name", "value")
-        .groupBy("week_start", "feature_name", "value")
-        .count()
-        .withColumn("value", F.struct("value"))
-    )
-    sizes = counts.where(F.col("feature_name") == SUPPORT.feature).groupBy("week_start")
-    sizes = sizes.agg(F.sum("count").alias("message_count"))
-    usual_size = sizes.where("week_start is null").select("message_count").scalar()
-    usual = counts.where("week_start is null").select("feature_name", "value", F.col("count").alias("usual"))
-
-    compared = lookup(counts, sizes, ["week_start"]).join(usual, ["feature_name", "value"], "left")
-    gap = F.col("count") / F.col("message_count") - F.coalesce("usual", F.lit(0)) / usual_size
+    baseline = table_records(employees).where(is_scorable()).select(*INPUT_COLUMNS)
+    counts = checkpoint(_weekly_value_counts(live.unionByName(baseline, allowMissingColumns=True)))
+    one_input = counts.where(F.col("feature_name") == SUPPORT.feature)
+    sizes = one_input.groupBy("week_start").agg(F.sum("count").alias("message_count"))
+
+    is_baseline, value = F.col("week_start").isNull(), ["feature_name", "value"]
+    usual = counts.where(is_baseline).select(*value, F.col("count").alias("usual_count"))
+    baseline_size = sizes.where(is_baseline).select("message_count").scalar()
+    usual_share = F.coalesce("usual_count", F.lit(0)) / baseline_size
     excess = F.when(F.col("gap") < 0, 0.0).otherwise(F.col("gap"))
-    weeks = compared.withColumn("gap", gap).groupBy("week_start", "feature_name", "message_count")
-    return weeks.agg(F.sum(excess).alias("distance"))
+    return (
+        lookup(counts, sizes, ["week_start"])
+        .join(usual, value, "left")
+        .withColumn("gap", F.col("count") / F.col("message_count") - usual_share)
+        .groupBy("week_start", "feature_name", "message_count")
+        .agg(F.sum(excess).alias("distance"))
+    )
 
 
 def replay(deliveries: DataFrame, versions: Sequence[BurnoutModel]) -> DataFrame:
@@ -172,10 +173,11 @@ def daily_reach(deliveries: DataFrame) -> DataFrame:
 
     One pass makes a sketch for each day, and a week is the union of seven sketches.
     """
+    sketch = F.hll_sketch_agg("employee_key", REACH_SKETCH_BITS)
     days = (
         deliveries.where(F.col("employee_key").isNotNull())
         .groupBy(_publish_date())
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("employee_key", REACH_SKETCH_BITS).alias("keys"))
+        .agg(F.count("*").alias("rows"), sketch.alias("keys"))
     )
     weeks = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK - 1))))
     is_own_day = F.col("age") == 0
@@ -193,3 +195,15 @@ def _scorable(deliveries: DataFrame) -> DataFrame:
 
 def _publish_date() -> Column:
     return F.col("published_at").cast("date").alias("publish_date")
+
+
+def _weekly_value_counts(records: DataFrame) -> DataFrame:
+    """The ``count`` of each input's values. A value is put in a struct so that null joins null."""
+    inputs = {HOURS.feature: (F.col("work_hours") + 0.0).cast("string"), **categories()}
+    return (
+        records.select("week_start", *named(inputs))
+        .unpivot("week_start", list(inputs), "feature_name", "value")
+        .groupBy("week_start", "feature_name", "value")
+        .count()
+        .withColumn("value", F.struct("value"))
+    )

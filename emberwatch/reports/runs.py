@@ -41,7 +41,9 @@ def auc_by_segment(holdout: DataFrame, employees: DataFrame, segment: str) -> Da
 def assign_deciles(holdout: DataFrame) -> DataFrame:
     """Every row with its risk ``decile`` within its run; null for rows that are not used."""
     score = F.col("probability_score")
-    rows = holdout.withColumns({"probability_score": finite(score), "score": F.when(_is_used(), score)})
+    rows = holdout.withColumns(
+        {"probability_score": finite(score), "score": F.when(_is_used(), score)}
+    )
     return with_decile(rows, "run_id", "score").select(*holdout.columns, "decile")
 
 

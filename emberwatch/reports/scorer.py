@@ -20,11 +20,12 @@ def daily_health(calls: DataFrame) -> DataFrame:
     """Per day, how many calls failed and what share of instances came back with a probability."""
     status = F.col("http_status")
     scored = F.array_size(F.array_compact("answers.probability"))
-    days = with_answers(with_instance_count(calls)).groupBy(F.col("called_at").cast("date").alias("call_date"))
-    return days.agg(
+    answered = with_answers(with_instance_count(calls))
+    days = answered.groupBy(F.col("called_at").cast("date").alias("call_date")).agg(
         F.count("*").alias("calls"),
         F.count_if(status.isNull()).alias("timeouts"),
         F.count_if(status >= FIRST_ERROR_STATUS).alias("http_errors"),
         F.sum("instance_count").alias("instances_sent"),
         F.sum(scored).alias("instances_scored"),
-    ).withColumn("coverage", F.try_divide("instances_scored", "instances_sent"))
+    )
+    return days.withColumn("coverage", F.try_divide("instances_scored", "instances_sent"))

@@ -104,17 +104,10 @@ def top_risks(employees: DataFrame, model: BurnoutModel, count: int = 10) -> Dat
 
 
 def backtest(employees: DataFrame, versions: Sequence[BurnoutModel]) -> DataFrame:
-    """Each version's quality on the labelled employees, and how its decisions differ from the last.
-
-    Employees with equal inputs are counted together first, and only those counts meet every version.
-    """
-    labelled = table_records(employees).withColumn("label", label_of(employees)).dropna(subset="label")
-    alike = labelled.where(is_scorable()).groupBy(*INPUT_COLUMNS).agg(*label_counts())
-    current = score(alike, versions[-1]).select(*alike.columns, F.col("prediction").alias("current"))
-    every_version = F.explode(F.sequence(F.lit(0), F.lit(len(versions) - 1)))
-    scored = score_by_choice(current.withColumn("version", every_version), versions, F.col("version"))
-
-    positives, negatives, is_flagged = F.col("positives"), F.col("negatives"), F.col("prediction") == 1
+    """Each version's quality on the labelled employees, and its decisions against the last's."""
+    scored = _scored_by_every_version(employees, versions)
+    positives, negatives = F.col("positives"), F.col("negatives")
+    is_flagged = F.col("prediction") == 1
     people = positives + negatives
     amounts = {
         "row_count": people,
@@ -145,3 +138,16 @@ def backtest(employees: DataFrame, versions: Sequence[BurnoutModel]) -> DataFram
 
 def _scored(employees: DataFrame, model: BurnoutModel) -> DataFrame:
     return score(table_records(employees).where(is_scorable()), model)
+
+
+def _scored_by_every_version(employees: DataFrame, versions: Sequence[BurnoutModel]) -> DataFrame:
+    """Employees with equal inputs are counted together, and only the counts meet every version."""
+    records = table_records(employees).withColumn("label", label_of(employees))
+    labelled = records.where(is_scorable() & F.col("label").isNotNull())
+    alike = labelled.groupBy(*INPUT_COLUMNS).agg(*label_counts())
+    copies = score(alike, versions[-1]).select(
+        *alike.columns,
+        F.col("prediction").alias("current"),
+        F.explode(F.sequence(F.lit(0), F.lit(len(versions) - 1))).alias("version"),
+    )
+    return score_by_choice(copies, versions, F.col("version"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError
 from emberwatch.functions.csv_text import header_names
+from emberwatch.schemas import SURVEY_LINES
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.line_files import list_files, read_lines
 
@@ -70,7 +71,8 @@ class FolderBucket(Bucket):
 
     def csv_objects(self) -> CsvObjects:
         headers, lines = self._read(self._folder, "*.[cC][sS][vV]")
-        return CsvObjects(self._listing().where(_is_csv()).join(headers, "object_id", "left"), lines)
+        objects = self._listing().where(_is_csv()).join(headers, "object_id", "left")
+        return CsvObjects(objects, lines)
 
     def _listing(self) -> DataFrame:
         files = list_files(self._spark, self._folder)
@@ -82,9 +84,10 @@ class FolderBucket(Bucket):
         return CsvObject(entry.object_name, header or [], lines)
 
     def _read(self, path: str, name_pattern: str) -> tuple[DataFrame, DataFrame]:
-        lines = read_lines(self._spark, path, name_pattern).withColumnRenamed("file_id", "object_id")
-        header_line = F.col("line_text").alias("header_line")
-        return lines.where("line_no = 1").select("object_id", header_line), lines.where("line_no > 1")
+        """The first line of each file, and the lines after it."""
+        lines = read_lines(self._spark, path, name_pattern).toDF(*SURVEY_LINES.names)
+        headers = lines.where("line_no = 1").selectExpr("object_id", "line_text as header_line")
+        return headers, lines.where("line_no > 1")
 
 
 class LandedBucket(Bucket):

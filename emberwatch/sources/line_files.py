@@ -9,12 +9,12 @@ from emberwatch.operators.joins import lookup
 from emberwatch.session import checkpoint
 from emberwatch.sources.files import Location, escape_glob
 
-_SPLIT = ["file_path", "file_block_start"]
+ORIGIN = ["file_path", "file_block_start"]
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add the file and the split of it that each row of a file scan or stream comes from."""
-    return scan.select("*", *(f"_metadata.{name}" for name in _SPLIT))
+    return scan.select("*", *(f"_metadata.{name}" for name in ORIGIN))
 
 
 def with_line_no(rows: DataFrame, file_column: str = "file_path") -> DataFrame:
@@ -24,12 +24,12 @@ def with_line_no(rows: DataFrame, file_column: str = "file_path") -> DataFrame:
     The rows themselves are neither sorted nor shuffled, however large a file is.
     """
     counted = checkpoint(rows.withColumn("line_no", F.monotonically_increasing_id()))
-    splits = counted.groupBy(F.col(file_column).alias("_file"), *_SPLIT).agg(
+    splits = counted.groupBy(F.col(file_column).alias("_file"), *ORIGIN).agg(
         F.max("line_no").alias("_last"), F.count("*").alias("_rows")
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy("_file").orderBy(*_SPLIT))
-    shifts = checkpoint(splits.select(*_SPLIT, (rows_so_far - F.col("_last")).alias("_shift")))
-    shifted = lookup(counted, shifts, _SPLIT)
+    rows_so_far = F.sum("_rows").over(Window.partitionBy("_file").orderBy(*ORIGIN))
+    shifts = checkpoint(splits.select(*ORIGIN, (rows_so_far - F.col("_last")).alias("_shift")))
+    shifted = lookup(counted, shifts, ORIGIN)
     return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).drop("_shift")
 
 

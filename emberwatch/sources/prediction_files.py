@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwatch.functions.times import time_literal, utc_now
-from emberwatch.functions.values import parse_number, parse_truncated
+from emberwatch.functions.values import column_named, parse_number, parse_truncated
 from emberwatch.operators.frames import local_frame, named
 from emberwatch.schemas import EMPLOYEE_ID, PREDICTION_FILE, STRING, schema_of
 from emberwatch.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Location, escape_glob
-from emberwatch.sources.line_files import with_line_no, with_origin
+from emberwatch.sources.line_files import ORIGIN, with_line_no, with_origin
 from emberwatch.sources.table import FILES_PER_BATCH, Table
 
 _PREFIX, _SUFFIX = "predictions_", ".csv"
@@ -40,7 +40,10 @@ class PredictionFiles(ABC):
 
 
 class PredictionFolder(PredictionFiles):
-    """The prediction files that lie directly in a folder."""
+    """The prediction files that lie directly in a folder.
+
+    The latest file is read by its own header. The stream expects that of ``PREDICTION_FILE``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._location = spark, Location(spark, folder)
@@ -107,10 +110,10 @@ def is_prediction_file() -> Column:
 def _prediction_rows(texts: DataFrame, header: list[str]) -> DataFrame:
     """Type a file's text columns. Without features it gets its own rows; without times, now."""
 
-    def text(name: str, default: Column = F.lit(None).cast("string")) -> Column:
-        return F.col(name) if name in header else default
+    def text(name: str, default: Column | None = None) -> Column:
+        return F.col(name) if name in header else F.lit(default).cast("string")
 
-    whole_row = F.to_json(F.struct(*(texts[no] for no in range(len(header)))))
+    whole_row = F.to_json(F.struct(*map(column_named, header)))
     file_name = F.regexp_extract("file_path", rf".*/({_PREFIX}[^/]*\{_SUFFIX})(?:/|\z)", 1)
     values = {
         EMPLOYEE_ID: parse_truncated(text(EMPLOYEE_ID)),
@@ -119,5 +122,5 @@ def _prediction_rows(texts: DataFrame, header: list[str]) -> DataFrame:
         "raw_features": text("raw_features", text("_raw_features", whole_row)),
         "predicted_at": text("predicted_at", time_literal(utc_now())).try_cast("timestamp_ntz"),
     }
-    typed = texts.select(file_name.alias("file_name"), *named(values), *texts.columns[len(header) :])
+    typed = texts.select(file_name.alias("file_name"), *named(values), *ORIGIN)
     return with_line_no(typed, "file_name").select("file_name", "line_no", *values)

@@ -34,6 +34,7 @@ from emberwatch.streaming.drain import drain
 from emberwatch.streaming.ledger import Ledger
 from emberwatch.streaming.rollup import Rollup
 
+# Structs compare field by field, so the greatest of these is that of the newest message.
 _SCORE = schema_of(published_at=TIMESTAMP, message_id=BIGINT, probability=DOUBLE, prediction=INT)
 _TALLIES = schema_of(messages=BIGINT, scored=BIGINT, flagged=BIGINT, probability_sum=DOUBLE)
 
@@ -114,8 +115,14 @@ class LatestRisk(Monitor):
         self._employees = Rollup(lake.table("latest_risk", schema), ["employee_key"], aggregates)
 
     def read(self) -> DataFrame:
-        latest = (f"latest.{name}" for name in ("message_id", "published_at", "probability", "prediction"))
-        return self._employees.read().select("employee_key", *latest, "first_flagged_at")
+        return self._employees.read().select(
+            "employee_key",
+            "latest.message_id",
+            "latest.published_at",
+            "latest.probability",
+            "latest.prediction",
+            "first_flagged_at",
+        )
 
     def _take(self, scored: DataFrame, batch: DataFrame, commit: str) -> int:
         messages = scored.where(is_scorable() & F.col("employee_key").isNotNull()).select(

@@ -16,6 +16,7 @@ from emberwatch.sources.lake import DECLARED_SCHEMAS
 
 START = datetime(2025, 3, 1)
 KIOSK = 7
+SINGLE_ROW_RUNS = [(8, 1, 1, 0.5), (9, 1, 2, 0.5)]
 
 BRONZE_TYPES = {field.header.lower(): field.data_type for field in SURVEY_FIELDS} | {
     **dict.fromkeys(("age", "sleephours", "commutetime", "teamsize", "freetext"), STRING),
@@ -24,18 +25,25 @@ BRONZE_TYPES = {field.header.lower(): field.data_type for field in SURVEY_FIELDS
 BRONZE = schema_of(row_seq=BIGINT, load_id=BIGINT, **BRONZE_TYPES)
 
 TEXTS = [None, "", " ", "Sim", "sim", "Não", "Não", "no", "1", "0.0", "Feminino", "Outro"]
-WILD_TEXTS = ['a,"b"', '"', '""', "x\\", "\\n", "a\nb", "a\r\nb", "\r", " a ", "#", "😀", "￮", "\0"]
+WILD_TEXTS = [
+    *('a,"b"', '"', '""', "x\\", "\\n", "a\nb", "a\r\nb", "\r"),
+    *(" a ", "#", "\U0001f600", "￮", "\0"),
+]
 DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 6.0, 8.0, 35.0, 35.5, 0.1 + 0.2]
 NUMBERS = ["0", "1", "35", "35.0", "+6", "-0", "08", "8.5", "-3.9", "4e1", "9007199254740993"]
-NON_NUMBERS = ["", " 7", "7 ", "7\n", "7,5", "7h", "7d", ".5", "5.", "NaN", "1e999", "1e19", "٧", "true"]
+NON_NUMBERS = [
+    *("", " 7", "7 ", "7\n", "7,5", "7h", "7d", ".5", "5."),
+    *("NaN", "1e999", "1e19", "٧", "true"),
+]
 JSON_VALUES = [
     *("40", "52.5", "6", "8", "8.5", "35", "35.0", "0", "1", "1.0", "null", "true", "[1]", "{}"),
     *(json.dumps(text) for text in ["45", "35", "1", "6-8", "Curto", "Yes", "[1]", *TEXTS[1:]]),
 ]
 NOT_OBJECTS = [
-    *("", " \t", "5", "null", '"text"', "[]", '[{"Gender":"Outro"}]', "prose", "﻿{}"),
+    *("", " \t", "5", "null", '"text"', "[]", '[{"Gender":"Outro"}]', "prose", "\ufeff{}"),
     *("{", '{"Gender":"Out', "{'Gender':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', "{a:1}"),
-    *("{} {}", "{},{}", "{}]", "{}]}", "{} x", '{"Gender":"a\n}', '{"Gender":"a\\q,"b":1}', '{"a":"\t"}'),
+    *("{} {}", "{},{}", "{}]", "{}]}", "{} x"),
+    *('{"Gender":"a\n}', '{"Gender":"a\\q,"b":1}', '{"a":"\t"}'),
 ]
 RECORD_KEYS = [
     *("id_funcionario", "WorkHoursPerWeek", "horas_trabalhadas_semana", "SleepHours", "horas_sono"),
@@ -57,7 +65,7 @@ def write_awkward_lake(folder: Path, seed: int = 1) -> str:
         "batch_lines": [(no % 3 // 2, no * 3000 - 9, draw.check_in()) for no in range(500)],
         "scorer_calls": [draw.call(no) for no in range(150)],
         "prediction_rows": [draw.prediction(no) for no in range(400)],
-        "holdout_scores": [draw.holdout_score() for _ in range(600)] + [(8, 1, 1, 0.5), (9, 1, 2, 0.5)],
+        "holdout_scores": [*(draw.holdout_score() for _ in range(600)), *SINGLE_ROW_RUNS],
         "model_versions": versions,
         "model_weights": weights,
     }
@@ -70,7 +78,9 @@ def write_awkward_lake(folder: Path, seed: int = 1) -> str:
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     schema: StructType = DECLARED_SCHEMAS.get(name, BRONZE)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet"
+    )
 
 
 class _Draw(random.Random):
@@ -78,7 +88,9 @@ class _Draw(random.Random):
         return self.choice(rare) if self.random() < chance else usual
 
     def moment(self) -> datetime:
-        return START + timedelta(hours=self.randrange(0, 24 * 16, 13), microseconds=self.choice([0, -1]))
+        return START + timedelta(
+            hours=self.randrange(0, 24 * 16, 13), microseconds=self.choice([0, -1])
+        )
 
     def answer(self, data_type: DataType):
         if data_type == STRING:
@@ -111,7 +123,12 @@ class _Draw(random.Random):
         survey = list(SURVEY_HEADERS)
         odd_names = ["Age", "age", "a.b", 'x, "y"', "row_seq", "Flag"]
         files = [
-            ("mental_health_workplace_survey.csv", 2, survey[:5] + ["department"] + survey[6:] + odd_names, 0.01),
+            (
+                "mental_health_workplace_survey.csv",
+                2,
+                survey[:5] + ["department"] + survey[6:] + odd_names,
+                0.01,
+            ),
             ("b/LAST.CSV", 9, self.sample(survey, 12) + odd_names, 0.003),
             ("c/last.csv", 9, survey, 0.01),
             ("clean.csv", 2, ["Age", "Gender", "BurnoutLevel", "FreeText", "Age"], 0),
@@ -120,7 +137,11 @@ class _Draw(random.Random):
             ("unknown.csv", 1, ["EmployeeID", "Flag"], 0),
             ("skipped.csv.bak", 20, survey, 0),
         ]
-        objects = [(90, "empty.csv", START, None), (91, "bare.csv", START, "Age"), (92, "q.csv", START, 'A"ge')]
+        objects = [
+            (90, "empty.csv", START, None),
+            (91, "bare.csv", START, "Age"),
+            (92, "q.csv", START, 'A"ge'),
+        ]
         lines = [(92, 1, "5"), (99, 1, "unlisted")]
         for key, (name, day, header, dirt) in enumerate(files):
             objects.append((key, name, START + timedelta(day), self.csv_line(header)))
@@ -131,7 +152,12 @@ class _Draw(random.Random):
         text_headers = {field.header for field in SURVEY_FIELDS if field.data_type == STRING}
         pools = {"EmployeeID": [str(self.randrange(120, 190))], "Flag": ["TRUE", "false", ""]}
         pools |= dict.fromkeys(text_headers, TEXTS[1:] + WILD_TEXTS[:5])
-        line = self.csv_line([self.mostly(self.choice(pools.get(name, NUMBERS)), NON_NUMBERS, dirt) for name in header])
+        line = self.csv_line(
+            [
+                self.mostly(self.choice(pools.get(name, NUMBERS)), NON_NUMBERS, dirt)
+                for name in header
+            ]
+        )
         return self.mostly(line, ["", line + ",", line[:20], f'"{line}', f'a"{line}'], dirt * 10)
 
     def csv_line(self, fields: list[str]) -> str:
@@ -142,9 +168,14 @@ class _Draw(random.Random):
         return ",".join(map(written, fields))
 
     def record(self) -> str:
-        members = [f'"{self.choice(RECORD_KEYS)}": {self.choice(JSON_VALUES)}' for _ in range(self.randrange(9))]
+        members = [
+            f'"{self.choice(RECORD_KEYS)}": {self.choice(JSON_VALUES)}'
+            for _ in range(self.randrange(9))
+        ]
         hours = f'"horas_trabalhadas_semana":{self.randrange(30, 60)}'
-        return "{" + self.choice([",", ",\r\n"]).join(self.mostly([hours, *members], [members, []])) + "}"
+        return "{" + self.choice([",", ",\r\n"]).join(
+            self.mostly([hours, *members], [members, []])
+        ) + "}"
 
     def check_in(self) -> str:
         return self.mostly(self.choice(["", " \n"]) + self.record(), NOT_OBJECTS, 0.25)
@@ -170,13 +201,22 @@ class _Draw(random.Random):
             return self.choice(["0", "1", "1.0", '"1"', "0.25", "2", "null", "true", '"x"', "[1]"])
 
         def item() -> str:
-            return self.mostly(f'{{"prediction":{value()},"probability":{value()}}}', ["{}", "null", "1"])
+            return self.mostly(
+                f'{{"prediction":{value()},"probability":{value()}}}', ["{}", "null", "1"]
+            )
 
         def instance() -> str:
             return self.mostly(self.record(), ["null", "1", "[]", json.dumps(self.record())])
 
-        odd_requests = ["{}", '{"instances":"[1]"}', '{"instances":{}}', '{"instances":1,"instances":[{}]}']
-        request = self.mostly(f'{{"instances":{some(instance)}}}', odd_requests + NOT_OBJECTS[:6], 0.25)
+        odd_requests = [
+            "{}",
+            '{"instances":"[1]"}',
+            '{"instances":{}}',
+            '{"instances":1,"instances":[{}]}',
+        ]
+        request = self.mostly(
+            f'{{"instances":{some(instance)}}}', odd_requests + NOT_OBJECTS[:6], 0.25
+        )
         lists = {"predictions": some(value), "probabilities": some(value), "items": some(item)}
         members = (
             f'"{name}":{self.mostly(lists[name], ["null", "1", json.dumps("[1]")], 0.25)}'
@@ -186,7 +226,12 @@ class _Draw(random.Random):
         return key, self.moment(), request, self.mostly(200, [None, 399, 400, 500]), response
 
     def prediction(self, line_no: int) -> tuple:
-        names = ["predictions_99.csv", "predictions_100.csv", "predictions_.csv", "predictions_999.CSV"]
+        names = [
+            "predictions_99.csv",
+            "predictions_100.csv",
+            "predictions_.csv",
+            "predictions_999.CSV",
+        ]
         return (
             self.choice(names),
             line_no,
@@ -208,12 +253,26 @@ class _Draw(random.Random):
         ]
         run = self.randrange(len(runs))
         label = self.mostly(self.randrange(2) if run != 3 else 1, [None, 2])
-        return run, self.mostly(self.randrange(170), [None]), label, self.mostly(runs[run], DOUBLES[:4])
+        employee = self.mostly(self.randrange(170), [None])
+        return run, employee, label, self.mostly(runs[run], DOUBLES[:4])
 
     def models(self) -> tuple[list[tuple], list[tuple]]:
-        listed = [(5, "burnout_model", 3), (2, "burnout_model", 13), (3, "burnout_model", 13), (9, "Burnout_Model", 15)]
+        listed = [
+            (5, "burnout_model", 3),
+            (2, "burnout_model", 13),
+            (3, "burnout_model", 13),
+            (9, "Burnout_Model", 15),
+        ]
         versions = [
-            (key, name, START + timedelta(day), self.uniform(-1, 1), 44.0, 8.0 * (key != 5), self.random() / 3)
+            (
+                key,
+                name,
+                START + timedelta(day),
+                self.uniform(-1, 1),
+                44.0,
+                8.0 * (key != 5),
+                self.random() / 3,
+            )
             for key, name, day in listed
         ]
         known = {

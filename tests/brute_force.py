@@ -34,7 +34,9 @@ def ridge_logistic(design: np.ndarray, labels: Sequence[int]) -> tuple[np.ndarra
         hessian = (design.T * chance * (1 - chance)) @ design + np.eye(len(weights))
         weights -= np.linalg.solve(hessian, design.T @ (chance - labels) + weights) / 2
     log_odds = design @ weights
-    return weights, float((np.logaddexp(0, log_odds) - labels * log_odds).sum() + weights @ weights / 2)
+    return weights, float(
+        (np.logaddexp(0, log_odds) - labels * log_odds).sum() + weights @ weights / 2
+    )
 
 
 class DenseModel:

@@ -30,7 +30,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> N
     assert_same_rows(_tuples(found), _tuples(wanted))
 
 
-def assert_same_rows(found: DataFrame | Iterable, wanted: Iterable, tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    found: DataFrame | Iterable, wanted: Iterable, tolerance: float = 1e-9
+) -> None:
     found = found.collect() if isinstance(found, DataFrame) else found
     found, wanted = (sorted(map(tuple, rows), key=_order) for rows in (found, wanted))
     for found_row, wanted_row in zip(found, wanted, strict=False):
@@ -45,7 +47,9 @@ def _tuples(table: pa.Table) -> Iterable[tuple]:
 
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    doubles = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    doubles = [
+        math.inf if math.isnan(value) else value for value in row if isinstance(value, float)
+    ]
     return exact, doubles
 
 

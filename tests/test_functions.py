@@ -37,8 +37,14 @@ def applied(function, rows):
     [
         (values.parse_number, {"7": 7.0, "-7.50": -7.5, "+1e2": 100.0, "1e999": None, "7,5": None}),
         (values.parse_number, dict.fromkeys([" 7", "7\n", "7d", "NaN", ".5", "5.", "", "٧", None])),
-        (values.parse_integer, {"+07": 7, "7.0": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}),
-        (values.parse_truncated, {"-3.9": -3, "2.5e1": 25, f"{2**53 + 1}.5": 2**53 + 1, "1e19": None}),
+        (
+            values.parse_integer,
+            {"+07": 7, "7.0": None, str(2**63 - 1): 2**63 - 1, str(2**63): None},
+        ),
+        (
+            values.parse_truncated,
+            {"-3.9": -3, "2.5e1": 25, f"{2**53 + 1}.5": 2**53 + 1, "1e19": None},
+        ),
         (values.parse_boolean, {"TRUE": True, "false": False, "yes": None, "1": None}),
         (inputs.support_code, {"Sim": 1, "yes": 1, "1.0": 1, "Não": 0, "Nao": 0, "no": 0, None: 0}),
         (inputs.support_code, dict.fromkeys(["Yes", "sim", " Sim", "", "2", "0.7", "true"])),

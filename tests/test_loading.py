@@ -41,9 +41,19 @@ def bucket(spark, tmp_path: Path):
 
 @pytest.fixture
 def bronze(spark, lake):
-    rows = [(1, 1, 10, "30"), (2, 1, 11, "old"), (3, 2, 11, "41"), (4, 2, 10, None), (5, 3, 12, "9.9")]
+    rows = [
+        (1, 1, 10, "30"),
+        (2, 1, 11, "old"),
+        (3, 2, 11, "41"),
+        (4, 2, 10, None),
+        (5, 3, 12, "9.9"),
+    ]
     table = lake.table("bronze_employees")
-    table.append(local_frame(spark, rows, schema_of(row_seq=BIGINT, load_id=BIGINT, employeeid=BIGINT, age=STRING)))
+    table.append(
+        local_frame(
+            spark, rows, schema_of(row_seq=BIGINT, load_id=BIGINT, employeeid=BIGINT, age=STRING)
+        )
+    )
     return table
 
 
@@ -52,18 +62,31 @@ def ages(table):
 
 
 def test_a_named_file_is_loaded_with_inferred_types_and_again_on_a_rerun(bucket, lake):
-    source, raw, malformed = bucket({"a [1].csv": SURVEY}), lake.table("raw"), lake.table("malformed")
+    source = bucket({"a [1].csv": SURVEY})
+    raw, malformed = lake.table("raw"), lake.table("malformed")
     for _ in range(2):
-        assert load_named_object(source, "a [1].csv", raw, malformed) == BronzeLoad("a [1].csv", 4, 1)
+        load = load_named_object(source, "a [1].csv", raw, malformed)
+        assert load == BronzeLoad("a [1].csv", inserted_rows=4, malformed_lines=1)
     rows = raw.read().orderBy("row_seq")
-    assert [kind for _, kind in rows.dtypes[2:]] == ["bigint", "double", "string", "boolean", "string"]
-    assert [row[1:3] for row in rows.collect()] == [(load, key) for load in (1, 2) for key in (1, 2, 1, None)]
+    assert [kind for _, kind in rows.dtypes[2:]] == [
+        "bigint",
+        "double",
+        "string",
+        "boolean",
+        "string",
+    ]
+    assert [row[1:3] for row in rows.collect()] == [
+        (load, key) for load in (1, 2) for key in (1, 2, 1, None)
+    ]
     assert malformed.read().first() == ("a [1].csv", 4, "3,cut")
 
 
 def test_the_newest_csv_under_the_prefix_is_loaded(bucket, lake):
     names = ["in/old.csv", "in/deep/NEW.CSV", "in/newer.csv.bak", "out/newest.csv"]
-    source, tables = bucket(dict.fromkeys(names, "Age\n1\n")), (lake.table("raw"), lake.table("malformed"))
+    source, tables = bucket(dict.fromkeys(names, "Age\n1\n")), (
+        lake.table("raw"),
+        lake.table("malformed"),
+    )
     assert load_newest_object(source, "in/", *tables).object_name == "in/deep/NEW.CSV"
     with pytest.raises(MissingInputError, match="no CSV object"):
         load_newest_object(source, "elsewhere/", *tables)
@@ -88,7 +111,10 @@ def test_an_existing_table_takes_a_file_whole_or_not_at_all(bucket, lake, bronze
     statuses = dict(append_objects(source, bronze).select("object_name", "status").collect())
     assert statuses.pop("z_first.csv") == statuses.pop("second.csv") == "appended"
     assert all(name == f"{status}.csv" for name, status in statuses.items())
-    assert_same_rows(bronze.read().where("row_seq > 5"), [(6, 4, 20, "20"), (7, 4, None, "21"), (8, 5, None, "22")])
+    assert_same_rows(
+        bronze.read().where("row_seq > 5"),
+        [(6, 4, 20, "20"), (7, 4, None, "21"), (8, 5, None, "22")],
+    )
 
 
 def test_silver_keeps_each_first_accepted_row_and_a_rerun_changes_nothing(lake, bronze):
@@ -101,14 +127,18 @@ def test_silver_keeps_each_first_accepted_row_and_a_rerun_changes_nothing(lake,
 
 def test_empty_sources_are_skipped(lake):
     silver, gold = lake.table("silver_employees"), lake.table("gold_employees")
-    assert load_silver(lake.table("bronze_employees"), silver, lake.table("rejected")) == SilverLoad()
+    assert load_silver(lake.table("bronze"), silver, lake.table("rejected")) == SilverLoad()
     assert load_gold(silver, gold) == 0
     assert not silver.exists() and not gold.exists()
 
 
 def test_a_strict_load_leaves_no_trace_of_a_refused_load(lake, bronze):
     silver = lake.table("silver_employees")
-    outcomes = [(1, "refused", 2, 1, 0, 0), (2, "committed", 2, 0, 2, 2), (3, "committed", 1, 0, 1, 3)]
+    outcomes = [
+        (1, "refused", 2, 1, 0, 0),
+        (2, "committed", 2, 0, 2, 2),
+        (3, "committed", 1, 0, 1, 3),
+    ]
     assert_same_rows(load_silver_strictly(bronze, silver), outcomes)
     assert {row.inserted_rows for row in load_silver_strictly(bronze, silver).collect()} == {0}
     assert ages(silver) == {10: None, 11: 41, 12: 9}
@@ -124,7 +154,9 @@ def test_an_upsert_replaces_whole_rows_in_silver_but_not_in_gold(lake, bronze):
 
 
 def test_one_bad_value_leaves_its_column_as_it_was(spark):
-    rows = local_frame(spark, [(1, "4", "4"), (2, "4.5", "4.5")], schema_of(no=BIGINT, a=STRING, b=STRING))
+    rows = local_frame(
+        spark, [(1, "4", "4"), (2, "4.5", "4.5")], schema_of(no=BIGINT, a=STRING, b=STRING)
+    )
     converted, failures = cast_whole_columns(rows, schema_of(a=BIGINT, b=DOUBLE).fields, "no")
     assert converted.collect() == [(1, "4", 4.0), (2, "4.5", 4.5)]
     assert failures == {"a": CastFailure(1, 2)}
@@ -144,9 +176,12 @@ def test_the_whole_flow_can_be_run_again_after_a_stop(bucket, lake, monkeypatch)
 
 
 def test_a_backfill_takes_the_oldest_file_first_and_a_rerun_adds_nothing(bucket, lake):
-    source = bucket({"z.csv": "Age,EmployeeID\n60,2\n", "a.csv": SURVEY, "notes.txt": "EmployeeID\n9\n"})
+    source = bucket(
+        {"z.csv": "Age,EmployeeID\n60,2\n", "a.csv": SURVEY, "notes.txt": "EmployeeID\n9\n"}
+    )
     tables = [lake.table(name) for name in ("silver_employees", "gold_employees", "refused")]
     assert medallion.backfill(source, *tables) == medallion.Backfill(2, 2, 2)
     assert medallion.backfill(source, *tables) == medallion.Backfill(0, 0, 0)
     assert ages(tables[1]) == {1: 30, 2: 60}
-    assert dict(tables[2].read().select("line_no", "reason").collect()) == {4: "malformed", 6: "rejected"}
+    reasons = dict(tables[2].read().select("line_no", "reason").collect())
+    assert reasons == {4: "malformed", 6: "rejected"}

@@ -70,6 +70,7 @@ STATEMENTS = {
     "input_drift_by_week": messages_sql.WEEKLY_DRIFT,
     "replay_with_model_of_the_day": messages_sql.REPLAYED_SCORES,
     "realtime_scoring": streams_sql.DELIVERY_PREDICTIONS,
+    "scoring_through_files": streams_sql.SAVED_SCORES,
     "prediction_files_catch_up": streams_sql.PREDICTION_FILE_TOTALS,
     "stream_hourly_risk": streams_sql.HOURLY_RISK,
     "stream_latest_risk": streams_sql.LATEST_RISK,
@@ -81,7 +82,9 @@ STATEMENTS = {
 def results(request, spark, sample_folder, awkward_folder) -> Iterator[dict[tuple, Future]]:
     """The selected plans, started together: on small data each one leaves most cores idle."""
     folders = {"sample_folder": sample_folder, "awkward_folder": awkward_folder}
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [
+        test.callspec.params for test in request.session.items if test.module is request.module
+    ]
 
     def run(name: str, data: str):
         return PLANS[name](spark, folders[data]).toArrow()
@@ -94,4 +97,6 @@ def results(request, spark, sample_folder, awkward_folder) -> Iterator[dict[tupl
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
 def test_plan_matches_its_sql(request, results, name, data):
-    assert_matches_sql(results[name, data].result(), STATEMENTS[name], request.getfixturevalue(data))
+    assert_matches_sql(
+        results[name, data].result(), STATEMENTS[name], request.getfixturevalue(data)
+    )

@@ -45,7 +45,9 @@ def test_missing_input_fails_and_empty_input_writes_nothing(spark, lake, inbox,
 
 
 def test_batch_files_reach_the_predictions_table_once(spark, lake, inbox, store, targets):
-    (inbox / "batch.jsonl").write_text('{"id_funcionario": 4, "WorkHoursPerWeek": 60, "genero": "Não"}\n  hello \n')
+    (inbox / "batch.jsonl").write_text(
+        '{"id_funcionario": 4, "WorkHoursPerWeek": 60, "genero": "Não"}\n  hello \n'
+    )
     folder = lake.path("out")
     paths = {predict.predict_batch_files(spark, str(inbox), folder, store) for _ in range(2)}
     files = PredictionFolder(spark, folder)
@@ -59,7 +61,8 @@ def test_batch_files_reach_the_predictions_table_once(spark, lake, inbox, store,
     assert [row.id_funcionario for row in rows] == [4, 4, None, None]
     assert json.loads(rows[0].raw_features)["Gender"] == "Não"
     assert abs(utc_now() - rows[0].predicted_at) < timedelta(minutes=10)
-    assert [row.raw_text for row in read_prediction_file(spark, max(paths)).collect()] == [None, "hello"]
+    written = read_prediction_file(spark, max(paths)).collect()
+    assert [row.raw_text for row in written] == [None, "hello"]
 
 
 def test_the_latest_file_is_the_last_by_name_and_may_lack_columns(spark, inbox, targets):
@@ -83,8 +86,13 @@ def test_each_request_gets_one_response_in_the_order_of_its_instances(spark, lak
     bodies = map(json.dumps, [{"instances": instances}, {"instances": []}, {"rows": instances}])
     requests = local_frame(spark, enumerate(bodies), schema_of(call_id=BIGINT, request_body=STRING))
     assert predict.serve_requests(requests, lake.table("responses"), store) == 3
-    full, empty, refused = (json.loads(row.response_body) for row in sorted(lake.read("responses").collect()))
-    assert full == {"predictions": [1, None, 0], "probabilities": pytest.approx([1, None, 0], abs=1e-3)}
+    full, empty, refused = (
+        json.loads(row.response_body) for row in sorted(lake.read("responses").collect())
+    )
+    assert full == {
+        "predictions": [1, None, 0],
+        "probabilities": pytest.approx([1, None, 0], abs=1e-3),
+    }
     assert empty == {"predictions": [], "probabilities": []}
     assert list(refused) == ["error"]
 
@@ -96,7 +104,9 @@ def test_requests_hold_each_files_scorable_lines_in_order(request, spark, data):
             "WorkHoursPerWeek": line["work_hours"],
             "SleepHours": line["sleep_band"],
             "Gender": line["gender"],
-            "CommuteTime": line["commute_minutes" if line["commute_word"] is None else "commute_word"],
+            "CommuteTime": line[
+                "commute_minutes" if line["commute_word"] is None else "commute_word"
+            ],
             "HasMentalHealthSupport": line["support"],
         }
 
@@ -105,7 +115,9 @@ def test_requests_hold_each_files_scorable_lines_in_order(request, spark, data):
     for batch_id, own in groupby(lines, lambda line: line["batch_id"]):
         for slice_no, part in enumerate(batched(own, 100), 1):
             body = {"instances": [instance(line) for line in part]}
-            expected.append((batch_id, slice_no, len(part), part[0]["line_no"], part[-1]["line_no"], body))
+            expected.append(
+                (batch_id, slice_no, len(part), part[0]["line_no"], part[-1]["line_no"], body)
+            )
     slices = sorted(scorer_request_slices(spark, folder).collect())
     assert [(*row[:-1], json.loads(row.request_body)) for row in slices] == expected
 
@@ -122,15 +134,21 @@ def test_a_failed_or_short_answer_costs_only_its_own_lines(spark, lake):
 
     texts = ["unreadable", *(json.dumps({"WorkHoursPerWeek": hours}) for hours in range(1, 10))]
     lines = local_frame(spark, [(1, no, text) for no, text in enumerate(texts)], BATCH_LINES)
-    path = predict.predict_lines_remotely(lines, lake.path("out"), Endpoint(scorer), lake.table("calls"), 2)
-    found = [row.probability for row in read_prediction_file(spark, path).orderBy("line_no").collect()]
+    path = predict.predict_lines_remotely(
+        lines, lake.path("out"), Endpoint(scorer), lake.table("calls"), 2
+    )
+    found = [
+        row.probability for row in read_prediction_file(spark, path).orderBy("line_no").collect()
+    ]
     assert found == [None, 0.1, 0.2, None, None, 0.5, None, None, None, 0.9]
-    assert [call.http_status for call in sorted(lake.read("calls").collect())] == [200, None, 200, 500, 200]
+    calls = sorted(lake.read("calls").collect())
+    assert [call.http_status for call in calls] == [200, None, 200, 500, 200]
 
 
 def test_http_transport_posts_json_and_reports_error_statuses(monkeypatch):
     def open_url(request: urllib.request.Request, timeout: float):
-        assert (request.get_method(), request.get_header("Content-type"), timeout) == ("POST", "application/json", 30)
+        assert (request.get_method(), timeout) == ("POST", 30)
+        assert request.get_header("Content-type") == "application/json"
         if request.data == b"{}":
             raise urllib.error.HTTPError(request.full_url, 422, "refused", {}, io.BytesIO(b"no"))
         return addinfourl(io.BytesIO(request.data), {}, request.full_url, 200)

@@ -52,7 +52,9 @@ def test_running_totals_carry_over_chunk_borders(spark):
 
 def test_edges_interpolate_like_numpy(rows):
     edges = quantiles.quantile_edges(quantiles.value_counts(rows, RUN, "score"), RUN, "score", 10)
-    expected = [(run, no, float(np.quantile(SCORES[run], no / 10))) for run in SCORES for no in range(11)]
+    expected = [
+        (run, no, float(np.quantile(SCORES[run], no / 10))) for run in SCORES for no in range(11)
+    ]
     assert_same_rows(edges.select("run", "edge_no", "edge_value"), expected)
 
 
@@ -68,7 +70,9 @@ def test_deciles_are_those_of_a_quantile_cut_without_repeated_edges(rows):
 
 def test_ties_can_leave_out_the_riskiest_decile_numbers(spark):
     scores = [(1, float(score)) for score in [1] * 8 + [2] * 6 + [3, 4, 5, 6, 7, 8]]
-    tagged = quantiles.with_decile(local_frame(spark, scores, schema_of(run=INT, score=DOUBLE)), "run", "score")
+    tagged = quantiles.with_decile(
+        local_frame(spark, scores, schema_of(run=INT, score=DOUBLE)), "run", "score"
+    )
     assert {row.decile for row in tagged.collect()} == {5, 6, 7, 9, 10}
 
 
@@ -83,14 +87,18 @@ def test_curve_runs_from_corner_to_corner_with_the_auc_beneath(rows):
     for run, curve in points.groupby("run"):
         assert list(curve.point_no) == list(range(len(curve)))
         assert curve[["fpr", "tpr"]].iloc[[0, -1]].to_numpy().tolist() == [[0, 0], [1, 1]]
-        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(pairwise_auc(LABELS[run], SCORES[run]))
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(
+            pairwise_auc(LABELS[run], SCORES[run])
+        )
 
 
 def test_medians_fill_gaps_and_an_empty_column_stays_empty(spark):
     lines = [(1.0, None), (4.0, np.nan), (np.inf, None), (2.0, None), (10.0, None)]
     measures = local_frame(spark, lines, schema_of(some=DOUBLE, none=DOUBLE))
     filled = columns.fill_gaps(measures, columns.column_medians(measures, measures.columns))
-    assert_same_rows(filled, [(value, None, int(value == 3)) for value in (1.0, 4.0, 3.0, 2.0, 10.0)])
+    assert_same_rows(
+        filled, [(value, None, int(value == 3)) for value in (1.0, 4.0, 3.0, 2.0, 10.0)]
+    )
 
 
 def test_estimated_edges_keep_their_rank_error(spark):
@@ -117,16 +125,24 @@ def test_estimated_edges_of_past_runs_keep_their_rank_error(spark, sample_folder
 def test_estimated_auc_keeps_its_error(request, spark, data):
     folder = request.getfixturevalue(data)
     expected = {
-        run["run_id"]: (run["positives"], run["negatives"], pytest.approx(run["roc_auc"], abs=evaluation.AUC_ERROR))
+        run["run_id"]: (
+            run["positives"],
+            run["negatives"],
+            pytest.approx(run["roc_auc"], abs=evaluation.AUC_ERROR),
+        )
         for run in sql_rows(evaluation_sql.AUC_BY_RUN, folder)
         if run["positives"] + run["negatives"]
     }
-    assert {row[0]: row[1:] for row in evaluation.approx_roc_auc(spark, folder).collect()} == expected
+    estimates = evaluation.approx_roc_auc(spark, folder).collect()
+    assert {row[0]: row[1:] for row in estimates} == expected
 
 
 def test_estimated_reach_is_within_five_percent(spark, sample_folder):
     expected = {
         day: (deliveries, pytest.approx(of_day, 0.05, 2), pytest.approx(of_week, 0.05, 2))
-        for day, deliveries, of_day, of_week in map(dict.values, sql_rows(messages_sql.EXACT_DAILY_REACH, sample_folder))
+        for day, deliveries, of_day, of_week in map(
+            dict.values, sql_rows(messages_sql.EXACT_DAILY_REACH, sample_folder)
+        )
     }
-    assert {row[0]: row[1:] for row in messages.approx_daily_reach(spark, sample_folder).collect()} == expected
+    estimates = messages.approx_daily_reach(spark, sample_folder).collect()
+    assert {row[0]: row[1:] for row in estimates} == expected

@@ -33,7 +33,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_gives_the_plain_join_with_and_without_broadcast(spark, skewed, plan_of, how):
     table = spark.range(600).selectExpr("id as key", "string(id) as name")
-    broadcast, salted = lookup(skewed, table, ["key"], how), lookup(skewed, table, ["key"], how, 1000)
+    broadcast, salted = lookup(skewed, table, ["key"], how), lookup(
+        skewed, table, ["key"], how, 1000
+    )
     assert "BroadcastExchange" in plan_of(broadcast)
     assert "BroadcastExchange" not in plan_of(salted)
     for found in (broadcast, salted):
@@ -78,7 +80,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(shared_folder(spark))
 
 
-@pytest.mark.parametrize("name", ["normalize_messages", "unseen_categories", "replay_with_model_of_the_day"])
+@pytest.mark.parametrize(
+    "name", ["normalize_messages", "unseen_categories", "replay_with_model_of_the_day"]
+)
 def test_each_message_is_parsed_once_and_in_the_jvm(spark, sample_folder, plan_of, name):
     plan = plan_of(PLANS[name](spark, sample_folder))
     assert plan.count("from_json(") == 1

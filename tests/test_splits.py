@@ -10,17 +10,24 @@ from tests.compare import sql_rows
 
 
 def labelled(spark, size, partitions=4):
-    return spark.range(size, numPartitions=partitions).withColumn("label", F.expr("int(id % 7 = 0)"))
+    return spark.range(size, numPartitions=partitions).withColumn(
+        "label", F.expr("int(id % 7 = 0)")
+    )
 
 
 def held_out(rows, **settings):
-    return {row.id for row in with_split(rows, "id", "label", **settings).where("split = 'test'").collect()}
+    return {
+        row.id
+        for row in with_split(rows, "id", "label", **settings).where("split = 'test'").collect()
+    }
 
 
 @pytest.mark.parametrize("size", [1, 10, 2_500_003])
 def test_split_has_exact_sizes(spark, size):
     split = with_split(labelled(spark, size), "id", "label")
-    counts = Counter({(label, side): n for label, side, n in split.groupBy("label", "split").count().collect()})
+    counts = Counter(
+        {(label, side): n for label, side, n in split.groupBy("label", "split").count().collect()}
+    )
     test_rows = math.ceil(3 * size / 10)
     assert counts.total() == size
     assert counts[0, "test"] + counts[1, "test"] == test_rows
@@ -36,7 +43,8 @@ def test_split_depends_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_folds_differ_by_at_most_one_row_per_label(spark):
-    sizes = with_fold(labelled(spark, 1003), "id", "label", 5).groupBy("label", "fold").count().collect()
+    folds = with_fold(labelled(spark, 1003), "id", "label", 5)
+    sizes = folds.groupBy("label", "fold").count().collect()
     for label in (0, 1):
         own = {fold: size for each, fold, size in sizes if each == label}
         assert sorted(own) == [1, 2, 3, 4, 5]
@@ -51,5 +59,7 @@ def test_impossible_shares_are_refused(spark):
 def test_every_labelled_employee_is_on_one_side(spark, sample_folder):
     expected = sql_rows("FROM silver_employees WHERE risco_burnout IN (0, 1)", sample_folder)
     split = stratified_split(spark, sample_folder).collect()
-    assert sorted(row[:2] for row in split) == sorted((e["id_funcionario"], e["risco_burnout"]) for e in expected)
+    assert sorted(row[:2] for row in split) == sorted(
+        (e["id_funcionario"], e["risco_burnout"]) for e in expected
+    )
     assert sum(row.split == "test" for row in split) == math.ceil(3 * len(split) / 10)

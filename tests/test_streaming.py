@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.model.scoring import BurnoutModel
 from emberwatch.model.store import ModelStore
+from emberwatch.operators.frames import local_frame
 from emberwatch.plans import layers_sql, streams_sql
 from emberwatch.plans.common_sql import GOLD_COLUMNS
 from emberwatch.reports.history import file_totals
@@ -51,7 +52,9 @@ def stop_and_resume(monkeypatch):
                 raise InterruptedError
             return append(table, *arguments)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="Interrupted"
+        ):
             patch.setattr(Table, "append", failing_append)
             job()
         job()
@@ -61,7 +64,9 @@ def stop_and_resume(monkeypatch):
 
 def test_ingest_writes_every_delivery_once(lake, topic, stop_and_resume):
     folder = lake.path("batches")
-    stop_and_resume(lambda: ingest_topic(topic, lake.path("subscription"), folder, lake, 1), "batches")
+    stop_and_resume(
+        lambda: ingest_topic(topic, lake.path("subscription"), folder, lake, 1), "batches"
+    )
 
     expected_log, expected_lines, undecodable = [], [], []
     for delivery in topic.read().collect():
@@ -76,18 +81,29 @@ def test_ingest_writes_every_delivery_once(lake, topic, stop_and_resume):
         expected_lines.append(value if isinstance(value, dict) else {"_raw_message": text})
         expected_log.append((delivery.message_id, *kind, expected_lines[-1]))
 
-    log = [(*row[:-1], row.json_line and json.loads(row.json_line)) for row in lake.read("ingest_log").collect()]
+    log = [
+        (*row[:-1], row.json_line and json.loads(row.json_line))
+        for row in lake.read("ingest_log").collect()
+    ]
     written = b"".join(path.read_bytes() for path in Path(folder).rglob("part-*"))
     assert_same_rows(log, expected_log)
-    assert_same_rows([[json.loads(line)] for line in written.splitlines()], [[line] for line in expected_lines])
+    assert_same_rows(
+        [[json.loads(line)] for line in written.splitlines()], [[line] for line in expected_lines]
+    )
     assert_same_rows(lake.read("undecodable_messages"), undecodable)
 
 
 @pytest.mark.parametrize("stopped_at", ["predictions", "undecodable_messages"])
-def test_scoring_appends_every_delivery_once(source, lake, topic, store, stop_and_resume, stopped_at):
-    stop_and_resume(lambda: score_topic(topic, lake.path("subscription"), store, lake, batch_size=1), stopped_at)
+def test_scoring_appends_every_delivery_once(
+    source, lake, topic, store, stop_and_resume, stopped_at
+):
+    stop_and_resume(
+        lambda: score_topic(topic, lake.path("subscription"), store, lake, batch_size=1), stopped_at
+    )
     predictions = lake.read("predictions")
-    scores = predictions.select("message_id", "id_funcionario", "model_id", "probability", "prediction")
+    scores = predictions.select(
+        "message_id", "id_funcionario", "model_id", "probability", "prediction"
+    )
     assert_matches_sql(scores, streams_sql.DELIVERY_PREDICTIONS, source.folder)
     rows = predictions.collect()
     assert len({row.id_pred for row in rows}) == len(rows)
@@ -100,10 +116,13 @@ def test_a_new_version_scores_only_what_arrives_after_the_restart(spark, lake):
     expected = []
     for message_id, intercept in enumerate([-1.0, 0.0]):
         model = store.publish(BurnoutModel(intercept, 40.0, 0.0, 1.0, {}))
-        topic.append(spark.sql(f"""select {message_id} as message_id, binary('{{"WorkHoursPerWeek": 40}}') as payload"""))
+        delivery = (message_id, None, model.created_at, b'{"WorkHoursPerWeek": 40}')
+        topic.append(local_frame(spark, [delivery], topic.schema))
         assert score_topic(topic, lake.path("subscription"), store, lake) == 1
         expected.append((message_id, model.model_id, int(intercept >= 0)))
-    assert_same_rows(lake.read("predictions").select("message_id", "model_id", "prediction"), expected)
+    assert_same_rows(
+        lake.read("predictions").select("message_id", "model_id", "prediction"), expected
+    )
     assert score_topic(topic, lake.path("another subscription"), store, lake) == 2
 
 
@@ -119,7 +138,10 @@ def test_monitors_count_every_message_once(source, lake, topic, store, stop_and_
     monitor, sql = {
         "hourly_risk": (HourlyRisk(lake), streams_sql.HOURLY_RISK),
         "latest_risk": (LatestRisk(lake), streams_sql.LATEST_RISK),
-        "department_risk": (DepartmentRisk(lake, source.table("silver_employees")), streams_sql.DEPARTMENT_RISK),
+        "department_risk": (
+            DepartmentRisk(lake, source.table("silver_employees")),
+            streams_sql.DEPARTMENT_RISK,
+        ),
     }[view]
     stop_and_resume(lambda: monitor.update(topic, store.latest(), batch_size=1), view)
     assert_matches_sql(monitor.read(), sql, source.folder)
@@ -146,7 +168,9 @@ def test_silver_and_gold_follow_bronze(source, lake, stop_and_resume):
     bronze.append(raw.where("row_seq >= 100").repartition(3))
     stop_and_resume(follow, "gold_employees", at_write=1)
     assert_matches_sql(silver.read(), layers_sql.SILVER_AFTER_LOAD, source.folder)
-    assert_matches_sql(gold.read(), f"SELECT {GOLD_COLUMNS} FROM {layers_sql.NEW_EMPLOYEES}", source.folder)
+    assert_matches_sql(
+        gold.read(), f"SELECT {GOLD_COLUMNS} FROM {layers_sql.NEW_EMPLOYEES}", source.folder
+    )
 
 
 def test_a_prediction_file_that_shows_up_again_is_not_loaded_again(source, lake, stop_and_resume):
@@ -154,14 +178,20 @@ def test_a_prediction_file_that_shows_up_again_is_not_loaded_again(source, lake,
     landed.append(landed.read())
     tables = lake.table("predictions"), lake.table("set_aside_predictions")
     files, subscription = LandedPredictionFiles(landed), lake.path("subscription")
-    stop_and_resume(lambda: follow_prediction_files(files, subscription, *tables, 1), "predictions", 1)
+    stop_and_resume(
+        lambda: follow_prediction_files(files, subscription, *tables, 1), "predictions", 1
+    )
     totals = file_totals(*(table.read() for table in tables))
     assert_matches_sql(totals, streams_sql.PREDICTION_FILE_TOTALS, source.folder)
 
 
 def test_broker_rows_become_deliveries_with_distinct_rising_ids(spark):
     rows = spark.range(4).selectExpr(
-        "id div 2 as offset", "int(id % 2) as partition", "binary('12') as key", "binary('{}') as value", "timestamp_seconds(60) as timestamp"
+        "id div 2 as offset",
+        "int(id % 2) as partition",
+        "binary('12') as key",
+        "binary('{}') as value",
+        "timestamp_seconds(60) as timestamp",
     )
     deliveries = as_deliveries(rows).collect()
     assert [row.message_id for row in deliveries] == sorted({row.message_id for row in deliveries})

@@ -47,7 +47,9 @@ def test_a_named_write_happens_once_even_after_compaction(spark, people):
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, people, tmp_path, write):
     people.append(spark.range(1))
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('lost')) as id")
+    failing = spark.range(100, numPartitions=4).selectExpr(
+        "if(id < 99, id, raise_error('lost')) as id"
+    )
     with pytest.raises(PySparkException, match="lost"):
         getattr(people, write)(failing)
     assert_same_rows(people.read(), [(0, None)])
@@ -85,14 +87,22 @@ def test_a_snapshot_is_replaced_but_not_by_nothing(spark, lake):
 
 @pytest.mark.parametrize(
     ("content", "expected"),
-    [(None, [1]), ("id_funcionario,idade\n8,30\n", [8]), ("id_funcionario,idade\n8,30,cut\n", [1]), ("", [1])],
+    [
+        (None, [1]),
+        ("id_funcionario,idade\n8,30\n", [8]),
+        ("id_funcionario,idade\n8,30,cut\n", [1]),
+        ("", [1]),
+    ],
 )
-def test_training_takes_a_readable_snapshot_and_else_silver(spark, lake, tmp_path: Path, content, expected):
+def test_training_takes_a_readable_snapshot_and_else_silver(
+    spark, lake, tmp_path: Path, content, expected
+):
     silver, snapshot = lake.table("silver_employees"), tmp_path / "snapshot.csv"
     silver.append(employees(spark, 1))
     if content is not None:
         snapshot.write_text(content)
-    assert [row.id_funcionario for row in snapshot_or_silver(str(snapshot), silver).collect()] == expected
+    chosen = snapshot_or_silver(str(snapshot), silver).collect()
+    assert [row.id_funcionario for row in chosen] == expected
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -33,7 +33,10 @@ def usable(sample_folder) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_folder) -> dict:
-    return {row.id_funcionario: row for row in training.train_and_publish_model(spark, sample_folder).collect()}
+    return {
+        row.id_funcionario: row
+        for row in training.train_and_publish_model(spark, sample_folder).collect()
+    }
 
 
 def test_odds_ratios_are_those_of_the_optimum(spark, sample_folder, usable):
@@ -41,9 +44,12 @@ def test_odds_ratios_are_those_of_the_optimum(spark, sample_folder, usable):
     features = {"sleep_band": "SleepHours", "gender": "Gender", "support": "HasMentalHealthSupport"}
     terms = [("intercept", None, None, len(usable)), ("WorkHoursPerWeek", None, None, len(usable))]
     for name, value in model.categories:
-        term = (features[name], str(value), None) if name in features else ("CommuteTime", None, value)
+        is_commute = name == "commute_minutes"
+        term = ("CommuteTime", None, value) if is_commute else (features[name], str(value), None)
         terms.append((*term, sum(row[name] == value for row in usable)))
-    expected = [(*term, math.exp(weight)) for term, weight in zip(terms, model.weights, strict=True)]
+    expected = [
+        (*term, math.exp(weight)) for term, weight in zip(terms, model.weights, strict=True)
+    ]
     assert_same_rows(training.fit_logistic_model(spark, sample_folder), expected, CLOSE)
 
 
@@ -55,13 +61,24 @@ def test_only_the_train_rows_shape_the_model(usable, trained):
     assert all(row.prediction == (row.probability >= 0.5) for row in trained.values())
 
 
+def test_training_on_the_snapshot_logs_the_same_run_as_on_silver(spark, sample_folder, trained):
+    test = [row for row in trained.values() if row.split == "test"]
+    auc = pairwise_auc([row.burnout for row in test], [row.probability for row in test])
+    expected = ("burnout_model", 0.3, 42, False, len(trained) - len(test), len(test), auc)
+    assert_same_rows(training.training_run_log(spark, sample_folder), [expected])
+
+
 def test_the_study_tabulates_the_held_out_rows(spark, sample_folder, trained):
     test = [row for row in trained.values() if row.split == "test"]
     deciles = training.risk_decile_study(spark, sample_folder).collect()
     assert [line.decile for line in deciles] == list(range(1, 11))
     assert sum(line.people for line in deciles) == len(test)
     for line in deciles:
-        labels = [row.burnout for row in test if line.min_score - 1e-9 < row.probability < line.max_score + 1e-9]
+        labels = [
+            row.burnout
+            for row in test
+            if line.min_score - 1e-9 < row.probability < line.max_score + 1e-9
+        ]
         assert (line.people, line.cases) == (len(labels), sum(labels))
     assert deciles[0].burnout_rate > 2 * deciles[-1].burnout_rate
 
@@ -74,15 +91,20 @@ def test_each_fold_is_scored_by_a_model_of_the_others(spark, awkward_folder):
     for fold in range(1, 6):
         own = [row for row in employees if found[row["id_funcionario"]].fold == fold]
         expected = DenseModel([row for row in employees if row not in own]).probabilities(own)
-        assert [found[row["id_funcionario"]].probability for row in own] == pytest.approx(expected, rel=CLOSE)
-    labels, probabilities = zip(*((row.burnout, row.probability) for row in found.values()), strict=True)
+        given = [found[row["id_funcionario"]].probability for row in own]
+        assert given == pytest.approx(expected, rel=CLOSE)
+    labels, probabilities = zip(
+        *((row.burnout, row.probability) for row in found.values()), strict=True
+    )
     assert auc == pytest.approx(pairwise_auc(labels, probabilities))
 
 
 @pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
 def test_each_country_gets_the_fit_of_its_own_rows(request, spark, data):
     folder, countries, expected = request.getfixturevalue(data), defaultdict(list), []
-    for row in sql_rows(f"FROM ({TRAINING_ROWS}) JOIN silver_employees USING (id_funcionario)", folder):
+    for row in sql_rows(
+        f"FROM ({TRAINING_ROWS}) JOIN silver_employees USING (id_funcionario)", folder
+    ):
         countries[row["pais"]].append(row)
     for country, rows in countries.items():
         cases, model = sum(row["burnout"] for row in rows), DenseModel(rows)
@@ -94,13 +116,21 @@ def test_each_country_gets_the_fit_of_its_own_rows(request, spark, data):
 
 def test_all_measures_reach_the_optimum(spark, sample_folder):
     complete = " AND ".join(f"isfinite({name})" for name in MEASURES)
-    rows = sql_rows(f"FROM silver_employees WHERE risco_burnout IN (0, 1) AND {complete}", sample_folder)
+    rows = sql_rows(
+        f"FROM silver_employees WHERE risco_burnout IN (0, 1) AND {complete}", sample_folder
+    )
     answers = np.array([[row[name] for name in MEASURES] for row in rows])
     means, deviations = answers.mean(axis=0), answers.std(axis=0)
     design = np.column_stack([(answers - means) / deviations, np.ones(len(rows))])
     weights, _ = ridge_logistic(design, [row["risco_burnout"] for row in rows])
-    terms = [*zip(MEASURES, means.tolist(), deviations.tolist(), strict=True), ("intercept", None, None)]
-    expected = [(name, len(rows), *scale, math.exp(w)) for (name, *scale), w in zip(terms, weights, strict=True)]
+    terms = [
+        *zip(MEASURES, means.tolist(), deviations.tolist(), strict=True),
+        ("intercept", None, None),
+    ]
+    expected = [
+        (name, len(rows), *scale, math.exp(w))
+        for (name, *scale), w in zip(terms, weights, strict=True)
+    ]
     assert_same_rows(training.fit_all_measures_model(spark, sample_folder), expected, CLOSE)
 
 
@@ -117,34 +147,54 @@ def test_many_categories_outliers_and_separable_labels_still_reach_the_optimum(s
     table, store = training_table(employees), ModelStore(lake)
     store.publish(Trainer.of(table).fit_all())
     rows = [row.asDict() for row in score(table.rows, store.latest()).collect()]
-    assert [row["probability"] for row in rows] == pytest.approx(DenseModel(rows).probabilities(rows), rel=CLOSE)
+    assert [row["probability"] for row in rows] == pytest.approx(
+        DenseModel(rows).probabilities(rows), rel=CLOSE
+    )
 
 
 @pytest.mark.parametrize(
     ("hours", "band"),
-    [([5.0, 7.0], "<6"), ([5.0, 7.5], "6-8"), ([6.0, 9.0], "6-8"), ([1.0, 9.0, 9.5], ">8"), ([], None)],
+    [
+        ([5.0, 7.0], "<6"),
+        ([5.0, 7.5], "6-8"),
+        ([6.0, 9.0], "6-8"),
+        ([1.0, 9.0, 9.5], ">8"),
+        ([], None),
+    ],
 )
 def test_missing_sleep_takes_the_band_of_the_median(spark, hours, band):
     unlabelled = [(1, value, None) for value in hours]
     schema = schema_of(id_funcionario=BIGINT, horas_sono=DOUBLE, risco_burnout=BIGINT)
-    features = training_table(local_frame(spark, [*unlabelled, (2, math.nan, 1)], schema)).features()
+    employees = local_frame(spark, [*unlabelled, (2, math.nan, 1)], schema)
+    features = training_table(employees).features()
     assert features.columns == ["id_funcionario", "sleep_band", "burnout"]
     assert features.collect() == ([(2, band, 1)] if band else [])
 
 
 @pytest.mark.parametrize("feature", ["genero", "horas_trabalhadas_semana"])
 def test_a_model_uses_whichever_features_are_present(spark, feature):
-    employees = spark.range(40).selectExpr("id as id_funcionario", f"id % 2 as {feature}", "id % 2 as Burnout")
+    employees = spark.range(40).selectExpr(
+        "id as id_funcionario", f"id % 2 as {feature}", "id % 2 as Burnout"
+    )
     table = training_table(employees)
-    assert all(row.prediction == row.burnout for row in score(table.rows, Trainer.of(table).fit_all()).collect())
+    assert all(
+        row.prediction == row.burnout
+        for row in score(table.rows, Trainer.of(table).fit_all()).collect()
+    )
 
 
 @pytest.mark.parametrize(
     ("size", "label", "complaint"),
-    [(50, "1 as other", "no label"), (9, "id % 2 as Burnout", "9 rows"), (50, "1 as Burnout", "both labels")],
+    [
+        (50, "1 as other", "no label"),
+        (9, "id % 2 as Burnout", "9 rows"),
+        (50, "1 as Burnout", "both labels"),
+    ],
 )
 def test_unusable_data_is_refused(spark, size, label, complaint):
-    employees = spark.range(size).selectExpr("id as id_funcionario", "id as WorkHoursPerWeek", label)
+    employees = spark.range(size).selectExpr(
+        "id as id_funcionario", "id as WorkHoursPerWeek", label
+    )
     with pytest.raises(NotTrainableError, match=complaint):
         Trainer.of(training_table(employees)).fit_all()
     with pytest.raises(NotTrainableError, match=complaint):
@@ -163,7 +213,18 @@ def test_random_employees_stand_in_only_on_request_and_the_run_is_logged(lake):
     model = store.latest()
     assert model == run.study.model
     assert lake.read("training_runs").collect() == [
-        (run.run_id, "burnout_model", model.model_id, model.created_at, 0.25, 7, True, 750, 250, pytest.approx(auc))
+        (
+            run.run_id,
+            "burnout_model",
+            model.model_id,
+            model.created_at,
+            0.25,
+            7,
+            True,
+            750,
+            250,
+            pytest.approx(auc),
+        )
     ]
     assert run.study.classification_report.read().count() == 5
     assert run.study.roc_points.read().agg(F.max("fpr"), F.min("tpr")).first() == (1, 0)
@@ -186,10 +247,13 @@ def test_a_missing_model_is_looked_up_in_the_fallback_store(lake, store):
 
 def test_saved_scales_apply_to_later_data(spark, lake):
     def measures(start):
-        return spark.range(start, start + 4, 2).selectExpr("id", "0.1d as constant", "double(null) as gaps")
+        return spark.range(start, start + 4, 2).selectExpr(
+            "id", "0.1d as constant", "double(null) as gaps"
+        )
 
     scales = lake.table("scales")
-    assert fit_and_standardize(measures(0), scales, measures(0).columns).collect() == [(-1, 0, None), (1, 0, None)]
+    fitted = fit_and_standardize(measures(0), scales, measures(0).columns)
+    assert fitted.collect() == [(-1, 0, None), (1, 0, None)]
     assert standardize_as_saved(measures(10), scales).collect() == [(9, 0, None), (11, 0, None)]
 
 
