@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.inputs import HOURS, INPUT_COLUMNS, category_and_minutes
-from emberwatch.functions.values import finite
+from emberwatch.functions.values import any_of, finite
 from emberwatch.model.features import (
     LABEL,
     is_trainable,
@@ -20,8 +20,8 @@ from emberwatch.model.features import (
 from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import score_by_choice
 from emberwatch.model.store import MODEL_NAME, ModelStore
-from emberwatch.operators.columns import Scale, scale_of, standardize
-from emberwatch.operators.frames import local_frame, named, sums
+from emberwatch.operators.columns import Scale, fit_scales, standardize
+from emberwatch.operators.frames import local_frame, sums
 from emberwatch.operators.logistic import fit_numeric
 from emberwatch.operators.roc import LABEL_COUNTS, merge_counts, roc_auc
 from emberwatch.operators.splits import DEFAULT_SEED, with_fold
@@ -64,13 +64,13 @@ def fit_measures(employees: DataFrame, measures: Sequence[str] = MEASURES) -> Da
 
     Returns each term's scale and its odds ratio, which is per deviation and so free of units.
     """
-    columns = {name: finite(F.col(name).cast("double")) for name in measures}
-    rows = employees.select(*named({LABEL: label_of(employees), **columns})).dropna()
-    row_count, cases, *found = rows.agg(
-        F.count("*"), F.count_if(F.col(LABEL) == 1), *(scale_of(F.col(name)) for name in measures)
-    ).first()
+    label = label_of(employees)
+    values = [label, *(finite(F.col(name).cast("double")) for name in measures)]
+    complete = employees.where(~any_of(value.isNull() for value in values))
+    rows = checkpoint(complete.select(label.alias(LABEL), *measures))
+    row_count, cases = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     require_trainable(row_count, cases)
-    scales = {name: Scale(*scale) for name, scale in zip(measures, found, strict=True)}
+    scales = fit_scales(rows, measures)
     weights = fit_numeric(standardize(rows, scales), measures, LABEL, row_count)
 
     terms = zip([*scales.items(), ("intercept", Scale(None, None))], weights, strict=True)

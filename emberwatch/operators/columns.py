@@ -28,22 +28,18 @@ class Scale(NamedTuple):
     deviation: float | None
 
 
-def scale_of(value: Column) -> Column:
-    """An aggregate of the mean and the population deviation; a constant has deviation 1.
+def fit_scales(rows: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
+    """The mean and population deviation of each column's non-missing values, from one pass.
 
-    Constants are told by their range, since rounding can leave their variance just above 0.
+    A constant gets the deviation 1. It is told by its range, since rounding can leave its
+    variance just above 0.
     """
-    is_constant = F.min(value) == F.max(value)
-    return F.struct(
-        F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)).alias("deviation"),
-    )
-
-
-def fit_scales(rows: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
-    """The scale of each column's non-missing values, from one pass."""
-    scales = rows.agg(*(scale_of(_number(name)) for name in names)).first()
-    return {name: Scale(*scale) for name, scale in zip(names, scales, strict=True)}
+    is_constant = F.min("value") == F.max("value")
+    mean = F.when(is_constant, F.min("value")).otherwise(F.avg("value"))
+    deviation = F.when(is_constant, 1.0).otherwise(F.stddev_pop("value"))
+    scales = _numbers(rows, names).groupBy("name").agg(F.array(mean, deviation))
+    found = dict(collect_bounded(scales, len(names), "scales"))
+    return {name: Scale(*found.get(name, (None, None))) for name in names}
 
 
 def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
@@ -55,9 +51,7 @@ def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
 
 def column_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column's non-missing values; None if it has none."""
-    numbers = rows.withColumns({name: _number(name) for name in names})
-    values = numbers.unpivot([], list(names), "name", "value")
-    middles = medians(value_counts(values, ["name"], "value"), ["name"], "value")
+    middles = medians(value_counts(_numbers(rows, names), ["name"], "value"), ["name"], "value")
     return dict.fromkeys(names) | dict(collect_bounded(middles, len(names), "medians"))
 
 
@@ -102,6 +96,12 @@ def _number(name: str) -> Column:
     return finite(F.col(name).cast("double"))
 
 
+def _numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ``value`` of the columns on a row of its own, with the column's ``name``."""
+    numbers = rows.select(*(_number(name).alias(name) for name in names))
+    return numbers.unpivot([], list(names), "name", "value")
+
+
 def _count_values(rows: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
     """Values are counted in their own type, as doubles would merge large integers."""
     value = present(F.col("value"), data_type)

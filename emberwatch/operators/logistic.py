@@ -3,7 +3,7 @@
 The intercept is penalised like any weight, which ``pyspark.ml`` does not offer. Over numeric
 columns, ``fit_numeric`` gets it to do so. With an indicator for every category the columns are
 collinear, and its first-order solver needs hundreds of passes per model to pin the weights down.
-``fit_indicators`` takes Newton steps instead: about five passes, shared by any number of models.
+``fit_indicators`` takes Newton steps instead: about six passes, shared by any number of models.
 """
 
 from collections.abc import Sequence
