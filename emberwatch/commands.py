@@ -1,5 +1,7 @@
 """The jobs as a scheduler runs them: on one lake's tables, with plain values as arguments."""
 
+import json
+from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,6 @@ from emberwatch.plans.catalog import PLANS
 from emberwatch.sources import database, endpoint
 from emberwatch.sources.bucket import FolderBucket
 from emberwatch.sources.lake import Lake
-from emberwatch.sources.line_files import read_batch_lines
 from emberwatch.sources.prediction_files import PredictionFolder
 from emberwatch.sources.table import Table
 from emberwatch.sources.topic import BrokerTopic, Topic
@@ -57,6 +58,7 @@ def load_silver(
     lake: Lake,
     source: str = BRONZE,
     target: str = SILVER,
+    quarantine: str = "rejected_rows",
     mode: Literal["first", "strict", "latest"] = "first",
 ) -> silver.SilverLoad | DataFrame:
     """Conform bronze and bring it into silver.
@@ -67,7 +69,7 @@ def load_silver(
     if mode == "strict":
         return silver.load_silver_strictly(lake.table(source), lake.table(target))
     load = silver.load_silver if mode == "first" else silver.upsert_silver
-    return load(lake.table(source), lake.table(target), lake.table("rejected_rows"))
+    return load(lake.table(source), lake.table(target), lake.table(quarantine))
 
 
 def load_gold(lake: Lake, source: str = SILVER, target: str = GOLD) -> str:
@@ -81,9 +83,14 @@ def load_gold_in_database(
     source: str = SILVER,
     target: str = GOLD,
     connections: int = database.DEFAULT_CONNECTIONS,
+    properties_file: Path | None = None,
 ) -> str:
-    """Load gold from silver in the database at a JDBC URL."""
-    tables = database.Database(lake.spark, url, connections=connections)
+    """Load gold from silver in the database at a JDBC URL.
+
+    The properties file is a JSON object of connection settings, such as user and password.
+    """
+    properties = json.loads(properties_file.read_text()) if properties_file else {}
+    tables = database.Database(lake.spark, url, properties, connections)
     return f"{gold.load_gold_in_database(tables, source, target)} rows written"
 
 
@@ -165,6 +172,19 @@ def predict_files(
     return path or "no lines are waiting"
 
 
+def follow_batch_files(
+    lake: Lake,
+    input_folder: str,
+    output_folder: str,
+    subscription: str,
+    model_name: str = MODEL_NAME,
+) -> str:
+    """Score the JSON-lines files that are new to the subscription into prediction files."""
+    store = ModelStore(lake)
+    count = scoring.follow_batch_files(input_folder, subscription, output_folder, store, model_name)
+    return f"{count} lines scored"
+
+
 def predict_files_remotely(
     lake: Lake,
     input_folder: str,
@@ -175,7 +195,7 @@ def predict_files_remotely(
     connections: int | None = None,
 ) -> str:
     """Score JSON-lines files through an HTTP endpoint into a prediction file."""
-    lines, log = read_batch_lines(lake.spark, input_folder), lake.table("call_log")
+    lines, log = predict.read_batch_lines(lake.spark, input_folder), lake.table("call_log")
     scorer = endpoint.Endpoint(endpoint.http_transport(url), timeout, connections)
     path = predict.predict_lines_remotely(lines, output_folder, scorer, log, slice_size)
     return path or "no lines are waiting"
@@ -249,6 +269,11 @@ def show(lake: Lake, table: str) -> DataFrame:
     return rows
 
 
+def compact(lake: Lake, table: str) -> str:
+    """Rewrite a table of many small appends into few files. No stream may be reading from it."""
+    return f"{lake.table(table).replace(lake.read(table))} rows rewritten"
+
+
 def _topic(lake: Lake, name: str, brokers: str | None) -> Topic:
     if brokers is None:
         return lake.table(name)
@@ -271,6 +296,7 @@ COMMANDS = (
     serve_requests,
     ingest_topic,
     predict_files,
+    follow_batch_files,
     predict_files_remotely,
     save_predictions,
     follow_predictions,
@@ -278,4 +304,5 @@ COMMANDS = (
     update_monitor,
     query,
     show,
+    compact,
 )

@@ -16,9 +16,10 @@ from emberwatch.operators.scorer_protocol import (
     instance_records,
     with_slice_no,
 )
+from emberwatch.schemas import BATCH_LINES
 from emberwatch.session import checkpoint
 from emberwatch.sources.endpoint import Endpoint
-from emberwatch.sources.line_files import read_batch_lines
+from emberwatch.sources.line_files import read_lines
 from emberwatch.sources.prediction_files import PredictionFolder
 from emberwatch.sources.table import Table, new_commit
 
@@ -37,13 +38,19 @@ def predict_batch_files(
     return predict_lines(read_batch_lines(spark, input_folder), output_folder, store, model_name)
 
 
+def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the JSON-lines files in a folder, as rows of ``BATCH_LINES``."""
+    return read_lines(spark, folder).toDF(*BATCH_LINES.names)
+
+
 def predict_lines(
     lines: DataFrame, output_folder: str, store: ModelStore, model_name: str = MODEL_NAME
 ) -> str | None:
     """Do the work of ``predict_batch_files`` for rows of ``BATCH_LINES``."""
     if lines.isEmpty():
         return None
-    return _write_predictions(score(line_records(lines), store.latest(model_name)), output_folder)
+    scored = score(line_records(lines), store.latest(model_name))
+    return write_prediction_file(scored, output_folder, new_commit())
 
 
 def predict_lines_remotely(
@@ -70,7 +77,15 @@ def predict_lines_remotely(
     answered = sliced.join(answers, [*request, "instance_no"])
     unscorable = records.where(~is_scorable())
     every_line = answered.unionByName(unscorable, allowMissingColumns=True)
-    return _write_predictions(every_line, output_folder)
+    return write_prediction_file(every_line, output_folder, new_commit())
+
+
+def write_prediction_file(scored: DataFrame, folder: str, commit: str) -> str:
+    """Write scored lines with their features as JSON and the UTC time. Returns the file's path."""
+    now = utc_now()
+    stamps = {"raw_features": features_json(), "predicted_at": time_literal(now)}
+    files = PredictionFolder(scored.sparkSession, folder)
+    return files.write(scored.withColumns(stamps), now, commit)
 
 
 def score_workforce(
@@ -90,11 +105,3 @@ def serve_requests(
     """
     scored = score(instance_records(requests), store.latest(model_name))
     return responses.append(build_responses(scored))
-
-
-def _write_predictions(scored: DataFrame, folder: str) -> str:
-    now = utc_now()
-    stamped = scored.withColumns(
-        {"raw_features": features_json(), "predicted_at": time_literal(now)}
-    )
-    return PredictionFolder(scored.sparkSession, folder).write(stamped, now)

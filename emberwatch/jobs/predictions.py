@@ -55,8 +55,7 @@ def save_file_rows(
 ) -> SavedPredictions:
     """Save rows of prediction files, but set aside those whose features are not JSON.
 
-    A line of a file is taken once, however often it is offered. Equal rows on different lines are
-    all saved.
+    A line that has been taken before is passed over. Equal rows on different lines are all saved.
     """
     features = F.col("raw_features")
     checked = with_json_validity(rows, "is_json", features)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+FILES_PER_BATCH = 200
+
 # A CSV dialect in which all text reads back as it was: null is an empty field, and "" is "".
 _CSV_DIALECT = {
     "header": "true",
@@ -59,6 +61,10 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().toString() if len(matches) else None
 
+    def touch(self) -> None:
+        """Create an empty file here, unless there is one."""
+        self._file_system.createNewFile(self._path)
+
     @contextmanager
     def staged(self) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to this location if the block succeeds.

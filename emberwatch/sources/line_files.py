@@ -7,7 +7,7 @@ from emberwatch.errors import MissingInputError
 from emberwatch.functions.times import in_utc
 from emberwatch.operators.joins import lookup
 from emberwatch.session import checkpoint
-from emberwatch.sources.files import Location, escape_glob
+from emberwatch.sources.files import FILES_PER_BATCH, Location, escape_glob
 
 ORIGIN = ["file_path", "file_block_start"]
 
@@ -33,33 +33,43 @@ def with_line_no(rows: DataFrame, file_column: str = "file_path") -> DataFrame:
     return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).drop("_shift")
 
 
-def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """``file_id``, ``line_no`` and ``line_text`` of a UTF-8 file, or of all those in a folder."""
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"there is no file or folder at {path}")
-    scan = spark.read.text(escape_glob(path), recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return with_line_no(with_origin(scan)).select(
+def text_lines(texts: DataFrame) -> DataFrame:
+    """``file_id``, ``line_no`` and ``line_text`` of rows read as text, with their origin."""
+    return with_line_no(texts).select(
         F.xxhash64("file_path").alias("file_id"), "line_no", F.col("value").alias("line_text")
     )
 
 
+def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """The ``text_lines`` of a UTF-8 file, or of the files at any depth of a folder."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return text_lines(with_origin(reader.text(escape_glob(_existing(spark, path)))))
+
+
+def stream_texts(spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
+    """The files in a folder as they appear. Pass each batch through ``text_lines``."""
+    limit = batch_size or FILES_PER_BATCH
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
+    return with_origin(reader.text(escape_glob(_existing(spark, folder))))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``name`` within the folder and UTC ``last_modified`` of the files at any depth.
 
     No file is opened. Like all of Spark, this passes over empty files and names that start with a
     dot or an underscore.
     """
-    location = Location(spark, folder)
-    if not location.exists():
-        raise MissingInputError(f"there is no folder at {folder}")
-    files = spark.read.load(escape_glob(location.path), "binaryFile", recursiveFileLookup=True)
+    folder = _existing(spark, folder)
+    files = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.substr("path", F.lit(len(location.path.rstrip("/")) + 2)).alias("name"),
+        F.substr("path", F.lit(len(folder.rstrip("/")) + 2)).alias("name"),
         in_utc(F.col("modificationTime")).alias("last_modified"),
     )
 
 
-def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the JSON-lines batch files in a folder, each file under its ``batch_id``."""
-    return read_lines(spark, folder).withColumnRenamed("file_id", "batch_id")
+def _existing(spark: SparkSession, path: str) -> str:
+    location = Location(spark, path)
+    if not location.exists():
+        raise MissingInputError(f"there is no file or folder at {path}")
+    return location.path

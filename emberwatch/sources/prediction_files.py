@@ -15,9 +15,15 @@ from emberwatch.functions.times import time_literal, utc_now
 from emberwatch.functions.values import column_named, parse_number, parse_truncated
 from emberwatch.operators.frames import local_frame, named
 from emberwatch.schemas import EMPLOYEE_ID, PREDICTION_FILE, STRING, schema_of
-from emberwatch.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Location, escape_glob
+from emberwatch.sources.files import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    FILES_PER_BATCH,
+    Location,
+    escape_glob,
+)
 from emberwatch.sources.line_files import ORIGIN, with_line_no, with_origin
-from emberwatch.sources.table import FILES_PER_BATCH, Table
+from emberwatch.sources.table import Table
 
 _PREFIX, _SUFFIX = "predictions_", ".csv"
 _PATTERN = f"{_PREFIX}*{_SUFFIX}"
@@ -48,13 +54,20 @@ class PredictionFolder(PredictionFiles):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._location = spark, Location(spark, folder)
 
-    def write(self, predictions: DataFrame, moment: datetime) -> str:
-        """Write a file named for the UTC time, or the next free second, and return its path."""
+    def write(self, predictions: DataFrame, moment: datetime, commit: str) -> str:
+        """Write a file named for the UTC time, or the next free second, and return its path.
+
+        If a write named ``commit`` has completed before, its file is returned instead.
+        """
+        marker = f"_commit-{commit}"
+        if earlier := self._location.last_match(f"{_PATTERN}/{marker}"):
+            return earlier.removesuffix(f"/{marker}")
         second = int(moment.replace(tzinfo=UTC).timestamp())
         while (target := self._file(second)).exists():
             second += 1
         with target.staged() as staging:
             predictions.to(PREDICTION_FILE).write.options(**CSV_WRITE_OPTIONS).csv(staging)
+            Location(self._spark, f"{staging}/{marker}").touch()
         return target.path
 
     def latest(self) -> DataFrame | None:

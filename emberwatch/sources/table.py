@@ -15,9 +15,13 @@ from pyspark.sql.types import StructType
 
 from emberwatch.errors import MissingInputError, SchemaMismatchError
 from emberwatch.operators.frames import local_frame
-from emberwatch.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, Location, escape_glob
-
-FILES_PER_BATCH = 200
+from emberwatch.sources.files import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    FILES_PER_BATCH,
+    Location,
+    escape_glob,
+)
 
 _VERSIONS = "v" + "[0-9]" * 6
 _VISIBLE = "[^_.]*"
@@ -137,14 +141,14 @@ class Table:
         Where the first key rises over time, pass rows that are cheap to read and span the same
         values as ``key_range``. Stored row groups outside their range are then not read.
         """
-        rows = rows.withColumns({key: self._required(key) for key in keys})
         if self.exists():
             stored = self.read().select(*keys)
             if key_range is not None:
                 lowest, highest = key_range.agg(F.min(keys[0]), F.max(keys[0])).first()
                 stored = stored.where(F.col(keys[0]).between(lowest, highest))
             rows = rows.join(stored, list(keys), "left_anti")
-        return self.append(rows, commit)
+        # Checked after the join, which can then reuse a partitioning by the keys.
+        return self.append(rows.withColumns({key: self._required(key) for key in keys}), commit)
 
     def replace(self, rows: DataFrame, commit: str | None = None) -> int:
         """Make the rows, which may come from this table, its whole content. Returns their count.
@@ -202,7 +206,7 @@ class Table:
 
 
 class CsvTable(Table):
-    """A table of UTF-8 CSV files with headers, for other tools to read. Needs a declared schema."""
+    """A table of UTF-8 CSV files with headers, for other tools. Undeclared columns are text."""
 
     file_format = "csv"
     read_options = CSV_READ_OPTIONS

@@ -1,18 +1,21 @@
-"""The real-time flow: from the topic straight to the predictions table."""
+"""Scoring check-ins as they arrive, straight from the topic or from new batch files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberwatch.jobs.predict import write_prediction_file
 from emberwatch.jobs.predictions import append_scored
 from emberwatch.model.features import training_table
 from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import score
 from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.operators.frames import spread
-from emberwatch.operators.records import message_records
+from emberwatch.operators.records import line_records, message_records
+from emberwatch.schemas import BATCH_LINES
 from emberwatch.session import run_together
 from emberwatch.sources.files import Location
 from emberwatch.sources.lake import Lake
+from emberwatch.sources.line_files import stream_texts, text_lines
 from emberwatch.sources.table import Table
 from emberwatch.sources.topic import Topic
 from emberwatch.streaming.drain import drain
@@ -65,3 +68,26 @@ def retrain_and_score(
     if not (Location(lake.spark, subscription).exists() and store.holds(model_name)):
         store.publish(Trainer.of(training_table(silver.read())).fit_all(), model_name)
     return score_topic(topic, subscription, store, lake, model_name, batch_size)
+
+
+def follow_batch_files(
+    input_folder: str,
+    subscription: str,
+    output_folder: str,
+    store: ModelStore,
+    model_name: str = MODEL_NAME,
+    batch_size: int | None = None,
+) -> int:
+    """Score only the JSON-lines files that are new, each batch of them into one prediction file.
+
+    Returns the number of lines scored.
+    """
+    model = store.latest(model_name)
+
+    def handle(batch: DataFrame, commit: str) -> int:
+        lines = text_lines(batch).toDF(*BATCH_LINES.names)
+        if line_count := lines.count():
+            write_prediction_file(score(line_records(lines), model), output_folder, commit)
+        return line_count
+
+    return drain(stream_texts(store.lake.spark, input_folder, batch_size), subscription, handle)

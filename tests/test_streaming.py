@@ -17,14 +17,19 @@ from emberwatch.plans.common_sql import GOLD_COLUMNS
 from emberwatch.reports.history import file_totals
 from emberwatch.schemas import BIGINT, schema_of
 from emberwatch.sources.lake import Lake
-from emberwatch.sources.prediction_files import LandedPredictionFiles
+from emberwatch.sources.prediction_files import (
+    LandedPredictionFiles,
+    PredictionFolder,
+    read_prediction_file,
+)
 from emberwatch.sources.table import Table
 from emberwatch.sources.topic import as_deliveries
 from emberwatch.streaming.ingest import ingest_topic
+from emberwatch.streaming.ledger import Ledger
 from emberwatch.streaming.loads import follow_bronze, follow_prediction_files
 from emberwatch.streaming.monitors import DepartmentRisk, HourlyRisk, LatestRisk
 from emberwatch.streaming.rollup import Rollup
-from emberwatch.streaming.scoring import retrain_and_score, score_topic
+from emberwatch.streaming.scoring import follow_batch_files, retrain_and_score, score_topic
 from tests.brute_force import parse_json
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -126,6 +131,29 @@ def test_a_new_version_scores_only_what_arrives_after_the_restart(spark, lake):
     assert score_topic(topic, lake.path("another subscription"), store, lake) == 2
 
 
+def test_each_batch_file_is_scored_once(spark, lake, store, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", tmp_path / "scored"
+    write = PredictionFolder.write
+
+    def write_and_stop(*arguments) -> None:
+        write(*arguments)
+        raise InterruptedError
+
+    def follow() -> int:
+        return follow_batch_files(str(inbox), lake.path("subscription"), str(output), store)
+
+    inbox.mkdir()
+    (inbox / "first.jsonl").write_text('{"id_funcionario": 1}\n{"id_funcionario": 2}\n')
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PredictionFolder, "write", write_and_stop)
+        follow()
+    (inbox / "second.jsonl").write_text('{"id_funcionario": 3}\n')
+    follow()
+    assert follow() == 0
+    files = [read_prediction_file(spark, str(path)) for path in sorted(output.glob("predictions*"))]
+    assert [[row.id_funcionario for row in rows.collect()] for rows in files] == [[1, 2], [3]]
+
+
 def test_resuming_does_not_train_again(source, lake, topic):
     arguments = (source.table("silver_employees"), topic, lake.path("subscription"), lake)
     assert retrain_and_score(*arguments) > 0
@@ -147,6 +175,26 @@ def test_monitors_count_every_message_once(source, lake, topic, store, stop_and_
     assert_matches_sql(monitor.read(), sql, source.folder)
 
 
+def test_the_ledger_reads_only_batches_whose_ids_overlap(spark, lake, monkeypatch):
+    ledger = Ledger(lake.table("seen", schema_of(message_id=BIGINT)))
+    read_commits, compared = Table.read_commits, []
+
+    def noting_read(table: Table, *commits: str):
+        compared.extend(commits)
+        return read_commits(table, *commits)
+
+    def new_among(commit: str, *ids: int) -> list[int]:
+        batch = local_frame(spark, [(each,) for each in ids], ledger.table.schema)
+        return sorted(each for (each,) in ledger.first_deliveries(batch, batch, commit).collect())
+
+    assert new_among("early", -2, 1, 1) == [-2, 1]
+    assert new_among("nothing") == []
+    assert new_among("middle", 10, 12) == [10, 12]
+    monkeypatch.setattr(Table, "read_commits", noting_read)
+    assert new_among("late", 11, 12, 20) == new_among("late", 11, 12, 20) == [11, 20]
+    assert not any(commit.startswith("early") for commit in compared)
+
+
 def test_a_rollup_is_folded_without_changing_its_sums(spark, lake):
     table = lake.table("sums", schema_of(id=BIGINT, total=BIGINT))
     rollup = Rollup(table, ["id"], {"total": F.sum("total")}, max_unfolded=2)
