@@ -20,8 +20,9 @@ from emberwatch.schemas import STRING, schema_of
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.005
-# Spark searches a map entry by entry, so only a short one is faster than a join.
+# Spark searches a map entry by entry and prints it in every plan, so only a small one beats a join.
 MAX_INLINE_ENTRIES = 512
+MAX_INLINE_CHARACTERS = 100_000
 
 _VALUE_BYTES = 16
 
@@ -56,7 +57,7 @@ def with_mapped(
     rows: DataFrame, name: str, text: Column, mapping: Mapping[str, object], value_type: DataType
 ) -> DataFrame:
     """Add a column with what ``mapping`` holds for each row's text; null where it holds nothing."""
-    if len(mapping) <= MAX_INLINE_ENTRIES:
+    if len(mapping) <= MAX_INLINE_ENTRIES and len(str(mapping)) <= MAX_INLINE_CHARACTERS:
         values = array_literal(mapping.values(), value_type.simpleString())
         inline = F.map_from_arrays(array_literal(mapping, "string"), values)
         return rows.withColumn(name, F.try_element_at(inline, text))

@@ -16,10 +16,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from emberwatch.errors import NotConvergedError
-from emberwatch.functions.values import array_literal, sigmoid
+from emberwatch.functions.values import sigmoid
 from emberwatch.operators.frames import named
+from emberwatch.operators.joins import with_mapped
+from emberwatch.schemas import DOUBLE
 
 MAX_PASSES = 500
 # Newton's method squares the error at each step: after a step this short, about 1e-10 is left.
@@ -170,9 +173,10 @@ class _Derivatives:
 
     def around(self, weights: np.ndarray, cells: DataFrame) -> _Quadratic:
         """One pass over the cells with these weights."""
-        own_weights = F.get(array_literal(weights.tolist(), "array<double>"), "model_no")
+        model = F.col("model_no").cast("string")
+        by_model = {str(no): own for no, own in enumerate(weights.tolist())}
         sums = (
-            cells.withColumn("weights", own_weights)
+            with_mapped(cells, "weights", model, by_model, ArrayType(DOUBLE))
             .withColumn("log_odds", self._log_odds)
             .withColumns(self._per_cell)
             .groupBy("model_no", *self._slots)
