@@ -14,6 +14,7 @@ from emberwatch.operators.scorer_protocol import (
     build_requests,
     build_responses,
     instance_records,
+    join_answers,
     with_slice_no,
 )
 from emberwatch.schemas import BATCH_LINES
@@ -74,7 +75,7 @@ def predict_lines_remotely(
 
     request = ["batch_id", "slice_no"]
     answers = answer_rows(call_log.read_commits(commit), *request)
-    answered = sliced.join(answers, [*request, "instance_no"])
+    answered = join_answers(sliced, answers, *request)
     unscorable = records.where(~is_scorable())
     every_line = answered.unionByName(unscorable, allowMissingColumns=True)
     return write_prediction_file(every_line, output_folder, new_commit())

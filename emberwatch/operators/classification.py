@@ -101,6 +101,24 @@ def decile_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(rows: DataFrame, by: Sequence[str], bands: int) -> DataFrame:
+    """Predicted against observed risk in equally wide bands of probability, numbered from 1.
+
+    The ROC AUC says only whether scores are in the right order. This says whether they can be
+    read as probabilities. ``brier_score`` is their mean squared error.
+    """
+    score, cases, others = F.col("score"), F.col("positives"), F.col("negatives")
+    band = F.greatest(F.lit(1), F.least(F.lit(bands), F.floor(score * bands) + 1))
+    people = F.sum(cases + others)
+    squared_errors = F.sum(cases * (1 - score) ** 2 + others * score**2)
+    return rows.groupBy(*by, band.cast("int").alias("band")).agg(
+        people.alias("people"),
+        (F.sum(score * (cases + others)) / people).alias("predicted_rate"),
+        (F.sum(cases) / people).alias("observed_rate"),
+        (squared_errors / people).alias("brier_score"),
+    )
+
+
 def _class_scores(right: Column, wrongly_in: Column, wrongly_out: Column) -> dict[str, Column]:
     return {
         "precision_score": ratio_or_zero(right, right + wrongly_in),

@@ -159,6 +159,14 @@ def answer_rows(calls: DataFrame, *keys: str) -> DataFrame:
     return exploded.where("pos is not null").select(*keys, instance_no, "col.*")
 
 
+def join_answers(instances: DataFrame, answers: DataFrame, *call_keys: str) -> DataFrame:
+    """Give each instance its row of ``answer_rows``.
+
+    Spark would judge the answers by the size of their calls, and might broadcast far too many.
+    """
+    return instances.join(answers.hint("merge"), [*call_keys, "instance_no"])
+
+
 def _answer(entry: Column) -> Column:
     return F.struct(
         zero_or_one(parse_number(untag(entry["prediction"]))).alias("prediction"),

@@ -9,6 +9,7 @@ from emberwatch.sources.lake import Lake
 from emberwatch.sources.table import CsvTable
 
 SWEPT_PERCENTS = range(5, 100, 5)
+CALIBRATION_BANDS = 10
 EDGE_RANK_ERROR = 0.001
 AUC_ERROR = 0.005
 
@@ -45,6 +46,12 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return classification.threshold_sweep(rows, RUN, SWEPT_PERCENTS)
 
 
+def calibration_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's predicted against its observed burnout rate, in steps of ten percent."""
+    rows = classification.as_counts(_used(spark, folder))
+    return classification.calibration(rows, RUN, CALIBRATION_BANDS)
+
+
 def decile_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's risk table by score decile, as written to CSV."""
     table = classification.decile_table(roc.score_counts(_used(spark, folder), RUN), RUN)

@@ -81,6 +81,12 @@ FROM (
         FROM (SELECT *, unnest(range(5, 100, 5))::INT AS threshold_percent FROM {_USED}))
     GROUP BY run_id, threshold_percent)"""
 
+CALIBRATION = f"""
+SELECT run_id, greatest(1, least(10, floor(score * 10) + 1))::INT AS band, count(*) AS people,
+    avg(score) AS predicted_rate, avg(label) AS observed_rate,
+    avg((score - label) ^ 2) AS brier_score
+FROM {_USED} GROUP BY run_id, band"""
+
 DECILE_TABLE = f"""
 SELECT run_id, decile, count(*) AS people, sum(label)::BIGINT AS cases,
     min(score) AS min_score, max(score) AS max_score, 100 * cases / people AS burnout_rate,

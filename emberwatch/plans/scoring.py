@@ -7,7 +7,7 @@ from emberwatch.jobs.predictions import save_latest_file
 from emberwatch.model.store import ModelStore
 from emberwatch.operators.records import line_records
 from emberwatch.operators.scorer_protocol import build_requests, response_rows, with_slice_no
-from emberwatch.reports import history, scorer, workforce
+from emberwatch.reports import history, scorer, succession, workforce
 from emberwatch.schemas import EMPLOYEE_ID, PREDICTION_ROWS
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.prediction_files import (
@@ -69,6 +69,12 @@ def predictions_against_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_agreement(_file_predictions(lake), lake.read("silver_employees"))
 
 
+def rescore_prediction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For each prediction file, what the latest model would say differently about its rows."""
+    lake = Lake(spark, folder)
+    return succession.against_history(_file_predictions(lake), ModelStore(lake).latest())
+
+
 def serve_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the logged requests with the latest model, and list what each instance was told."""
     lake, responses = Lake(spark, folder), Lake.scratch(spark, "serving").table("responses")
@@ -92,5 +98,12 @@ def scorer_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     return scorer.daily_health(Lake(spark, folder).read_for_parsing("scorer_calls"))
 
 
+def remote_scorer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, what the latest model would have said differently from the remote scorer."""
+    lake = Lake(spark, folder)
+    calls = lake.read_for_parsing("scorer_calls")
+    return succession.against_remote_scorer(calls, ModelStore(lake).latest())
+
+
 def _file_predictions(lake: Lake) -> DataFrame:
     return lake.read("prediction_rows").where(is_prediction_file())

@@ -39,6 +39,16 @@ _INSTANCES = f"""(
         unnest(instances)::VARCHAR AS instance
     FROM {_CALLS})"""
 
+
+def _comparison(rows: str, group: str) -> str:
+    return f"""
+SELECT {group}, count(*) AS compared, avg(earlier) AS earlier_mean,
+    avg(probability) AS current_mean, avg(abs(probability - earlier)) AS mean_difference,
+    {count_of("earlier < 0.5 AND probability >= 0.5")} AS newly_flagged,
+    {count_of("earlier >= 0.5 AND probability < 0.5")} AS no_longer_flagged
+FROM {rows} WHERE isfinite(earlier) AND probability IS NOT NULL GROUP BY {group}"""
+
+
 WORKFORCE_SCORES = f"""
 SELECT id_funcionario, model_id, probability, prediction FROM {scored(SILVER_RECORDS)}"""
 
@@ -147,3 +157,17 @@ FROM scorer_calls LEFT JOIN (
     SELECT call_id, count(*) AS sent, count(probability) AS answered
     FROM ({ALIGNED_ANSWERS}) GROUP BY call_id) USING (call_id)
 GROUP BY call_date"""
+
+_STORED = f"""(
+    SELECT file_name, probability AS earlier, raw_features
+    FROM prediction_rows WHERE {IS_PREDICTION_FILE})"""
+
+RESCORED_HISTORY = _comparison(scored(records(_STORED, "raw_features")), "file_name")
+
+_ANSWERED_TWICE = f"""(
+    SELECT called_at::DATE AS call_date, remote.probability AS earlier, served.probability
+    FROM ({ALIGNED_ANSWERS}) remote
+    JOIN ({SERVED_INSTANCES}) served USING (call_id, instance_no)
+    JOIN scorer_calls USING (call_id))"""
+
+SCORER_AGREEMENT = _comparison(_ANSWERED_TWICE, "call_date")

@@ -48,6 +48,7 @@ STATEMENTS = {
     "roc_curve_points": evaluation_sql.ROC_POINTS,
     "classification_report": evaluation_sql.CLASSIFICATION_REPORT,
     "threshold_sweep": evaluation_sql.THRESHOLD_SWEEP,
+    "calibration_by_run": evaluation_sql.CALIBRATION,
     "decile_table": evaluation_sql.DECILE_TABLE,
     "decile_assignment": evaluation_sql.ASSIGNED_DECILES,
     "decile_edges": evaluation_sql.DECILE_EDGES,
@@ -59,8 +60,10 @@ STATEMENTS = {
     "save_latest_predictions": scoring_sql.LATEST_FILE_PREDICTIONS,
     "latest_prediction_per_employee": scoring_sql.LATEST_PER_EMPLOYEE,
     "predictions_against_outcomes": scoring_sql.DAILY_AGREEMENT,
+    "rescore_prediction_history": scoring_sql.RESCORED_HISTORY,
     "serve_scoring_requests": scoring_sql.SERVED_INSTANCES,
     "align_scorer_responses": scoring_sql.ALIGNED_ANSWERS,
+    "remote_scorer_agreement": scoring_sql.SCORER_AGREEMENT,
     "scorer_daily_health": scoring_sql.SCORER_HEALTH,
     "normalize_messages": messages_sql.NORMALIZED_MESSAGES,
     "message_key_census": messages_sql.KEY_CENSUS,
