@@ -12,16 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from emberwatch.errors import SchemaMismatchError
-from emberwatch.functions.csv_text import header_names
+from emberwatch.functions.csv_text import field_text, header_names
 from emberwatch.functions.values import any_of, array_literal, parse_as
 from emberwatch.operators.conform import answer_fields
-from emberwatch.operators.csv_lines import (
-    INFERRED_TYPES,
-    field_at,
-    infer_types,
-    read_by_header,
-    with_fields,
-)
+from emberwatch.operators.csv_lines import INFERRED_TYPES, infer_types, read_by_header, with_fields
 from emberwatch.operators.frames import collect_bounded
 from emberwatch.operators.running import running_totals
 from emberwatch.schemas import ARRIVAL_COLUMNS, BIGINT, DOUBLE, STRING
@@ -81,10 +75,11 @@ def load_object(
         by_header.setdefault(source.header[column.column_no - 1], column)
     fields = _new_fields(by_header) if bronze.schema is None else _fitting_fields(by_header, bronze)
     values = [
-        _value_for(field, field_at(column.column_no - 1))
+        _value_for(field, F.col("texts")[column.column_no - 1])
         for column, field in zip(by_header.values(), fields, strict=True)
     ]
-    rows = split.where("well_formed").select(
+    sound = split.where("well_formed").withColumn("texts", F.transform("fields", field_text))
+    rows = sound.select(
         (F.col("line_no") - columns[0].first_line + last_row + 1).alias("row_seq"),
         F.lit(last_load + 1).cast("bigint").alias("load_id"),
         *values,

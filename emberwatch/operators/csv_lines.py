@@ -26,11 +26,6 @@ def with_fields(lines: DataFrame, width: Column | int) -> DataFrame:
     return split.withColumn("well_formed", (F.array_size("fields") == width).eqNullSafe(True))
 
 
-def field_at(index: Column | int) -> Column:
-    """The text of a split line's field, counting from 0; null if it is empty or absent."""
-    return field_text(F.get("fields", index))
-
-
 def read_by_header(
     objects: DataFrame, lines: DataFrame, columns: Mapping[str, str], carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -45,9 +40,10 @@ def read_by_header(
         "object_id", *carried, F.array_size(header).alias("_width"), indexes.alias("_at")
     )
     split = with_fields(lookup(lines, layouts, ["object_id"]), F.col("_width"))
-    sound = split.withColumn("fields", F.when(F.col("well_formed"), F.col("fields")))
-    texts = [field_at(F.get("_at", no)).alias(name) for no, name in enumerate(columns.values())]
-    return sound.select(*lines.columns, *carried, "well_formed", *texts)
+    in_order = F.transform("_at", lambda index: field_text(F.get("fields", index)))
+    picked = split.withColumn("_texts", F.when(F.col("well_formed"), in_order))
+    texts = [F.col("_texts")[no].alias(name) for no, name in enumerate(columns.values())]
+    return picked.select(*lines.columns, *carried, "well_formed", *texts)
 
 
 def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -58,15 +54,10 @@ def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
     """
     fields = split.where("well_formed").select("*", F.posexplode("fields").alias("_index", "_raw"))
     raw, kinds = F.col("_raw"), F.col("column_type")
-    kind = (
-        F.when(raw == "", _EMPTY)
-        .when(parse_integer(raw).isNotNull(), _INTEGER)
-        .when(parse_number(raw).isNotNull(), _FRACTION)
-        .when(parse_boolean(raw).isNotNull(), _TRUTH)
-        .otherwise(_OTHER)
-    )
     columns = fields.groupBy(*by, (F.col("_index") + 1).alias("column_no")).agg(
-        F.bit_or(kind).alias("column_type"), F.count_if(raw != "").alias("value_count"), *aggregates
+        F.bit_or(_kind_of(raw)).alias("column_type"),
+        F.count_if(raw != "").alias("value_count"),
+        *aggregates,
     )
     narrowest = (
         F.when(kinds == _INTEGER, "BIGINT")
@@ -75,3 +66,15 @@ def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
         .otherwise("TEXT")
     )
     return columns.withColumn("column_type", narrowest)
+
+
+def _kind_of(raw: Column) -> Column:
+    """Plain comparisons go first, so that most fields meet one regular expression at most."""
+    is_truth = F.octet_length(raw).between(4, 5) & parse_boolean(raw).isNotNull()
+    return (
+        F.when(raw == "", _EMPTY)
+        .when(raw >= "A", F.when(is_truth, _TRUTH).otherwise(_OTHER))
+        .when(~raw.contains(".") & parse_integer(raw).isNotNull(), _INTEGER)
+        .when(parse_number(raw).isNotNull(), _FRACTION)
+        .otherwise(_OTHER)
+    )

@@ -30,8 +30,13 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
     A scan with enough splits, as any large table has, is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return _spread_if_few(scan, scan.rdd.getNumPartitions(), keys)
+
+
+def spread_selection(selection: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread`` for a filtered scan, whose rows may lie together in a few of its splits."""
+    splits = selection.select(F.spark_partition_id()).distinct().count()
+    return _spread_if_few(selection, splits, keys)
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -67,3 +72,8 @@ def sums(names: Iterable[str]) -> list[Column]:
 def counts_where(conditions: Mapping[str, Column]) -> list[Column]:
     """Aggregates that count the rows meeting each condition, under its key."""
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
+def _spread_if_few(rows: DataFrame, splits: int, keys: Sequence[str]) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * splits <= cores else rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError
 from emberwatch.functions.csv_text import header_names
+from emberwatch.operators.frames import spread, spread_selection
 from emberwatch.schemas import SURVEY_LINES
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.line_files import list_files, read_lines
@@ -94,18 +95,18 @@ class LandedBucket(Bucket):
     """A bucket as a lake holds it, in the tables ``bucket_objects`` and ``survey_lines``."""
 
     def __init__(self, lake: Lake) -> None:
-        self._objects = lake.read("bucket_objects")
-        self._lines = lake.read_for_parsing("survey_lines")
+        self._objects, self._lines = lake.read("bucket_objects"), lake.read("survey_lines")
 
     def csv_objects(self) -> CsvObjects:
-        return CsvObjects(self._objects.where(_is_csv()), self._lines)
+        lines = spread(self._lines, "object_id", "line_no")
+        return CsvObjects(self._objects.where(_is_csv()), lines)
 
     def _listing(self) -> DataFrame:
         return self._objects.withColumn("header", header_names(F.col("header_line")))
 
     def _open(self, entry: Row) -> CsvObject:
         lines = self._lines.where(F.col("object_id") == entry.object_id)
-        return CsvObject(entry.object_name, entry.header or [], lines)
+        return CsvObject(entry.object_name, entry.header or [], spread_selection(lines, "line_no"))
 
 
 def _is_csv() -> Column:

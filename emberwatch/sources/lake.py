@@ -33,7 +33,6 @@ DECLARED_SCHEMAS = {
 
 # The tables that hold raw text, each with the columns that tell its rows apart.
 _RAW_TEXT_KEYS = {
-    "survey_lines": ("object_id", "line_no"),
     "topic_messages": ("message_id",),
     "batch_lines": ("batch_id", "line_no"),
     "scorer_calls": ("call_id",),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberwatch.errors import TooLargeError
-from emberwatch.operators.frames import collect_bounded, spread
+from emberwatch.operators.frames import collect_bounded, spread, spread_selection
 from emberwatch.operators.joins import MAX_INLINE_ENTRIES, lookup, with_mapped
 from emberwatch.operators.keyed import first_per_key
 from emberwatch.plans.catalog import PLANS
@@ -68,6 +68,13 @@ def test_only_scans_with_few_splits_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
 
 
+def test_a_selection_that_lies_in_one_split_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    selection = spark.range(1000 * cores, numPartitions=cores).where("id < 1000")
+    tasks = spread_selection(selection, "id").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == cores
+
+
 def test_a_summary_beyond_its_bound_is_refused_not_cut(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooLargeError):
