@@ -2,9 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 FILES_PER_BATCH = 200
@@ -13,7 +14,8 @@ FILES_PER_BATCH = 200
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
+    # Left unset this is NUL, which the reader then swallows.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -25,8 +27,11 @@ CSV_READ_OPTIONS = _CSV_DIALECT | {
     # The reader takes "" for null unless null is given a spelling that no value has.
     "nullValue": uuid.uuid4().hex,
 }
-# A file with quoted line breaks cannot be split, so none may grow beyond one task's work.
-CSV_WRITE_OPTIONS = _CSV_DIALECT | {"maxRecordsPerFile": "1000000"}
+CSV_WRITE_OPTIONS = _CSV_DIALECT | {
+    "lineSep": "\n",
+    # A file with quoted line breaks cannot be split, so none may grow beyond one task's work.
+    "maxRecordsPerFile": "1000000",
+}
 
 
 def escape_glob(path: str) -> str:
@@ -82,6 +87,6 @@ class Location:
             self._file_system.delete(staging, True)
             raise
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         found = self._file_system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
         return [] if found is None else found

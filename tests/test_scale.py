@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large and skewed data, as far as plans and small runs can show it."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(shared_folder(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
 @pytest.mark.parametrize(
     "name", ["normalize_messages", "unseen_categories", "replay_with_model_of_the_day"]
 )

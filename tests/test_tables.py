@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -6,9 +7,11 @@ from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError, SchemaMismatchError
 from emberwatch.jobs.snapshot import export_snapshot, read_snapshot, snapshot_or_silver
+from emberwatch.operators.frames import local_frame
 from emberwatch.schemas import BIGINT, STRING, schema_of
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.line_files import read_lines
+from emberwatch.sources.table import CsvTable
 from tests.compare import assert_same_rows
 
 
@@ -85,6 +88,7 @@ def test_a_snapshot_is_replaced_but_not_by_nothing(spark, lake):
     assert sorted(row.id_funcionario for row in read_snapshot(spark, folder).collect()) == [1, 2]
 
 
+# The snapshots are made up for the test, and the last two are broken on purpose.
 @pytest.mark.parametrize(
     ("content", "expected"),
     [
@@ -105,6 +109,20 @@ def test_training_takes_a_readable_snapshot_and_else_silver(
     assert [row.id_funcionario for row in chosen] == expected
 
 
+def test_every_short_text_of_awkward_characters_survives_csv(spark, lake):
+    characters = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "a", "\ufeff"]
+    texts = ["".join(each) for size in range(5) for each in product(characters, repeat=size)]
+    lines = [(no, text, text) for no, text in enumerate([None, *texts])]
+    rows = local_frame(spark, lines, schema_of(id=BIGINT, inner=STRING, last=STRING))
+    assert_same_rows(CsvTable.of(rows, lake.path("texts")).read(), lines)
+
+
+def test_csv_files_with_windows_line_ends_are_read_alike(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'id,name\r\n1,Ana\r\n2,""\r\n3,\r\n')
+    rows = CsvTable(spark, str(tmp_path / "export.csv")).read()
+    assert rows.select("id", "name").collect() == [("1", "Ana"), ("2", ""), ("3", None)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, size in {"long file.txt": 3000, "short.txt": 3}.items():
         (tmp_path / name).write_text("".join(f"{no}\r\n" for no in range(1, size + 1)))

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberwatch.errors import MissingInputError, NotTrainableError
+from emberwatch.errors import MissingInputError, NotTrainableError, TooLargeError
 from emberwatch.jobs import modelling
 from emberwatch.jobs.scaling import fit_and_standardize, standardize_as_saved
 from emberwatch.jobs.training import train_and_publish
+from emberwatch.model import fitting
 from emberwatch.model.features import training_table
 from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import score
@@ -152,6 +153,26 @@ def test_many_categories_outliers_and_separable_labels_still_reach_the_optimum(s
     )
 
 
+def test_the_fit_stays_exact_with_counts_of_a_trillion_rows(spark, sample_folder):
+    table = training_table(Lake(spark, sample_folder).read("silver_employees"))
+    many = {name: (F.col(name) + 1) * 10**8 for name in ("positives", "negatives")}
+    cells = table.cells().withColumns(many)
+    model = Trainer(cells, table.categorical).fit_all()
+    # The loss cannot tell a feature's weights from the intercept. Only the penalty, a trillion
+    # times weaker here, settles that they add up to it.
+    for weights in model.weights.values():
+        assert sum(weights.values()) == pytest.approx(model.intercept, abs=1e-4)
+    expected_cases = F.sum(F.col("probability") * (F.col("positives") + F.col("negatives")))
+    (ratio,) = score(cells, model).agg(expected_cases / F.sum("positives")).first()
+    assert ratio == pytest.approx(1, rel=1e-9)
+
+
+def test_a_model_beyond_the_bound_is_refused_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_TERMS", 5)
+    with pytest.raises(TooLargeError):
+        Trainer.of(training_table(synthetic_employees(spark))).fit_all()
+
+
 @pytest.mark.parametrize(
     ("hours", "band"),
     [
