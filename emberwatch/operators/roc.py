@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwatch.operators.frames import stack, sums
-from emberwatch.operators.running import CHUNK, in_ordered_chunks, running_totals
+from emberwatch.operators.running import CHUNK, chunk_per_task, in_ordered_chunks, running_totals
 
 LABEL_COUNTS = ("positives", "negatives")
 
@@ -40,7 +40,8 @@ def roc_auc(counts: DataFrame, by: Sequence[str], amounts: Sequence[str] = ()) -
     neighbouring scores, then between the chunks.
     """
     carried = [*LABEL_COUNTS, *amounts]
-    scores = in_ordered_chunks(counts, by, ["score"]).withColumn("_pairs", _tied_pairs())
+    chunked = chunk_per_task(in_ordered_chunks(counts, by, ["score"]))
+    scores = chunked.withColumn("_pairs", _tied_pairs())
     chunks = _count_ordered_pairs(scores, [*by, CHUNK], "score", carried)
     return _count_ordered_pairs(chunks, by, CHUNK, carried).select(*by, *carried, _auc())
 
@@ -91,7 +92,7 @@ def roc_curve(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         (reached["positives"] / F.col("positives_total")).alias("tpr"),
         F.lit(1).alias("points"),
     )
-    numbered = running_totals(rates, by, ["threshold"], ["points"], chunk=F.col(CHUNK))
+    numbered = running_totals(rates, by, ["threshold"], ["points"])
     point_no = F.col("points_total") - F.col("points_before")
     point = {"point_no": point_no, **{name: F.col(name) for name in ("threshold", "fpr", "tpr")}}
     origin_before_first = {

@@ -24,6 +24,12 @@ def in_ordered_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str])
     return rows.repartitionByRange(*by, *order).withColumn(CHUNK, F.spark_partition_id())
 
 
+def chunk_per_task(chunked: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Ahead of a window over chunks, give each its own task. Hashing would pile some of them up."""
+    tasks = tasks or int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunked.repartitionById(tasks, CHUNK)
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -38,15 +44,17 @@ def running_totals(
     ``order`` must be unique within a group, and amounts must not be null.
 
     A caller that has a ``chunk`` of bounded size that rises with the order saves a shuffle by
-    passing it. The chunks that were used stay in the column ``CHUNK``.
+    passing it. The chunks stay in the column ``CHUNK``, where a further call finds and reuses them.
     """
-    chunked = checkpoint(
-        in_ordered_chunks(rows, by, order) if chunk is None else rows.withColumn(CHUNK, chunk)
-    )
+    if chunk is not None:
+        rows = rows.withColumn(CHUNK, chunk)
+    chunked = checkpoint(rows if CHUNK in rows.columns else in_ordered_chunks(rows, by, order))
     # What the earlier chunks add up to arrives as an extra first row of each chunk: no join.
     opened = chunked.withColumn("_is_row", F.lit(True)).unionByName(
         _opening_rows(chunked, by, order, amounts), allowMissingColumns=True
     )
+    if chunk is None:
+        opened = chunk_per_task(opened, chunked.rdd.getNumPartitions())
     in_order = Window.partitionBy(*by, CHUNK).orderBy("_is_row", *order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}

@@ -27,8 +27,8 @@ from emberwatch.operators.running import with_position
 DEFAULT_SLICE_SIZE = 100
 FIRST_ERROR_STATUS = 400
 
-# Line numbers are unique within a file, so a chunk of 2**18 numbers holds no more lines than that.
-_CHUNK_BITS = 18
+# Line numbers are unique within a file, so a chunk of 2**14 numbers holds no more lines than that.
+_CHUNK_BITS = 14
 
 
 def with_slice_no(records: DataFrame, slice_size: int = DEFAULT_SLICE_SIZE) -> DataFrame:

@@ -66,15 +66,14 @@ def burnout_by_segment(employees: DataFrame, columns: Sequence[str] = SEGMENT_CO
 
 def risk_deciles(employees: DataFrame, model: BurnoutModel) -> DataFrame:
     """Predicted against observed burnout in each decile of the scorable employees' risk."""
-    scores = _scored(employees, model).select(
-        label_of(employees).alias("label"), F.col("probability").alias("score")
-    )
-    people = F.count("*")
-    counts = score_counts(scores, [], people.alias("row_count"), F.sum("score").alias("score_sum"))
-    bins = decile_bins(counts, [], "score", ["positives", "negatives", "score_sum"])
+    version, label = ["model_id"], label_of(employees).alias("label")
+    scores = _scored(employees, model).select(*version, label, F.col("probability").alias("score"))
+    totals = [F.count("*").alias("row_count"), F.sum("score").alias("score_sum")]
+    counts = score_counts(scores, version, *totals)
+    bins = decile_bins(counts, version, "score", ["positives", "negatives", "score_sum"])
     cases, labelled = F.col("positives"), F.col("positives") + F.col("negatives")
     # These windows see the ten bins, not the employees.
-    riskier = Window.orderBy("decile")
+    riskier = Window.partitionBy(*version).orderBy("decile")
     all_bins = riskier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return bins.select(
         "decile",

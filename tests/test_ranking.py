@@ -50,6 +50,12 @@ def test_running_totals_carry_over_chunk_borders(spark):
     assert {row.amount_total for row in totals} == {sum(amounts)}
 
 
+def test_one_large_group_is_shared_evenly_among_the_tasks(spark):
+    numbers = spark.range(8000).withColumn("amount", F.lit(1))
+    tasks = running_totals(numbers, [], ["id"], ["amount"]).rdd.glom().map(len).collect()
+    assert max(tasks) < 1.5 * 8000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_edges_interpolate_like_numpy(rows):
     edges = quantiles.quantile_edges(quantiles.value_counts(rows, RUN, "score"), RUN, "score", 10)
     expected = [
