@@ -40,8 +40,8 @@ def roc_auc(counts: DataFrame, by: Sequence[str], amounts: Sequence[str] = ()) -
     neighbouring scores, then between the chunks.
     """
     carried = [*LABEL_COUNTS, *amounts]
-    chunked = chunk_per_task(in_ordered_chunks(counts, by, ["score"]))
-    scores = chunked.withColumn("_pairs", _tied_pairs())
+    chunked = in_ordered_chunks(counts, by, ["score"])
+    scores = chunk_per_task(chunked, stored_chunks=chunked).withColumn("_pairs", _tied_pairs())
     chunks = _count_ordered_pairs(scores, [*by, CHUNK], "score", carried)
     return _count_ordered_pairs(chunks, by, CHUNK, carried).select(*by, *carried, _auc())
 

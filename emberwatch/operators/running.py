@@ -18,16 +18,15 @@ CHUNK = "_chunk"
 def in_ordered_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``CHUNK``, which rises with ``order`` within a group and cuts the rows evenly.
 
-    The cuts come from a sample and may differ each time the plan runs, so the result must be
-    read once only, or be checkpointed.
+    The cuts come from a sample and may differ each time a plan runs, so the result is stored.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(CHUNK, F.spark_partition_id())
+    ranges = rows.repartitionByRange(*by, *order)
+    return checkpoint(ranges.withColumn(CHUNK, F.spark_partition_id()))
 
 
-def chunk_per_task(chunked: DataFrame, tasks: int | None = None) -> DataFrame:
+def chunk_per_task(rows: DataFrame, stored_chunks: DataFrame) -> DataFrame:
     """Ahead of a window over chunks, give each its own task. Hashing would pile some of them up."""
-    tasks = tasks or int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunked.repartitionById(tasks, CHUNK)
+    return rows.repartitionById(max(stored_chunks.rdd.getNumPartitions(), 1), CHUNK)
 
 
 def running_totals(
@@ -48,13 +47,13 @@ def running_totals(
     """
     if chunk is not None:
         rows = rows.withColumn(CHUNK, chunk)
-    chunked = checkpoint(rows if CHUNK in rows.columns else in_ordered_chunks(rows, by, order))
+    chunked = checkpoint(rows) if CHUNK in rows.columns else in_ordered_chunks(rows, by, order)
     # What the earlier chunks add up to arrives as an extra first row of each chunk: no join.
     opened = chunked.withColumn("_is_row", F.lit(True)).unionByName(
         _opening_rows(chunked, by, order, amounts), allowMissingColumns=True
     )
     if chunk is None:
-        opened = chunk_per_task(opened, chunked.rdd.getNumPartitions())
+        opened = chunk_per_task(opened, chunked)
     in_order = Window.partitionBy(*by, CHUNK).orderBy("_is_row", *order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
