@@ -64,13 +64,14 @@ def save_file_rows(
         "prediction": zero_or_one(F.col("prediction")),
         "probability": finite(F.col("probability")),
     }
-    sound = checked.where(is_sound).select(_surrogate_key(commit), *PREDICTION_ROWS.names)
+    sound = checked.where(is_sound).withColumns(cleaned)
+    keyed = sound.select(_surrogate_key(commit), *PREDICTION_ROWS.names)
     unsound = checked.where(~is_sound).select(*PREDICTION_ROWS.names)
     predictions = predictions.with_default_schema(PREDICTIONS)
     counts = run_together(
         predictions.spark,
-        lambda: predictions.insert_absent(sound.withColumns(cleaned), _FILE_LINE, commit, rows),
-        lambda: set_aside.insert_absent(unsound, _FILE_LINE, commit, rows),
+        lambda: predictions.insert_absent(keyed, _FILE_LINE, commit, key_range=rows),
+        lambda: set_aside.insert_absent(unsound, _FILE_LINE, commit, key_range=rows),
     )
     return SavedPredictions(*counts)
 

@@ -103,24 +103,25 @@ def run_study(
     train, model, _ = fits[0]
 
     test = score(trainer.cells.where(F.col("group") == "test"), model)
-    auc, *reports = _evaluate(test, folder)
+    auc, reports = _evaluate(test, folder)
     test_rows = trainer.row_count - train.row_count
     _log.info("ROC AUC of %d held-out rows: %s", test_rows, auc)
     return Study(model, train.row_count, test_rows, auc, score(rows, model), *reports)
 
 
-def _evaluate(scored_cells: DataFrame, folder: str) -> list:
-    """The ROC AUC of one group's cells, then its classification report, ROC points and deciles."""
+def _evaluate(scored_cells: DataFrame, folder: str) -> tuple[float | None, list[Table]]:
+    """The ROC AUC of one group's cells, and its classification report, ROC points and deciles."""
     group = ["group"]
     counts = checkpoint(merge_counts(scored_cells, group, "probability"))
 
     def written(name: str, report: DataFrame) -> Table:
         return CsvTable.of(report.drop(*group), f"{folder}/{name}")
 
-    return run_together(
+    auc, *reports = run_together(
         counts.sparkSession,
         lambda: roc_auc(counts, group).first().roc_auc,
         lambda: written("classification_report", classification_report(counts, group)),
         lambda: written("roc_points", roc_curve(counts, group)),
         lambda: written("deciles", decile_table(counts, group).orderBy("decile")),
     )
+    return auc, reports

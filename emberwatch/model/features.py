@@ -72,7 +72,7 @@ class TrainingTable:
         return self.rows.drop(*(name for names in absent for name in names))
 
     def with_rows(self, rows: DataFrame) -> "TrainingTable":
-        """The same features over other rows, such as one side of a split."""
+        """The same features over other rows, such as these with a split added."""
         return replace(self, rows=rows)
 
 

@@ -53,9 +53,9 @@ def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
     there is no such field. All lines are looked at, not a sample.
     """
     fields = split.where("well_formed").select("*", F.posexplode("fields").alias("_index", "_raw"))
-    raw, kinds = F.col("_raw"), F.col("column_type")
+    raw, kinds = F.col("_raw"), F.col("_kinds")
     columns = fields.groupBy(*by, (F.col("_index") + 1).alias("column_no")).agg(
-        F.bit_or(_kind_of(raw)).alias("column_type"),
+        F.bit_or(_kind_of(raw)).alias("_kinds"),
         F.count_if(raw != "").alias("value_count"),
         *aggregates,
     )
@@ -65,7 +65,7 @@ def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
         .when(kinds == _TRUTH, "BOOLEAN")
         .otherwise("TEXT")
     )
-    return columns.withColumn("column_type", narrowest)
+    return columns.withColumn("column_type", narrowest).drop("_kinds")
 
 
 def _kind_of(raw: Column) -> Column:

@@ -101,15 +101,14 @@ def _with_inputs(
     read = rows.withColumns(
         {
             "work_hours": number(HOURS),
-            "sleep_band": number(SLEEP),
+            "_sleep_hours": number(SLEEP),
             "gender": values[GENDER].cast("string"),
             "commute_minutes": number(COMMUTE),
             "support": support_code(values[SUPPORT].cast("string")),
         }
     )
-    return read.withColumns(
-        {
-            "sleep_band": F.coalesce(sleep_band(F.col("sleep_band")), word(SLEEP)),
-            "commute_word": F.when(F.col("commute_minutes").isNull(), word(COMMUTE)),
-        }
-    )
+    derived = {
+        "sleep_band": F.coalesce(sleep_band(F.col("_sleep_hours")), word(SLEEP)),
+        "commute_word": F.when(F.col("commute_minutes").isNull(), word(COMMUTE)),
+    }
+    return read.withColumns(derived).drop("_sleep_hours")
