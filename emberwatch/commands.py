@@ -1,5 +1,6 @@
 """The jobs as a scheduler runs them: on one lake's tables, with plain values as arguments."""
 
+import hashlib
 import json
 from pathlib import Path
 from typing import Literal
@@ -21,8 +22,10 @@ from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.operators.scorer_protocol import DEFAULT_SLICE_SIZE
 from emberwatch.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from emberwatch.plans.catalog import PLANS
+from emberwatch.schemas import EMPLOYEE_ID
 from emberwatch.sources import database, endpoint
 from emberwatch.sources.bucket import FolderBucket
+from emberwatch.sources.files import Location
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.prediction_files import PredictionFolder
 from emberwatch.sources.table import Table
@@ -95,10 +98,34 @@ def load_gold_in_database(
 
 
 def run_medallion(
-    lake: Lake, bucket: str, object_name: str = bronze.SURVEY_OBJECT
+    lake: Lake, bucket: str, object_name: str = bronze.SURVEY_OBJECT, prefix: str | None = None
 ) -> medallion.MedallionRun:
-    """Take one survey CSV through bronze and silver to gold."""
-    return medallion.run_medallion(FolderBucket(lake.spark, bucket), lake, object_name)
+    """Take one survey CSV, or with a prefix the newest under it, through all layers to gold."""
+    return medallion.run_medallion(FolderBucket(lake.spark, bucket), lake, object_name, prefix)
+
+
+def load_newest_survey(
+    lake: Lake,
+    bucket: str,
+    prefix: str = "",
+    silver_path: str | None = None,
+    gold_path: str | None = None,
+) -> medallion.NewestSurveyRun:
+    """Take the newest CSV under a prefix to gold, adopting a silver that another tool wrote.
+
+    Silver and gold lie in the lake, unless their paths are given.
+    """
+    tables = (
+        Table(lake.spark, path) if path else lake.table(name)
+        for name, path in ((SILVER, silver_path), (GOLD, gold_path))
+    )
+    return medallion.load_newest_survey(FolderBucket(lake.spark, bucket), prefix, lake, *tables)
+
+
+def adopt(lake: Lake, table: str = SILVER) -> str:
+    """Check a plain Parquet table that another tool wrote, and let the jobs write to it."""
+    keys = [EMPLOYEE_ID] if table in (SILVER, GOLD) else []
+    return f"{lake.table(table).adopt(keys)} rows adopted"
 
 
 def backfill(lake: Lake, bucket: str) -> medallion.Backfill:
@@ -107,15 +134,17 @@ def backfill(lake: Lake, bucket: str) -> medallion.Backfill:
     return medallion.backfill(FolderBucket(lake.spark, bucket), *tables)
 
 
-def follow_bronze(lake: Lake, subscription: str) -> str:
+def follow_bronze(lake: Lake, subscription: str, batch_size: int = loads.LOADS_PER_BATCH) -> str:
     """Bring the bronze loads that are new to the subscription into silver and gold."""
     targets = map(lake.table, (SILVER, GOLD, "rejected_rows"))
-    return f"{loads.follow_bronze(lake.table(BRONZE), subscription, *targets)} employees inserted"
+    count = loads.follow_bronze(lake.table(BRONZE), subscription, *targets, batch_size)
+    return f"{count} employees inserted"
 
 
 def export_snapshot(lake: Lake, folder: str, table: str = SILVER) -> str:
     """Replace the CSV snapshot that training reads by the silver table."""
-    return f"{snapshot.export_snapshot(lake.table(table), folder)} rows saved"
+    exported = snapshot.export_snapshot(lake.table(table), folder)
+    return f"{exported.saved_rows} rows saved in {exported.path}"
 
 
 def train(
@@ -131,6 +160,30 @@ def train(
     return training.train_and_publish(lake.table(SILVER), lake, *settings)
 
 
+def challenge(
+    lake: Lake,
+    model_name: str = MODEL_NAME,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> training.TrainingRun:
+    """Train a candidate, and publish it only if it beats the latest model on held-out rows."""
+    settings = (model_name, test_share, seed)
+    return training.challenge_current_model(lake.table(SILVER), ModelStore(lake), *settings)
+
+
+def train_on_surveys(
+    lake: Lake,
+    bucket: str,
+    label_header: str = training.LABEL_HEADER,
+    model_name: str = MODEL_NAME,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> training.TrainingRun:
+    """Train and publish straight from the CSV files in a bucket, which need no employee ids."""
+    settings = (label_header, model_name, test_share, seed)
+    return training.train_on_surveys(FolderBucket(lake.spark, bucket), lake, *settings)
+
+
 def score_workforce(lake: Lake, model_name: str = MODEL_NAME) -> str:
     """Append a prediction for every employee in silver."""
     tables = map(lake.table, (SILVER, "predictions"))
@@ -164,9 +217,20 @@ def ingest_topic(
 
 
 def predict_files(
-    lake: Lake, input_folder: str, output_folder: str, model_name: str = MODEL_NAME
+    lake: Lake,
+    input_folder: str,
+    output_folder: str,
+    model_name: str = MODEL_NAME,
+    rescore: bool = False,
 ) -> str:
-    """Score JSON-lines files with the latest model into a prediction file."""
+    """Score the JSON-lines files that the output folder has no predictions for yet.
+
+    To rescore is to put all of them into one new prediction file, as after a change of model.
+    """
+    if not rescore:
+        source = hashlib.sha256(Location(lake.spark, input_folder).path.encode()).hexdigest()
+        subscription = f"{output_folder}/_scored/{source}"
+        return follow_batch_files(lake, input_folder, output_folder, subscription, model_name)
     store = ModelStore(lake)
     path = predict.predict_batch_files(lake.spark, input_folder, output_folder, store, model_name)
     return path or "no lines are waiting"
@@ -288,10 +352,14 @@ COMMANDS = (
     load_gold,
     load_gold_in_database,
     run_medallion,
+    load_newest_survey,
+    adopt,
     backfill,
     follow_bronze,
     export_snapshot,
     train,
+    challenge,
+    train_on_surveys,
     score_workforce,
     serve_requests,
     ingest_topic,

@@ -13,6 +13,10 @@ class SchemaMismatchError(EmberwatchError):
     """Rows have columns or values that their target table cannot take."""
 
 
+class ReadOnlyTableError(EmberwatchError, PermissionError):
+    """A table that another tool wrote is to be changed before it has been adopted."""
+
+
 class NotTrainableError(EmberwatchError):
     """The data lacks the label, the features or the rows to fit a model."""
 
@@ -22,4 +26,4 @@ class NotConvergedError(EmberwatchError):
 
 
 class TooLargeError(EmberwatchError):
-    """Something that must fit in one process, such as a model's weights, exceeds its bound."""
+    """A summary that should have a known, small number of rows has more."""

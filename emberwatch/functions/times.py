@@ -1,16 +1,29 @@
 """Times are UTC without a zone, and nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The current UTC time, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def microseconds(moment: datetime) -> int:
+    """The microseconds from the start of 1970 to a time without a zone."""
+    return (moment - _EPOCH) // timedelta(microseconds=1)
+
+
+def in_microseconds(moment: Column) -> Column:
+    """The ``microseconds`` of a ``timestamp_ntz``."""
+    seconds = (moment - time_literal(_EPOCH)).cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def time_literal(moment: datetime) -> Column:
     """A constant ``timestamp_ntz``. ``lit`` would shift it by the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -18,8 +31,7 @@ def time_literal(moment: datetime) -> Column:
 
 def in_utc(instant: Column) -> Column:
     """A ``timestamp`` as the UTC clock shows it. A cast would show it in the session's zone."""
-    epoch = time_literal(datetime(1970, 1, 1))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
 
 
 def hour_start(moment: Column) -> Column:

@@ -6,7 +6,7 @@ Spark's casts are more forgiving than a survey load should be: they trim white s
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -34,6 +34,18 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
+def count_up_to(ascending: Sequence[int], value: Column) -> Column:
+    """How many of the numbers are at most the value, by binary search; 0 for a null value."""
+    numbers = array_literal(ascending, "bigint")
+    steps = array_literal([2**bit for bit in reversed(range(len(ascending).bit_length()))], "int")
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(numbers, passed + step) <= value
+        return F.when(reached, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(or_, conditions, F.lit(False))

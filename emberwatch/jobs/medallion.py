@@ -4,15 +4,17 @@ Every stage writes all or nothing and inserts only absent keys, so after a stop
 enough to start the flow again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.jobs.bronze import SURVEY_OBJECT, BronzeLoad, load_object
 from emberwatch.jobs.gold import load_gold
-from emberwatch.jobs.silver import SilverLoad, load_silver
+from emberwatch.jobs.silver import SilverLoad, catch_up_silver
 from emberwatch.operators.conform import conform
-from emberwatch.operators.csv_lines import read_by_header
+from emberwatch.operators.csv_lines import read_by_header, read_under
 from emberwatch.operators.keyed import first_per_key
 from emberwatch.schemas import EMPLOYEE_ID, SILVER, SILVER_NAMES
 from emberwatch.session import checkpoint, run_together
@@ -20,6 +22,8 @@ from emberwatch.sources.bucket import Bucket
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.table import Table
 
+_LINE = ["object_name", "line_no"]
+
 
 @dataclass(frozen=True)
 class MedallionRun:
@@ -39,20 +43,54 @@ class Backfill:
     gold_rows: int
 
 
-def run_medallion(bucket: Bucket, lake: Lake, object_name: str = SURVEY_OBJECT) -> MedallionRun:
+@dataclass(frozen=True)
+class NewestSurveyRun:
+    """The rows of silver that were adopted, and how many rows each stage then added."""
+
+    adopted_rows: int
+    bronze: BronzeLoad
+    rejected_lines: int
+    silver_rows: int
+    gold_rows: int
+
+
+def run_medallion(
+    bucket: Bucket, lake: Lake, object_name: str = SURVEY_OBJECT, prefix: str | None = None
+) -> MedallionRun:
     """Load a survey file into the lake's bronze table, bronze into silver, and silver into gold.
 
-    A new bronze table holds text only. Then no digit or spelling is lost on the way to silver, and
-    a bad value in a later file rejects its row instead of the file.
+    With a ``prefix``, the newest CSV under it takes the place of the named file. A new bronze table
+    holds text only. Then no digit or spelling is lost on the way to silver, and a bad value in a
+    later file rejects its row instead of the file.
     """
+    source = bucket.named(object_name) if prefix is None else bucket.newest(prefix)
     bronze, silver = lake.table("bronze_employees"), lake.table("silver_employees")
     return MedallionRun(
-        load_object(bucket.named(object_name), bronze, lake.table("malformed_lines"), as_text=True),
-        load_silver(bronze, silver, lake.table("rejected_rows")),
+        load_object(source, bronze, lake.table("malformed_lines"), as_text=True),
+        catch_up_silver(bronze, silver, lake.table("rejected_rows")),
         load_gold(silver, lake.table("gold_employees")),
     )
 
 
+def load_newest_survey(
+    bucket: Bucket, prefix: str, lake: Lake, silver: Table, gold: Table
+) -> NewestSurveyRun:
+    """Take the newest CSV under the prefix to gold, adopting silver if another tool wrote it.
+
+    The lake gets the raw rows under their inferred types in ``bronze_employees``, and the lines
+    that go no further in ``malformed_lines`` and ``refused_lines``. Silver is filled from the text
+    of the lines, since an inferred type may round a long id or respell a text of digits. Tables
+    that declare ``object_name`` and ``line_no`` are told which line each row came from.
+    """
+    source, silver = bucket.newest(prefix), silver.with_default_schema(SILVER)
+    adopted_rows = silver.adopt([EMPLOYEE_ID])
+    bronze = load_object(source, lake.table("bronze_employees"), lake.table("malformed_lines"))
+    texts = read_under(source.header, source.lines, SILVER_NAMES).where("well_formed")
+    texts = texts.withColumn("object_name", F.lit(source.name))
+    counts = _insert_lines(texts, _LINE, silver, lake.table("refused_lines"))
+    return NewestSurveyRun(adopted_rows, bronze, *counts, load_gold(silver, gold))
+
+
 def backfill(bucket: Bucket, silver: Table, gold: Table, quarantine: Table) -> Backfill:
     """Fill silver and gold from all CSV objects, as if they were loaded one by one, oldest first.
 
@@ -60,18 +98,24 @@ def backfill(bucket: Bucket, silver: Table, gold: Table, quarantine: Table) -> B
     rejected lines go to ``quarantine``. Tables that declare ``object_id`` and ``line_no`` are told
     which line each row came from.
     """
-    objects, lines = bucket.csv_objects()
-    age, line = ["last_modified", "object_name"], ["line_no", "object_id"]
-    parsed = conform(read_by_header(objects, lines, SILVER_NAMES, carried=age))
+    age, silver = ["last_modified", "object_name"], silver.with_default_schema(SILVER)
+    texts = read_by_header(*bucket.csv_objects(), SILVER_NAMES, carried=age)
+    counts = _insert_lines(texts, [*age, "line_no", "object_id"], silver, quarantine)
+    return Backfill(*counts, load_gold(silver, gold))
+
+
+def _insert_lines(
+    texts: DataFrame, order: Sequence[str], silver: Table, quarantine: Table
+) -> list[int]:
+    """Quarantine the unusable lines and insert each new employee's first. Returns both counts."""
+    parsed = conform(texts)
     # Parsing is most of the work, and both the accepted and the refused lines need it.
     rows = checkpoint(parsed.withColumn("line_text", F.when(~parsed.accepted, parsed.line_text)))
-    silver = silver.with_default_schema(SILVER)
-    first = first_per_key(rows.where("accepted"), [EMPLOYEE_ID], age + line)
+    first = first_per_key(rows.where("accepted"), [EMPLOYEE_ID], order)
     reason = F.when(F.col("well_formed"), "rejected").otherwise("malformed").alias("reason")
-    refused = rows.where("not accepted").select("object_name", *line, reason, "line_text")
-    counts = run_together(
+    refused = rows.where("not accepted").select(*_LINE, "object_id", reason, "line_text")
+    return run_together(
         silver.spark,
-        lambda: quarantine.insert_absent(refused, line),
+        lambda: quarantine.insert_absent(refused, [*_LINE, "line_text"]),
         lambda: silver.insert_absent(first.select(*silver.schema.names), [EMPLOYEE_ID]),
     )
-    return Backfill(*counts, load_gold(silver, gold))

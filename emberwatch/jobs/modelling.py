@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberwatch.functions.inputs import HOURS, INPUT_COLUMNS, category_and_minutes
 from emberwatch.functions.values import any_of, finite
 from emberwatch.model.features import (
+    ALL_ROWS,
     LABEL,
     is_trainable,
     label_of,
@@ -43,18 +44,10 @@ class CrossValidation(NamedTuple):
 def fit_and_explain(employees: DataFrame, store: ModelStore, name: str = MODEL_NAME) -> DataFrame:
     """Fit on all usable employees and save the model. Returns each term's rows and odds ratio."""
     trainer = Trainer.of(training_table(employees))
-    model = store.publish(trainer.fit_all(), name)
-    terms = [
-        ("intercept", None, trainer.row_count, model.intercept),
-        (HOURS.feature, None, trainer.row_count, model.hours_weight),
-        *(
-            (feature, category, row_count, model.weights[feature].get(category, 0.0))
-            for feature, row_counts in trainer.encoder.vocabulary.items()
-            for category, row_count in row_counts.items()
-        ),
-    ]
-    schema = schema_of(feature_name=STRING, category=STRING, row_count=BIGINT, weight=DOUBLE)
-    return local_frame(employees.sparkSession, terms, schema).select(
+    require_trainable(*trainer.counts([ALL_ROWS])[0])
+    terms = trainer.fit_terms(F.lit(True))
+    store.publish(*trainer.models(terms, [ALL_ROWS]), name)
+    return terms.select(
         "feature_name", *category_and_minutes(), "row_count", F.exp("weight").alias("odds_ratio")
     )
 
@@ -86,17 +79,20 @@ def compare_groups(employees: DataFrame, by: str) -> DataFrame:
 
     Groups with too few rows or one label are listed without an odds ratio and objective.
     """
-    trainer = Trainer.of(training_table(employees, by), by)
-    groups = trainer.encoder.groups
-    fits = trainer.fit([group for group in groups if is_trainable(group.row_count, group.cases)])
-    results = dict.fromkeys(groups, (None, None))
-    results |= {fit.group: (math.exp(fit.model.hours_weight), fit.objective) for fit in fits}
-    lines = [(group.key, group.row_count, group.cases, *found) for group, found in results.items()]
-    schema = schema_of(
-        **{by: STRING}, row_count=BIGINT, cases=BIGINT, hours_odds_ratio=DOUBLE, objective=DOUBLE
+    table = training_table(employees, by)
+    # The sign in front of every value leaves the empty text to stand for null.
+    signed = F.coalesce(F.concat(F.lit("="), F.col(by).cast("string")), F.lit(""))
+    trainer = Trainer.of(table.with_rows(table.rows.withColumn("_group", signed)), "_group")
+    terms = trainer.fit_terms(is_trainable(F.col("row_count"), F.col("cases")))
+    fits = terms.where(F.col("feature_name") == HOURS.feature).drop("row_count")
+    value = F.when(F.col("group") != "", F.substr("group", F.lit(2)))
+    return trainer.groups.join(fits, "group", "left").select(
+        value.cast(employees.schema[by].dataType).alias(by),
+        "row_count",
+        "cases",
+        F.exp("weight").alias("hours_odds_ratio"),
+        "objective",
     )
-    key = F.col(by).cast(employees.schema[by].dataType)
-    return local_frame(employees.sparkSession, lines, schema).withColumn(by, key)
 
 
 def cross_validate(
@@ -111,9 +107,9 @@ def cross_validate(
     other_folds = F.explode(F.array_remove(F.lit(every_fold), F.col("group")))
     copies = cells.withColumn("group", other_folds).groupBy("group", *INPUT_COLUMNS)
     trainer = Trainer(copies.agg(*sums(LABEL_COUNTS)), table.categorical)
-    require_trainable(trainer.row_count // (folds - 1), trainer.cases // (folds - 1))
-    without = {fit.group.key: fit.model for fit in trainer.fit(trainer.encoder.groups)}
-    models = [without[fold] for fold in every_fold]
+    row_counts, cases = zip(*trainer.counts(every_fold), strict=True)
+    require_trainable(sum(row_counts) // (folds - 1), sum(cases) // (folds - 1))
+    models = trainer.fit(every_fold)
 
     scored_cells = score_by_choice(cells, models, F.col("group").cast("int") - 1)
     auc = roc_auc(merge_counts(scored_cells, [], "probability"), []).first().roc_auc

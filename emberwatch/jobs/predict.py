@@ -63,18 +63,20 @@ def predict_lines_remotely(
 ) -> str | None:
     """Like ``predict_lines`` with a remote scorer. Lines of a failed request get nulls.
 
-    Every call is stored in ``call_log`` first and the answers are read from there, so losing an
-    executor afterwards repeats no call.
+    Requests are sent in waves of bounded size. Each wave is stored in ``call_log`` and the answers
+    are read from there, so losing an executor afterwards repeats none of its calls.
     """
     if lines.isEmpty():
         return None
     records = checkpoint(line_records(lines))
-    sliced, commit = with_slice_no(records, slice_size), new_commit()
-    calls = endpoint.with_responses(build_requests(sliced))
-    call_log.append(calls.withColumn("called_at", time_literal(utc_now())), commit)
+    sliced, commits = with_slice_no(records, slice_size), []
+    for wave in endpoint.waves(build_requests(sliced)):
+        commits.append(new_commit())
+        calls = endpoint.with_responses(wave).withColumn("called_at", time_literal(utc_now()))
+        call_log.append(calls, commits[-1])
 
     request = ["batch_id", "slice_no"]
-    answers = answer_rows(call_log.read_commits(commit), *request)
+    answers = answer_rows(call_log.read_commits(*commits), *request)
     answered = join_answers(sliced, answers, *request)
     unscorable = records.where(~is_scorable())
     every_line = answered.unionByName(unscorable, allowMissingColumns=True)

@@ -9,12 +9,12 @@ from emberwatch.functions.inputs import features_json
 from emberwatch.functions.times import time_literal, utc_now
 from emberwatch.functions.values import finite, zero_or_one
 from emberwatch.operators.json_text import with_json_validity
-from emberwatch.schemas import EMPLOYEE_ID, PREDICTION_ROWS, PREDICTIONS
+from emberwatch.schemas import EMPLOYEE_ID, PREDICTION_LINES, PREDICTIONS
 from emberwatch.session import run_together
 from emberwatch.sources.prediction_files import PredictionFiles
 from emberwatch.sources.table import Table, new_commit
 
-_FILE_LINE = ["file_name", "line_no"]
+_FILE_LINE = ["file_name", "file_part", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ def save_file_rows(
         "probability": finite(F.col("probability")),
     }
     sound = checked.where(is_sound).withColumns(cleaned)
-    keyed = sound.select(_surrogate_key(commit), *PREDICTION_ROWS.names)
-    unsound = checked.where(~is_sound).select(*PREDICTION_ROWS.names)
+    keyed = sound.select(_surrogate_key(commit), *PREDICTION_LINES.names)
+    unsound = checked.where(~is_sound).select(*PREDICTION_LINES.names)
     predictions = predictions.with_default_schema(PREDICTIONS)
     counts = run_together(
         predictions.spark,

@@ -20,6 +20,8 @@ from emberwatch.schemas import EMPLOYEE_ID, SILVER
 from emberwatch.session import checkpoint, run_together
 from emberwatch.sources.table import Table
 
+_CAUGHT_UP = "up-to-row-"
+
 
 @dataclass(frozen=True)
 class SilverLoad:
@@ -40,20 +42,32 @@ def load_silver(bronze: Table, silver: Table, quarantine: Table) -> SilverLoad:
     return insert_new_employees(bronze.read(), silver, quarantine)
 
 
+def catch_up_silver(bronze: Table, silver: Table, quarantine: Table) -> SilverLoad:
+    """Like ``load_silver``, but read only the bronze rows that came after the last such call."""
+    if not bronze.exists():
+        return SilverLoad()
+    raw = bronze.read()
+    if earlier := silver.last_commit(f"{_CAUGHT_UP}*"):
+        raw = raw.where(F.col("row_seq") > int(earlier.removeprefix(_CAUGHT_UP)))
+    (last,) = raw.agg(F.max("row_seq")).first()
+    if last is None:
+        return SilverLoad()
+    return insert_new_employees(raw, silver, quarantine, f"{_CAUGHT_UP}{last:019d}")
+
+
 def insert_new_employees(
     raw: DataFrame, silver: Table, quarantine: Table, commit: str | None = None
 ) -> SilverLoad:
     """Do the work of ``load_silver`` for some bronze rows, such as a batch of a stream."""
     silver = silver.with_default_schema(SILVER)
     rows = _conformed_beside_raw(raw)
-    first = first_per_key(rows.where("accepted"), [EMPLOYEE_ID], ["row_seq"])
     counts = run_together(
-        silver.spark,
-        raw.count,
-        lambda: _quarantine_rejected(rows, raw, quarantine),
-        lambda: silver.insert_absent(first.select(*silver.schema.names), [EMPLOYEE_ID], commit),
+        silver.spark, raw.count, lambda: _quarantine_rejected(rows, raw, quarantine)
     )
-    return SilverLoad(*counts)
+    # Silver is written last, so that its commit says that these rows have been dealt with.
+    first = first_per_key(rows.where("accepted"), [EMPLOYEE_ID], ["row_seq"])
+    written = silver.insert_absent(first.select(*silver.schema.names), [EMPLOYEE_ID], commit)
+    return SilverLoad(*counts, written)
 
 
 def load_silver_strictly(bronze: Table, silver: Table) -> DataFrame:
@@ -128,7 +142,9 @@ def upsert_silver(
 
 
 def _conformed_beside_raw(raw: DataFrame) -> DataFrame:
-    return conform_bronze(raw, F.struct("*").alias("raw"))
+    """Each row conformed once and stored, a rejected one together with its ``raw`` form."""
+    rows = conform_bronze(raw, F.struct("*").alias("raw"))
+    return checkpoint(rows.withColumn("raw", F.when(~F.col("accepted"), F.col("raw"))))
 
 
 def _quarantine_rejected(rows: DataFrame, raw: DataFrame, quarantine: Table) -> int:

@@ -1,6 +1,12 @@
-"""The CSV snapshot of silver, which pins down the data that a model is trained on."""
+"""The CSV snapshot of silver, which pins down the data that a model is trained on.
+
+Its files lie in ``<folder>/current``, where any CSV reader finds each row once. Earlier snapshots
+are kept beside it under names that start with an underscore, which readers pass over.
+"""
 
 import logging
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,41 +17,79 @@ from emberwatch.model.features import SOURCE_COLUMNS
 from emberwatch.operators.conform import convert_values
 from emberwatch.schemas import EMPLOYEE_ID, SILVER
 from emberwatch.session import checkpoint
+from emberwatch.sources.files import Location
 from emberwatch.sources.table import CsvTable, Table
 
+_COMPLETE = "_complete"
+# What Spark reports when a file is at fault, as opposed to the cluster.
+_UNREADABLE = ("FAILED_READ_FILE", "MALFORMED_RECORD_IN_PARSING", "UNABLE_TO_INFER_SCHEMA")
+
 _log = logging.getLogger(__name__)
 
 
-def export_snapshot(silver: Table, folder: str) -> int:
-    """Replace the snapshot by all of silver, and return the rows saved.
+@dataclass(frozen=True)
+class Snapshot:
+    """The folder that holds the CSV files, and how many rows the export saved."""
 
-    If silver is absent or empty, the previous snapshot stays as it is.
-    """
+    path: str
+    saved_rows: int
+
+
+class TrainingSource(NamedTuple):
+    """Employees with the columns that are stored, and the kind of place that they come from."""
+
+    employees: DataFrame
+    name: str
+
+
+def export_snapshot(silver: Table, folder: str) -> Snapshot:
+    """Replace the snapshot by all of silver. If silver is absent or empty, it stays as it is."""
+    current = _current(silver.spark, folder)
     if silver.is_empty():
-        return 0
-    return CsvTable(silver.spark, folder, SILVER).replace(silver.read().to(SILVER))
+        return Snapshot(current.path, 0)
+    with current.staged(superseding=True) as staging:
+        saved_rows = CsvTable.write_plain(silver.read().to(SILVER), staging)
+    current.child(_COMPLETE).write_marker()
+    return Snapshot(current.path, saved_rows)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot under silver's types, equal to the exported rows in every value."""
-    return CsvTable(spark, folder, SILVER).read()
+    return CsvTable(spark, _current(spark, folder).path, SILVER).read()
 
 
-def snapshot_or_silver(folder: str | None, silver: Table) -> DataFrame:
+def snapshot_or_silver(folder: str | None, silver: Table) -> TrainingSource:
     """The employees to train on: those in the snapshot if it is readable, else those in silver.
 
-    The snapshot is taken by its own header, so one made by hand may have fewer columns.
+    The snapshot is taken by its own header, and may be a CSV file or folder made by hand.
     """
-    snapshot = None if folder is None else CsvTable(silver.spark, folder)
-    if snapshot is not None and snapshot.exists():
-        try:
-            return checkpoint(_training_columns(snapshot.read()))
-        except (PySparkException, Py4JJavaError) as failure:
-            _log.warning("using %s, as the snapshot cannot be read: %s", silver.path, failure)
-    return silver.with_default_schema(SILVER).read()
+    employees = None if folder is None else _readable_snapshot(silver.spark, folder)
+    if employees is not None:
+        return TrainingSource(employees, "snapshot")
+    return TrainingSource(silver.with_default_schema(SILVER).read_as_stored(), "silver")
+
+
+def _readable_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
+    current = _current(spark, folder)
+    snapshot = CsvTable(spark, current.path if current.exists() else folder)
+    if not snapshot.exists() or (current.exists() and not current.child(_COMPLETE).exists()):
+        _log.warning("there is no complete snapshot in %s", folder)
+        return None
+    try:
+        texts = snapshot.read()
+        return checkpoint(_training_columns(texts)) if texts.columns else None
+    except (PySparkException, Py4JJavaError) as failure:
+        if not any(condition in str(failure) for condition in _UNREADABLE):
+            raise
+        _log.warning("the snapshot in %s cannot be read: %s", folder, failure)
+        return None
 
 
 def _training_columns(texts: DataFrame) -> DataFrame:
-    names = [EMPLOYEE_ID, *(name for name in SOURCE_COLUMNS if name in texts.columns)]
+    names = [name for name in (EMPLOYEE_ID, *SOURCE_COLUMNS) if name in texts.columns]
     typed = StructType([field for field in SILVER if field.name in texts.columns])
     return convert_values(texts, typed).select(*names)
+
+
+def _current(spark: SparkSession, folder: str) -> Location:
+    return Location(spark, f"{folder}/current")

@@ -1,28 +1,36 @@
-"""The training flow: prepare, split, fit, evaluate on held-out rows, log the run and publish."""
+"""The training flows: prepare, split, fit, evaluate on held-out rows, log the run and publish."""
 
 import logging
-import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.errors import NotTrainableError
+from emberwatch.functions.inputs import MODEL_INPUTS
+from emberwatch.functions.times import microseconds, utc_now
 from emberwatch.jobs.snapshot import snapshot_or_silver
-from emberwatch.model.features import LABEL, require_trainable, training_table
+from emberwatch.model.features import LABEL, LABEL_NAMES, require_trainable, training_table
 from emberwatch.model.fitting import Trainer
 from emberwatch.model.scoring import BurnoutModel, score
 from emberwatch.model.store import MODEL_NAME, ModelStore
 from emberwatch.model.synthetic import synthetic_employees
 from emberwatch.operators.classification import classification_report, decile_table
+from emberwatch.operators.csv_lines import read_by_header
 from emberwatch.operators.frames import local_frame
 from emberwatch.operators.roc import merge_counts, roc_auc, roc_curve
 from emberwatch.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, with_split
 from emberwatch.schemas import EMPLOYEE_ID, TRAINING_RUNS
 from emberwatch.session import checkpoint, run_together
+from emberwatch.sources.bucket import Bucket
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.table import CsvTable, Table
 
+LABEL_HEADER = "BurnoutRisk"
+
+_GROUP = ["group"]
+
 _log = logging.getLogger(__name__)
 
 
@@ -31,12 +39,14 @@ class Study:
     """A model fitted on the train rows, and how it did on the test rows.
 
     ``scores`` has every usable row with its ``split``, ``probability`` and ``prediction``.
+    ``rival_auc`` is what another model, if one was given, reaches on the same test rows.
     """
 
     model: BurnoutModel = field(repr=False)
     train_rows: int
     test_rows: int
     roc_auc: float | None
+    rival_auc: float | None
     scores: DataFrame = field(repr=False)
     classification_report: Table = field(repr=False)
     roc_points: Table = field(repr=False)
@@ -45,10 +55,10 @@ class Study:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A logged run and the version that it published."""
+    """A logged run and the version that it published, if any."""
 
-    run_id: str
-    model_id: int
+    run_id: int
+    model_id: int | None
     study: Study
 
 
@@ -63,27 +73,58 @@ def train_and_publish(
 ) -> TrainingRun:
     """Train on the snapshot or else on silver, and publish the model in the lake.
 
-    The run is logged in ``training_runs`` and its reports lie in ``runs/<run id>``. Data without
-    a label or with too few usable rows fails the run, unless ``allow_synthetic`` asks for random
-    employees instead, which the log then says.
+    The run and its source are logged in ``training_runs``, its test rows are appended to
+    ``holdout_scores`` and its reports lie in ``runs/<run id>``. Data without a label or with too
+    few usable rows fails the run, unless ``allow_synthetic`` asks for random employees instead.
     """
-    spark, run_id, is_synthetic = lake.spark, uuid.uuid4().hex, False
-    folder = lake.path(f"runs/{run_id}")
+    run = _Run(lake, model_name, test_share, seed)
+    employees, source = snapshot_or_silver(snapshot_folder, silver)
     try:
-        study = run_study(snapshot_or_silver(snapshot_folder, silver), folder, test_share, seed)
+        study = run_study(employees, run.folder, test_share, seed)
     except NotTrainableError as failure:
         if not allow_synthetic:
             raise
         _log.warning("training on random employees: %s", failure)
-        study = run_study(synthetic_employees(spark, seed=seed), folder, test_share, seed)
-        is_synthetic = True
+        employees, source = synthetic_employees(lake.spark, seed=seed), "synthetic"
+        study = run_study(employees, run.folder, test_share, seed)
+    return run.finish(study, source)
+
+
+def challenge_current_model(
+    silver: Table,
+    store: ModelStore,
+    model_name: str = MODEL_NAME,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> TrainingRun:
+    """Train a candidate, and publish it only if it ranks the test rows better than the latest.
 
-    model = ModelStore(lake).publish(study.model, model_name)
-    version = (model_name, model.model_id, model.created_at)
-    outcome = (study.train_rows, study.test_rows, study.roc_auc)
-    entry = (run_id, *version, test_share, seed, is_synthetic, *outcome)
-    lake.table("training_runs").append(local_frame(spark, [entry], TRAINING_RUNS))
-    return TrainingRun(run_id, model.model_id, replace(study, model=model))
+    Either way the run is recorded in the store's lake as ``train_and_publish`` records it, with
+    both AUCs and the decision.
+    """
+    current, run = store.latest(model_name), _Run(store.lake, model_name, test_share, seed)
+    study = run_study(silver.read_as_stored(), run.folder, test_share, seed, rival=current)
+    return run.finish(study, "silver", publish=study.roc_auc > study.rival_auc)
+
+
+def train_on_surveys(
+    bucket: Bucket,
+    lake: Lake,
+    label_header: str = LABEL_HEADER,
+    model_name: str = MODEL_NAME,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> TrainingRun:
+    """Like ``train_and_publish``, straight from the well-formed lines of all survey files.
+
+    A line is known by its ``object_id`` and ``line_no``. Employee ids play no role, so anonymous
+    and repeated answers count too.
+    """
+    run, line = _Run(lake, model_name, test_share, seed), ["object_id", "line_no"]
+    columns = {each.feature: each.feature for each in MODEL_INPUTS} | {label_header: LABEL_NAMES[0]}
+    lines = read_by_header(*bucket.csv_objects(), columns).where("well_formed")
+    answers = checkpoint(lines.select(*line, *columns.values()))
+    return run.finish(run_study(answers, run.folder, test_share, seed, line), "surveys")
 
 
 def run_study(
@@ -91,37 +132,82 @@ def run_study(
     folder: str,
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    keys: Sequence[str] = (),
+    rival: BurnoutModel | None = None,
 ) -> Study:
-    """Hold out a stratified share, fit on the rest, and write the held-out rows' reports as CSV."""
-    table = training_table(employees)
-    rows = with_split(table.rows, EMPLOYEE_ID, LABEL, test_share, seed)
+    """Hold out a stratified share, fit on the rest, and write the held-out rows' reports as CSV.
+
+    Rows are drawn by their ``keys``, or else by their employee id, or else by their position.
+    """
+    table = training_table(employees, *keys)
+    if keys or EMPLOYEE_ID in employees.columns:
+        keyed = table.rows.withColumn("_key", F.xxhash64(*keys) if keys else F.col(EMPLOYEE_ID))
+    else:
+        keyed = checkpoint(table.rows.withColumn("_key", F.monotonically_increasing_id()))
+    rows = with_split(keyed, "_key", LABEL, test_share, seed).drop("_key")
     trainer = Trainer.of(table.with_rows(rows), "split")
-    require_trainable(trainer.row_count, trainer.cases)
-    fits = trainer.fit([group for group in trainer.encoder.groups if group.key == "train"])
-    if not fits:
+    (train_rows, train_cases), (test_rows, test_cases) = trainer.counts(["train", "test"])
+    require_trainable(train_rows + test_rows, train_cases + test_cases)
+    if rival and not (0 < train_cases < train_rows and 0 < test_cases < test_rows):
+        raise NotTrainableError("a comparison needs both labels among the train and the test rows")
+    if not train_rows:
         raise ValueError(f"a test share of {test_share} leaves no rows to train on")
-    train, model, _ = fits[0]
+    (model,) = trainer.fit(["train"])
 
-    test = score(trainer.cells.where(F.col("group") == "test"), model)
-    auc, reports = _evaluate(test, folder)
-    test_rows = trainer.row_count - train.row_count
+    test = trainer.cells.where(F.col("group") == "test")
+    auc, reports = _evaluate(score(test, model), folder)
+    rival_auc = rival and _auc(merge_counts(score(test, rival), _GROUP, "probability"))
     _log.info("ROC AUC of %d held-out rows: %s", test_rows, auc)
-    return Study(model, train.row_count, test_rows, auc, score(rows, model), *reports)
+    return Study(model, train_rows, test_rows, auc, rival_auc, score(rows, model), *reports)
+
+
+class _Run:
+    """A run's settings and its id: the time in microseconds, or more than any id in the lake."""
+
+    def __init__(self, lake: Lake, model_name: str, test_share: float, seed: int) -> None:
+        self._lake, self._model_name, self._split = lake, model_name, (test_share, seed)
+        self._holdout = lake.table("holdout_scores")
+        now = microseconds(utc_now())
+        (later,) = self._holdout.read().where(F.col("run_id") >= now).agg(F.max("run_id")).first()
+        self._id = now if later is None else later + 1
+        self.folder = lake.path(f"runs/{self._id}")
+
+    def finish(self, study: Study, source: str, publish: bool = True) -> TrainingRun:
+        """Keep the test rows, publish the model if wanted, and log the run."""
+        held_out = study.scores.where(F.col("split") == "test").select(
+            F.lit(self._id).alias("run_id"),
+            EMPLOYEE_ID,
+            F.col(LABEL).alias("true_burnout"),
+            F.col("probability").alias("probability_score"),
+        )
+        self._holdout.append(held_out)
+        model = study.model
+        if publish:
+            model = ModelStore(self._lake).publish(model, self._model_name)
+        version = (self._model_name, model.model_id, model.created_at)
+        outcome = (study.train_rows, study.test_rows, study.roc_auc, study.rival_auc, publish)
+        entry = (self._id, *version, *self._split, source, *outcome)
+        log = self._lake.table("training_runs")
+        log.append(local_frame(log.spark, [entry], TRAINING_RUNS))
+        return TrainingRun(self._id, model.model_id, replace(study, model=model))
 
 
 def _evaluate(scored_cells: DataFrame, folder: str) -> tuple[float | None, list[Table]]:
     """The ROC AUC of one group's cells, and its classification report, ROC points and deciles."""
-    group = ["group"]
-    counts = checkpoint(merge_counts(scored_cells, group, "probability"))
+    counts = checkpoint(merge_counts(scored_cells, _GROUP, "probability"))
 
     def written(name: str, report: DataFrame) -> Table:
-        return CsvTable.of(report.drop(*group), f"{folder}/{name}")
+        return CsvTable.of(report.drop(*_GROUP), f"{folder}/{name}")
 
     auc, *reports = run_together(
         counts.sparkSession,
-        lambda: roc_auc(counts, group).first().roc_auc,
-        lambda: written("classification_report", classification_report(counts, group)),
-        lambda: written("roc_points", roc_curve(counts, group)),
-        lambda: written("deciles", decile_table(counts, group).orderBy("decile")),
+        lambda: _auc(counts),
+        lambda: written("classification_report", classification_report(counts, _GROUP)),
+        lambda: written("roc_points", roc_curve(counts, _GROUP)),
+        lambda: written("deciles", decile_table(counts, _GROUP).orderBy("decile")),
     )
     return auc, reports
+
+
+def _auc(counts: DataFrame) -> float | None:
+    return roc_auc(counts, _GROUP).first().roc_auc

@@ -1,124 +1,64 @@
 """The model's preprocessing: hours are standardised, and each category gets an indicator."""
 
-import math
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.errors import NotTrainableError
 from emberwatch.functions.inputs import COMMUTE, categories
 from emberwatch.functions.values import parse_number
+from emberwatch.model.categories import CategoryValues, gather_values, with_values
 from emberwatch.model.features import TrainingTable
+from emberwatch.model.fitting import Trainer
 from emberwatch.operators.columns import Scale, standardize
-from emberwatch.operators.frames import collect_bounded, named
-from emberwatch.operators.joins import with_mapped
-from emberwatch.schemas import INT
-
-# A model is held in one process, as in any Spark ML fit, so its size has a bound.
-MAX_TERMS = 1_000_000
-
-
-class Group(NamedTuple):
-    """Rows that get a model of their own: their key as text, their counts and their scale."""
-
-    key: str | None
-    row_count: int
-    cases: int
-    hours: Scale
+from emberwatch.operators.frames import named, stack
+from emberwatch.operators.running import with_position
+from emberwatch.session import checkpoint
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The layout of the feature vector: slot 0 is the hours, then come each feature's categories.
-
-    ``vocabulary`` gives the number of rows in each category, in slot order. It is shared by all
-    groups, since a term that a group never sees gets the weight 0 there.
-    """
-
-    vocabulary: Mapping[str, Mapping[str, int]]
-    groups: Sequence[Group]
-
-    @property
-    def width(self) -> int:
-        """The number of slots."""
-        return 1 + sum(map(len, self.vocabulary.values()))
-
-    @property
-    def slots(self) -> dict[str, dict[str, int]]:
-        """The slot of each category of each feature."""
-        free = count(1)
-        return {name: {each: next(free) for each in seen} for name, seen in self.vocabulary.items()}
+    """The layout of the feature vector: slot 0 is the hours, then each feature's categories."""
 
-    @property
-    def slot_columns(self) -> list[str]:
-        """The columns that ``with_slots`` adds."""
-        return [f"{feature}_slot" for feature in self.vocabulary]
-
-    def with_slots(self, records: DataFrame) -> DataFrame:
-        """Add the slot of each feature's category; null for a null or unseen category."""
-        texts = categories()
-        for column, (feature, slots) in zip(self.slot_columns, self.slots.items(), strict=True):
-            records = with_mapped(records, column, texts[feature], slots, INT)
-        return records
+    hours: Scale
+    slots: CategoryValues
+    width: int
 
     def encode(self, records: DataFrame) -> DataFrame:
-        """Add the sparse feature vector: ``width``, ``hours_scaled`` and ``hot_slots``."""
-        if len(self.groups) != 1:
-            raise NotTrainableError("the encoder must be fitted on exactly one group of rows")
-        hot_slots = F.array_compact(F.array(*self.slot_columns)).cast("array<int>")
+        """Add the sparse feature vector: ``width``, ``hours_scaled`` and ``hot_slots``.
+
+        A null or unseen category has no slot.
+        """
+        slotted, slots = with_values(records, [self.slots], F.lit(0))
         vector = {
             "width": F.lit(self.width),
             "hours_scaled": F.col("work_hours"),
-            "hot_slots": hot_slots,
+            "hot_slots": F.array_compact(F.array(*slots.values())).cast("array<int>"),
         }
-        encoded = self.with_slots(records).select(*records.columns, *named(vector))
-        return standardize(encoded, {"hours_scaled": self.groups[0].hours})
+        encoded = slotted.select(*records.columns, *named(vector))
+        return standardize(encoded, {"hours_scaled": self.hours})
 
 
-def fit_encoder(cells: DataFrame, features: Sequence[str]) -> Encoder:
-    """Learn each group's scale and these features' categories from a training table's cells.
+def encoder_of(table: TrainingTable) -> Encoder:
+    """The preprocessing fitted on all rows of the table.
 
     Commutes in minutes take their slots in ascending order, all other text in code point order.
     """
-    texts = {feature: text for feature, text in categories().items() if feature in features}
-    people, keys = F.col("positives") + F.col("negatives"), ["group", *texts]
-    summary = (
-        cells.select("group", *named(texts), "work_hours", "positives", people.alias("people"))
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(F.sum("people").alias("people"), F.sum("positives").alias("cases"), *_hours_scale())
+    trainer = Trainer.of(table)
+    if (group := trainer.groups.first()) is None:
+        raise NotTrainableError("there are no usable rows to fit the encoder on")
+    hours = Scale(group.mean, group.deviation)
+    if not table.categorical:
+        return Encoder(hours, {}, 1)
+    texts = categories()
+    each_feature = stack(
+        {"feature_no": F.lit(no), "feature_name": F.lit(name), "category": texts[name]}
+        for no, name in enumerate(table.categorical)
     )
-    minutes = parse_number(F.col(COMMUTE.feature)) if COMMUTE.feature in texts else F.lit(None)
-    ranked = summary.withColumn("minutes", F.coalesce(minutes, F.lit(math.inf)))
-    lines = collect_bounded(ranked, MAX_TERMS, "categories and groups")
-
-    vocabulary = {}
-    for feature in texts:
-        seen = (line for line in lines if line[feature] is not None)
-        in_order = sorted((line.minutes, line[feature], line.people) for line in seen)
-        vocabulary[feature] = {category: row_count for _, category, row_count in in_order}
-    groups = [
-        Group(line.group, line.people, line.cases, Scale(line.mean, line.deviation))
-        for line in lines
-        if all(line[feature] is None for feature in texts)
-    ]
-    return Encoder(vocabulary, groups)
-
-
-def encoder_of(table: TrainingTable) -> Encoder:
-    """The preprocessing fitted on all rows of the table."""
-    return fit_encoder(table.cells(), table.categorical)
-
-
-def _hours_scale() -> list[Column]:
-    hours, people = F.col("work_hours").cast("double"), F.col("people")
-    mean = F.sum(hours * people) / F.sum(people)
-    variance = F.sum(hours * hours * people) / F.sum(people) - mean * mean
-    varies = (F.min(hours) < F.max(hours)) & (variance > 0)
-    return [
-        F.when(varies, mean).otherwise(F.min(hours)).alias("mean"),
-        F.when(varies, F.sqrt(variance)).otherwise(1.0).alias("deviation"),
-    ]
+    minutes = F.when(F.col("feature_name") == COMMUTE.feature, parse_number(F.col("category")))
+    seen = trainer.cells.select(each_feature).distinct()
+    seen = seen.withColumn("minutes", F.coalesce(minutes, F.lit(float("inf"))))
+    placed = checkpoint(with_position(seen, [], ["feature_no", "minutes", "category"]))
+    slots = placed.withColumns({"owner": F.lit(""), "value": F.col("position") + 1})
+    return Encoder(hours, *gather_values(slots, [""]), placed.count() + 1)

@@ -24,12 +24,14 @@ from emberwatch.functions.values import any_of, convert, zero_or_one
 from emberwatch.operators.frames import collect_bounded
 from emberwatch.operators.records import input_fields, table_records
 from emberwatch.operators.roc import label_counts
-from emberwatch.schemas import BURNOUT_RISK, DOUBLE
+from emberwatch.schemas import BURNOUT_RISK, DOUBLE, EMPLOYEE_ID
 
 LABEL = "burnout"
 LABEL_NAMES = ("Burnout", BURNOUT_RISK)
 SOURCE_COLUMNS = (*(name for model_input in MODEL_INPUTS for name in model_input), *LABEL_NAMES)
 MIN_TRAINING_ROWS = 10
+# The group of the cells of a table that is not divided.
+ALL_ROWS = ""
 
 _SLEEP_BANDS = 3
 _COLUMNS_OF = {
@@ -60,9 +62,9 @@ class TrainingTable:
     def cells(self, by: str | None = None) -> DataFrame:
         """Rows with equal inputs counted together, into ``positives`` and ``negatives``.
 
-        The text of the column ``by`` is kept as ``group``. Without one, all rows form one group.
+        The text of the column ``by``, which must have no nulls, is kept as ``group``.
         """
-        group = F.lit("") if by is None else F.col(by).cast("string")
+        group = F.lit(ALL_ROWS) if by is None else F.col(by).cast("string")
         labelled = self.rows.withColumnRenamed(LABEL, "label")
         return labelled.groupBy(group.alias("group"), *INPUT_COLUMNS).agg(*label_counts())
 
@@ -93,12 +95,14 @@ def training_table(employees: DataFrame, *carried: str) -> TrainingTable:
     """Fill and band sleep, recode support, and drop the employees who still have a gap.
 
     Columns may have their silver names or their feature names. Missing sleep takes the median of
-    all the employees, also of those who are dropped.
+    all the employees, also of those who are dropped. Without an id column, ids are null.
     """
     label, fields = label_of(employees), input_fields(employees)
     if not fields:
         raise NotTrainableError("the data has none of the model's inputs")
     records = table_records(employees)
+    if EMPLOYEE_ID not in employees.columns:
+        records = records.withColumn(EMPLOYEE_ID, F.lit(None).cast("bigint"))
     if sleep := fields.get(SLEEP):
         usual = _median_band(employees, convert(F.col(sleep.name), sleep.dataType, DOUBLE))
         records = records.withColumn("sleep_band", F.coalesce("sleep_band", usual))
@@ -110,9 +114,9 @@ def training_table(employees: DataFrame, *carried: str) -> TrainingTable:
     return TrainingTable(usable.select(*RECORD_COLUMNS, label.alias(LABEL), *carried), [*fields])
 
 
-def is_trainable(row_count: int, cases: int) -> bool:
+def is_trainable(row_count: int | Column, cases: int | Column) -> bool | Column:
     """Whether there are enough rows for a fit, and both labels among them."""
-    return row_count >= MIN_TRAINING_ROWS and 0 < cases < row_count
+    return (row_count >= MIN_TRAINING_ROWS) & (cases > 0) & (cases < row_count)
 
 
 def require_trainable(row_count: int, cases: int) -> None:

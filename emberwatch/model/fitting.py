@@ -1,90 +1,106 @@
 """Fitting the burnout model, to all rows of a training table or to each group of them at once."""
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.errors import TooLargeError
+from emberwatch.functions.inputs import HOURS, categories
 from emberwatch.functions.values import array_literal
-from emberwatch.model.encoder import MAX_TERMS, Encoder, Group, fit_encoder
-from emberwatch.model.features import TrainingTable, require_trainable
+from emberwatch.model.categories import gather_values
+from emberwatch.model.features import ALL_ROWS, TrainingTable, require_trainable
 from emberwatch.model.scoring import BurnoutModel
-from emberwatch.operators.joins import with_mapped
+from emberwatch.operators.frames import named
+from emberwatch.operators.joins import lookup
 from emberwatch.operators.logistic import fit_indicators
 from emberwatch.operators.roc import LABEL_COUNTS
-from emberwatch.schemas import INT
 from emberwatch.session import checkpoint
 
-MAX_COMBINATIONS = 5_000_000
-
-
-class Fit(NamedTuple):
-    """The optimum for one group of rows, and the penalised loss that it reaches."""
-
-    group: Group
-    model: BurnoutModel
-    objective: float
+INTERCEPT = "intercept"
 
 
 class Trainer:
-    """The stored cells of a training table with their encoder, from which models are fitted.
+    """The stored cells of a training table, from which one model is fitted per group.
 
-    The source is read once. Each further pass reads only the cells, which stay spread over the
-    cluster, so a group may hold any share of the rows.
+    The source is read once. ``groups`` has each ``group`` with its ``row_count`` and ``cases`` and
+    the ``mean`` and ``deviation`` of its hours. Cells, groups and weights all stay on the cluster,
+    so there may be any number of groups and of categories, and a group may hold any share of rows.
     """
 
     def __init__(self, cells: DataFrame, features: Sequence[str]) -> None:
         self.cells = checkpoint(cells)
-        self.encoder: Encoder = fit_encoder(self.cells, features)
-        self.row_count = sum(group.row_count for group in self.encoder.groups)
-        self.cases = sum(group.cases for group in self.encoder.groups)
+        self.groups = checkpoint(_group_summaries(self.cells))
+        self._features = features
 
     @classmethod
     def of(cls, table: TrainingTable, by: str | None = None) -> "Trainer":
         """A trainer with one group for each value of the column, or else with a single group."""
         return cls(table.cells(by), table.categorical)
 
+    def counts(self, keys: Sequence[str]) -> list[tuple[int, int]]:
+        """The rows and the cases of each of these groups."""
+        wanted = self.groups.where(F.col("group").isin(*keys)).collect()
+        found = {row.group: (row.row_count, row.cases) for row in wanted}
+        return [found.get(key, (0, 0)) for key in keys]
+
     def fit_all(self) -> BurnoutModel:
         """The model of a trainer's only group, which must be fit to train on."""
-        require_trainable(self.row_count, self.cases)
-        (fit,) = self.fit(self.encoder.groups)
-        return fit.model
-
-    def fit(self, groups: Sequence[Group]) -> list[Fit]:
-        """A separate fit for each of these groups, all in the same passes."""
-        if not groups:
-            return []
-        self._check_size(groups)
-        encoded, slots = checkpoint(self._encoded(groups)), self.encoder.slot_columns
-        optimum = fit_indicators(encoded, ["hours"], slots, len(groups), self.encoder.width)
-        results = zip(groups, optimum.weights.tolist(), optimum.objectives.tolist(), strict=True)
-        return [Fit(group, self._model(group, weights), loss) for group, weights, loss in results]
-
-    def _encoded(self, groups: Sequence[Group]) -> DataFrame:
-        numbers = {group.key: no for no, group in enumerate(groups)}
-        key, null_number = F.col("group"), F.lit(numbers.pop(None, None))
-        model_no = F.when(key.isNull(), null_number).otherwise(F.col("model_no"))
-        numbered = with_mapped(self.cells, "model_no", key, numbers, INT)
-        wanted = numbered.withColumn("model_no", model_no).dropna(subset="model_no")
-        scale = F.get(array_literal((group.hours for group in groups), "array<double>"), "model_no")
-        hours = ((F.col("work_hours") - scale[0]) / scale[1]).alias("hours")
-        slotted = self.encoder.with_slots(wanted)
-        return slotted.select("model_no", hours, *self.encoder.slot_columns, *LABEL_COUNTS)
-
-    def _model(self, group: Group, weights: Sequence[float]) -> BurnoutModel:
-        """A category that the group has not seen keeps the weight 0, and is left out."""
-        known = {
-            feature: {category: weights[slot] for category, slot in slots.items() if weights[slot]}
-            for feature, slots in self.encoder.slots.items()
-        }
-        return BurnoutModel(weights[-1], *group.hours, weights[0], known)
-
-    def _check_size(self, groups: Sequence[Group]) -> None:
-        """Bound, before the first pass, the weights that go out and the sums that come back."""
-        sizes = [len(categories) for categories in self.encoder.vocabulary.values()]
-        combinations = sum(min(math.prod(sizes), group.row_count) for group in groups)
-        if len(groups) * self.encoder.width > MAX_TERMS or combinations > MAX_COMBINATIONS:
-            raise TooLargeError(f"{len(groups):,} models of {sizes} categories are too large")
+        require_trainable(*self.counts([ALL_ROWS])[0])
+        return self.fit([ALL_ROWS])[0]
+
+    def fit(self, keys: Sequence[str]) -> list[BurnoutModel]:
+        """A separate model for each of these groups."""
+        return self.models(self.fit_terms(F.col("group").isin(*keys)), keys)
+
+    def fit_terms(self, is_wanted: Column) -> DataFrame:
+        """Fit the ``groups`` that meet the condition, each on its own categories.
+
+        One row per ``group`` and term: ``feature_name``, ``category``, ``row_count``, ``weight``,
+        and the ``objective`` that the group's fit reaches.
+        """
+        texts = categories()
+        cells = lookup(self.cells, self.groups.where(is_wanted), ["group"]).select(
+            "group",
+            "group_cells",
+            ((F.col("work_hours") - F.col("mean")) / F.col("deviation")).alias("value"),
+            *named({feature: texts[feature] for feature in self._features}),
+            *LABEL_COUNTS,
+        )
+        names = array_literal([INTERCEPT, HOURS.feature, *self._features], "string")
+        terms = fit_indicators(cells, self._features)
+        return terms.withColumn("feature_name", F.get(names, "feature_no")).drop("feature_no")
+
+    def models(self, terms: DataFrame, keys: Sequence[str]) -> list[BurnoutModel]:
+        """The models of some of the groups in the result of ``fit_terms``."""
+        is_wanted, is_category = F.col("group").isin(*keys), F.col("category").isNotNull()
+        scales = {r.group: (r.mean, r.deviation) for r in self.groups.where(is_wanted).collect()}
+        plain = terms.where(is_wanted & ~is_category).collect()
+        weight = {(term.group, term.feature_name): term.weight for term in plain}
+        renamed = {"group": "owner", "weight": "value"}
+        owned = terms.where(is_wanted & is_category).withColumnsRenamed(renamed)
+        weights = gather_values(owned, keys)
+        return [
+            BurnoutModel(weight[key, INTERCEPT], *scales[key], weight[key, HOURS.feature], own)
+            for key, own in zip(keys, weights, strict=True)
+        ]
+
+
+def _group_summaries(cells: DataFrame) -> DataFrame:
+    """Squares are summed about the mean, so that hours far from zero lose no precision."""
+    hours, people = F.col("work_hours").cast("double"), F.col("positives") + F.col("negatives")
+    span = F.max(hours) - F.min(hours)
+    mean = F.when(span > 0, F.sum(hours * people) / F.sum(people)).otherwise(F.min(hours))
+    centres = checkpoint(cells.groupBy("group").agg(mean.alias("mean"), span.alias("span")))
+    apart = F.try_divide(hours - F.col("mean"), "span")
+    deviation = F.col("span") * F.sqrt(F.sum(apart * apart * people) / F.sum(people))
+    return (
+        lookup(cells, centres, ["group"])
+        .groupBy("group", "mean", "span")
+        .agg(
+            F.count("*").alias("group_cells"),
+            F.sum(people).alias("row_count"),
+            F.sum("positives").alias("cases"),
+            F.coalesce(deviation, F.lit(1.0)).alias("deviation"),
+        )
+        .drop("span")
+    )

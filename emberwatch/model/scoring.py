@@ -1,19 +1,17 @@
-"""The burnout model, and scoring with it as a column expression that needs no shuffle."""
+"""The burnout model, and scoring with it as a column expression."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from emberwatch.functions.inputs import categories, is_scorable
-from emberwatch.functions.times import time_literal
-from emberwatch.functions.values import array_literal, sigmoid
+from emberwatch.functions.inputs import HOURS, is_scorable
+from emberwatch.functions.times import in_microseconds, microseconds
+from emberwatch.functions.values import array_literal, count_up_to, sigmoid
+from emberwatch.model.categories import CategoryValues, with_values
 from emberwatch.operators.classification import decision
-from emberwatch.operators.joins import with_mapped
-from emberwatch.schemas import DOUBLE
 
 
 @dataclass(frozen=True)
@@ -29,7 +27,7 @@ class BurnoutModel:
     hours_mean: float
     hours_scale: float
     hours_weight: float
-    weights: Mapping[str, Mapping[str, float]]
+    weights: CategoryValues
     model_id: int | None = None
     created_at: datetime | None = None
 
@@ -41,40 +39,34 @@ def score(records: DataFrame, model: BurnoutModel) -> DataFrame:
 
 def score_as_of(records: DataFrame, versions: Sequence[BurnoutModel], moment: Column) -> DataFrame:
     """Score each record with the last of the versions, oldest first, created by its moment."""
-
-    def last_created(low: int, high: int) -> Column:
-        """A binary search over the creation times, spelled out as an expression."""
-        if low == high:
-            return F.lit(low - 1)
-        middle = (low + high) // 2
-        is_created = time_literal(versions[middle].created_at) <= moment
-        earlier, later = last_created(low, middle), last_created(middle + 1, high)
-        return F.when(is_created, later).otherwise(earlier)
-
-    return score_by_choice(records, versions, last_created(0, len(versions)))
+    created = [microseconds(version.created_at) for version in versions]
+    timed = records.withColumn("_moment", in_microseconds(moment))
+    index = count_up_to(created, F.col("_moment")) - 1
+    return score_by_choice(timed, versions, index).drop("_moment")
 
 
 def score_by_choice(records: DataFrame, models: Sequence[BurnoutModel], index: Column) -> DataFrame:
     """Score each record with the model at its ``index``; with nulls if there is none there."""
-
-    def chosen(values: Sequence, element_type: str = "double") -> Column:
-        return F.get(array_literal(values, element_type), "_model")
-
-    centred_hours = F.col("work_hours") - chosen([model.hours_mean for model in models])
-    hours_scale = chosen([model.hours_scale or 1.0 for model in models])
-    log_odds = chosen([model.intercept for model in models])
-    log_odds += chosen([model.hours_weight for model in models]) * centred_hours / hours_scale
-
-    weighted = records.withColumn("_model", index)
-    for feature, category in categories().items():
-        own = [model.weights.get(feature, {}) for model in models]
-        known = dict.fromkeys(each for weights in own for each in weights)
-        per_model = {each: [weights.get(each, 0.0) for weights in own] for each in known}
-        weighted = with_mapped(weighted, f"_{feature}", category, per_model, ArrayType(DOUBLE))
-        log_odds += F.coalesce(F.get(f"_{feature}", "_model"), F.lit(0.0))
-
+    weighted, terms = with_terms(records, models, index)
+    log_odds = sum(terms.values(), _chosen([model.intercept for model in models]))
     return weighted.select(
         *records.columns,
-        chosen([model.model_id for model in models], "bigint").alias("model_id"),
+        _chosen([model.model_id for model in models], "bigint").alias("model_id"),
         F.when(is_scorable(), sigmoid(log_odds)).alias("probability"),
     ).withColumn("prediction", decision(F.col("probability")))
+
+
+def with_terms(
+    records: DataFrame, models: Sequence[BurnoutModel], index: Column
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The records with further columns, and by feature what each input adds to the log odds."""
+    weighted, weights = with_values(records, [model.weights for model in models], index)
+    centred_hours = F.col("work_hours") - _chosen([model.hours_mean for model in models])
+    hours_scale = _chosen([model.hours_scale or 1.0 for model in models])
+    hours = _chosen([model.hours_weight for model in models]) * centred_hours / hours_scale
+    known = {feature: F.coalesce(weight, F.lit(0.0)) for feature, weight in weights.items()}
+    return weighted, {HOURS.feature: hours, **known}
+
+
+def _chosen(values: Sequence, element_type: str = "double") -> Column:
+    return F.get(array_literal(values, element_type), "_choice")

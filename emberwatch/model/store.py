@@ -1,22 +1,20 @@
 """Published models, kept in a lake's tables ``model_versions`` and ``model_weights``."""
 
-from collections import defaultdict
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError
 from emberwatch.functions.inputs import category_and_minutes, commute_category
-from emberwatch.functions.times import utc_now
-from emberwatch.model.encoder import MAX_TERMS
+from emberwatch.functions.times import microseconds, utc_now
+from emberwatch.functions.values import array_literal
+from emberwatch.model.categories import gather_values, value_rows
 from emberwatch.model.scoring import BurnoutModel
-from emberwatch.operators.frames import collect_bounded, local_frame
+from emberwatch.operators.frames import local_frame
 from emberwatch.sources.lake import Lake
 
 MODEL_NAME = "burnout_model"
-MAX_VERSIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,7 @@ class ModelStore:
 
     def versions(self, name: str = MODEL_NAME) -> list[BurnoutModel]:
         """All versions, oldest first."""
-        entries = collect_bounded(self._entries(name), MAX_VERSIONS, f"versions of {name}")
+        entries = self._entries(name).collect()
         entries.sort(key=lambda entry: (entry.created_at, entry.model_id))
         return self._load(entries) if entries else self._next_store(name).versions(name)
 
@@ -44,7 +42,13 @@ class ModelStore:
         """Whether this store itself has a version of the name."""
         return not self._entries(name).isEmpty()
 
-    def publish(self, model: BurnoutModel, name: str = MODEL_NAME) -> BurnoutModel:
+    def has_published(self, commit: str) -> bool:
+        """Whether a ``publish`` under this commit name has completed."""
+        return self.lake.table("model_versions").has_commit(commit)
+
+    def publish(
+        self, model: BurnoutModel, name: str = MODEL_NAME, commit: str | None = None
+    ) -> BurnoutModel:
         """Store the model as a version of the name, and return it with its id and time.
 
         A new model is stamped with the present time, in microseconds for its id. One taken from
@@ -52,18 +56,19 @@ class ModelStore:
         """
         if model.model_id is None:
             now = utc_now()
-            model_id = (now - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-            model = replace(model, model_id=model_id, created_at=now)
-        weights = [
-            (model.model_id, feature, category, weight)
-            for feature, categories in model.weights.items()
-            for category, weight in categories.items()
-        ]
+            model = replace(model, model_id=microseconds(now), created_at=now)
+        spark, own_commit = self.lake.spark, f"model-{model.model_id}"
+        weights = value_rows(spark, [model.weights]).select(
+            F.lit(model.model_id).alias("model_id"),
+            "feature_name",
+            "category",
+            F.col("value").alias("weight"),
+        )
+        self.lake.table("model_weights").append(weights, own_commit)
         hours = (model.hours_mean, model.hours_scale, model.hours_weight)
         version = (model.model_id, name, model.created_at, model.intercept, *hours)
-        for table_name, rows in {"model_weights": weights, "model_versions": [version]}.items():
-            table = self.lake.table(table_name)
-            table.append(local_frame(table.spark, rows, table.schema), f"model-{model.model_id}")
+        versions = self.lake.table("model_versions")
+        versions.append(local_frame(spark, [version], versions.schema), commit or own_commit)
         return model
 
     def _entries(self, name: str) -> DataFrame:
@@ -76,24 +81,25 @@ class ModelStore:
 
     def _load(self, entries: list[Row]) -> list[BurnoutModel]:
         stored = self.lake.table("model_weights").read()
-        wanted = stored.where(F.col("model_id").isin([entry.model_id for entry in entries]))
-        keys = ["model_id", "feature_name"]
-        spelled_alike = wanted.select(*keys, *category_and_minutes(), "weight").select(
-            *keys, commute_category(F.col("commute_minutes"), F.col("category")), "weight"
+        ids = [entry.model_id for entry in entries]
+        wanted = stored.where(F.array_contains(array_literal(ids, "bigint"), F.col("model_id")))
+        owner = F.col("model_id").cast("string").alias("owner")
+        category = commute_category(F.col("commute_minutes"), F.col("category")).alias("category")
+        spelled_alike = (
+            wanted.select(owner, "feature_name", *category_and_minutes(), "weight")
+            .groupBy("owner", "feature_name", category)
+            .agg(F.sum("weight").alias("value"))
         )
-        terms, weights = collect_bounded(spelled_alike, MAX_TERMS, "weights"), defaultdict(dict)
-        for model_id, feature, category, weight in terms:
-            own = weights[model_id].setdefault(feature, {})
-            own[category] = own.get(category, 0.0) + weight
+        weights = gather_values(spelled_alike, [str(model_id) for model_id in ids])
         return [
             BurnoutModel(
                 entry.intercept,
                 entry.hours_mean,
                 entry.hours_scale,
                 entry.hours_weight,
-                weights[entry.model_id],
+                own,
                 entry.model_id,
                 entry.created_at,
             )
-            for entry in entries
+            for entry, own in zip(entries, weights, strict=True)
         ]

@@ -39,11 +39,17 @@ def read_by_header(
     layouts = objects.withColumn("_header", header_names(F.col("header_line"))).select(
         "object_id", *carried, F.array_size(header).alias("_width"), indexes.alias("_at")
     )
-    split = with_fields(lookup(lines, layouts, ["object_id"]), F.col("_width"))
-    in_order = F.transform("_at", lambda index: field_text(F.get("fields", index)))
-    picked = split.withColumn("_texts", F.when(F.col("well_formed"), in_order))
-    texts = [F.col("_texts")[no].alias(name) for no, name in enumerate(columns.values())]
-    return picked.select(*lines.columns, *carried, "well_formed", *texts)
+    laid_out = lookup(lines, layouts, ["object_id"])
+    return _with_texts(laid_out, [*lines.columns, *carried], columns)
+
+
+def read_under(
+    header: Sequence[str | None], lines: DataFrame, columns: Mapping[str, str]
+) -> DataFrame:
+    """Like ``read_by_header``, for the lines of one object with these header names."""
+    indexes = [header.index(name) if name in header else -1 for name in columns]
+    layout = {"_width": F.lit(len(header)), "_at": array_literal(indexes, "int")}
+    return _with_texts(lines.withColumns(layout), lines.columns, columns)
 
 
 def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -68,6 +74,15 @@ def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> Dat
     return columns.withColumn("column_type", narrowest).drop("_kinds")
 
 
+def _with_texts(lines: DataFrame, kept: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Split lines that have their header's ``_width`` and the place of each column in ``_at``."""
+    in_order = F.transform("_at", lambda index: field_text(F.get("fields", index)))
+    split = with_fields(lines, F.col("_width"))
+    picked = split.withColumn("_texts", F.when(F.col("well_formed"), in_order))
+    texts = [F.col("_texts")[no].alias(name) for no, name in enumerate(columns.values())]
+    return picked.select(*kept, "well_formed", *texts)
+
+
 def _kind_of(raw: Column) -> Column:
     """Plain comparisons go first, so that most fields meet one regular expression at most."""
     is_truth = F.octet_length(raw).between(4, 5) & parse_boolean(raw).isNotNull()

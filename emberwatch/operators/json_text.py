@@ -1,16 +1,19 @@
-"""Strict JSON reading on top of ``from_json``, which by itself is lenient in two ways.
-
-It ignores whatever follows the first value. So the text is parsed as the first element of a list
-that ends with a marker no sender can know: the text is one value exactly if the list comes out
-as that value and the marker.
-
-It also reads the string ``"[1]"`` and the list ``[1]`` as the same text. Where the difference
-matters, ``tag_strings`` first puts a letter in front of every string, keys included, so that a
-value's first character gives its type.
+"""Strict and exact JSON reading on top of ``from_json``, which is called once for each text.
+
+By itself ``from_json`` falls short in four ways, so the text is rewritten for it:
+
+- It ignores whatever follows the first value. The text becomes the first element of a list that
+  ends with a marker no sender can know, and is one value exactly if the list comes out as a pair.
+- It respells numbers and nested values, and cannot copy deep ones. Both are put in quotes, and
+  then come back letter for letter. A copy that the parser only skims checks the nested ones.
+- It refuses very long keys. Such a key is turned into the value of an extra member.
+- It reads the string ``"[1]"`` and the list ``[1]`` as the same text. Where the difference matters
+  the JSON is *tagged*: a letter opens every string, keys included, so that a value's first
+  character gives its type.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +22,27 @@ from emberwatch.operators.frames import with_column_once
 
 STRING_TAG = "s"
 
-_END = f"end{uuid.uuid4().hex[:16]}"
+_LIST, _END, _SKIMMED, _LONG_KEY, _ITS_VALUE = (f"m{uuid.uuid4().hex[:15]}" for _ in range(5))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
+_LONGEST_KEY = 20_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_CONTENT = r'"((?:[^"\\]++|\\.)*+"?)'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
+_SHORT_KEY_OR_VALUE = rf'{_STRING}(?!\s*+:)|"(?>[^"\\]|\\.){{0,{_LONGEST_KEY}}}+"'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_SHORT_KEY_OR_VALUE})*+)({_STRING})'
+_BRACKET_OR_BETWEEN = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++|.++'
 
 
 def with_json_validity(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a column that says whether the text is one JSON value of any type."""
-    is_whole = _is_pair() & F.get("_json.list", 1).contains(_END)
+    is_whole = _is_pair() & _element(1).contains(_END)
     return _with_parsed(rows, text, "string", name, is_whole.eqNullSafe(True))
 
 
@@ -40,21 +52,41 @@ def with_json_object(rows: DataFrame, name: str, text: Column, keys: Sequence[st
     A string gives its content and any other value its JSON. Of a repeated key the last counts.
     """
     members = ", ".join(f"`{key}`: string" for key in (*keys, _END))
-    return _with_parsed(rows, text, f"struct<{members}>", name, _only_object())
+    return _with_parsed(rows, text, f"struct<{members}>", name, F.when(_is_object(), _element(0)))
+
+
+def with_json_members(rows: DataFrame, name: str, text: Column, levels: int = 1) -> DataFrame:
+    """Like ``with_json_object`` for unknown keys: all tagged ``keys`` and ``values``, in order.
 
+    The first ``levels`` of nesting can be taken apart with ``tagged_elements`` and
+    ``tagged_members``. Anything deeper is left as it was written.
+    """
+    keys, values = F.map_keys(_element(0)), F.map_values(_element(0))
+
+    def without_extras(entries: Column) -> Column:
+        return F.filter(entries, lambda _, no: F.get(keys, no) != _LONG_KEY)
 
-def with_json_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Like ``with_json_object`` for unknown keys: a map of all members, repeats included."""
-    return _with_parsed(rows, text, "map<string, string>", name, _only_object())
+    def true_key(key: Column, no: Column) -> Column:
+        return F.when(key == _ITS_VALUE, F.get(values, no - 1)).otherwise(key)
 
+    restored = F.struct(
+        without_extras(F.transform(keys, true_key)).alias("keys"),
+        without_extras(values).alias("values"),
+    )
+    plain = F.struct(keys.alias("keys"), values.alias("values"))
+    members = F.when(F.array_contains(keys, _LONG_KEY), restored).otherwise(plain)
+    result = F.when(_is_object(), members)
+    return _with_parsed(rows, text, "map<string, string>", name, result, levels, _tagged)
 
-def tag_strings(text: Column) -> Column:
-    """The same JSON, valid or not as before, with ``STRING_TAG`` opening every string."""
-    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_TAG}$1')
+
+def tagged_member(members: Column, key: str) -> Column:
+    """The last value of this key in the result of ``with_json_members``."""
+    place = F.array_position(F.reverse(members["keys"]), STRING_TAG + key).cast("int")
+    return F.when(place > 0, F.element_at(members["values"], -place))
 
 
 def untag(value: Column) -> Column:
-    """The text of a key or scalar that was read from tagged JSON."""
+    """The text of a key or value that was read from tagged JSON."""
     return F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2))).otherwise(value)
 
 
@@ -72,7 +104,7 @@ def type_name(letter: Column) -> Column:
         .when(letter == "{", "object")
         .when(letter == "[", "array")
         .when(letter == "0", "number")
-        .otherwise("boolean")
+        .when(letter.isin("t", "f"), "boolean")
     )
 
 
@@ -90,18 +122,68 @@ def tagged_members(value: Column, keys: Sequence[str]) -> Column:
 
 
 def _with_parsed(
-    rows: DataFrame, text: Column, as_type: str, name: str, result: Column
+    rows: DataFrame,
+    text: Column,
+    as_type: str,
+    name: str,
+    result: Column,
+    levels: int = 1,
+    prepare: Callable[[Column], Column] = lambda part: part,
 ) -> DataFrame:
-    marked = F.concat(F.lit('{"list":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(marked, f"list array<{as_type}>, broken string", _STRICT)
-    return with_column_once(with_column_once(rows, "_json", parsed), name, result).drop("_json")
+    def rewritten(part: Column, no: Column) -> Column:
+        in_list = F.to_json(F.array(part))
+        quoted = F.substring(in_list, 2, F.length(in_list) - 2)
+        with_quoted_numbers = F.regexp_replace(prepare(part), _UP_TO_NUMBER, '$1"$2"')
+        return F.when(no % 2 == 1, quoted).otherwise(with_quoted_numbers)
+
+    copy = F.concat(F.lit(f'"{_SKIMMED}":'), F.array_join("_json", ""), F.lit(","))
+    marked = F.concat(
+        F.lit("{"),
+        F.when(F.size("_json") > 1, copy).otherwise(""),
+        F.lit(f'"{_LIST}":['),
+        F.array_join(F.transform("_json", rewritten), ""),
+        F.lit(f',{{"{_END}":""}}]}}'),
+    )
+    shortened = F.regexp_replace("_json", _UP_TO_LONG_KEY, f'$1"{_LONG_KEY}":$2,"{_ITS_VALUE}"')
+    readable = F.when(F.octet_length("_json") > _LONGEST_KEY, shortened).otherwise(F.col("_json"))
+    parsed = F.from_json(readable, f"{_LIST} array<{as_type}>, broken string", _STRICT)
+    cut = rows.withColumn("_json", text).withColumn("_json", _cut_at_depth("_json", levels))
+    read = with_column_once(cut.withColumn("_json", marked), "_parsed", parsed)
+    return with_column_once(read, name, result).drop("_json", "_parsed")
+
+
+def _cut_at_depth(text: str, levels: int) -> Column:
+    """The text in parts, of which every second is a list or object below the first ``levels``."""
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    return F.expr(f"""
+        CASE WHEN NOT contains({text}, '[') AND locate('{{', {text}, 2) = 0 THEN array({text})
+        ELSE transform(array(regexp_extract_all({text}, r'{_BRACKET_OR_BETWEEN}', 0)), tokens ->
+            aggregate(
+                tokens,
+                struct(0 AS seen, 0 AS depth, array(0) AS cuts),
+                (at, token) -> struct(
+                    at.seen + 1 AS seen,
+                    at.depth + int({opens}) - int({closes}) AS depth,
+                    CASE WHEN {opens} AND at.depth = {levels} THEN at.cuts || array(at.seen)
+                        WHEN {closes} AND at.depth = {levels + 1} THEN at.cuts || array(at.seen + 1)
+                        ELSE at.cuts END AS cuts),
+                at -> transform(at.cuts, (cut, no) -> array_join(
+                    slice(tokens, cut + 1, coalesce(get(at.cuts, no + 1), at.seen) - cut), '')))
+        )[0] END""")
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_CONTENT, f'"{STRING_TAG}$1')
+
+
+def _element(no: int) -> Column:
+    return F.get(F.col("_parsed")[_LIST], no)
 
 
 def _is_pair() -> Column:
     # Spark keeps what it could read of broken JSON. Only the corrupt-record column tells.
-    return F.col("_json.broken").isNull() & (F.array_size("_json.list") == 2)
+    return F.col("_parsed.broken").isNull() & (F.array_size(F.col("_parsed")[_LIST]) == 2)
 
 
-def _only_object() -> Column:
-    is_marked = F.get("_json.list", 1)[_END].isNotNull()
-    return F.when(_is_pair() & is_marked, F.get("_json.list", 0))
+def _is_object() -> Column:
+    return _is_pair() & _element(0).isNotNull() & _element(1)[_END].isNotNull()

@@ -3,40 +3,43 @@
 The intercept is penalised like any weight, which ``pyspark.ml`` does not offer. Over numeric
 columns, ``fit_numeric`` gets it to do so. With an indicator for every category the columns are
 collinear, and its first-order solver needs hundreds of passes per model to pin the weights down.
-``fit_indicators`` takes Newton steps instead: about six passes, shared by any number of models.
+``fit_indicators`` takes Newton steps instead: about six, for any number of models at once.
 """
 
 from collections.abc import Sequence
-from itertools import product
-from typing import NamedTuple
+from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from emberwatch.errors import NotConvergedError
 from emberwatch.functions.values import sigmoid
-from emberwatch.operators.frames import named
-from emberwatch.operators.joins import with_mapped
-from emberwatch.schemas import DOUBLE
+from emberwatch.operators.frames import stack, sums
+from emberwatch.operators.joins import lookup
+from emberwatch.operators.newton import FIRST_INDICATOR, INTERCEPT, NUMERIC, Search, Sums
+from emberwatch.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
+from emberwatch.session import checkpoint, ship_package
 
 MAX_PASSES = 500
-# Newton's method squares the error at each step: after a step this short, about 1e-10 is left.
-LAST_STEP = 1e-5
+CELLS_PER_TASK = 100_000
 
-_SOLVER_PRECISION = 1e-12
-_MAX_SOLVER_STEPS = 2000
-
-
-class Optimum(NamedTuple):
-    """A row of weights for each model, its intercept last, and the value that each minimises."""
-
-    weights: np.ndarray
-    objectives: np.ndarray
+# A term is its feature's number and, for an indicator, a colon and its category.
+_SEARCH = schema_of(
+    group=STRING,
+    term=STRING,
+    row_count=BIGINT,
+    weight=DOUBLE,
+    step=DOUBLE,
+    objective=DOUBLE,
+    is_done=BOOLEAN,
+)
 
 
 def fit_numeric(rows: DataFrame, columns: Sequence[str], label: str, row_count: int) -> list[float]:
@@ -64,143 +67,129 @@ def fit_numeric(rows: DataFrame, columns: Sequence[str], label: str, row_count:
     return model.coefficients.toArray().tolist()
 
 
-def fit_indicators(
-    cells: DataFrame, numeric: Sequence[str], slots: Sequence[str], models: int, width: int
-) -> Optimum:
-    """Fit ``models`` regressions, each with ``width`` terms and an intercept.
+def fit_indicators(cells: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Fit one regression per ``group``: an intercept, a weight for ``value``, and indicators.
 
-    A cell stands for so many ``positives`` and ``negatives`` of the model ``model_no``. The few
-    ``numeric`` columns are the first terms, and each of the ``slots`` columns gives the number of
-    one further term that is 1 in the cell. Every pass reads the cells, so store them first.
+    A cell stands for so many ``positives`` and ``negatives``, has no null, and knows the number of
+    its ``group_cells``. It should be cheap to read again. The result has a row per group and term:
+    its ``feature_no`` (the intercept, the value, then the ``categorical`` columns), ``category``,
+    ``row_count`` and ``weight``, and the group's ``objective``.
 
-    A pass sums the loss and its derivatives per model and combination of slots. Only those sums
-    leave the cluster, and their number is bounded by the categories, not by the rows.
+    A group of up to ``CELLS_PER_TASK`` cells is fitted within one task. A larger one stays spread
+    over the cluster: each pass sums its derivatives per pair of terms, and one task solves those.
     """
-    derivatives = _Derivatives(numeric, slots, width)
-    weights, step = np.zeros((2, models, width + 1))
-    best = np.full(models, np.inf)
+    ship_package(cells.sparkSession)
+    indicators = enumerate(categorical, FIRST_INDICATOR)
+    terms = [F.lit(f"{INTERCEPT}"), F.lit(f"{NUMERIC}")]
+    terms += [F.concat(F.lit(f"{no}:"), name) for no, name in indicators]
+    cells = cells.select(
+        "group",
+        "value",
+        F.array(*terms).alias("terms"),
+        F.col("positives").alias("cases"),
+        (F.col("positives") + F.col("negatives")).alias("people"),
+        (F.col("group_cells") <= CELLS_PER_TASK).alias("is_small"),
+    )
+    small, large = cells.where("is_small"), cells.where("not is_small")
+    found = checkpoint(small.groupBy("group").applyInArrow(_fit_in_task, _SEARCH))
+    if not large.isEmpty():
+        found = found.union(_fit_in_passes(checkpoint(large), len(terms)))
+    if not found.where("not is_done").isEmpty():
+        raise NotConvergedError(f"the fit did not converge in {MAX_PASSES} passes")
+    parts = F.split("term", ":", 2)
+    term = [parts[0].cast("int").alias("feature_no"), F.get(parts, 1).alias("category")]
+    return found.select("group", *term, "row_count", "weight", "objective")
+
+
+def _fit_in_task(cells: pa.Table) -> pa.Table:
+    numbered = cells["terms"].combine_chunks().flatten().dictionary_encode()
+    names, count = numbered.dictionary, len(numbered.dictionary)
+    terms = numbered.indices.to_numpy().astype(np.int64).reshape(len(cells), -1).T
+    values = np.ones(terms.shape)
+    values[NUMERIC] = cells["value"].to_numpy()
+    cases, people = cells["cases"].to_numpy(), cells["people"].to_numpy()
+    one, other = np.triu_indices(len(terms))
+    pairs, pair_of = np.unique((terms[one] * count + terms[other]).ravel(), return_inverse=True)
+    products, features = values[one] * values[other], _features(names)
+
+    search = Search(np.zeros(count), np.zeros(count))
     for _ in range(MAX_PASSES):
-        around = derivatives.around(weights + step, cells)
-        # A model whose step overshot stays where it was and tries half the step.
-        improved = around.objectives <= best * (1 + 1e-12)
-        weights[improved] += step[improved]
-        best[improved] = around.objectives[improved]
-        step = np.where(improved[:, None], around.newton_step(), step / 2)
-        if improved.all() and np.abs(step).max() < LAST_STEP:
-            return Optimum(weights + step, best + (around.gradient * step).sum(axis=1) / 2)
-    raise NotConvergedError(f"the fit did not converge in {MAX_PASSES} passes")
-
-
-class _Quadratic:
-    """The objectives of all models to second order around their weights.
-
-    Each combination of slots has a *value* for every numeric term, and a last one that its
-    indicators and the intercept share. ``slopes`` and ``curves`` are derivatives by these values.
-    """
-
-    def __init__(
-        self,
-        weights: np.ndarray,
-        model_no: np.ndarray,
-        slots: np.ndarray,
-        losses: np.ndarray,
-        slopes: np.ndarray,
-        curves: np.ndarray,
-    ) -> None:
-        models, terms = self._shape = weights.shape
-        first_term = model_no[:, None] * terms
-        self._numeric_terms = first_term + np.arange(slopes.shape[1] - 1)
-        self._unit_terms = np.hstack([first_term + slots, first_term + terms - 1])
-        self._curves = curves
-        self.objectives = np.bincount(model_no, losses, models) + (weights**2).sum(axis=1) / 2
-        self.gradient = self._to_terms(slopes) + weights
-
-    def newton_step(self) -> np.ndarray:
-        """The way to each model's minimum, by conjugate gradients scaled with the diagonal."""
-        diagonal = self._to_terms(self._curves.diagonal(axis1=1, axis2=2)) + 1
-        step, residual = np.zeros(self._shape), -self.gradient
-        direction = residual / diagonal
-        size = _dots(residual, direction)
-        small_enough = size * _SOLVER_PRECISION**2
-        for _ in range(_MAX_SOLVER_STEPS):
-            unsolved = size > small_enough
-            if not unsolved.any():
-                break
-            bend = self._hessian_times(direction)
-            length = _ratios(size, _dots(direction, bend), unsolved)
-            step += length * direction
-            residual -= length * bend
-            previous, size = size, _dots(residual, residual / diagonal)
-            direction = residual / diagonal + _ratios(size, previous, unsolved) * direction
-        return step
-
-    def _hessian_times(self, direction: np.ndarray) -> np.ndarray:
-        flat = direction.ravel()
-        values = np.column_stack([flat[self._numeric_terms], flat[self._unit_terms].sum(axis=1)])
-        return self._to_terms(np.einsum("cij,cj->ci", self._curves, values)) + direction
-
-    def _to_terms(self, amounts: np.ndarray) -> np.ndarray:
-        """Add up each combination's amount per value at the terms that have this value."""
-        totals = np.zeros(self._shape).ravel()
-        np.add.at(totals, self._numeric_terms.ravel(), amounts[:, :-1].ravel())
-        for terms in self._unit_terms.T:
-            np.add.at(totals, terms, amounts[:, -1])
-        return totals.reshape(self._shape)
-
-
-class _Derivatives:
-    """The aggregate behind a pass. Its expressions are built once and serve all weights."""
-
-    def __init__(self, numeric: Sequence[str], slots: Sequence[str], intercept: int) -> None:
-        self._slots, values = slots, [*map(F.col, numeric), F.lit(1.0)]
-        parts = [F.get("weights", term) * F.col(name) for term, name in enumerate(numeric)]
-        self._log_odds = sum(parts + [F.get("weights", term) for term in (*slots, intercept)])
-
-        log_odds, cases = F.col("log_odds"), F.col("positives")
-        people = cases + F.col("negatives")
-        softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-        self._per_cell = {
-            "loss": people * softplus - cases * log_odds,
-            "slope": people * sigmoid(log_odds) - cases,
-            "curve": people * sigmoid(log_odds) * sigmoid(-log_odds),
-        }
-        self._slopes = {f"slope{no}": F.sum(F.col("slope") * one) for no, one in enumerate(values)}
-        self._curves = {
-            f"curve{no}": F.sum(F.col("curve") * one * other)
-            for no, (one, other) in enumerate(product(values, values))
+        log_odds = ((search.weights + search.step)[terms] * values).sum(axis=0)
+        softplus = np.logaddexp(0, log_odds)
+        chance = np.exp(log_odds - softplus)
+        slopes = np.bincount(terms.ravel(), (values * (people * chance - cases)).ravel())
+        curves = np.bincount(pair_of, (products * (people * chance * np.exp(-softplus))).ravel())
+        loss = (people * softplus - cases * log_odds).sum()
+        search = search.advanced(Sums(loss, slopes, *np.divmod(pairs, count), curves), features)
+        if search.is_done:
+            break
+    row_counts = np.bincount(terms.ravel(), np.tile(people, len(terms)))
+    return _search_rows(cells["group"][0], names, row_counts.astype(np.int64), search)
+
+
+def _fit_in_passes(cells: DataFrame, width: int) -> DataFrame:
+    each_term = cells.select("group", F.explode("terms").alias("term"), "people")
+    terms = each_term.groupBy("group", "term").agg(F.sum("people").alias("row_count"))
+    start = {"weight": 0.0, "step": 0.0, "objective": float("inf"), "is_done": False}
+    searching = checkpoint(terms.withColumns({name: F.lit(at) for name, at in start.items()}))
+    finished = []
+    for _ in range(MAX_PASSES):
+        pair_sums = _pair_sums(cells, searching, width).withColumnRenamed("group", "summed")
+        both = searching.groupBy("group").cogroup(pair_sums.groupBy("summed"))
+        advanced = checkpoint(both.applyInArrow(_advance_in_task, _SEARCH))
+        finished.append(advanced.where("is_done"))
+        searching = advanced.where("not is_done")
+        if searching.isEmpty():
+            break
+    return checkpoint(reduce(DataFrame.union, finished, searching))
+
+
+def _pair_sums(cells: DataFrame, searching: DataFrame, width: int) -> DataFrame:
+    """The loss and its derivatives at the end of each group's step, per pair of terms."""
+    for no in range(width):
+        keys = ["group", f"term{no}"]
+        tried = searching.selectExpr("group", f"term as term{no}", f"weight + step as weight{no}")
+        cells = lookup(cells.withColumn(f"term{no}", F.col("terms")[no]), tried, keys)
+    values = [F.col("value") if no == NUMERIC else F.lit(1.0) for no in range(width)]
+    cells = cells.withColumn("log_odds", sum(F.col(f"weight{n}") * v for n, v in enumerate(values)))
+    log_odds, cases, people = F.col("log_odds"), F.col("cases"), F.col("people")
+    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    per_cell = {
+        "loss": people * softplus - cases * log_odds,
+        "slope": people * sigmoid(log_odds) - cases,
+        "curve": people * sigmoid(log_odds) * sigmoid(-log_odds),
+    }
+    each_pair = stack(
+        {
+            "left": F.col(f"term{one}"),
+            "right": F.col(f"term{other}"),
+            "loss": F.col("loss") if one == other == INTERCEPT else F.lit(0.0),
+            "slope": F.col("slope") * values[one] if one == other else F.lit(0.0),
+            "curve": F.col("curve") * values[one] * values[other],
         }
-        self._sums = named({"loss": F.sum("loss"), **self._slopes, **self._curves})
-
-    def around(self, weights: np.ndarray, cells: DataFrame) -> _Quadratic:
-        """One pass over the cells with these weights."""
-        model = F.col("model_no").cast("string")
-        by_model = {str(no): own for no, own in enumerate(weights.tolist())}
-        sums = (
-            with_mapped(cells, "weights", model, by_model, ArrayType(DOUBLE))
-            .withColumn("log_odds", self._log_odds)
-            .withColumns(self._per_cell)
-            .groupBy("model_no", *self._slots)
-            .agg(*self._sums)
-            .toArrow()
-        )
-        values = len(self._slopes)
-        return _Quadratic(
-            weights,
-            model_no=sums["model_no"].to_numpy().astype(int),
-            slots=_matrix(sums, self._slots).astype(int),
-            losses=sums["loss"].to_numpy(),
-            slopes=_matrix(sums, list(self._slopes)),
-            curves=_matrix(sums, list(self._curves)).reshape(-1, values, values),
-        )
-
-
-def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
-    return np.array([table[name].to_numpy() for name in names]).reshape(-1, table.num_rows).T
-
-
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * right).sum(axis=1, keepdims=True)
-
-
-def _ratios(top: np.ndarray, bottom: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.divide(top, bottom, out=np.zeros_like(top), where=wanted)
+        for one, other in combinations_with_replacement(range(width), 2)
+    )
+    pairs = cells.withColumns(per_cell).select("group", each_pair)
+    return pairs.groupBy("group", "left", "right").agg(*sums(per_cell))
+
+
+def _advance_in_task(terms: pa.Table, pairs: pa.Table) -> pa.Table:
+    names = terms["term"].combine_chunks()
+    left, right = (pc.index_in(pairs[side], names).to_numpy() for side in ("left", "right"))
+    slopes = np.bincount(left, pairs["slope"].to_numpy(), len(names))
+    summed = Sums(pairs["loss"].to_numpy().sum(), slopes, left, right, pairs["curve"].to_numpy())
+    weights, step = terms["weight"].to_numpy(), terms["step"].to_numpy()
+    search = Search(weights, step, terms["objective"][0].as_py()).advanced(summed, _features(names))
+    return _search_rows(terms["group"][0], names, terms["row_count"].to_numpy(), search)
+
+
+def _features(terms: pa.Array) -> np.ndarray:
+    return pc.list_element(pc.split_pattern(terms, ":", max_splits=1), 0).cast("int64").to_numpy()
+
+
+def _search_rows(
+    group: pa.Scalar, terms: pa.Array, row_counts: np.ndarray, search: Search
+) -> pa.Table:
+    outcome = [np.full(len(terms), shared) for shared in (search.objective, search.is_done)]
+    columns = [pa.repeat(group, len(terms)), terms, row_counts, search.weights, search.step]
+    return pa.table(columns + outcome, schema=to_arrow_schema(_SEARCH))

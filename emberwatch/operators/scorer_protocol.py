@@ -15,11 +15,11 @@ from emberwatch.functions.values import parse_number, zero_or_one
 from emberwatch.operators.frames import with_column_once
 from emberwatch.operators.json_text import (
     STRING_TAG,
-    tag_strings,
     tagged_elements,
+    tagged_member,
     tagged_members,
     untag,
-    with_json_object,
+    with_json_members,
 )
 from emberwatch.operators.records import RECORD_KEYS, object_records
 from emberwatch.operators.running import with_position
@@ -29,6 +29,8 @@ FIRST_ERROR_STATUS = 400
 
 # Line numbers are unique within a file, so a chunk of 2**14 numbers holds no more lines than that.
 _CHUNK_BITS = 14
+# A body is an object that holds a list of objects.
+_BODY_LEVELS = 3
 
 
 def with_slice_no(records: DataFrame, slice_size: int = DEFAULT_SLICE_SIZE) -> DataFrame:
@@ -61,8 +63,9 @@ def build_requests(sliced: DataFrame) -> DataFrame:
 
 def with_instances(calls: DataFrame) -> DataFrame:
     """Add ``instances``: the elements of the request's list, or null if it has no such list."""
-    parsed = _with_tagged_object(calls, "instances", F.col("request_body"), ["instances"])
-    return parsed.withColumn("instances", tagged_elements(_member("instances", "instances")))
+    parsed = with_json_members(calls, "instances", F.col("request_body"), _BODY_LEVELS)
+    listed = tagged_member(F.col("instances"), "instances")
+    return parsed.withColumn("instances", tagged_elements(listed))
 
 
 def instance_records(calls: DataFrame) -> DataFrame:
@@ -73,13 +76,18 @@ def instance_records(calls: DataFrame) -> DataFrame:
     elements = with_instances(calls).select(
         "call_id",
         F.col("instances").isNotNull().alias("is_request"),
-        F.posexplode_outer("instances").alias("instance_no", "_instance"),
+        F.posexplode_outer("instances").alias("instance_no", "instance"),
     )
-    numbered = elements.withColumn("instance_no", F.col("instance_no") + 1)
-    parsed = with_column_once(numbered, "_object", tagged_members(F.col("_instance"), RECORD_KEYS))
+    records = with_instance_record(elements.withColumn("instance_no", F.col("instance_no") + 1))
+    return records.select("call_id", "is_request", "instance_no", *RECORD_COLUMNS)
+
+
+def with_instance_record(rows: DataFrame) -> DataFrame:
+    """Add the record columns of ``instance``, an element of ``with_instances``."""
+    parsed = with_column_once(rows, "_object", tagged_members(F.col("instance"), RECORD_KEYS))
     texts = {f"_{key}": untag(F.col("_object")[key]) for key in RECORD_KEYS}
     records = object_records(parsed.withColumns(texts), lambda key: F.col(f"_{key}"))
-    return records.select("call_id", "is_request", "instance_no", *RECORD_COLUMNS)
+    return records.select(*rows.columns, *RECORD_COLUMNS)
 
 
 def build_responses(scored: DataFrame) -> DataFrame:
@@ -127,11 +135,11 @@ def with_answers(calls: DataFrame) -> DataFrame:
     """
     body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("response_body"))
     keys = ["predictions", "probabilities", "items"]
-    lists = _with_tagged_object(calls, "_answer", body, keys).withColumns(
-        {f"_{key}": tagged_elements(_member("_answer", key)) for key in keys}
+    lists = with_json_members(calls, "_answer", body, _BODY_LEVELS).withColumns(
+        {f"_{key}": tagged_elements(tagged_member(F.col("_answer"), key)) for key in keys}
     )
     # An explicit null is neither a list nor absent.
-    names_probabilities = F.array_contains(F.json_object_keys(body), "probabilities")
+    names_probabilities = F.array_contains("_answer.keys", f"{STRING_TAG}probabilities")
     is_two_lists = (F.array_size("_predictions") > 0) & (
         F.col("_probabilities").isNotNull() | ~names_probabilities
     )
@@ -147,9 +155,9 @@ def with_answers(calls: DataFrame) -> DataFrame:
 
 
 def with_instance_count(calls: DataFrame) -> DataFrame:
-    """Add ``instance_count``, which is 0 for a request without a list of instances."""
+    """Add ``instances`` and ``instance_count``, which is 0 for a request without such a list."""
     count = F.coalesce(F.array_size("instances"), F.lit(0))
-    return with_instances(calls).withColumn("instance_count", count).drop("instances")
+    return with_instances(calls).withColumn("instance_count", count)
 
 
 def answer_rows(calls: DataFrame, *keys: str) -> DataFrame:
@@ -172,11 +180,3 @@ def _answer(entry: Column) -> Column:
         zero_or_one(parse_number(untag(entry["prediction"]))).alias("prediction"),
         parse_number(untag(entry["probability"])).alias("probability"),
     )
-
-
-def _with_tagged_object(rows: DataFrame, name: str, text: Column, keys: list[str]) -> DataFrame:
-    return with_json_object(rows, name, tag_strings(text), [STRING_TAG + key for key in keys])
-
-
-def _member(name: str, key: str) -> Column:
-    return F.col(name)[STRING_TAG + key]

@@ -129,25 +129,31 @@ VERSIONS = "(SELECT * FROM model_versions WHERE model_name = 'burnout_model')"
 CURRENT_MODEL = f"(SELECT model_id FROM {VERSIONS} ORDER BY created_at DESC, model_id DESC LIMIT 1)"
 
 
-def scored(rows: str, model_id: str = CURRENT_MODEL) -> str:
-    """Records with the ``probability`` and ``prediction`` of the model that the SQL picks."""
+def _weight(feature: str, matches: str) -> str:
+    return f"""coalesce((SELECT sum(weight) FROM model_weights w
+        WHERE w.model_id = r.model_id AND feature_name = '{feature}' AND ({matches})), 0)"""
+
+
+_SAME_COMMUTE = f"category = commute_word OR {number('category')} = commute_minutes"
+_SCALED_HOURS = "(work_hours - hours_mean) / coalesce(nullif(hours_scale, 0), 1)"
 
-    def weight(feature: str, matches: str) -> str:
-        return f"""coalesce((SELECT sum(weight) FROM model_weights w
-            WHERE w.model_id = r.model_id AND feature_name = '{feature}' AND ({matches})), 0)"""
+# What each input adds to the log odds of a record r that is joined to its row of model_versions.
+TERMS = {
+    "WorkHoursPerWeek": f"hours_weight * {_SCALED_HOURS}",
+    "SleepHours": _weight("SleepHours", "category = sleep_band"),
+    "Gender": _weight("Gender", "category = gender"),
+    "CommuteTime": _weight("CommuteTime", _SAME_COMMUTE),
+    "HasMentalHealthSupport": _weight("HasMentalHealthSupport", "category = support::VARCHAR"),
+}
 
-    commute = f"category = commute_word OR {number('category')} = commute_minutes"
+
+def scored(rows: str, model_id: str = CURRENT_MODEL) -> str:
+    """Records with the ``probability`` and ``prediction`` of the model that the SQL picks."""
     return f"""(
     SELECT *, (probability >= 0.5)::INT AS prediction
     FROM (
-        SELECT r.*, CASE WHEN {IS_SCORABLE} THEN 1 / (1 + exp(-(
-            intercept
-            + hours_weight * (work_hours - hours_mean) / coalesce(nullif(hours_scale, 0), 1)
-            + {weight("SleepHours", "category = sleep_band")}
-            + {weight("Gender", "category = gender")}
-            + {weight("CommuteTime", commute)}
-            + {weight("HasMentalHealthSupport", "category = support::VARCHAR")}
-        ))) END AS probability
+        SELECT r.*, CASE WHEN {IS_SCORABLE}
+            THEN 1 / (1 + exp(-(intercept + {" + ".join(TERMS.values())}))) END AS probability
         FROM (SELECT *, {model_id} AS model_id FROM {rows}) r
         LEFT JOIN model_versions USING (model_id)))"""
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberwatch.functions.inputs import is_scorable
 from emberwatch.jobs.scaling import fit_and_standardize
 from emberwatch.model.encoder import encoder_of
-from emberwatch.model.features import LABEL, label_of, training_table
+from emberwatch.model.features import LABEL, TrainingTable, label_of, training_table
 from emberwatch.operators import columns
 from emberwatch.operators.records import line_records
 from emberwatch.operators.splits import with_split
@@ -30,8 +30,8 @@ def training_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The usable employees with the model's inputs. Silver has no commutes in words."""
-    return training_table(_silver(spark, folder)).features().drop("commute_word")
+    """The usable employees with the inputs that silver stores. It has no commutes in words."""
+    return _training_table(spark, folder).features().drop("commute_word")
 
 
 def median_fill_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,14 +53,14 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled employees, split 70 to 30 with the labels in proportion."""
-    silver = _silver(spark, folder)
+    silver = Lake(spark, folder).read_as_stored("silver_employees")
     labelled = silver.select(EMPLOYEE_ID, label_of(silver).alias(LABEL)).dropna()
     return with_split(labelled, EMPLOYEE_ID, LABEL)
 
 
 def encode_batch_features(spark: SparkSession, folder: str) -> DataFrame:
     """The scorable waiting check-ins as sparse feature vectors, in the layout fitted on silver."""
-    encoder = encoder_of(training_table(_silver(spark, folder)))
+    encoder = encoder_of(_training_table(spark, folder))
     records = line_records(Lake(spark, folder).read_for_parsing("batch_lines"))
     encoded = encoder.encode(records.where(is_scorable()))
     return encoded.select("batch_id", "line_no", "width", "hours_scaled", "hot_slots")
@@ -68,3 +68,7 @@ def encode_batch_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return Lake(spark, folder).read("silver_employees")
+
+
+def _training_table(spark: SparkSession, folder: str) -> TrainingTable:
+    return training_table(Lake(spark, folder).read_as_stored("silver_employees"))

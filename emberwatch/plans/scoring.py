@@ -36,6 +36,12 @@ def top_risk_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.top_risks(lake.read("silver_employees"), ModelStore(lake).latest())
 
 
+def explain_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each input raises or lowers each employee's odds, and which raises them most."""
+    lake = Lake(spark, folder)
+    return workforce.explain_scores(lake.read("silver_employees"), ModelStore(lake).latest())
+
+
 def backtest_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every published version's quality on today's labels, against the latest version."""
     lake = Lake(spark, folder)
@@ -63,6 +69,11 @@ def latest_prediction_per_employee(spark: SparkSession, folder: str) -> DataFram
     return history.latest_per_employee(_file_predictions(Lake(spark, folder)))
 
 
+def risk_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's unbroken spells of high risk, to tell lasting risk from one bad check-in."""
+    return history.risk_episodes(_file_predictions(Lake(spark, folder)))
+
+
 def predictions_against_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, how well stored predictions agree with the labels in silver."""
     lake = Lake(spark, folder)

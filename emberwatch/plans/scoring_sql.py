@@ -6,6 +6,7 @@ from emberwatch.plans.common_sql import (
     IS_SCORABLE,
     LINE_RECORDS,
     SILVER_RECORDS,
+    TERMS,
     VERSIONS,
     count_of,
     finite,
@@ -19,6 +20,7 @@ from emberwatch.plans.common_sql import (
     strict_json,
     with_deciles,
 )
+from emberwatch.reports.workforce import FACTOR_COLUMNS
 
 HAS_JSON_FEATURES = f"(raw_features IS NULL OR {strict_json('raw_features')} IS NOT NULL)"
 
@@ -69,6 +71,20 @@ SELECT departamento,
     id_funcionario, probability, count(*) OVER (PARTITION BY departamento) AS department_size
 FROM {scored(_SCORABLE_EMPLOYEES)} QUALIFY risk_rank <= 10"""
 
+_FACTORS = ", ".join(
+    f"exp({key}_term - avg({key}_term) OVER ()) AS {name}" for key, name in FACTOR_COLUMNS.items()
+)
+_GREATEST = f"greatest({', '.join(FACTOR_COLUMNS.values())})"
+_DRIVERS = " ".join(f"WHEN {n} >= {_GREATEST} - 1e-9 THEN '{k}'" for k, n in FACTOR_COLUMNS.items())
+
+EXPLAINED_SCORES = f"""
+WITH terms AS (
+    SELECT id_funcionario, probability,
+        {", ".join(f"{term} AS {feature}_term" for feature, term in TERMS.items())}
+    FROM {scored(_SCORABLE_EMPLOYEES)} r JOIN model_versions USING (model_id))
+SELECT *, CASE {_DRIVERS} END AS main_driver
+FROM (SELECT id_funcionario, probability, {_FACTORS} FROM terms)"""
+
 VERSION_BACKTEST = f"""
 WITH labelled AS (FROM {_SCORABLE_EMPLOYEES} WHERE risco_burnout IN (0, 1)),
 trials AS (
@@ -109,6 +125,24 @@ WINDOW employee AS (PARTITION BY id_funcionario),
     history AS (PARTITION BY id_funcionario ORDER BY predicted_at, file_name, line_no)
 QUALIFY row_number() OVER history = prediction_count"""
 
+RISK_EPISODES = f"""
+WITH marked AS (
+    SELECT *, coalesce(lag(probability) OVER history < 0.5, true) AS opens,
+        CASE WHEN lead(probability) OVER history < 0.5 THEN lead(predicted_at) OVER history END
+            AS cleared_at
+    FROM prediction_rows
+    WHERE {IS_PREDICTION_FILE} AND id_funcionario IS NOT NULL AND predicted_at IS NOT NULL
+        AND isfinite(probability)
+    WINDOW history AS (PARTITION BY id_funcionario ORDER BY predicted_at, file_name, line_no)),
+flagged AS (
+    SELECT *, sum(opens::INT) OVER (
+        PARTITION BY id_funcionario ORDER BY predicted_at, file_name, line_no)::BIGINT AS episode_no
+    FROM marked WHERE probability >= 0.5)
+SELECT id_funcionario, episode_no, min(predicted_at) AS started_at,
+    max(predicted_at) AS last_flagged_at, count(*) AS prediction_count,
+    max(probability) AS peak_probability, max(cleared_at) AS cleared_at
+FROM flagged GROUP BY id_funcionario, episode_no"""
+
 DAILY_AGREEMENT = f"""
 WITH judged AS (
     SELECT predicted_at::DATE AS predicted_date, id_funcionario, prediction,

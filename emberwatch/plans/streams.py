@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwatch.jobs.predict import predict_batch_files
-from emberwatch.jobs.predictions import save_latest_file
 from emberwatch.model.store import ModelStore
 from emberwatch.reports import history
 from emberwatch.schemas import EMPLOYEE_ID
 from emberwatch.sources.lake import Lake
-from emberwatch.sources.prediction_files import LandedPredictionFiles, PredictionFolder
+from emberwatch.sources.prediction_files import LandedPredictionFiles
 from emberwatch.streaming.ingest import ingest_topic
 from emberwatch.streaming.loads import follow_prediction_files
 from emberwatch.streaming.monitors import DepartmentRisk, HourlyRisk, LatestRisk, Monitor
-from emberwatch.streaming.scoring import retrain_and_score, score_topic
+from emberwatch.streaming.scoring import retrain_and_score, score_through_files, score_topic
 
 
 def topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +34,8 @@ def scoring_through_files(spark: SparkSession, folder: str) -> DataFrame:
     These are the three steps that can be scheduled apart. They end where realtime scoring does.
     """
     lake, work = Lake(spark, folder), Lake.scratch(spark, "scoring-steps")
-    batches, scored = work.path("batches"), work.path("scored")
-    predictions, set_aside = work.table("predictions"), work.table("set_aside_predictions")
-    if ingest_topic(lake.table("topic_messages"), work.path("subscription"), batches, work):
-        predict_batch_files(spark, batches, scored, ModelStore(lake))
-        save_latest_file(PredictionFolder(spark, scored), predictions, set_aside)
-    return predictions.read().select(EMPLOYEE_ID, "probability", "prediction")
+    score_through_files(lake.table("topic_messages"), ModelStore(lake), work)
+    return work.table("predictions").read().select(EMPLOYEE_ID, "probability", "prediction")
 
 
 def retrain_and_score_stream(spark: SparkSession, folder: str) -> DataFrame:

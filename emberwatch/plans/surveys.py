@@ -9,11 +9,12 @@ from emberwatch.jobs.bronze import (
     load_named_object,
     load_newest_object,
 )
-from emberwatch.jobs.medallion import backfill, run_medallion
+from emberwatch.jobs.medallion import backfill, load_newest_survey, run_medallion
 from emberwatch.reports import loads
-from emberwatch.schemas import BIGINT, GOLD, SILVER, schema_of
+from emberwatch.schemas import BIGINT, GOLD, SILVER, STRING, schema_of
 from emberwatch.sources.bucket import LandedBucket
 from emberwatch.sources.lake import Lake
+from emberwatch.sources.table import Table
 
 
 def bronze_load_named_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +59,17 @@ def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     return work.table("gold_employees").read()
 
 
+def newest_survey_into_existing_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after the newest survey has gone into a plain copy of silver, with each row's line."""
+    lake, work = Lake(spark, folder), Lake.scratch(spark, "newest-survey")
+    origin = schema_of(object_name=STRING, line_no=BIGINT)
+    silver = work.table("silver_employees", schema_of(*SILVER, *origin))
+    gold = work.table("gold_employees", schema_of(*GOLD, *origin))
+    Table.write_plain(lake.read_as_stored("silver_employees"), silver.path)
+    load_newest_survey(LandedBucket(lake), "", work, silver, gold)
+    return gold.read()
+
+
 def survey_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table rebuilt from all survey files, with the line that each employee came from."""
     work = Lake.scratch(spark, "backfill")

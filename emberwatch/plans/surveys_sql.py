@@ -3,10 +3,12 @@
 from emberwatch.plans.common_sql import (
     GOLD_COLUMNS,
     SILVER_COLUMNS,
+    band,
     conformed,
     count_of,
     integer,
     number,
+    support_code,
 )
 from emberwatch.schemas import SURVEY_FIELDS, SURVEY_HEADERS
 
@@ -64,11 +66,11 @@ _SURVEYS = conformed(f"(SELECT *, {_TEXTS} FROM {_LINES})")
 
 MAIN_FILE_COLUMNS = f"SELECT * EXCLUDE (object_name) FROM {_LOADED_COLUMNS} WHERE {_MAIN_OBJECT}"
 
-NEWEST_FILE_COLUMNS = f"""
-SELECT * FROM {_LOADED_COLUMNS}
-WHERE object_name = (
+_NEWEST_OBJECT = f"""object_name = (
     SELECT object_name FROM {_OBJECTS} ORDER BY last_modified DESC, object_name LIMIT 1)"""
 
+NEWEST_FILE_COLUMNS = f"SELECT * FROM {_LOADED_COLUMNS} WHERE {_NEWEST_OBJECT}"
+
 INFERRED_COLUMN_TYPES = f"""
 SELECT object_id, column_no, column_name, column_type, value_count,
     coalesce(column_name IN {SURVEY_HEADERS}, false) AS known_column
@@ -113,3 +115,22 @@ GOLD_FROM_ALL_FILES = f"""
 SELECT {GOLD_COLUMNS}, object_id, line_no FROM {_SURVEYS} WHERE accepted
 QUALIFY row_number() OVER (
     PARTITION BY id_funcionario ORDER BY last_modified, object_name, line_no) = 1"""
+
+GOLD_AFTER_NEWEST_FILE = f"""
+SELECT {GOLD_COLUMNS}, NULL::VARCHAR AS object_name, NULL::BIGINT AS line_no FROM silver_employees
+UNION ALL
+SELECT {GOLD_COLUMNS}, object_name, line_no
+FROM {_SURVEYS} ANTI JOIN silver_employees USING (id_funcionario)
+WHERE accepted AND {_NEWEST_OBJECT}
+QUALIFY row_number() OVER (PARTITION BY id_funcionario ORDER BY line_no) = 1"""
+
+TRAINING_LINES = f"""
+WITH answers AS (SELECT object_id, line_no, {_TEXTS} FROM {_LINES} WHERE well_formed),
+inputs AS (
+    SELECT object_id, line_no, {number("horas_trabalhadas_semana")} AS work_hours,
+        coalesce({band(number("horas_sono"))}, horas_sono, {band("usual_sleep")}) AS sleep_band,
+        genero AS gender,
+        coalesce(({number("tempo_deslocamento")} + 0)::VARCHAR, tempo_deslocamento) AS commute,
+        {support_code("possui_apoio_saude_mental")} AS support, {number("risco_burnout")} AS burnout
+    FROM answers, (SELECT median({number("horas_sono")}) AS usual_sleep FROM answers))
+FROM inputs WHERE COLUMNS(*) IS NOT NULL AND burnout IN (0, 1)"""

@@ -1,13 +1,16 @@
-"""Fitting the burnout model on silver."""
+"""Fitting the burnout model, on the columns that silver stores or on the survey files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberwatch.jobs import modelling
+from emberwatch.jobs import modelling, training
 from emberwatch.jobs.snapshot import export_snapshot
-from emberwatch.jobs.training import run_study, train_and_publish
+from emberwatch.jobs.training import run_study, train_and_publish, train_on_surveys
 from emberwatch.model.features import LABEL
+from emberwatch.model.scoring import score
 from emberwatch.model.store import ModelStore
 from emberwatch.schemas import EMPLOYEE_ID
+from emberwatch.sources.bucket import LandedBucket
 from emberwatch.sources.lake import Lake
 
 
@@ -23,7 +26,32 @@ def training_run_log(spark: SparkSession, folder: str) -> DataFrame:
     silver, work = Lake(spark, folder).table("silver_employees"), Lake.scratch(spark, "training")
     export_snapshot(silver, work.path("snapshot"))
     train_and_publish(silver, work, snapshot_folder=work.path("snapshot"))
-    return work.read("training_runs").drop("run_id", "model_id", "created_at")
+    return work.read("training_runs").drop("run_id", "model_id", "created_at", "current_auc")
+
+
+def challenge_current_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable employee's current score, a candidate's if held out, and which model won."""
+    lake, work = Lake(spark, folder), Lake.scratch(spark, "challenge")
+    holdout, store = work.copy_from(lake, "holdout_scores"), ModelStore(work, ModelStore(lake))
+    current = store.latest()
+    run = training.challenge_current_model(lake.table("silver_employees"), store)
+    appended = holdout.read().where(F.col("run_id") == run.run_id)
+    used = score(run.study.scores.drop("model_id", "probability", "prediction"), current)
+    return used.join(appended, EMPLOYEE_ID, "left").select(
+        EMPLOYEE_ID,
+        LABEL,
+        F.col("probability").alias("current_probability"),
+        F.col("probability_score").alias("holdout_score"),
+        F.lit(run.study.roc_auc).alias("candidate_auc"),
+        F.lit(run.study.rival_auc).alias("current_auc"),
+        F.lit(run.model_id is not None).alias("published"),
+    )
+
+
+def train_without_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Train straight from the survey files, and give each usable line's split and score."""
+    run = train_on_surveys(LandedBucket(Lake(spark, folder)), Lake.scratch(spark, "training"))
+    return run.study.scores.select("object_id", "line_no", LABEL, "split", "probability")
 
 
 def risk_decile_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,4 +81,4 @@ def cross_validated_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
-    return Lake(spark, folder).read("silver_employees")
+    return Lake(spark, folder).read_as_stored("silver_employees")

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.values import finite
 from emberwatch.model.features import label_of
-from emberwatch.operators.classification import CONFUSION_COUNTS
+from emberwatch.operators.classification import CONFUSION_COUNTS, decision
 from emberwatch.operators.frames import counts_where
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.keyed import top_per_key
 from emberwatch.operators.roc import roc_auc, score_counts
+from emberwatch.operators.running import running_totals, with_position
 from emberwatch.schemas import EMPLOYEE_ID
 
+_HISTORY_ORDER = ("predicted_at", "file_name", "line_no")
+
 
 def latest_per_employee(predictions: DataFrame) -> DataFrame:
     """Each employee's latest probability, the one before it, their number and the highest."""
     rows = _dated_scores(predictions)
-    newest_first = [F.desc(name) for name in ("predicted_at", "file_name", "line_no")]
+    newest_first = [F.desc(name) for name in _HISTORY_ORDER]
     rank, probability = F.col("rank"), F.col("probability")
     latest = (
         top_per_key(rows, [EMPLOYEE_ID], newest_first, 2)
@@ -33,6 +36,28 @@ def latest_per_employee(predictions: DataFrame) -> DataFrame:
     return latest.join(overall, EMPLOYEE_ID)
 
 
+def risk_episodes(predictions: DataFrame) -> DataFrame:
+    """Each employee's unbroken runs of flagged predictions, and when each was cleared, if at all.
+
+    The rows of a run and the row that clears it have equally many unflagged rows before them. That
+    count is taken in chunks, so a shared account's long history never lies in one task.
+    """
+    rows = _dated_scores(predictions).select(EMPLOYEE_ID, *_HISTORY_ORDER, "probability")
+    rows = rows.withColumn("clears", 1 - decision(F.col("probability")))
+    counted = running_totals(rows, [EMPLOYEE_ID], _HISTORY_ORDER, ["clears"])
+    is_flagged, moment = F.col("clears") == 0, F.col("predicted_at")
+    runs = counted.groupBy(EMPLOYEE_ID, "clears_before").agg(
+        F.min(moment).alias("started_at"),
+        F.max(F.when(is_flagged, moment)).alias("last_flagged_at"),
+        F.count_if(is_flagged).alias("prediction_count"),
+        F.max("probability").alias("peak_probability"),
+        F.max(F.when(~is_flagged, moment)).alias("cleared_at"),
+    )
+    numbered = with_position(runs.where("prediction_count > 0"), [EMPLOYEE_ID], ["clears_before"])
+    episode_no = (F.col("position") + 1).alias("episode_no")
+    return numbered.select(EMPLOYEE_ID, episode_no, *runs.columns[2:])
+
+
 def daily_agreement(predictions: DataFrame, employees: DataFrame) -> DataFrame:
     """Per day, how the stored predictions agree with the labels that the employees have now."""
     labels = employees.select(EMPLOYEE_ID, label_of(employees).alias("label")).dropna()

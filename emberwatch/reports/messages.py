@@ -16,12 +16,12 @@ from emberwatch.functions.inputs import (
     support_code,
 )
 from emberwatch.functions.times import week_start
+from emberwatch.model.categories import with_values
 from emberwatch.model.scoring import BurnoutModel, score_as_of
 from emberwatch.operators.conform import with_silver_names
 from emberwatch.operators.frames import counts_where, named
-from emberwatch.operators.joins import lookup, with_mapped
+from emberwatch.operators.joins import lookup
 from emberwatch.operators.json_text import (
-    tag_strings,
     type_letter,
     type_name,
     untag,
@@ -35,7 +35,7 @@ from emberwatch.operators.records import (
     payload_text,
     table_records,
 )
-from emberwatch.schemas import BOOLEAN, EMPLOYEE_ID
+from emberwatch.schemas import EMPLOYEE_ID
 from emberwatch.session import checkpoint
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -49,9 +49,8 @@ def key_census(deliveries: DataFrame) -> DataFrame:
     Messages are counted by their shape, the list of their keys and types. Values are never
     shuffled, and only the distinct shapes are taken apart.
     """
-    parsed = with_json_members(deliveries, "members", tag_strings(payload_text()))
-    types = F.transform(F.map_values("members"), type_letter)
-    shape = {"keys": F.map_keys("members"), "types": types}
+    parsed = with_json_members(deliveries, "members", payload_text())
+    shape = {"keys": F.col("members.keys"), "types": F.transform("members.values", type_letter)}
     shapes = checkpoint(
         once_per_message(parsed.dropna(subset="members"), "published_at", *named(shape))
         .groupBy(*shape)
@@ -117,11 +116,8 @@ def support_spellings(bronze: DataFrame, silver: DataFrame, deliveries: DataFram
 
 def unseen_categories(deliveries: DataFrame, model: BurnoutModel) -> DataFrame:
     """The values in scorable messages that the model has no weight for, and so passes over."""
-    records, unseen = _scorable(deliveries), {}
-    for feature, category in categories().items():
-        known = dict.fromkeys(model.weights.get(feature, {}), True)
-        records = with_mapped(records, f"knows_{feature}", category, known, BOOLEAN)
-        unseen[feature] = F.when(F.col(f"knows_{feature}").isNull(), category)
+    records, weights = with_values(_scorable(deliveries), [model.weights], F.lit(0))
+    unseen = {name: F.when(weights[name].isNull(), text) for name, text in categories().items()}
     values = (
         records.select("message_id", "published_at", *named(unseen))
         .unpivot(["message_id", "published_at"], list(unseen), "feature_name", "category")

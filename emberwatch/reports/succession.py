@@ -9,10 +9,9 @@ from emberwatch.model.scoring import BurnoutModel, score
 from emberwatch.operators.classification import decision
 from emberwatch.operators.records import json_records
 from emberwatch.operators.scorer_protocol import (
-    answer_rows,
-    instance_records,
-    join_answers,
+    with_answers,
     with_instance_count,
+    with_instance_record,
 )
 
 
@@ -25,14 +24,11 @@ def against_history(predictions: DataFrame, model: BurnoutModel) -> DataFrame:
 
 def against_remote_scorer(calls: DataFrame, model: BurnoutModel) -> DataFrame:
     """Score the instances of the logged calls, and compare with the scorer's answers per day."""
-    answers = answer_rows(with_instance_count(calls), "call_id", "called_at").select(
-        "call_id",
-        "instance_no",
+    pairs = with_answers(with_instance_count(calls)).select(
         F.col("called_at").cast("date").alias("call_date"),
-        F.col("probability").alias("earlier"),
+        F.inline(F.arrays_zip("instances", "answers.probability")).alias("instance", "earlier"),
     )
-    answered = join_answers(instance_records(calls), answers, "call_id")
-    return _compare(answered, model, "call_date")
+    return _compare(with_instance_record(pairs.dropna(subset="earlier")), model, "call_date")
 
 
 def _compare(records: DataFrame, model: BurnoutModel, by: str) -> DataFrame:

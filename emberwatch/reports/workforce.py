@@ -14,11 +14,11 @@ from emberwatch.functions.inputs import (
     SUPPORT,
     is_scorable,
 )
-from emberwatch.functions.values import any_of, percent
-from emberwatch.model.features import MIN_TRAINING_ROWS, label_of, lacks
-from emberwatch.model.scoring import BurnoutModel, score, score_by_choice
+from emberwatch.functions.values import any_of, percent, sigmoid
+from emberwatch.model.features import is_trainable, label_of, lacks
+from emberwatch.model.scoring import BurnoutModel, score, score_by_choice, with_terms
 from emberwatch.operators.columns import column_medians
-from emberwatch.operators.frames import counts_where, local_frame
+from emberwatch.operators.frames import counts_where, local_frame, named
 from emberwatch.operators.keyed import top_per_key
 from emberwatch.operators.quantiles import decile_bins
 from emberwatch.operators.records import table_records
@@ -26,6 +26,15 @@ from emberwatch.operators.roc import label_counts, roc_auc, score_counts
 from emberwatch.schemas import BIGINT, BOOLEAN, EMPLOYEE_ID, GOLD, STRING, schema_of
 
 SEGMENT_COLUMNS = tuple(field.name for field in GOLD if field.dataType == STRING)
+FACTOR_COLUMNS = {
+    HOURS.feature: "hours_factor",
+    SLEEP.feature: "sleep_factor",
+    GENDER.feature: "gender_factor",
+    COMMUTE.feature: "commute_factor",
+    SUPPORT.feature: "support_factor",
+}
+
+_TIED_FACTORS = 1e-9
 
 
 def training_readiness(employees: DataFrame) -> DataFrame:
@@ -46,8 +55,7 @@ def training_readiness(employees: DataFrame) -> DataFrame:
         F.lit(sleep_median).cast("double").alias("sleep_median"),
         *counts_where({"sleep_missing": lacks(SLEEP), **gaps, **usable}),
     )
-    rows, cases = F.col("usable_rows"), F.col("usable_cases")
-    return counts.withColumn("trainable", (rows >= MIN_TRAINING_ROWS) & cases.between(1, rows - 1))
+    return counts.withColumn("trainable", is_trainable(F.col("usable_rows"), F.col("usable_cases")))
 
 
 def burnout_by_segment(employees: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:
@@ -102,6 +110,25 @@ def top_risks(employees: DataFrame, model: BurnoutModel, count: int = 10) -> Dat
     )
 
 
+def explain_scores(employees: DataFrame, model: BurnoutModel) -> DataFrame:
+    """By what factor each input raises or lowers a scorable employee's odds against the others'.
+
+    A factor is e to the power of the input's term less that term's mean over all these employees.
+    The ``main_driver`` is the input with the greatest factor, or the first of several.
+    """
+    records, terms = with_terms(table_records(employees).where(is_scorable()), [model], F.lit(0))
+    means = records.agg(*map(F.avg, terms.values())).first()
+    factors = {
+        FACTOR_COLUMNS[feature]: F.exp(term - mean)
+        for (feature, term), mean in zip(terms.items(), means, strict=True)
+    }
+    probability = sigmoid(sum(terms.values(), F.lit(model.intercept))).alias("probability")
+    nearly_greatest = F.greatest(*factors) - _TIED_FACTORS
+    drivers = (F.when(F.col(name) >= nearly_greatest, key) for key, name in FACTOR_COLUMNS.items())
+    explained = records.select(EMPLOYEE_ID, probability, *named(factors))
+    return explained.withColumn("main_driver", F.coalesce(*drivers))
+
+
 def backtest(employees: DataFrame, versions: Sequence[BurnoutModel]) -> DataFrame:
     """Each version's quality on the labelled employees, and its decisions against the last's."""
     scored = _scored_by_every_version(employees, versions)

@@ -106,6 +106,7 @@ PREDICTIONS = schema_of(
     message_id=BIGINT,
     raw_message=STRING,
     file_name=STRING,
+    file_part=STRING,
     line_no=BIGINT,
 )
 
@@ -144,6 +145,8 @@ PREDICTION_ROWS = schema_of(
     raw_features=STRING,
     predicted_at=TIMESTAMP,
 )
+# A prediction file may be a folder of parts, each of which numbers its own lines.
+PREDICTION_LINES = schema_of(*PREDICTION_ROWS, file_part=STRING)
 HOLDOUT_SCORES = schema_of(
     run_id=BIGINT, id_funcionario=BIGINT, true_burnout=INT, probability_score=DOUBLE
 )
@@ -157,15 +160,18 @@ MODEL_VERSIONS = schema_of(
     hours_weight=DOUBLE,
 )
 MODEL_WEIGHTS = schema_of(model_id=BIGINT, feature_name=STRING, category=STRING, weight=DOUBLE)
+# A run that published nothing has no model_id. Only a challenger has a current_auc to beat.
 TRAINING_RUNS = schema_of(
-    run_id=STRING,
+    run_id=BIGINT,
     model_name=STRING,
     model_id=BIGINT,
     created_at=TIMESTAMP,
     test_share=DOUBLE,
     seed=BIGINT,
-    synthetic_data=BOOLEAN,
+    source=STRING,
     train_rows=BIGINT,
     test_rows=BIGINT,
     roc_auc=DOUBLE,
+    current_auc=DOUBLE,
+    published=BOOLEAN,
 )

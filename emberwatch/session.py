@@ -1,12 +1,15 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
+_SHIPPING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -61,6 +67,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this library, unless it came as an archive, which they have too."""
+    added_files = Path(SparkFiles.getRootDirectory())
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not (added_files / f"{_PACKAGE.name}.zip").exists():
+            name = str(added_files / "sources" / _PACKAGE.name)
+            archive = shutil.make_archive(name, "zip", _PACKAGE.parent, _PACKAGE.name)
+            spark.sparkContext.addPyFile(archive)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

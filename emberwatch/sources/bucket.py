@@ -5,17 +5,20 @@ that Spark reaches, or two tables into which such a folder has been landed.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError
 from emberwatch.functions.csv_text import header_names
-from emberwatch.operators.frames import spread, spread_selection
-from emberwatch.schemas import SURVEY_LINES
+from emberwatch.functions.times import in_utc
+from emberwatch.operators.frames import local_frame, spread, spread_selection
+from emberwatch.schemas import BIGINT, STRING, SURVEY_LINES, schema_of
+from emberwatch.sources.files import ListedFile, Location
 from emberwatch.sources.lake import Lake
-from emberwatch.sources.line_files import list_files, read_lines
+from emberwatch.sources.line_files import read_each_file
 
 
 class CsvObject(NamedTuple):
@@ -38,57 +41,71 @@ class Bucket(ABC):
 
     def named(self, object_name: str) -> CsvObject:
         """The object of exactly this name."""
-        entry = self._listing().where(F.col("object_name") == object_name).first()
-        if entry is None:
+        if (found := self._named(object_name)) is None:
             raise MissingInputError(f"the bucket has no object named {object_name!r}")
-        return self._open(entry)
+        return found
 
     def newest(self, prefix: str = "") -> CsvObject:
         """The CSV object under the prefix that changed last; of several, the first by name."""
-        candidates = self._listing().where(_is_csv() & F.col("object_name").startswith(prefix))
-        entry = candidates.orderBy(F.desc("last_modified"), "object_name").first()
-        if entry is None:
+        if (found := self._newest(prefix)) is None:
             raise MissingInputError(f"the bucket has no CSV object under {prefix!r}")
-        return self._open(entry)
+        return found
 
     @abstractmethod
     def csv_objects(self) -> CsvObjects:
         """All the objects whose name ends in ``.csv``, in any case."""
 
     @abstractmethod
-    def _listing(self) -> DataFrame:
-        """At least ``object_id``, ``object_name`` and ``last_modified`` of every object."""
+    def _named(self, object_name: str) -> CsvObject | None:
+        """What ``named`` looks for, if there is one."""
 
     @abstractmethod
-    def _open(self, entry: Row) -> CsvObject:
-        """The object behind a row of the listing."""
+    def _newest(self, prefix: str) -> CsvObject | None:
+        """What ``newest`` looks for, if there is one."""
 
 
 class FolderBucket(Bucket):
-    """The files under a path such as ``s3a://surveys`` or ``/data/surveys``."""
+    """All files under a path such as ``s3a://surveys``, whatever their names and even if empty."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder = spark, Location(spark, folder)
 
     def csv_objects(self) -> CsvObjects:
-        headers, lines = self._read(self._folder, "*.[cC][sS][vV]")
-        objects = self._listing().where(_is_csv()).join(headers, "object_id", "left")
-        return CsvObjects(objects, lines)
-
-    def _listing(self) -> DataFrame:
-        files = list_files(self._spark, self._folder)
-        return files.withColumnsRenamed({"file_id": "object_id", "name": "object_name"})
-
-    def _open(self, entry: Row) -> CsvObject:
-        headers, lines = self._read(f"{self._folder}/{entry.object_name}", "*")
-        (header,) = headers.select(header_names(F.col("header_line"))).first()
-        return CsvObject(entry.object_name, header or [], lines)
-
-    def _read(self, path: str, name_pattern: str) -> tuple[DataFrame, DataFrame]:
-        """The first line of each file, and the lines after it."""
-        lines = read_lines(self._spark, path, name_pattern).toDF(*SURVEY_LINES.names)
+        return self._read(self._csv_files())
+
+    def _named(self, object_name: str) -> CsvObject | None:
+        file = self._folder.child(object_name)
+        return self._open(next(file.files())) if file.is_file() else None
+
+    def _newest(self, prefix: str) -> CsvObject | None:
+        files = [file for file in self._csv_files() if self._name(file).startswith(prefix)]
+        return self._open(min(files, key=lambda f: (-f.modified, f.path))) if files else None
+
+    def _csv_files(self) -> list[ListedFile]:
+        if not self._folder.exists():
+            raise MissingInputError(f"there is no bucket at {self._folder.path}")
+        return [file for file in self._folder.files() if file.path.lower().endswith(".csv")]
+
+    def _name(self, file: ListedFile) -> str:
+        return file.path.removeprefix(self._folder.path.rstrip("/") + "/")
+
+    def _open(self, file: ListedFile) -> CsvObject:
+        objects, lines = self._read([file])
+        (header,) = objects.select(header_names(F.col("header_line"))).first()
+        return CsvObject(self._name(file), header or [], lines)
+
+    def _read(self, files: Sequence[ListedFile]) -> CsvObjects:
+        names, lines = read_each_file(self._spark, [file.path for file in files])
+        entries = [(name, self._name(f), f.modified) for name, f in zip(names, files, strict=True)]
+        schema = schema_of(read_as=STRING, object_name=STRING, modified=BIGINT)
+        listing = local_frame(self._spark, entries, schema).select(
+            F.xxhash64("read_as").alias("object_id"),
+            "object_name",
+            in_utc(F.timestamp_millis("modified")).alias("last_modified"),
+        )
+        lines = lines.toDF(*SURVEY_LINES.names)
         headers = lines.where("line_no = 1").selectExpr("object_id", "line_text as header_line")
-        return headers, lines.where("line_no > 1")
+        return CsvObjects(listing.join(headers, "object_id", "left"), lines.where("line_no > 1"))
 
 
 class LandedBucket(Bucket):
@@ -101,10 +118,17 @@ class LandedBucket(Bucket):
         lines = spread(self._lines, "object_id", "line_no")
         return CsvObjects(self._objects.where(_is_csv()), lines)
 
-    def _listing(self) -> DataFrame:
-        return self._objects.withColumn("header", header_names(F.col("header_line")))
+    def _named(self, object_name: str) -> CsvObject | None:
+        return self._newest_where(F.col("object_name") == object_name)
 
-    def _open(self, entry: Row) -> CsvObject:
+    def _newest(self, prefix: str) -> CsvObject | None:
+        return self._newest_where(_is_csv() & F.col("object_name").startswith(prefix))
+
+    def _newest_where(self, is_wanted: Column) -> CsvObject | None:
+        objects = self._objects.withColumn("header", header_names(F.col("header_line")))
+        newest_first = [F.desc("last_modified"), "object_name", "object_id"]
+        if (entry := objects.where(is_wanted).orderBy(*newest_first).first()) is None:
+            return None
         lines = self._lines.where(F.col("object_id") == entry.object_id)
         return CsvObject(entry.object_name, entry.header or [], spread_selection(lines, "line_no"))
 

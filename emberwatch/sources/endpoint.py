@@ -1,16 +1,20 @@
 """Calling a remote scorer from the executors."""
 
+import math
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
-from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberwatch.session import checkpoint, work_folder
+from emberwatch.sources.files import escape_glob
+
 DEFAULT_TIMEOUT_SECONDS = 30.0
+CALLS_PER_TASK = 500
 
 # Takes a request body and a timeout in seconds; gives the HTTP status and the response body.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -37,11 +41,28 @@ class Endpoint:
     transport: Transport
     timeout: float = DEFAULT_TIMEOUT_SECONDS
     connections: int | None = None
+    calls_per_task: int = CALLS_PER_TASK
+
+    def waves(self, requests: DataFrame) -> list[DataFrame]:
+        """The requests in portions, each giving a connection about ``calls_per_task`` calls.
+
+        That is how many calls are repeated if a task is lost while a wave is being sent.
+        """
+        requests = checkpoint(requests)
+        count = math.ceil(requests.count() / (self._tasks(requests) * self.calls_per_task))
+        if count <= 1:
+            return [requests]
+        spark = requests.sparkSession
+        folder = work_folder(spark, "waves")
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64(*requests.columns), F.lit(count)))
+        dealt.repartition("wave").write.partitionBy("wave").parquet(folder)
+        stored = spark.read.schema(dealt.schema).parquet(escape_glob(folder))
+        return [stored.where(F.col("wave") == no).drop("wave") for no in range(count)]
 
     def with_responses(self, requests: DataFrame) -> DataFrame:
         """Send each ``request_body`` and add ``http_status``, ``response_body`` and ``failure``.
 
-        A call that times out or breaks has only its ``failure``, and the others go on. Each
+        A call that fails in any way has only its ``failure``, and the others go on. Each
         evaluation of the result calls again: write it to a table before using it.
         """
         transport, timeout = self.transport, self.timeout
@@ -49,7 +70,7 @@ class Endpoint:
         def call(body: str) -> tuple[int | None, str | None, str | None]:
             try:
                 return *transport(body, timeout), None
-            except (OSError, HTTPException) as failure:
+            except Exception as failure:
                 return None, None, repr(failure)
 
         @F.pandas_udf("http_status int, response_body string, failure string")
@@ -58,6 +79,8 @@ class Endpoint:
             return pd.DataFrame(map(call, bodies), columns=columns, dtype=object)
 
         response = respond.asNondeterministic()("request_body")
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        called = requests.repartition(tasks).withColumn("_response", response)
+        called = requests.repartition(self._tasks(requests)).withColumn("_response", response)
         return called.select(*requests.columns, "_response.*")
+
+    def _tasks(self, requests: DataFrame) -> int:
+        return self.connections or requests.sparkSession.sparkContext.defaultParallelism

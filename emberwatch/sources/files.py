@@ -1,9 +1,11 @@
 """Paths on any file system that Spark's Hadoop configuration can reach."""
 
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,16 +41,38 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def unique_name() -> str:
+    """A name that nothing else has, and that sorts after those made before it."""
+    return f"{time.time_ns():016x}{uuid.uuid4().hex[:16]}"
+
+
+class ListedFile(NamedTuple):
+    """A file's full path, and when it last changed in milliseconds since 1970."""
+
+    path: str
+    modified: int
+
+
 class Location:
     """A file or folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(path)
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(given)
         self.path: str = self._path.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special characters escaped, as Spark's file metadata shows it."""
+        return self._to_path(self.path).toUri().toString()
+
+    def child(self, name: str) -> "Location":
+        """The location of this name, or relative path, in this folder."""
+        return Location(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         """Whether there is a file or a folder."""
         return self._file_system.exists(self._path)
@@ -61,31 +85,54 @@ class Location:
         """The names in this folder that match the glob pattern."""
         return [match.getPath().getName() for match in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """How many paths under this folder match the glob pattern."""
+        return len(self._matches(pattern))
+
     def last_match(self, pattern: str) -> str | None:
         """The path under this folder that matches the glob pattern and sorts last."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().toString() if len(matches) else None
 
-    def touch(self) -> None:
-        """Create an empty file here, unless there is one."""
-        self._file_system.createNewFile(self._path)
+    def files(self) -> Iterator[ListedFile]:
+        """Every file at any depth, also those that Spark's own listing would pass over."""
+        for status in self._file_system.listStatus(self._path):
+            path = status.getPath().toString()
+            if status.isDirectory():
+                yield from Location(self._spark, path).files()
+            else:
+                yield ListedFile(path, status.getModificationTime())
+
+    def write_marker(self) -> None:
+        """Create a file of one byte here. Spark's streams would not notice an empty one."""
+        stream = self._file_system.create(self._path, True)
+        stream.write(ord("\n"))
+        stream.close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder."""
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
-    def staged(self) -> Iterator[str]:
+    def staged(self, superseding: bool = False) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to this location if the block succeeds.
 
-        Readers see all of the folder or none of it, on any file system that renames atomically.
+        When ``superseding``, what lies here already is kept beside it under a hidden name. Object
+        stores rename file by file, so only a marker written afterwards proves a folder complete.
         """
-        staging = self._to_path(self._path.getParent(), f"_staging-{uuid.uuid4().hex}")
+        parent = Location(self._spark, self._path.getParent().toString())
+        staging = parent.child(f"_staging-{unique_name()}")
         try:
-            yield staging.toString()
+            yield staging.path
             if self.exists():
-                raise FileExistsError(f"another writer has created {self.path}")
-            if not self._file_system.rename(staging, self._path):
-                raise OSError(f"could not publish {self.path}")
+                if not superseding:
+                    raise FileExistsError(f"another writer has created {self.path}")
+                self.move_to(parent.child(f"_earlier-{unique_name()}"))
         except Exception:
-            self._file_system.delete(staging, True)
+            self._file_system.delete(staging._path, True)
             raise
+        staging.move_to(self)
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         found = self._file_system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))

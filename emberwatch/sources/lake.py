@@ -24,7 +24,7 @@ DECLARED_SCHEMAS = {
     "scorer_calls": schemas.SCORER_CALLS,
     "prediction_rows": schemas.PREDICTION_ROWS,
     "predictions": schemas.PREDICTIONS,
-    "set_aside_predictions": schemas.PREDICTION_ROWS,
+    "set_aside_predictions": schemas.PREDICTION_LINES,
     "holdout_scores": schemas.HOLDOUT_SCORES,
     "model_versions": schemas.MODEL_VERSIONS,
     "model_weights": schemas.MODEL_WEIGHTS,
@@ -61,10 +61,11 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that must exist."""
-        table = self.table(name)
-        if not table.exists():
-            raise MissingInputError(f"there is no table at {table.path}")
-        return table.read()
+        return self._existing(name).read()
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """Like ``read``, but with the columns that the files have instead of the usual ones."""
+        return self._existing(name).read_as_stored()
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """The rows of a table of raw text, in enough partitions to keep the cores busy."""
@@ -73,3 +74,9 @@ class Lake:
     def copy_from(self, other: "Lake", name: str) -> Table:
         """Make this lake's table a copy of another lake's, and return it."""
         return Table.of(other.read(name), self.table(name).path)
+
+    def _existing(self, name: str) -> Table:
+        table = self.table(name)
+        if not table.exists():
+            raise MissingInputError(f"there is no table at {table.path}")
+        return table

@@ -1,33 +1,40 @@
 """Reading files with the number of each line, which Spark's readers do not give."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError
-from emberwatch.functions.times import in_utc
+from emberwatch.operators.frames import local_frame
 from emberwatch.operators.joins import lookup
+from emberwatch.schemas import BIGINT, STRING, schema_of
 from emberwatch.session import checkpoint
-from emberwatch.sources.files import FILES_PER_BATCH, Location, escape_glob
+from emberwatch.sources.files import Location, escape_glob
+from emberwatch.sources.table import TextTable
 
 ORIGIN = ["file_path", "file_block_start"]
 
+_LINES = schema_of(file_id=BIGINT, line_no=BIGINT, line_text=STRING)
+
 
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add the file and the split of it that each row of a file scan or stream comes from."""
     return scan.select("*", *(f"_metadata.{name}" for name in ORIGIN))
 
 
-def with_line_no(rows: DataFrame, file_column: str = "file_path") -> DataFrame:
+def with_line_no(rows: DataFrame) -> DataFrame:
     """Number the rows of each file from 1 in ``line_no``. They come straight from ``with_origin``.
 
     Each task counts within its own split, and one row per split says where that count starts.
     The rows themselves are neither sorted nor shuffled, however large a file is.
     """
     counted = checkpoint(rows.withColumn("line_no", F.monotonically_increasing_id()))
-    splits = counted.groupBy(F.col(file_column).alias("_file"), *ORIGIN).agg(
+    splits = counted.groupBy(*ORIGIN).agg(
         F.max("line_no").alias("_last"), F.count("*").alias("_rows")
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy("_file").orderBy(*ORIGIN))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = checkpoint(splits.select(*ORIGIN, (rows_so_far - F.col("_last")).alias("_shift")))
     shifted = lookup(counted, shifts, ORIGIN)
     return shifted.withColumn("line_no", F.col("line_no") + F.col("_shift")).drop("_shift")
@@ -40,36 +47,33 @@ def text_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """The ``text_lines`` of a UTF-8 file, or of the files at any depth of a folder."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return text_lines(with_origin(reader.text(escape_glob(_existing(spark, path)))))
+def text_files(spark: SparkSession, path: str) -> TextTable:
+    """A UTF-8 file, or a folder of them, which must be there but may be empty."""
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"there is no file or folder at {path}")
+    return TextTable(spark, path)
 
 
-def stream_texts(spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
-    """The files in a folder as they appear. Pass each batch through ``text_lines``."""
-    limit = batch_size or FILES_PER_BATCH
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
-    return with_origin(reader.text(escape_glob(_existing(spark, folder))))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text_lines`` of a UTF-8 file, or of the files at any depth of a folder."""
+    files = text_files(spark, path)
+    return text_lines(files.read(*ORIGIN)) if files.exists() else local_frame(spark, [], _LINES)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``name`` within the folder and UTC ``last_modified`` of the files at any depth.
+def read_each_file(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The names by which the files are read, whose hashes are the ids, and their ``text_lines``.
 
-    No file is opened. Like all of Spark, this passes over empty files and names that start with a
-    dot or an underscore.
+    Spark will not open a file whose name starts with a dot or an underscore. For this one read,
+    such a file is mounted under a plain name in a Hadoop view file system. Nothing is copied.
     """
-    folder = _existing(spark, folder)
-    files = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.substr("path", F.lit(len(folder.rstrip("/")) + 2)).alias("name"),
-        in_utc(F.col("modificationTime")).alias("last_modified"),
-    )
-
-
-def _existing(spark: SparkSession, path: str) -> str:
-    location = Location(spark, path)
-    if not location.exists():
-        raise MissingInputError(f"there is no file or folder at {path}")
-    return location.path
+    if not paths:
+        return [], local_frame(spark, [], _LINES)
+    view, mounts, names, patterns = f"files{uuid.uuid4().hex}", {}, [], []
+    for no, path in enumerate(paths):
+        name, pattern = Location(spark, path).uri, escape_glob(path)
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            mounts[f"fs.viewfs.mounttable.{view}.link./{no}"] = name
+            name = pattern = f"viewfs://{view}/{no}"
+        names.append(name)
+        patterns.append(pattern)
+    return names, text_lines(with_origin(spark.read.options(**mounts).text(patterns)))

@@ -2,7 +2,8 @@
 
 A prediction file is named ``predictions_<epoch seconds>.csv``. Spark writes it as a folder of
 parts; a single file of that name from another tool is read just the same. Jobs see the files as
-rows of ``PREDICTION_ROWS``, from a folder or from a table into which one has been landed.
+rows of ``PREDICTION_LINES``, from a folder or from a table into which one has been landed. A row is
+known by its file, its part and its line in that part, whichever other parts are read with it.
 """
 
 from abc import ABC, abstractmethod
@@ -15,6 +16,7 @@ from emberwatch.functions.times import time_literal, utc_now
 from emberwatch.functions.values import column_named, parse_number, parse_truncated
 from emberwatch.operators.frames import local_frame, named
 from emberwatch.schemas import EMPLOYEE_ID, PREDICTION_FILE, STRING, schema_of
+from emberwatch.sources.feed import Feed
 from emberwatch.sources.files import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
@@ -37,12 +39,8 @@ class PredictionFiles(ABC):
         """The rows of the file whose name sorts last; None if there is no file."""
 
     @abstractmethod
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """All files as they appear. Pass each batch through ``rows_of``."""
-
-    @abstractmethod
-    def rows_of(self, batch: DataFrame) -> DataFrame:
-        """The prediction rows in a batch of the stream."""
+    def stream(self, batch_size: int | None = None) -> Feed:
+        """The rows of all files as they appear."""
 
 
 class PredictionFolder(PredictionFiles):
@@ -57,17 +55,22 @@ class PredictionFolder(PredictionFiles):
     def write(self, predictions: DataFrame, moment: datetime, commit: str) -> str:
         """Write a file named for the UTC time, or the next free second, and return its path.
 
-        If a write named ``commit`` has completed before, its file is returned instead.
+        If a write named ``commit`` has published a file before, that file is returned instead. On
+        storage that renames file by file, any parts that a stop left behind are moved in first.
         """
         marker = f"_commit-{commit}"
-        if earlier := self._location.last_match(f"{_PATTERN}/{marker}"):
-            return earlier.removesuffix(f"/{marker}")
+        if earlier := self._location.last_match(f"{_PATTERN}/{marker}_*"):
+            path, _, staging_name = earlier.rpartition(f"/{marker}")
+            staging, target = self._location.child(staging_name), Location(self._spark, path)
+            for part in set(staging.names("part-*")) - set(target.names("part-*")):
+                staging.child(part).move_to(target.child(part))
+            return path
         second = int(moment.replace(tzinfo=UTC).timestamp())
         while (target := self._file(second)).exists():
             second += 1
-        with target.staged() as staging:
-            predictions.to(PREDICTION_FILE).write.options(**CSV_WRITE_OPTIONS).csv(staging)
-            Location(self._spark, f"{staging}/{marker}").touch()
+        with target.staged() as folder:
+            predictions.to(PREDICTION_FILE).write.options(**CSV_WRITE_OPTIONS).csv(folder)
+            Location(self._spark, f"{folder}/{marker}{folder.rpartition('/')[2]}").write_marker()
         return target.path
 
     def latest(self) -> DataFrame | None:
@@ -77,17 +80,15 @@ class PredictionFolder(PredictionFiles):
         texts = self._spark.read.options(**CSV_READ_OPTIONS).csv(escape_glob(path))
         return _prediction_rows(with_origin(texts), texts.columns) if texts.columns else None
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
+    def stream(self, batch_size: int | None = None) -> Feed:
         options = CSV_READ_OPTIONS | {"maxFilesPerTrigger": batch_size or FILES_PER_BATCH}
         as_text = schema_of(**dict.fromkeys(PREDICTION_FILE.names, STRING))
         pattern = f"{escape_glob(self._location.path)}/{_PATTERN}"
-        return with_origin(self._spark.readStream.load(pattern, "csv", as_text, **options))
-
-    def rows_of(self, batch: DataFrame) -> DataFrame:
-        return _prediction_rows(batch, PREDICTION_FILE.names)
+        texts = with_origin(self._spark.readStream.load(pattern, "csv", as_text, **options))
+        return Feed(texts, lambda batch: [_prediction_rows(batch, PREDICTION_FILE.names)])
 
     def _file(self, second: int) -> Location:
-        return Location(self._spark, f"{self._location.path}/{_PREFIX}{second}{_SUFFIX}")
+        return self._location.child(f"{_PREFIX}{second}{_SUFFIX}")
 
 
 class LandedPredictionFiles(PredictionFiles):
@@ -97,15 +98,17 @@ class LandedPredictionFiles(PredictionFiles):
         self._table = table
 
     def latest(self) -> DataFrame | None:
-        rows = self.rows_of(self._table.read())
+        rows = self._lines(self._table.read())
         (name,) = rows.agg(F.max("file_name")).first()
         return None if name is None else rows.where(F.col("file_name") == name)
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        return self._table.stream(batch_size)
+    def stream(self, batch_size: int | None = None) -> Feed:
+        feed = self._table.stream(batch_size)
+        return Feed(feed.arrivals, lambda batch: map(self._lines, feed.portions(batch)))
 
-    def rows_of(self, batch: DataFrame) -> DataFrame:
-        return batch.where(is_prediction_file())
+    @staticmethod
+    def _lines(rows: DataFrame) -> DataFrame:
+        return rows.where(is_prediction_file()).withColumn("file_part", F.lit(""))
 
 
 def read_prediction_file(spark: SparkSession, path: str | None) -> DataFrame:
@@ -127,13 +130,14 @@ def _prediction_rows(texts: DataFrame, header: list[str]) -> DataFrame:
         return F.col(name) if name in header else F.lit(default).cast("string")
 
     whole_row = F.to_json(F.struct(*map(column_named, header)))
-    file_name = F.regexp_extract("file_path", rf".*/({_PREFIX}[^/]*\{_SUFFIX})(?:/|\z)", 1)
+    file_and_part = rf".*/({_PREFIX}[^/]*\{_SUFFIX})(?:/|\z)(.*)"
     values = {
+        "file_name": F.regexp_extract("file_path", file_and_part, 1),
+        "file_part": F.regexp_extract("file_path", file_and_part, 2),
         EMPLOYEE_ID: parse_truncated(text(EMPLOYEE_ID)),
         "prediction": parse_number(text("prediction")),
         "probability": parse_number(text("probability")),
         "raw_features": text("raw_features", text("_raw_features", whole_row)),
         "predicted_at": text("predicted_at", time_literal(utc_now())).try_cast("timestamp_ntz"),
     }
-    typed = texts.select(file_name.alias("file_name"), *named(values), *ORIGIN)
-    return with_line_no(typed, "file_name").select("file_name", "line_no", *values)
+    return with_line_no(texts.select(*named(values), *ORIGIN)).select("line_no", *values)

@@ -1,42 +1,53 @@
 """Tables as folders of Parquet or CSV files that change by whole writes only.
 
 A table's files lie in ``<path>/v000001/<commit>/``. Appending adds a commit folder to the newest
-version and replacing starts the next version; either is written under a hidden name and then
-renamed. Nothing is ever overwritten or removed, so a reader keeps what it started with, and a
-failed write leaves no rows. A table has one writer at a time.
+version and replacing starts the next version. A write counts once its marker, written last, lies
+in ``<path>/_commits/v000001/``, so no atomic rename is needed. Nothing is ever overwritten or
+removed: a reader keeps what it started with, and a failed write leaves no rows. A table has one
+writer at a time.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberwatch.errors import MissingInputError, SchemaMismatchError
+from emberwatch.errors import MissingInputError, ReadOnlyTableError, SchemaMismatchError
+from emberwatch.functions.values import any_of
 from emberwatch.operators.frames import local_frame
+from emberwatch.sources.feed import Feed
 from emberwatch.sources.files import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
     FILES_PER_BATCH,
     Location,
     escape_glob,
+    unique_name,
 )
 
 _VERSIONS = "v" + "[0-9]" * 6
 _VISIBLE = "[^_.]*"
+_MARKERS = "_commits"
+# The commit that stands for the files of another tool, which stay where they are.
+_ADOPTED = "adopted-files"
+# Stored types that Spark reads as a wider declared type without loss.
+_WIDENINGS = {("tinyint", "bigint"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
 
 
 def new_commit() -> str:
     """A name for a write that no other write has."""
-    return uuid.uuid4().hex
+    return unique_name()
 
 
 class Table:
     """A Parquet table, created by its first write.
 
     With a ``schema`` it has those columns from the start; without, those of its first write.
-    A plain Parquet file or folder written by something else opens as a read-only table.
+    A plain Parquet file or folder written by something else is read-only until it is adopted.
     """
 
     file_format = "parquet"
@@ -48,6 +59,17 @@ class Table:
         self._location = Location(spark, path)
         self._schema = schema
         self.path = self._location.path
+        self._is_file = self._location.is_file()
+        # Writes to an adopted single file go to a folder beside it.
+        self._home = Location(spark, f"{self.path}.writes") if self._is_file else self._location
+
+    @classmethod
+    def write_plain(cls, rows: DataFrame, folder: str) -> int:
+        """Write the rows to a new, plain folder in this kind of table's format, and count them."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.options(**cls.write_options).save(folder, cls.file_format)
+        return written.get["rows"]
 
     @classmethod
     def of(cls, rows: DataFrame, path: str) -> "Table":
@@ -69,50 +91,101 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._current() is not None
+        return self._version() > 0 or self._has_plain_files()
 
     def has_commit(self, commit: str) -> bool:
         """Whether a write of this name has ever completed."""
-        return self._commit_folder(commit) is not None
+        return self.last_commit(escape_glob(commit)) is not None
+
+    def last_commit(self, pattern: str) -> str | None:
+        """The greatest matching name of a completed write, in the newest version that has one."""
+        marker = self._marker(pattern)
+        return marker and marker.rpartition("/")[2]
 
     def commits(self) -> list[str]:
         """The names of the writes that make up the table's present content."""
-        current = self._current()
-        return [] if current is None else Location(self.spark, current).names(_VISIBLE)
+        return self._home.names(f"{_MARKERS}/v{self._version():06d}/*")
 
     def is_empty(self) -> bool:
         """Whether the table is absent or has no rows."""
         return not self.exists() or self.read().isEmpty()
 
-    def read(self) -> DataFrame:
-        """The rows as of now; none if the table is declared but not yet written."""
-        current = self._current()
-        if current is not None:
-            return self._load(current)
+    def read(self, *metadata: str) -> DataFrame:
+        """The rows as of now; none if the table is declared but not yet written.
+
+        ``metadata`` names facts about each row's file to add, such as ``file_path``.
+        """
+        if version := self._version():
+            return self._load([f"v{version:06d}/{commit}" for commit in self.commits()], metadata)
+        if self._has_plain_files():
+            return self._scan([self.path], metadata)
         if self._schema is None:
             raise MissingInputError(f"there is no table at {self.path}")
         return local_frame(self.spark, [], self._schema)
 
+    def read_as_stored(self) -> DataFrame:
+        """Like ``read``, but with the columns that the files have, whatever was declared."""
+        return (type(self)(self.spark, self.path) if self.exists() else self).read()
+
     def read_commits(self, *commits: str) -> DataFrame:
         """The rows of some named writes."""
-        folders = [self._commit_folder(commit) for commit in commits]
+        folders = [self._marker(escape_glob(commit)) for commit in commits]
         if None in folders:
             raise MissingInputError(f"{self.path} lacks one of the commits {commits}")
-        return self._load(*folders)
+        return self._load(folders)
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The rows and later appends as a stream, of at most ``batch_size`` files per batch.
+    def stream(
+        self, batch_size: int | None = None, whole: bool = False, metadata: Sequence[str] = ()
+    ) -> Feed:
+        """The rows and later appends, in batches of at most ``batch_size`` writes in their order.
 
-        Replacing the table makes its rows new to the stream, so do that only to unfollowed tables.
+        A batch of many files is handed over in portions, unless it is wanted ``whole``. Of another
+        tool's table each file is a write, and as those have no order, ``whole`` takes them all.
+        Replacing or adopting a table makes its rows new to streams, so do that only while it has
+        no followers.
         """
-        current = self._current()
-        if current is None:
+        if not self.exists():
             raise MissingInputError(f"there is no table at {self.path}")
-        options = self._options_for(current) | {"maxFilesPerTrigger": batch_size or FILES_PER_BATCH}
-        # A file stream takes a single file only in the form of a pattern.
-        parent, _, name = escape_glob(current).rpartition("/")
-        pattern = f"{parent}/{{{name}}}" if self._location.is_file() else f"{parent}/{name}"
-        return self.spark.readStream.load(pattern, self.file_format, self.schema, **options)
+        limit, version = batch_size or FILES_PER_BATCH, self._version()
+        if version == 0:
+            return Feed(self._plain_stream(None if whole else limit, metadata))
+
+        def portions(markers: DataFrame) -> Iterator[DataFrame]:
+            names = sorted(unquote(marker.file_name) for marker in markers.collect())
+            if not names:
+                return
+            rows = self._load([f"v{version:06d}/{name}" for name in names], metadata)
+            if whole or _ADOPTED in names or len(rows.inputFiles()) <= FILES_PER_BATCH:
+                yield rows
+                return
+            folders = (self._home.child(f"v{version:06d}/{name}") for name in names)
+            files = [f"{each.path}/{name}" for each in folders for name in each.names(_VISIBLE)]
+            yield from (self._scan(some, metadata) for some in batched(files, FILES_PER_BATCH))
+
+        reader = self.spark.readStream.option("maxFilesPerTrigger", limit)
+        folder = f"{escape_glob(self._home.path)}/{_MARKERS}/v{version:06d}"
+        return Feed(reader.text(folder).select("_metadata.file_name"), portions)
+
+    def adopt(self, keys: Sequence[str] = ()) -> int:
+        """Make another tool's table writable, leaving its files in place. Returns its rows.
+
+        It is refused if it has a column or type that the declared schema cannot take, or if the
+        ``keys`` are null or repeated. An absent or already writable table gives 0.
+        """
+        if self._version() or not self._has_plain_files():
+            return 0
+        rows = self.read_as_stored()
+        declared = {field.name: field.dataType.simpleString() for field in self.schema}
+        for name, kind in rows.dtypes:
+            if kind != declared.get(name) and (kind, declared.get(name)) not in _WIDENINGS:
+                raise SchemaMismatchError(f"{self.path} cannot keep its {kind} column {name!r}")
+        if keys:
+            is_null = any_of(F.col(key).isNull() for key in keys)
+            faults = self.read().groupBy(*keys).count().where(is_null | (F.col("count") > 1))
+            if fault := faults.first():
+                raise SchemaMismatchError(f"{self.path} has a null or repeated key: {fault}")
+        self._home.child(f"{_MARKERS}/v000001/{_ADOPTED}").write_marker()
+        return rows.count()
 
     def append(self, rows: DataFrame, commit: str | None = None) -> int:
         """Add all the rows or none, by column name, and return how many were added.
@@ -122,12 +195,7 @@ class Table:
         """
         if commit is not None and self.has_commit(commit):
             return 0
-        version = self._writable_version()
-        if version == 0:
-            return self.replace(rows, commit)
-        folder = f"{self.path}/v{version:06d}/{commit or new_commit()}"
-        with Location(self.spark, folder).staged() as staging:
-            return self._write(rows, staging)
+        return self._commit(rows, max(self._writable_version(), 1), commit)
 
     def insert_absent(
         self,
@@ -156,45 +224,64 @@ class Table:
         Replacing a table with its own rows compacts it. The previous version stays on disk for
         those still reading it, until the storage's retention rules take it.
         """
-        folder = f"{self.path}/v{self._writable_version() + 1:06d}"
-        with Location(self.spark, folder).staged() as staging:
-            return self._write(rows, f"{staging}/{commit or new_commit()}")
+        return self._commit(rows, self._writable_version() + 1, commit)
 
-    def _current(self) -> str | None:
-        if self._location.is_file():
-            return self.path
-        newest = self._location.last_match(_VERSIONS)
-        if newest is None and self._location.last_match(_VISIBLE):
-            return self.path
-        return newest
+    def _marker(self, pattern: str) -> str | None:
+        """``<version>/<commit>`` of the last completed write whose name matches."""
+        path = self._home.last_match(f"{_MARKERS}/{_VERSIONS}/{pattern}")
+        return path and path.rpartition(f"/{_MARKERS}/")[2]
 
-    def _commit_folder(self, commit: str) -> str | None:
-        return self._location.last_match(f"{_VERSIONS}/{escape_glob(commit)}")
+    def _version(self) -> int:
+        marker = self._marker("*")
+        return int(marker.partition("/")[0][1:]) if marker else 0
 
     def _writable_version(self) -> int:
-        current = self._current()
-        if current == self.path:
-            raise PermissionError(f"{self.path} was written by something else and is read-only")
-        return 0 if current is None else int(current.rpartition("/v")[2])
-
-    def _options_for(self, folder: str) -> dict[str, str]:
-        return {**self.read_options, "recursiveFileLookup": str(folder != self.path)}
-
-    def _load(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.options(**self._options_for(folders[0]))
-        rows = reader.load([*map(escape_glob, folders)], self.file_format, self._schema)
+        version = self._version()
+        if version == 0 and self._has_plain_files():
+            raise ReadOnlyTableError(f"{self.path} was written by another tool; adopt it first")
+        return version
+
+    def _has_plain_files(self) -> bool:
+        return self._is_file or self._home.count(_VISIBLE) > self._home.count(_VERSIONS)
+
+    def _commit(self, rows: DataFrame, version: int, commit: str | None) -> int:
+        name = f"v{version:06d}/{commit or new_commit()}"
+        # A folder of this name without a marker is what an interrupted attempt left.
+        with self._home.child(name).staged(superseding=True) as staging:
+            count = self.write_plain(self._aligned(rows), staging)
+        self._home.child(f"{_MARKERS}/{name}").write_marker()
+        return count
+
+    def _load(self, commits: Sequence[str], metadata: Sequence[str] = ()) -> DataFrame:
+        own = [f"{self._home.path}/{name}" for name in commits if not name.endswith(f"/{_ADOPTED}")]
+        if len(own) == len(commits):
+            return self._scan(own, metadata)
+        if self._is_file:
+            adopted = self._scan([self.path], metadata)
+        else:
+            names = self._home.names(_VISIBLE)
+            paths = [f"{self.path}/{name}" for name in names if not fnmatchcase(name, _VERSIONS)]
+            adopted = self._scan(paths, metadata, basePath=self.path)
+        return adopted.unionByName(self._scan(own, metadata)) if own else adopted
+
+    def _scan(self, paths: Sequence[str], metadata: Sequence[str], **options: str) -> DataFrame:
+        reader = self.spark.read.options(**self.read_options, **options)
+        rows = reader.load([*map(escape_glob, paths)], self.file_format, self._schema)
         self._schema = self._schema or rows.schema
-        return rows
+        return _with_metadata(rows, metadata)
+
+    def _plain_stream(self, files_per_batch: int | None, metadata: Sequence[str]) -> DataFrame:
+        reader = self.spark.readStream.options(**self.read_options)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file stream takes a single file only in the form of a pattern.
+        parent, _, name = escape_glob(self.path).rpartition("/")
+        pattern = f"{parent}/{{{name}}}" if self._is_file else f"{parent}/{name}"
+        return _with_metadata(reader.load(pattern, self.file_format, self.schema), metadata)
 
     def _required(self, key: str) -> Column:
         return F.coalesce(key, F.raise_error(f"{self.path} takes no rows with a null {key}"))
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
-        written = Observation()
-        counted = self._aligned(rows).observe(written, F.count("*").alias("rows"))
-        counted.write.options(**self.write_options).save(folder, self.file_format)
-        return written.get["rows"]
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
         if schema is None:
@@ -214,6 +301,11 @@ class CsvTable(Table):
 
 
 class TextTable(Table):
-    """A table of UTF-8 text files, whose one column, ``value``, holds the lines."""
+    """A table of UTF-8 text files at any depth, whose one column, ``value``, holds the lines."""
 
     file_format = "text"
+    read_options = {"recursiveFileLookup": "true"}
+
+
+def _with_metadata(scan: DataFrame, names: Sequence[str]) -> DataFrame:
+    return scan.select("*", *(f"_metadata.{name}" for name in names)) if names else scan

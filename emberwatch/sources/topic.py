@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.times import in_utc
 from emberwatch.functions.values import parse_integer
+from emberwatch.sources.feed import Feed
 
 MESSAGES_PER_BATCH = 10_000_000
 
@@ -18,8 +19,8 @@ _PARTITION_BITS = 16
 class Topic(Protocol):
     """Anything that streams rows of ``DELIVERIES``. A ``Table`` of them is a topic too."""
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The deliveries in batches of bounded size: files of a table, messages of a broker."""
+    def stream(self, batch_size: int | None = None) -> Feed:
+        """The deliveries in batches of bounded size: writes of a table, messages of a broker."""
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,14 @@ class BrokerTopic:
     options: Mapping[str, str]
     connector: str = "kafka"
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
+    def stream(self, batch_size: int | None = None) -> Feed:
         """The deliveries, from the earliest on, of at most ``batch_size`` messages per batch."""
         limits = {
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": batch_size or MESSAGES_PER_BATCH,
         }
         reader = self.spark.readStream.format(self.connector).options(**{**limits, **self.options})
-        return as_deliveries(reader.load())
+        return Feed(as_deliveries(reader.load()))
 
 
 def as_deliveries(messages: DataFrame) -> DataFrame:

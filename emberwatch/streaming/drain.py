@@ -9,19 +9,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from emberwatch.sources.feed import Feed
+
 _QUERY_ID = "sql.streaming.queryId"
 
 
-def drain(stream: DataFrame, subscription: str, handle: Callable[[DataFrame, str], int]) -> int:
-    """Call ``handle(batch, commit)`` for all that has arrived. Returns the sum of its results."""
+def drain(feed: Feed, subscription: str, handle: Callable[[DataFrame, str], int]) -> int:
+    """Call ``handle(rows, commit)`` for all that has arrived. Returns the sum of its results."""
     handled = []
 
     def take(batch: DataFrame, batch_no: int) -> None:
         # Batch numbers start over in a new subscription. Its id keeps their names apart.
         subscription_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-        handled.append(handle(batch, f"{subscription_id}-{batch_no:08d}"))
+        for no, rows in enumerate(feed.portions(batch)):
+            handled.append(handle(rows, f"{subscription_id}-{batch_no:08d}-{no}"))
 
-    writer = stream.writeStream.foreachBatch(take).trigger(availableNow=True)
+    writer = feed.arrivals.writeStream.foreachBatch(take).trigger(availableNow=True)
     query = writer.start(checkpointLocation=subscription)
     try:
         query.awaitTermination()

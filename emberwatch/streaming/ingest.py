@@ -54,7 +54,7 @@ def as_json_lines(deliveries: DataFrame) -> DataFrame:
         "message_id",
         kind.alias("payload_kind"),
         F.when(~is_object, text).alias("raw_message"),
-        F.array_size(F.array_distinct(F.map_keys("members"))).alias("key_count"),
+        F.array_size(F.array_distinct("members.keys")).alias("key_count"),
         F.when(is_object, one_line).when(text.isNotNull(), wrapped).alias("json_line"),
     )
 

@@ -1,39 +1,65 @@
 """Telling a message's first delivery from later ones, however long after it they come."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberwatch.functions.values import count_up_to
 from emberwatch.operators.records import once_per_message
 from emberwatch.sources.table import Table
+from emberwatch.streaming.rollup import MAX_UNFOLDED_BATCHES
+
+IDS_PER_BUCKET = 50_000_000
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table with one narrow row for every message seen, written batch by batch.
+    """Every message seen: one narrow row for each ``recent`` one, and older ids in ``buckets``.
 
-    Each write is named for the range of ids in its batch. Ids rise along the topic, so a batch is
-    compared with the few writes that it overlaps, and its cost does not grow with the history.
+    The recent rows are compacted every few batches and, once they are ``ids_per_bucket``, closed
+    as a bucket that is named for its range of ids. Ids rise along the topic, so a batch meets the
+    recent rows and only those buckets in whose range one of its ids lies.
     """
 
-    table: Table
+    recent: Table
+    buckets: Table
+    ids_per_bucket: int = IDS_PER_BUCKET
 
     def first_deliveries(self, rows: DataFrame, batch: DataFrame, commit: str) -> DataFrame:
-        """The table's columns of rows made from the batch, once for each message that is new."""
-        lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-        new = once_per_message(rows, *(n for n in self.table.schema.names if n != "message_id"))
-        if lowest is None:
-            return new
-        overlapping = [name for name in self.table.commits() if _overlaps(name, lowest, highest)]
-        if overlapping:
-            seen = self.table.read_commits(*overlapping).select("message_id")
-            new = new.join(seen.where(seen.message_id >= lowest), "message_id", "left_anti")
-        name = f"{commit}_{lowest}_{highest}"
-        self.table.append(new, name)
-        return self.table.read_commits(name)
-
-
-def _overlaps(name: str, lowest: int, highest: int) -> bool:
-    _, first, last = name.rsplit("_", 2)
-    return int(first) <= highest and lowest <= int(last)
+        """The ledger's columns of rows made from the batch, once for each message that is new."""
+        if not self.recent.has_commit(commit):
+            columns = [name for name in self.recent.schema.names if name != "message_id"]
+            new = once_per_message(rows, *columns)
+            if self.recent.exists():
+                self._fold(commit)
+                new = new.join(self._seen_near(batch), "message_id", "left_anti")
+            self.recent.append(new, commit)
+        return self.recent.read_commits(commit)
+
+    def _fold(self, commit: str) -> None:
+        rows, ids = self.recent.read(), F.col("message_id")
+        count, lowest, highest = rows.agg(F.count(ids), F.min(ids), F.max(ids)).first()
+        if count >= self.ids_per_bucket:
+            self.buckets.append(rows.select(ids), f"{commit}_{lowest}_{highest}")
+            self.recent.replace(rows.limit(0))
+        elif len(self.recent.commits()) >= MAX_UNFOLDED_BATCHES:
+            self.recent.replace(rows)
+
+    def _seen_near(self, batch: DataFrame) -> DataFrame:
+        seen = self.recent.read().select("message_id")
+        ranges = {name: [*map(int, name.rsplit("_", 2)[1:])] for name in self.buckets.commits()}
+        if not ranges:
+            return seen
+        # Between two neighbouring edges, all ids lie in the same ranges. The least speaks for all.
+        edges = sorted({edge for low, high in ranges.values() for edge in (low, high)})
+        stretch = count_up_to(edges, F.col("message_id"))
+        least = batch.groupBy(stretch).agg(F.min("message_id").alias("message_id"))
+        ids = sorted(row.message_id for row in least.collect())
+        touched = [
+            name
+            for name, (low, high) in ranges.items()
+            if bisect_left(ids, low) < bisect_left(ids, high + 1)
+        ]
+        return seen.union(self.buckets.read_commits(*touched)) if touched else seen

@@ -9,23 +9,28 @@ from emberwatch.sources.prediction_files import PredictionFiles
 from emberwatch.sources.table import Table
 from emberwatch.streaming.drain import drain
 
-_ALL_NEW_FILES = 2**31 - 1
+LOADS_PER_BATCH = 16
 
 
 def follow_bronze(
-    bronze: Table, subscription: str, silver: Table, gold: Table, quarantine: Table
+    bronze: Table,
+    subscription: str,
+    silver: Table,
+    gold: Table,
+    quarantine: Table,
+    batch_size: int = LOADS_PER_BATCH,
 ) -> int:
     """Insert the new employees of the new bronze loads into silver and gold. Returns how many.
 
     An employee's first survey can only win if batches follow ``row_seq``. The files of a load come
-    in no particular order, so a batch takes all the loads that have arrived since the last one.
+    in no particular order, so a batch takes up to ``batch_size`` whole loads, oldest first.
     """
 
     def handle(batch: DataFrame, commit: str) -> int:
         insert_new_employees(batch, silver, quarantine, commit)
         return insert_into_gold(silver.read_commits(commit), gold, commit)
 
-    return drain(bronze.stream(_ALL_NEW_FILES), subscription, handle)
+    return drain(bronze.stream(batch_size, whole=True), subscription, handle)
 
 
 def follow_prediction_files(
@@ -38,6 +43,6 @@ def follow_prediction_files(
     """Save every prediction file once, not only the latest. Returns the rows saved."""
 
     def handle(batch: DataFrame, commit: str) -> int:
-        return save_file_rows(files.rows_of(batch), predictions, set_aside, commit).saved_rows
+        return save_file_rows(batch, predictions, set_aside, commit).saved_rows
 
     return drain(files.stream(batch_size), subscription, handle)

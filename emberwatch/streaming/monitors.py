@@ -68,7 +68,7 @@ class HourlyRisk(Monitor):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self._seen = Ledger(lake.table("seen_messages", _SCORE))
+        self._seen = _ledger(lake)
         self._hours = _tally_rollup(lake, "hourly_risk", hour_start=TIMESTAMP)
 
     def read(self) -> DataFrame:
@@ -86,7 +86,7 @@ class DepartmentRisk(Monitor):
     def __init__(self, lake: Lake, silver: Table) -> None:
         super().__init__(lake)
         self._silver = silver
-        self._seen = Ledger(lake.table("seen_messages", schema_of(*_SCORE, employee_key=BIGINT)))
+        self._seen = _ledger(lake, employee_key=BIGINT)
         self._days = _tally_rollup(
             lake, "department_risk", publish_date=DATE, known_employee=BOOLEAN, departamento=STRING
         )
@@ -133,6 +133,11 @@ class LatestRisk(Monitor):
         return self._employees.add(messages, commit)
 
 
+def _ledger(lake: Lake, **carried: DataType) -> Ledger:
+    recent = lake.table("seen_messages", schema_of(*_SCORE, **carried))
+    return Ledger(recent, lake.table("seen_ids", schema_of(message_id=BIGINT)))
+
+
 def _tally_rollup(lake: Lake, name: str, **keys: DataType) -> Rollup:
     table = lake.table(name, schema_of(*schema_of(**keys), *_TALLIES))
     return Rollup(table, list(keys), {tally: F.sum(tally) for tally in _TALLIES.names})

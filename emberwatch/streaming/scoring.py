@@ -1,5 +1,7 @@
 """Scoring check-ins as they arrive, straight from the topic or from new batch files."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from emberwatch.schemas import BATCH_LINES
 from emberwatch.session import run_together
 from emberwatch.sources.files import Location
 from emberwatch.sources.lake import Lake
-from emberwatch.sources.line_files import stream_texts, text_lines
+from emberwatch.sources.line_files import ORIGIN, text_files, text_lines
+from emberwatch.sources.prediction_files import PredictionFolder
 from emberwatch.sources.table import Table
 from emberwatch.sources.topic import Topic
 from emberwatch.streaming.drain import drain
-from emberwatch.streaming.ingest import quarantine_undecodable
+from emberwatch.streaming.ingest import ingest_topic, quarantine_undecodable
+from emberwatch.streaming.loads import follow_prediction_files
 
 
 def score_topic(
@@ -62,11 +66,14 @@ def retrain_and_score(
 ) -> int:
     """Publish a model of all usable employees in the lake, then score the topic with it.
 
-    A subscription that has already started resumes with the published model and fits none.
+    The model is published under a name made from the subscription, so a run that resumes it, at
+    whatever point it stopped, fits no second one.
     """
-    store = ModelStore(lake)
-    if not (Location(lake.spark, subscription).exists() and store.holds(model_name)):
-        store.publish(Trainer.of(training_table(silver.read())).fit_all(), model_name)
+    store, path = ModelStore(lake), Location(lake.spark, subscription).path
+    commit = hashlib.sha256(f"{model_name} for {path}".encode()).hexdigest()
+    if not store.has_published(commit):
+        model = Trainer.of(training_table(silver.read_as_stored())).fit_all()
+        store.publish(model, model_name, commit)
     return score_topic(topic, subscription, store, lake, model_name, batch_size)
 
 
@@ -82,7 +89,9 @@ def follow_batch_files(
 
     Returns the number of lines scored.
     """
-    model = store.latest(model_name)
+    model, files = store.latest(model_name), text_files(store.lake.spark, input_folder)
+    if not files.exists():
+        return 0
 
     def handle(batch: DataFrame, commit: str) -> int:
         lines = text_lines(batch).toDF(*BATCH_LINES.names)
@@ -90,4 +99,22 @@ def follow_batch_files(
             write_prediction_file(score(line_records(lines), model), output_folder, commit)
         return line_count
 
-    return drain(stream_texts(store.lake.spark, input_folder, batch_size), subscription, handle)
+    return drain(files.stream(batch_size, metadata=ORIGIN), subscription, handle)
+
+
+def score_through_files(
+    topic: Topic, store: ModelStore, lake: Lake, model_name: str = MODEL_NAME
+) -> int:
+    """Take new messages through batch files and prediction files into the lake's ``predictions``.
+
+    Each of the three steps follows the one before under its own subscription, so they can just as
+    well be scheduled apart, and any number of cycles scores each delivery once. Returns the rows
+    saved.
+    """
+    batches, scored = lake.path("batches"), lake.path("scored")
+    ingest_topic(topic, lake.path("subscriptions/ingest"), batches, lake)
+    if Location(lake.spark, batches).exists():
+        follow_batch_files(batches, lake.path("subscriptions/predict"), scored, store, model_name)
+    files = PredictionFolder(lake.spark, scored)
+    tables = lake.table("predictions"), lake.table("set_aside_predictions")
+    return follow_prediction_files(files, lake.path("subscriptions/save"), *tables)

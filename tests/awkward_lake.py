@@ -42,7 +42,8 @@ JSON_VALUES = [
 NOT_OBJECTS = [
     *("", " \t", "5", "null", '"text"', "[]", '[{"Gender":"Outro"}]', "prose", "\ufeff{}"),
     *("{", '{"Gender":"Out', "{'Gender':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', "{a:1}"),
-    *("{} {}", "{},{}", "{}]", "{}]}", "{} x"),
+    *("{} {}", "{},{}", "{}]", "{}]}", "{} x", '{"a":1}],"list":[{"WorkHoursPerWeek":41}'),
+    *("{1:2}", "{[1]:2}", '{"a":[1,]}', '{"a":[1}}', '{"a":[01]}', '{"a":1.}', '{"a":-}'),
     *('{"Gender":"a\n}', '{"Gender":"a\\q,"b":1}', '{"a":"\t"}'),
 ]
 RECORD_KEYS = [

@@ -48,6 +48,7 @@ def test_from_a_survey_file_to_saved_predictions(spark, lake, awkward_folder, ru
         lake.copy_from(Lake(spark, awkward_folder), name)
     assert "40 predictions" in run("score-workforce")
     written = run("ingest-topic", subscription=tmp_path / "ingest", folder=batches).split()[0]
-    assert "predictions_" in run("predict-files", input_folder=batches, output_folder=scored)
-    assert f"saved_rows={written}" in run("save-predictions", folder=scored)
+    for count in (written, 0):
+        assert f"{count} lines" in run("predict-files", input_folder=batches, output_folder=scored)
+        assert f"saved_rows={count}," in run("save-predictions", folder=scored)
     assert "mean_probability" in run("update-monitor", view="hourly")

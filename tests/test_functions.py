@@ -15,10 +15,15 @@ from emberwatch.functions.csv_text import header_names
 from emberwatch.operators.frames import local_frame
 from emberwatch.operators.json_text import with_json_members, with_json_object, with_json_validity
 from emberwatch.operators.records import json_records
-from emberwatch.schemas import DOUBLE, STRING, TIMESTAMP, schema_of
+from emberwatch.operators.scorer_protocol import instance_records
+from emberwatch.reports.messages import key_census
+from emberwatch.schemas import DELIVERIES, DOUBLE, STRING, TIMESTAMP, schema_of
 from tests.awkward_lake import NOT_OBJECTS
 from tests.brute_force import parse_json
 
+DEEP = "[" * 3000 + "]" * 3000
+LONG_KEY = "k" * 50_001
+
 
 @pytest.fixture(scope="module")
 def column(spark):
@@ -69,6 +74,7 @@ def test_times_do_not_depend_on_the_session_zone(column):
     sunday_night = column([datetime(2025, 3, 9, 23, 59, 59, 999999)], TIMESTAMP)
     assert applied(times.hour_start, sunday_night) == [datetime(2025, 3, 9, 23)]
     assert applied(times.week_start, sunday_night) == [date(2025, 3, 3)]
+    assert applied(times.in_microseconds, sunday_night) == [1_741_564_799_999_999]
     instant = F.timestamp_seconds(F.lit(1_741_564_800))
     assert applied(lambda _: times.in_utc(instant), sunday_night) == [datetime(2025, 3, 10)]
 
@@ -131,3 +137,31 @@ def test_records_prefer_english_keys_and_the_last_of_a_repeated_key(column):
         "CommuteTime": "Curto",
         "HasMentalHealthSupport": 0,
     }
+
+
+def test_values_keep_their_own_text_and_no_size_is_too_large(column):
+    genders = ["1.50", "1e2", "1e999", "-0", "9" * 5000, '[1.0, {"a" : "\\u00e9"}]', DEEP]
+    texts = [f'{{"Gender": {gender}, "WorkHoursPerWeek": 41}}' for gender in genders]
+    others = [f'"n": {"9" * 1001}', f'"{LONG_KEY}": 1', f'"n": {DEEP}', f'"n": {{"{LONG_KEY}": 1}}']
+    texts += [f'{{{other}, "Gender": "x", "WorkHoursPerWeek": 41}}' for other in others]
+    expected = [(gender, 41.0) for gender in genders + ["x"] * len(others)]
+    records = json_records(column(texts), F.col("value"))
+    assert records.select("gender", "work_hours").collect() == expected
+    request = column([f'{{"instances": [{",".join(texts)}]}}']).toDF("request_body")
+    instances = instance_records(request.withColumn("call_id", F.lit(1)))
+    assert instances.select("gender", "work_hours").collect() == expected
+    broken = [DEEP[:-1], DEEP.replace("[]", "[,]"), f'{{"{LONG_KEY}" 1}}']
+    checked = with_json_validity(column([*texts, DEEP, *broken]), "valid", F.col("value"))
+    assert [row.valid for row in checked.collect()] == [True] * (len(texts) + 1) + [False] * 3
+
+
+def test_the_census_knows_huge_numbers_long_keys_and_deep_lists(spark):
+    payload = f'{{"big": 1e999, "{LONG_KEY}": "1", "deep": {DEEP}, "no": false, "none": null}}'
+    deliveries = local_frame(spark, [(1, 1, datetime(2025, 3, 1), payload.encode())], DELIVERIES)
+    assert dict(key_census(deliveries).select("json_key", "json_type").collect()) == {
+        "big": "number",
+        LONG_KEY: "string",
+        "deep": "array",
+        "no": "boolean",
+        "none": "null",
+    }

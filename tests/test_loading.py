@@ -171,7 +171,7 @@ def test_the_whole_flow_can_be_run_again_after_a_stop(bucket, lake, monkeypatch)
         patch.setattr(medallion, "load_gold", stop)
         medallion.run_medallion(source, lake, "survey.csv")
     run = medallion.run_medallion(source, lake, "survey.csv")
-    assert run == medallion.MedallionRun(BronzeLoad("survey.csv", 4, 1), SilverLoad(8, 1, 0), 2)
+    assert run == medallion.MedallionRun(BronzeLoad("survey.csv", 4, 1), SilverLoad(4, 1, 0), 2)
     assert ages(lake.table("gold_employees")) == {1: 30, 2: 41}
 
 
@@ -185,3 +185,27 @@ def test_a_backfill_takes_the_oldest_file_first_and_a_rerun_adds_nothing(bucket,
     assert ages(tables[1]) == {1: 30, 2: 60}
     reasons = dict(tables[2].read().select("line_no", "reason").collect())
     assert reasons == {4: "malformed", 6: "rejected"}
+
+
+def test_hidden_names_and_empty_files_are_objects_like_any_other(bucket, lake):
+    names = ["old.csv", "_incoming/new.csv", ".odd #1 50%.csv", "_new.csv"]
+    files = {name: f"EmployeeID,Age\n{no},30\n" for no, name in enumerate(names)}
+    source, raw = bucket({"empty.csv": "", **files}), lake.table("bronze_employees")
+    assert medallion.run_medallion(source, lake, prefix="").bronze == BronzeLoad("_new.csv", 1, 0)
+    assert source.newest("_incoming/").name == "_incoming/new.csv"
+    assert load_named_object(source, "empty.csv", raw, lake.table("malformed")).inserted_rows == 0
+    statuses = dict(append_objects(source, raw).select("object_name", "status").collect())
+    assert statuses == {"empty.csv": "empty", **dict.fromkeys(names, "appended")}
+    tables = [lake.table(name) for name in ("silver", "gold", "refused")]
+    assert medallion.backfill(source, *tables) == medallion.Backfill(0, 4, 4)
+
+
+def test_the_newest_survey_goes_into_a_silver_of_another_tool_once(spark, bucket, lake):
+    silver, gold = lake.table("silver_employees"), lake.table("gold_employees")
+    spark.sql("select 2L as id_funcionario, 60L as idade").write.parquet(silver.path)
+    source = bucket({"old.csv": "EmployeeID\n9\n", "a.csv": SURVEY})
+    loaded = BronzeLoad("a.csv", 4, 1)
+    runs = [medallion.load_newest_survey(source, "", lake, silver, gold) for _ in range(2)]
+    assert runs[0] == medallion.NewestSurveyRun(1, loaded, 1, 1, 2)
+    assert runs[1] == medallion.NewestSurveyRun(0, loaded, 0, 0, 0)
+    assert ages(silver) == ages(gold) == {1: 30, 2: 60}

@@ -25,6 +25,7 @@ STATEMENTS = {
     "survey_read_declared_schema": surveys_sql.LINES_AS_SILVER,
     "medallion_run": surveys_sql.GOLD_AFTER_MAIN_FILE,
     "survey_backfill": surveys_sql.GOLD_FROM_ALL_FILES,
+    "newest_survey_into_existing_silver": surveys_sql.GOLD_AFTER_NEWEST_FILE,
     "silver_load": layers_sql.SILVER_AFTER_LOAD,
     "silver_load_strict": layers_sql.STRICT_LOAD_OUTCOMES,
     "silver_upsert_latest": layers_sql.SILVER_AFTER_UPSERT,
@@ -55,6 +56,8 @@ STATEMENTS = {
     "score_workforce": scoring_sql.WORKFORCE_SCORES,
     "workforce_risk_deciles": scoring_sql.WORKFORCE_DECILES,
     "top_risk_by_department": scoring_sql.TOP_RISKS,
+    "explain_risk_scores": scoring_sql.EXPLAINED_SCORES,
+    "risk_episodes": scoring_sql.RISK_EPISODES,
     "backtest_model_versions": scoring_sql.VERSION_BACKTEST,
     "predict_batch_files": scoring_sql.LINE_PREDICTIONS,
     "save_latest_predictions": scoring_sql.LATEST_FILE_PREDICTIONS,

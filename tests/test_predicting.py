@@ -81,6 +81,18 @@ def test_the_latest_file_is_the_last_by_name_and_may_lack_columns(spark, inbox,
     assert abs(utc_now() - saved.predicted_at) < timedelta(minutes=10)
 
 
+def test_a_half_published_prediction_file_is_completed_on_the_retry(spark, inbox):
+    files, rows = PredictionFolder(spark, str(inbox)), spark.range(6, numPartitions=3)
+    path = files.write(rows.toDF("line_no"), utc_now(), "first")
+    (marker,) = inbox.glob("predictions_*/_commit-first*")
+    staging = inbox / marker.name.removeprefix("_commit-first")
+    part = max(marker.parent.glob("part-*"))
+    staging.mkdir()
+    part.rename(staging / part.name)
+    assert files.write(rows.toDF("line_no"), utc_now(), "first") == path
+    assert read_prediction_file(spark, path).count() == 6
+
+
 def test_each_request_gets_one_response_in_the_order_of_its_instances(spark, lake, store):
     instances = [{"WorkHoursPerWeek": 9000}, None, {"WorkHoursPerWeek": -9000}]
     bodies = map(json.dumps, [{"instances": instances}, {"instances": []}, {"rows": instances}])
@@ -126,7 +138,7 @@ def test_a_failed_or_short_answer_costs_only_its_own_lines(spark, lake):
     def scorer(body: str, timeout: float) -> tuple[int, str]:
         hours = [instance["WorkHoursPerWeek"] for instance in json.loads(body)["instances"]]
         if hours[0] == 3 or timeout != 30:
-            raise TimeoutError
+            raise ValueError("any failure at all")
         if hours[0] == 5:
             return 200, json.dumps({"items": [{"prediction": 1, "probability": 0.5}]})
         answer = {"predictions": [0] * 5, "probabilities": [each / 10 for each in hours]}
@@ -134,9 +146,9 @@ def test_a_failed_or_short_answer_costs_only_its_own_lines(spark, lake):
 
     texts = ["unreadable", *(json.dumps({"WorkHoursPerWeek": hours}) for hours in range(1, 10))]
     lines = local_frame(spark, [(1, no, text) for no, text in enumerate(texts)], BATCH_LINES)
-    path = predict.predict_lines_remotely(
-        lines, lake.path("out"), Endpoint(scorer), lake.table("calls"), 2
-    )
+    endpoint = Endpoint(scorer, connections=1, calls_per_task=2)
+    path = predict.predict_lines_remotely(lines, lake.path("out"), endpoint, lake.table("calls"), 2)
+    assert len(lake.table("calls").commits()) == 3
     found = [
         row.probability for row in read_prediction_file(spark, path).orderBy("line_no").collect()
     ]

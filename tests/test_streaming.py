@@ -16,6 +16,7 @@ from emberwatch.plans import layers_sql, streams_sql
 from emberwatch.plans.common_sql import GOLD_COLUMNS
 from emberwatch.reports.history import file_totals
 from emberwatch.schemas import BIGINT, schema_of
+from emberwatch.sources import table as tables
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.prediction_files import (
     LandedPredictionFiles,
@@ -24,12 +25,19 @@ from emberwatch.sources.prediction_files import (
 )
 from emberwatch.sources.table import Table
 from emberwatch.sources.topic import as_deliveries
+from emberwatch.streaming import scoring
+from emberwatch.streaming.drain import drain
 from emberwatch.streaming.ingest import ingest_topic
 from emberwatch.streaming.ledger import Ledger
 from emberwatch.streaming.loads import follow_bronze, follow_prediction_files
 from emberwatch.streaming.monitors import DepartmentRisk, HourlyRisk, LatestRisk
 from emberwatch.streaming.rollup import Rollup
-from emberwatch.streaming.scoring import follow_batch_files, retrain_and_score, score_topic
+from emberwatch.streaming.scoring import (
+    follow_batch_files,
+    retrain_and_score,
+    score_through_files,
+    score_topic,
+)
 from tests.brute_force import parse_json
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -41,8 +49,11 @@ def source(spark, awkward_folder) -> Lake:
 
 @pytest.fixture
 def topic(source, lake) -> Table:
-    """The deliveries dealt over two files, so that redeliveries and late messages cross batches."""
-    return Table.of(source.read("topic_messages").repartition(2), lake.path("topic"))
+    """The deliveries dealt over two writes, so that redeliveries and late ones cross batches."""
+    table, deliveries = lake.table("topic_messages"), source.read("topic_messages").collect()
+    for half in (deliveries[::2], deliveries[1::2]):
+        table.append(local_frame(lake.spark, half, table.schema))
+    return table
 
 
 @pytest.fixture
@@ -154,8 +165,14 @@ def test_each_batch_file_is_scored_once(spark, lake, store, tmp_path, monkeypatc
     assert [[row.id_funcionario for row in rows.collect()] for rows in files] == [[1, 2], [3]]
 
 
-def test_resuming_does_not_train_again(source, lake, topic):
+def test_resuming_does_not_train_again(source, lake, topic, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
     arguments = (source.table("silver_employees"), topic, lake.path("subscription"), lake)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(scoring, "score_topic", stop)
+        retrain_and_score(*arguments)
     assert retrain_and_score(*arguments) > 0
     assert retrain_and_score(*arguments) == 0
     assert len(ModelStore(lake).versions()) == 1
@@ -175,8 +192,9 @@ def test_monitors_count_every_message_once(source, lake, topic, store, stop_and_
     assert_matches_sql(monitor.read(), sql, source.folder)
 
 
-def test_the_ledger_reads_only_batches_whose_ids_overlap(spark, lake, monkeypatch):
-    ledger = Ledger(lake.table("seen", schema_of(message_id=BIGINT)))
+def test_the_ledger_reads_only_the_buckets_that_a_batch_touches(spark, lake, monkeypatch):
+    ids_only = schema_of(message_id=BIGINT)
+    ledger = Ledger(lake.table("recent", ids_only), lake.table("buckets", ids_only), 2)
     read_commits, compared = Table.read_commits, []
 
     def noting_read(table: Table, *commits: str):
@@ -184,15 +202,17 @@ def test_the_ledger_reads_only_batches_whose_ids_overlap(spark, lake, monkeypatc
         return read_commits(table, *commits)
 
     def new_among(commit: str, *ids: int) -> list[int]:
-        batch = local_frame(spark, [(each,) for each in ids], ledger.table.schema)
+        batch = local_frame(spark, [(each,) for each in ids], ids_only)
         return sorted(each for (each,) in ledger.first_deliveries(batch, batch, commit).collect())
 
     assert new_among("early", -2, 1, 1) == [-2, 1]
     assert new_among("nothing") == []
     assert new_among("middle", 10, 12) == [10, 12]
+    assert new_among("later", 30, 31) == [30, 31]
     monkeypatch.setattr(Table, "read_commits", noting_read)
-    assert new_among("late", 11, 12, 20) == new_among("late", 11, 12, 20) == [11, 20]
-    assert not any(commit.startswith("early") for commit in compared)
+    assert new_among("last", 11, 12, 50) == new_among("last", 11, 12, 50) == [11, 50]
+    assert [commit for commit in compared if commit != "last"] == ["later_10_12"]
+    assert new_among("again", -2, 0, 11, 31, 50) == [0]
 
 
 def test_a_rollup_is_folded_without_changing_its_sums(spark, lake):
@@ -209,12 +229,12 @@ def test_silver_and_gold_follow_bronze(source, lake, stop_and_resume):
     silver, gold = lake.copy_from(source, "silver_employees"), lake.table("gold_employees")
 
     def follow() -> None:
-        follow_bronze(bronze, lake.path("subscription"), silver, gold, lake.table("rejected_rows"))
+        follow_bronze(bronze, lake.path("subscription"), silver, gold, lake.table("rejected"), 1)
 
-    bronze.append(raw.where("row_seq < 100"))
-    follow()
-    bronze.append(raw.where("row_seq >= 100").repartition(3))
-    stop_and_resume(follow, "gold_employees", at_write=1)
+    for load in ("row_seq < 100", "row_seq between 100 and 199", "row_seq >= 200"):
+        bronze.append(raw.where(load).repartition(3))
+    stop_and_resume(follow, "gold_employees")
+    assert len(gold.commits()) == 3
     assert_matches_sql(silver.read(), layers_sql.SILVER_AFTER_LOAD, source.folder)
     assert_matches_sql(
         gold.read(), f"SELECT {GOLD_COLUMNS} FROM {layers_sql.NEW_EMPLOYEES}", source.folder
@@ -224,15 +244,44 @@ def test_silver_and_gold_follow_bronze(source, lake, stop_and_resume):
 def test_a_prediction_file_that_shows_up_again_is_not_loaded_again(source, lake, stop_and_resume):
     landed = lake.copy_from(source, "prediction_rows")
     landed.append(landed.read())
-    tables = lake.table("predictions"), lake.table("set_aside_predictions")
+    targets = lake.table("predictions"), lake.table("set_aside_predictions")
     files, subscription = LandedPredictionFiles(landed), lake.path("subscription")
     stop_and_resume(
-        lambda: follow_prediction_files(files, subscription, *tables, 1), "predictions", 1
+        lambda: follow_prediction_files(files, subscription, *targets, 1), "predictions", 1
     )
-    totals = file_totals(*(table.read() for table in tables))
+    totals = file_totals(*(table.read() for table in targets))
     assert_matches_sql(totals, streams_sql.PREDICTION_FILE_TOTALS, source.folder)
 
 
+def test_a_prediction_file_that_straddles_batches_is_saved_whole(spark, lake, stop_and_resume):
+    rows = spark.range(50, numPartitions=5).selectExpr("if(id % 10 = 3, '{', '{}') as raw_features")
+    files, subscription = PredictionFolder(spark, lake.path("scored")), lake.path("subscription")
+    files.write(rows, datetime(2025, 3, 1), "only")
+    targets = lake.table("predictions"), lake.table("set_aside_predictions")
+    stop_and_resume(
+        lambda: follow_prediction_files(files, subscription, *targets, 2), "predictions"
+    )
+    assert follow_prediction_files(files, lake.path("another subscription"), *targets, 3) == 0
+    assert [table.read().count() for table in targets] == [45, 5]
+
+
+def test_cycles_through_files_score_each_message_once(spark, lake, store):
+    topic = lake.table("topic_messages")
+    for start in (0, 5):
+        payload = "binary(to_json(struct(id as id_funcionario))) as payload"
+        topic.append(spark.range(start, start + 5).selectExpr("id as message_id", payload))
+        assert score_through_files(topic, store, lake) == 5
+    assert_same_rows(lake.read("predictions").select("id_funcionario"), [(no,) for no in range(10)])
+
+
+def test_a_write_of_many_files_is_streamed_in_portions(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 2)
+    table, portions = Table.of(spark.range(50, numPartitions=5), lake.path("numbers")), {}
+    feed, subscription = table.stream(), lake.path("subscription")
+    drain(feed, subscription, lambda rows, commit: portions.setdefault(commit, rows.count()))
+    assert list(portions.values()) == [20, 20, 10]
+
+
 def test_broker_rows_become_deliveries_with_distinct_rising_ids(spark):
     rows = spark.range(4).selectExpr(
         "id div 2 as offset",

@@ -1,17 +1,22 @@
+import shutil
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from emberwatch.errors import MissingInputError, SchemaMismatchError
+from emberwatch.jobs import snapshot as snapshots
 from emberwatch.jobs.snapshot import export_snapshot, read_snapshot, snapshot_or_silver
 from emberwatch.operators.frames import local_frame
 from emberwatch.schemas import BIGINT, STRING, schema_of
 from emberwatch.sources.lake import Lake
 from emberwatch.sources.line_files import read_lines
-from emberwatch.sources.table import CsvTable
+from emberwatch.sources.table import CsvTable, Table
+from emberwatch.streaming.drain import drain
 from tests.compare import assert_same_rows
 
 
@@ -80,11 +85,49 @@ def test_files_written_by_others_are_read_only(spark, awkward_folder):
         silver.replace(silver.read())
 
 
+def test_a_write_without_its_marker_is_ignored_and_done_again(spark, lake):
+    def follow() -> int:
+        return drain(table.stream(), lake.path("subscription"), lambda rows, _: rows.count())
+
+    table, version = lake.table("numbers"), Path(lake.path("numbers.parquet/v000001"))
+    table.append(spark.range(2), "monday")
+    shutil.copytree(version / "monday", version / "tuesday")
+    assert (table.read().count(), follow(), table.has_commit("tuesday")) == (2, 2, False)
+    assert table.append(spark.range(5), "tuesday") == 5
+    assert (table.read().count(), follow()) == (7, 5)
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "partitions"])
+def test_an_adopted_table_keeps_its_rows_and_takes_more(spark, tmp_path, layout):
+    path = tmp_path / "people"
+    given = pa.table({"id": pa.array([1, 2], "int32"), "name": ["a", "b"]})
+    if layout == "file":
+        pq.write_table(given, path)
+    else:
+        pq.write_to_dataset(given, path, ["name"] if layout == "partitions" else None)
+    table = Table(spark, str(path), schema_of(id=BIGINT, name=STRING))
+    assert [table.adopt(["id"]) for _ in range(2)] == [2, 0]
+    assert table.insert_absent(spark.range(2, 4), ["id"]) == 1
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, None)])
+    assert table.replace(table.read()) == table.read().count() == 3
+
+
+@pytest.mark.parametrize("column", ["string(id) as id", "id % 2 as id", "nullif(id, 1) as id", "1"])
+def test_a_table_with_unfit_columns_or_keys_is_not_adopted(spark, people, column):
+    spark.range(3).selectExpr(column).write.parquet(people.path)
+    with pytest.raises(SchemaMismatchError):
+        people.adopt(["id"])
+    assert people.commits() == []
+
+
 def test_a_snapshot_is_replaced_but_not_by_nothing(spark, lake):
     silver, folder = lake.table("silver_employees"), lake.path("snapshot")
     silver.append(employees(spark, 1, 2))
-    assert [export_snapshot(silver, folder) for _ in range(2)] == [2, 2]
-    assert export_snapshot(lake.table("absent"), folder) == 0
+    first, second = (export_snapshot(silver, folder) for _ in range(2))
+    assert first == second and second.saved_rows == 2
+    assert export_snapshot(lake.table("absent"), folder).saved_rows == 0
+    assert spark.read.csv(second.path, header=True).count() == 2
+    assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == 2
     assert sorted(row.id_funcionario for row in read_snapshot(spark, folder).collect()) == [1, 2]
 
 
@@ -105,8 +148,21 @@ def test_training_takes_a_readable_snapshot_and_else_silver(
     silver.append(employees(spark, 1))
     if content is not None:
         snapshot.write_text(content)
-    chosen = snapshot_or_silver(str(snapshot), silver).collect()
-    assert [row.id_funcionario for row in chosen] == expected
+    chosen = snapshot_or_silver(str(snapshot), silver)
+    assert [row.id_funcionario for row in chosen.employees.collect()] == expected
+    assert chosen.name == ("silver" if expected == [1] else "snapshot")
+
+
+def test_a_failure_of_the_cluster_is_not_taken_for_a_bad_snapshot(spark, lake, monkeypatch):
+    def full_disk(_):
+        raise PySparkException("No space left on device")
+
+    silver = lake.table("silver_employees")
+    silver.append(employees(spark, 1))
+    export_snapshot(silver, lake.path("snapshot"))
+    monkeypatch.setattr(snapshots, "checkpoint", full_disk)
+    with pytest.raises(PySparkException, match="No space"):
+        snapshot_or_silver(lake.path("snapshot"), silver)
 
 
 def test_every_short_text_of_awkward_characters_survives_csv(spark, lake):

@@ -5,24 +5,34 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberwatch.errors import MissingInputError, NotTrainableError, TooLargeError
+from emberwatch.errors import MissingInputError, NotTrainableError
 from emberwatch.jobs import modelling
 from emberwatch.jobs.scaling import fit_and_standardize, standardize_as_saved
-from emberwatch.jobs.training import train_and_publish
-from emberwatch.model import fitting
+from emberwatch.jobs.training import challenge_current_model, train_and_publish
+from emberwatch.model import categories
 from emberwatch.model.features import training_table
 from emberwatch.model.fitting import Trainer
-from emberwatch.model.scoring import score
+from emberwatch.model.scoring import BurnoutModel, score
 from emberwatch.model.store import ModelStore
 from emberwatch.model.synthetic import SHARES, WEEKLY_HOURS, synthetic_employees
+from emberwatch.operators import logistic
 from emberwatch.operators.frames import local_frame
-from emberwatch.plans import streams, training
-from emberwatch.plans.common_sql import DELIVERY_RECORDS, IS_SCORABLE
+from emberwatch.plans import (
+    evaluation,
+    preparation,
+    preparation_sql,
+    scoring,
+    scoring_sql,
+    streams,
+    training,
+)
+from emberwatch.plans.common_sql import DELIVERY_RECORDS, IS_SCORABLE, scored
 from emberwatch.plans.preparation_sql import TRAINING_ROWS
+from emberwatch.plans.surveys_sql import TRAINING_LINES
 from emberwatch.schemas import BIGINT, DOUBLE, MEASURES, schema_of
 from emberwatch.sources.lake import Lake
 from tests.brute_force import DenseModel, pairwise_auc, ridge_logistic
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 
 CLOSE = 1e-7
 
@@ -65,7 +75,8 @@ def test_only_the_train_rows_shape_the_model(usable, trained):
 def test_training_on_the_snapshot_logs_the_same_run_as_on_silver(spark, sample_folder, trained):
     test = [row for row in trained.values() if row.split == "test"]
     auc = pairwise_auc([row.burnout for row in test], [row.probability for row in test])
-    expected = ("burnout_model", 0.3, 42, False, len(trained) - len(test), len(test), auc)
+    counts = (len(trained) - len(test), len(test))
+    expected = ("burnout_model", 0.3, 42, "snapshot", *counts, auc, True)
     assert_same_rows(training.training_run_log(spark, sample_folder), [expected])
 
 
@@ -167,10 +178,112 @@ def test_the_fit_stays_exact_with_counts_of_a_trillion_rows(spark, sample_folder
     assert ratio == pytest.approx(1, rel=1e-9)
 
 
-def test_a_model_beyond_the_bound_is_refused_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_TERMS", 5)
-    with pytest.raises(TooLargeError):
-        Trainer.of(training_table(synthetic_employees(spark))).fit_all()
+def test_many_countries_with_many_commutes_each_get_their_own_optimum(spark):
+    employees = spark.range(20_000).selectExpr(
+        "string(id % 200) as pais",
+        "30 + pmod(hash(id), 30) as WorkHoursPerWeek",
+        "id % 11 as SleepHours",
+        "'Outro' as Gender",
+        "id % 6001 / 50 as CommuteTime",
+        "id % 3 % 2 as HasMentalHealthSupport",
+        "int(pmod(hash(id, 1), 90) < WorkHoursPerWeek) as Burnout",
+    )
+    countries = defaultdict(list)
+    for row in training_table(employees, "pais").rows.collect():
+        countries[row.pais].append(row.asDict())
+    models = {country: DenseModel(rows) for country, rows in countries.items()}
+    expected = [(name, math.exp(m.weights[1]), m.objective) for name, m in models.items()]
+    found = modelling.compare_groups(employees, "pais").drop("row_count", "cases")
+    assert_same_rows(found, expected, CLOSE)
+
+
+def test_groups_too_large_for_a_task_reach_the_same_optimum(spark, sample_folder, monkeypatch):
+    in_tasks = training.fit_model_per_country(spark, sample_folder).collect()
+    monkeypatch.setattr(logistic, "CELLS_PER_TASK", 200)
+    assert_same_rows(training.fit_model_per_country(spark, sample_folder), in_tasks, CLOSE)
+
+
+def test_weights_too_many_for_the_plan_are_joined_alike(spark, awkward_folder, lake, monkeypatch):
+    given = ModelStore(Lake(spark, awkward_folder))
+    with monkeypatch.context() as patch:
+        patch.setattr(categories, "VALUES_IN_MEMORY", 3)
+        ModelStore(lake).publish(given.latest())
+        for plan, sql in (
+            (scoring.backtest_model_versions, scoring_sql.VERSION_BACKTEST),
+            (preparation.encode_batch_features, preparation_sql.ENCODED_LINES),
+        ):
+            assert_matches_sql(plan(spark, awkward_folder), sql, awkward_folder)
+    assert ModelStore(lake).latest() == given.latest()
+
+
+def test_shifting_all_hours_changes_no_probability(spark):
+    def probabilities(shift: int) -> list[float]:
+        hours, label = f"id % 10 + {shift} as WorkHoursPerWeek", "int(id % 10 > id % 7) as Burnout"
+        table = training_table(spark.range(70).selectExpr(hours, label))
+        scores = score(table.rows, Trainer.of(table).fit_all())
+        return [row.probability for row in scores.collect()]
+
+    assert probabilities(10**9) == pytest.approx(probabilities(0), rel=CLOSE)
+
+
+def test_training_goes_by_the_columns_that_silver_stores(spark, sample_folder, tmp_path, usable):
+    def lake_with(name: str, employees) -> str:
+        employees.write.parquet(str(tmp_path / name / "silver_employees.parquet"))
+        return str(tmp_path / name)
+
+    silver = Lake(spark, sample_folder).read("silver_employees")
+    renamed = lake_with("renamed", silver.withColumnRenamed("genero", "Gender"))
+    assert_matches_sql(preparation.training_features(spark, renamed), TRAINING_ROWS, sample_folder)
+    narrow = lake_with("narrow", silver.drop("genero", "id_funcionario"))
+    assert "gender" not in preparation.training_features(spark, narrow).columns
+    splits = Counter(row.split for row in training.train_and_publish_model(spark, narrow).collect())
+    assert splits.total() > len(usable) and splits["test"] == math.ceil(3 * splits.total() / 10)
+    with pytest.raises(NotTrainableError, match="no label"):
+        preparation.training_features(spark, lake_with("unlabelled", silver.drop("risco_burnout")))
+
+
+def test_a_challenger_is_compared_on_the_rows_that_it_has_not_seen(spark, sample_folder, trained):
+    rows = training.challenge_current_model(spark, sample_folder).collect()
+    records = f"(SELECT *, NULL::VARCHAR AS commute_word FROM ({TRAINING_ROWS}))"
+    current = sql_rows(f"SELECT id_funcionario, probability FROM {scored(records)}", sample_folder)
+    found = [(row.id_funcionario, row.current_probability) for row in rows]
+    assert_same_rows(found, [row.values() for row in current])
+    test = [row for row in rows if row.holdout_score is not None]
+    expected = {key: row.probability for key, row in trained.items() if row.split == "test"}
+    assert {row.id_funcionario: row.holdout_score for row in test} == pytest.approx(expected)
+    aucs = [
+        pairwise_auc([row.burnout for row in test], [row[name] for row in test])
+        for name in ("holdout_score", "current_probability")
+    ]
+    assert_same_rows({row[-3:] for row in rows}, [(*aucs, aucs[0] > aucs[1])])
+
+
+def test_a_challenger_is_published_only_if_it_wins(spark, awkward_folder, lake):
+    silver, store = Lake(spark, awkward_folder).table("silver_employees"), ModelStore(lake)
+    with pytest.raises(MissingInputError):
+        challenge_current_model(silver, store)
+    silver = lake.table("employees")
+    silver.append(spark.range(60).selectExpr("id as WorkHoursPerWeek", "int(id > 30) as Burnout"))
+    store.publish(BurnoutModel(0.0, 40.0, 1.0, -1.0, {}))
+    won, tied = (challenge_current_model(silver, store) for _ in range(2))
+    assert (store.latest().model_id, tied.model_id) == (won.model_id, None)
+    logged = lake.read("training_runs").select("run_id", "roc_auc", "current_auc", "published")
+    assert_same_rows(logged, [(won.run_id, 1.0, 0.0, True), (tied.run_id, 1.0, 1.0, False)])
+    evaluated = evaluation.roc_auc_by_run(spark, lake.folder).select("run_id", "roc_auc")
+    assert_same_rows(evaluated, [(won.run_id, 1.0), (tied.run_id, 1.0)])
+
+
+def test_survey_lines_are_trained_on_without_ids(spark, sample_folder, awkward_folder):
+    too_few = len(sql_rows(TRAINING_LINES, awkward_folder))
+    with pytest.raises(NotTrainableError, match=f"there are {too_few} rows"):
+        training.train_without_ids(spark, awkward_folder)
+    found = {row[:2]: row for row in training.train_without_ids(spark, sample_folder).collect()}
+    lines = sql_rows(f"SELECT *, commute AS commute_minutes FROM ({TRAINING_LINES})", sample_folder)
+    rows = [found.pop((line["object_id"], line["line_no"])) for line in lines]
+    train = [line for line, row in zip(lines, rows, strict=True) if row.split == "train"]
+    assert not found and len(lines) - len(train) == math.ceil(3 * len(lines) / 10)
+    expected = DenseModel(train).probabilities(lines)
+    assert [row.probability for row in rows] == pytest.approx(expected, rel=CLOSE)
 
 
 @pytest.mark.parametrize(
@@ -241,12 +354,16 @@ def test_random_employees_stand_in_only_on_request_and_the_run_is_logged(lake):
             model.created_at,
             0.25,
             7,
-            True,
+            "synthetic",
             750,
             250,
             pytest.approx(auc),
+            None,
+            True,
         )
     ]
+    (evaluated,) = evaluation.roc_auc_by_run(lake.spark, lake.folder).collect()
+    assert (evaluated.run_id, evaluated.roc_auc) == (run.run_id, pytest.approx(auc))
     assert run.study.classification_report.read().count() == 5
     assert run.study.roc_points.read().agg(F.max("fpr"), F.min("tpr")).first() == (1, 0)
 
