@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 # A comment, an element whose content is not page text, a tag, or a declaration.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))"
+    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^<>]*/>|(.*?)(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -56,9 +56,10 @@ class TagPath:
 
 
 class Page:
-    """A page's ``paths``, parents before children, and its ``blocks`` of text in page order."""
+    """A page's ``title``, its ``paths``, parents first, and its ``blocks`` of text in order."""
 
     def __init__(self, markup: str, punctuation: str) -> None:
+        self.title = ""
         self.paths = [TagPath("body", elements=1)]
         self.blocks: list[tuple[TagPath, str]] = []
         self._punctuation = punctuation
@@ -73,11 +74,13 @@ class Page:
         for found in _MARKUP.finditer(markup):
             self._add_text(markup[position : found.start()])
             position = found.end()
-            _, closing, tag, attributes = found.groups()
+            raw_tag, raw_rest, closing, tag, attributes = found.groups("")
             if closing:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw_tag.lower() == "title" and not self.title:
+                self.title = " ".join(_decoded(raw_rest.partition(">")[2]).split())
         self._add_text(markup[position:])
         self._end_block()
 
@@ -121,7 +124,7 @@ class Page:
 
     def _add_text(self, written: str) -> None:
         if written and self._open[-1][1] is not None:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written))
+            text = _decoded(written)
             self._texts.append(text)
             self._after_break &= text.isspace()
             if self._in_link:
@@ -156,6 +159,10 @@ class Page:
         return tag
 
 
+def _decoded(written: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

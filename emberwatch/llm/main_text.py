@@ -23,11 +23,12 @@ PUNCTUATION = ".,;:!?。，、！？"
 # Elements, and words in classes, ids and roles, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner"
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner"
     " breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo"
-    " cookie cookies copyright dialog disclaimer foot footer gdpr header masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    " cookie cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead"
+    " menu modal nav navbar navigation newsletter notice pager pagination popup promo rail"
+    " recommended related replies reply responses share sharing side sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar trending widget".split()
 )
 # A class such as "has-sidebar" describes what is near the element, not the element itself.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|category|tag)[-_]\S+")
@@ -40,7 +41,11 @@ _TABLE_PARTS = frozenset({"caption", "table", "tbody", "td", "tfoot", "th", "the
 # The share of a score that smoothing passes across an element that groups other elements.
 _WITHIN_ARTICLE = 0.85
 _INTO_PLAIN_GROUP = 0.8
+_INTO_NAMED_PART = 0.65
 _ACROSS_BORDER = 0.3
+# What a path gains for being the headline, or for having the tags of the best path beside it.
+_KINSHIP = 0.45
+_KINSHIP_STEPS = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,16 +67,18 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose path has a smoothed score of ``threshold`` or more."""
     page = Page(markup.removeprefix("\N{BYTE ORDER MARK}"), PUNCTUATION)
-    scores = _PathTree(page.paths).smoothed_scores()
+    scores = _PathTree(page).smoothed_scores()
     return "\n\n".join(text for path, text in page.blocks if scores.get(path, 0) >= threshold)
 
 
 class _PathTree:
-    def __init__(self, paths: list[TagPath]) -> None:
-        self._paths = paths
+    def __init__(self, page: Page) -> None:
+        paths = self._paths = page.paths
+        self._titled = _heading_in_title(page)
         self._blocks_below = Counter({path: path.blocks for path in paths})
         self._prose_below = Counter({path: path.length - path.link_length for path in paths})
         self._above_title = {path for path in paths if path.tag in ("h1", "main")}
+        self._above_title.add(self._titled)
         for path in reversed(paths[1:]):
             self._blocks_below[path.parent] += self._blocks_below[path]
             self._prose_below[path.parent] += self._prose_below[path]
@@ -89,15 +96,49 @@ class _PathTree:
         candidates = [path for path in self._paths if path.blocks and self._may_be_content(path)]
         if not candidates:
             return {}
-        headline = next((path for path in candidates if _block_tag(path) == "h1"), None)
-        near_headline = self._closeness(headline) if headline else Counter()
-        fused = {path: _fused_ratios(path) * (0.2 + near_headline[path]) for path in candidates}
+        headlines = [path for path in candidates if path is self._titled]
+        headlines = headlines or [path for path in candidates if _block_tag(path) == "h1"]
+        near_headline = self._closeness(headlines[0]) if headlines else Counter()
+        fused = {path: self._fused(path) * (0.1 + near_headline[path]) for path in candidates}
         best = max(fused, key=fused.get)
         near_best = self._closeness(best)
-        scores = {path: near_best[path] + 0.5 * fused[path] / fused[best] for path in candidates}
-        if headline:
-            scores[headline] += _ACROSS_BORDER
-        return scores
+        kin = self._kin(best, max(headlines, key=near_best.get, default=None))
+        return {
+            path: near_best[path] + _KINSHIP * (path in kin) + 0.5 * fused[path] / fused[best]
+            for path in candidates
+        }
+
+    def _fused(self, path: TagPath) -> float:
+        """Text per element that groups it, times the root of text and of punctuation per block."""
+        group = path.parent or path
+        while group.parent and self._blocks_below[group] <= group.elements:
+            group = group.parent
+        prose = 1 + path.length - path.link_length
+        text_ratio = prose / (path.blocks + 1)
+        punctuation_ratio = (path.punctuation + 0.5) / (path.blocks + 1)
+        return prose / group.elements * (text_ratio * punctuation_ratio) ** 0.5
+
+    def _kin(self, best: TagPath, headline: TagPath | None) -> set[TagPath]:
+        """The headline, and the paths that differ from the best one only in names.
+
+        They are sought within the smallest element that holds the best path, the headline and
+        several blocks.
+        """
+        above_headline, path = set(), headline
+        while path:
+            above_headline.add(path)
+            path = path.parent
+        top, tags = best, []
+        above_headline = above_headline or set(self._paths)
+        while top.parent and (self._blocks_below[top] < 2 or top not in above_headline):
+            tags.append(top.tag)
+            top = top.parent
+        if len(tags) > _KINSHIP_STEPS or not top.parent:
+            return {headline}
+        twins = [top]
+        for tag in reversed(tags):
+            twins = [path for twin in twins for path in twin.children.values() if path.tag == tag]
+        return {headline, *twins}
 
     def _may_be_content(self, path: TagPath) -> bool:
         if _block_tag(path) in _HEADINGS:
@@ -131,22 +172,24 @@ class _PathTree:
         if path.tag in ("article", "main"):
             return _ACROSS_BORDER**2
         one_block_each = self._blocks_below[path] <= path.elements
-        if one_block_each and (not path.names or path.elements > path.parent.elements) and leaving:
+        is_repeated = path.elements > path.parent.elements
+        if one_block_each and (is_repeated or not path.names) and leaving:
             return 1.0
+        # Comments and teasers come as a series of like elements, each of several blocks.
+        if is_repeated and not (one_block_each or leaving or path.tag == "section"):
+            return _ACROSS_BORDER
         if path in self._in_article:
-            return _WITHIN_ARTICLE
+            return _INTO_NAMED_PART if path.names and not leaving else _WITHIN_ARTICLE
         if not path.names and (path.tag == "section" or not leaving):
             return _INTO_PLAIN_GROUP
         return _ACROSS_BORDER
 
 
-def _fused_ratios(path: TagPath) -> float:
-    """Text per enclosing element, times the root of text and of punctuation per block."""
-    prose = 1 + path.length - path.link_length
-    enclosing = path.parent.elements if path.parent else 1
-    text_ratio = prose / (path.blocks + 1)
-    punctuation_ratio = (path.punctuation + 0.5) / (path.blocks + 1)
-    return prose * (text_ratio * punctuation_ratio / enclosing) ** 0.5
+def _heading_in_title(page: Page) -> TagPath | None:
+    """The first heading that makes up half of the page's title or more."""
+    headings = ((path, text) for path, text in page.blocks if _block_tag(path) in _HEADINGS)
+    half = len(page.title) / 2
+    return next((path for path, text in headings if len(text) >= half and text in page.title), None)
 
 
 def _block_tag(path: TagPath) -> str:

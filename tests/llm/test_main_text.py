@@ -12,6 +12,7 @@ from tests.llm.texts import prose, table
 FIRST, SECOND, THIRD, NOISE = (" ".join(prose(seed, 50).split()) for seed in range(4))
 MENU = "<ul>" + '<li><a href="/x">A section of the site, with a long name.</a>' * 12 + "</ul>"
 BODY = f"<p>{FIRST}</p><h2>Part</h2><p>Yes.</p><ul><li>one<li>two</ul><p>{SECOND}<p>{THIRD}"
+REMARKS = f"<div class=c5><b>Reader</b><p>{NOISE}</div>" * 8
 ARTICLE = "\n\n".join(["Title", FIRST, "Part", "Yes.", "one", "two", SECOND, THIRD])
 
 LAYOUTS = {
@@ -22,11 +23,14 @@ LAYOUTS = {
     f'<div class="post"><h1>Title</h1><div class="body">{BODY}<div class="ad-box">{NOISE}</div>'
     f'</div></div><div id="comments">{f"<div><p>{NOISE * 3}</div>" * 9}</div></div>',
     "meaningless classes": f'<div class="c1">{MENU}</div><div class="c2"><div class="c3">'
-    f'<h1>Title</h1>{BODY}</div><div class="c4">{f"<div class=c5><b>Reader</b><p>{NOISE}</div>" * 8}'
-    f'</div></div><div class="c6"><p>{NOISE}</div>',
+    f'<h1>Title</h1>{BODY}</div><div class="c4">{REMARKS}</div></div><div id=c6><p>{NOISE}</div>',
+    "a class for each part": f"<div class=a><h1>Site</h1>{MENU}</div><div class=b><h2>Title</h2>"
+    f"<div class=c>{BODY.replace(f'<p>{THIRD}', f'</div><div class=d><p>{THIRD}')}</div></div>"
+    f"<div class=e><p>{NOISE}<p>{NOISE}</div>",
+    "remarks inside": f"<main><h1>Title</h1><article>{BODY}<div class=c4>{REMARKS}</div></article>",
     "no classes": f"<div>{MENU}</div><div><h1>Title</h1>{BODY}</div>"
     "<div><p>All rights reserved.<p>Imprint.</div>",
-    "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td><p>Small print.<p>More.</table>",
+    "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td><p>Terms.<p>More.</table>",
     "inside a form": f"<form><nav>{MENU}</nav><div class=story><h1>Title</h1>{BODY}</div></form>",
     "cut short": f'<article><h1>Title</h1>{BODY}<a href="/unfinished',
 }
@@ -34,8 +38,17 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    head = '<!DOCTYPE html><head><title>T</title><script>a = "</p>";</script></head><body>'
+    head = '<!DOCTYPE html><head><title>Title - S</title><script>a = "</p>";</script></head><body>'
     assert main_text(head + LAYOUTS[layout]) == ARTICLE
+    if "<h1>Title" in LAYOUTS[layout]:
+        assert main_text(LAYOUTS[layout]) == ARTICLE
+
+
+def test_paragraphs_may_be_any_elements_with_names_of_their_own():
+    paragraphs = [FIRST * 3, "Yes.", SECOND]
+    body = "".join(f"<div class=p{no}>{text}</div>" for no, text in enumerate(paragraphs))
+    markup = f"<div class=a>{NOISE}</div><div class=b>{body}</div><div class=c>{MENU}</div>"
+    assert main_text(markup) == "\n\n".join(paragraphs)
 
 
 def test_text_is_decoded_and_spaced():
