@@ -1,6 +1,6 @@
 """DataFrame helpers for tables of texts, which should be moved between executors sparingly."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +31,18 @@ def content_digest(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def fetched_once(value: str | Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a binary column. Each plain mention of it inside a loop would copy all of it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many parts the session wants large tables cut."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute bulky rows once into a table in the shared folder, whose columns can be read apart."""
+    """Compute bulky rows once into a table in the shared folder, to be read column by column."""
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
@@ -50,7 +55,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a stored table with one row per key: broadcast if small, else with hot keys salted."""
+    """Join to a stored table of one row per key: broadcast if small, else with hot keys salted."""
     return lookup(rows, table, keys, how, BROADCAST_BYTES)
 
 

@@ -83,7 +83,8 @@ def mix_documents(profiles: DataFrame, mixture: Mixture = Mixture(), seed: int =
     cells = rake(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")), mixture)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
     drawn = attach(rows, cells.select(*MARGINS, "probability"), MARGINS)
-    return drawn.select(*rows.columns, "probability", (draw < F.col("probability")).alias("sampled"))
+    sampled = (draw < F.col("probability")).alias("sampled")
+    return drawn.select(*rows.columns, "probability", sampled)
 
 
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:

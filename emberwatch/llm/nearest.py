@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberwatch.llm.tasks import ship_package
+from emberwatch.session import ship_package
 
 BLOCK_VALUES = 2**20
 DIMENSIONS_PER_STEP = 16
@@ -54,7 +54,9 @@ def top_inner_products(
         _every_block(row_blocks).alias("row_block"),
     )
     searched = rows.select(
-        "*", _every_block(query_blocks).alias("query_block"), _own_block(row_blocks).alias("row_block")
+        "*",
+        _every_block(query_blocks).alias("query_block"),
+        _own_block(row_blocks).alias("row_block"),
     )
     meeting = ["query_block", "row_block"]
     blocks = asking.groupBy(*meeting).cogroup(searched.groupBy(*meeting))
@@ -125,13 +127,14 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _scorable(table: DataFrame) -> DataFrame:
     typed = table.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x.cast("double"))
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return typed.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63))
 
 
 def _block_count(table: DataFrame, block_values: int, cores: int) -> int:
     count, width = table.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(math.ceil(count * (width or 1) / block_values), min(cores, count // _MIN_BLOCK_ROWS), 1)
+    for_memory = math.ceil(count * (width or 1) / block_values)
+    return max(for_memory, min(cores, count // _MIN_BLOCK_ROWS), 1)
 
 
 def _own_block(blocks: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwatch.functions.values import array_literal
-from emberwatch.llm.corpus import stored, whole_text
+from emberwatch.llm.corpus import fetched_once, stored, whole_text
 from emberwatch.llm.hilbert import hilbert_keys
 from emberwatch.llm.ranges import Ranges
 from emberwatch.llm.tasks import Columns, derive
@@ -56,7 +56,8 @@ def pack_documents(
     so_far = F.sum("doc_tokens").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     doc_end = F.get(array_literal(range_starts, "bigint"), F.col("range_no")) + so_far
     laid = ranged.repartitionById(len(ranges), "range_no").withColumn("doc_end", doc_end)
-    return laid.select("doc_id", "doc_tokens", F.inline(_pieces(sequence_length)))
+    pieces = fetched_once("ids", lambda ids: _pieces(ids, sequence_length))
+    return laid.select("doc_id", "doc_tokens", F.inline(pieces))
 
 
 def assemble_sequences(
@@ -106,7 +107,7 @@ def _projection() -> np.ndarray:
     return np.random.RandomState(0).standard_normal((_DIMENSIONS, 2**_BUCKET_BITS))
 
 
-def _pieces(sequence_length: int) -> Column:
+def _pieces(ids: Column, sequence_length: int) -> Column:
     """A document's pieces, from its place in the stream of all tokens."""
     doc_end = F.col("doc_end")
     doc_start = doc_end - F.col("doc_tokens")
@@ -114,10 +115,11 @@ def _pieces(sequence_length: int) -> Column:
     def piece(sequence_id: Column) -> Column:
         sequence_start = sequence_id * sequence_length
         first = F.greatest(doc_start, sequence_start)
-        start, length = first - doc_start, F.least(doc_end, sequence_start + sequence_length) - first
-        ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+        start = first - doc_start
+        length = F.least(doc_end, sequence_start + sequence_length) - first
+        own = ids.substr((start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
         placed = {"sequence_id": sequence_id, "offset": first - sequence_start}
-        return F.struct(*named({"start": start, "length": length, **placed, "ids": ids}))
+        return F.struct(*named({"start": start, "length": length, **placed, "ids": own}))
 
     first, last = _divided(doc_start, sequence_length), _divided(doc_end - 1, sequence_length)
     return F.transform(F.sequence(first, last), piece)

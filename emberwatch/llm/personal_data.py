@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.values import array_literal
 from emberwatch.llm.bootstrapping import Bootstrap, discover_identifiers
-from emberwatch.llm.corpus import attach, whole_text
+from emberwatch.llm.corpus import attach, fetched_once, whole_text
 from emberwatch.llm.mentions import CANDIDATE, KINDS, find_mentions
 from emberwatch.operators.frames import with_column_once
 from emberwatch.session import checkpoint
@@ -49,12 +49,17 @@ def mask_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
     )
     rows = docs.select(_text_key(), F.struct("*").alias("row"))
     rows = attach(rows, checkpoint(plans), ["text_key"], "left")
-    # At four bytes a code point, a piece is cut out without walking the text up to it.
-    has_masks = F.col("masks").isNotNull()
-    rows = with_column_once(rows, "wide", F.when(has_masks, F.encode("row.text", "UTF-32")))
+    text = F.col("row.text")
+    masked = fetched_once(F.encode(F.make_valid_utf8(text), "UTF-32"), _masked)
+    row = F.col("row").withField("text", F.when(F.col("masks").isNull(), text).otherwise(masked))
+    return with_column_once(rows, "masked", row).select("masked.*")
+
+
+def _masked(wide_text: Column) -> Column:
+    """At four bytes a code point, a piece is cut out without walking the text up to it."""
 
     def piece(start: Column, end: Column) -> Column:
-        wide = F.substring("wide", (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        wide = wide_text.substr((4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
         return F.decode(F.concat(F.lit(_UTF32_MARK), wide), "UTF-32")
 
     def up_to(mask: Column) -> Column:
@@ -62,9 +67,7 @@ def mask_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
         return F.concat(piece(mask["clear_from"], mask["start"]), label)
 
     tail = piece(F.col("tail"), F.length("row.text"))
-    masked = F.when(has_masks, F.concat(F.array_join(F.transform("masks", up_to), ""), tail))
-    row = F.col("row").withField("text", masked.otherwise(F.col("row.text")))
-    return with_column_once(rows, "masked", row).select("masked.*")
+    return F.concat(F.array_join(F.transform("masks", up_to), ""), tail)
 
 
 def _spans(docs: DataFrame, rules: Bootstrap) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 
 from emberwatch.llm.rolling import opens_run
+from emberwatch.llm.words import lower_case_words
 
 # Classes of bytes. Those of non-ASCII characters and control codes form one more.
 _CLASSES = (
@@ -32,9 +33,8 @@ _REPEAT_LENGTHS = 4
 def text_features(text: bytes) -> np.ndarray:
     """Shares of bytes, byte-class pairs, word lengths and hashed words; repetition; and size."""
     classes = np.frombuffer(text.translate(_CLASS_OF_BYTE), np.uint8)
-    words = text.lower().split()
-    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    stretches = [np.empty((2, 0), np.int64), *map(_hashes_and_lengths, lower_case_words(text))]
+    hashes, lengths = np.concatenate(stretches, axis=1)
     lines = [line for line in text.split(b"\n") if line]
     parts = [
         _root_shares(np.frombuffer(text, np.uint8), 256),
@@ -43,11 +43,15 @@ def text_features(text: bytes) -> np.ndarray:
         _root_shares(hashes % _WORD_BUCKETS, _WORD_BUCKETS),
         _repetition(hashes),
         [(len(lines) - len(set(lines))) / max(len(lines), 1)],
-        [np.log1p(len(words)) / 10, 1 / np.sqrt(1 + len(words))],
+        [np.log1p(len(hashes)) / 10, 1 / np.sqrt(1 + len(hashes))],
     ]
     return np.concatenate(parts).astype(np.float32)
 
 
+def _hashes_and_lengths(words: list[bytes]) -> list[np.ndarray]:
+    return [np.fromiter(map(measure, words), np.int64, len(words)) for measure in (zlib.crc32, len)]
+
+
 def _root_shares(kinds: np.ndarray, count: int) -> np.ndarray:
     return np.sqrt(np.bincount(kinds, minlength=count) / max(len(kinds), 1))
 

@@ -11,7 +11,7 @@ WITH vectors AS (
     FROM vectors AS queries JOIN vectors AS others ON others.vec_id <> queries.vec_id
     WHERE queries.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 10

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.functions.values import array_literal
+from emberwatch.functions.values import count_up_to
 from emberwatch.llm.corpus import shuffle_partitions
 
-_RANKS_PER_RANGE = 50
+_SAMPLES_PER_RANGE = 500
+_MAX_SAMPLES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -23,22 +24,17 @@ class Ranges:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "Ranges":
-        """About one range per shuffle partition, with about equally many of the rows in each."""
+        """Up to one range per shuffle partition, evened out on a bounded sample of the keys."""
         parts = shuffle_partitions(rows)
-        shares = array_literal([no / parts for no in range(parts)], "double")
-        lowest = rows.agg(F.percentile_approx(key, shares, _RANKS_PER_RANGE * parts)).first()[0]
-        return cls(sorted(set(lowest or []))[1:])
+        step = 1 + rows.count() // min(_SAMPLES_PER_RANGE * parts, _MAX_SAMPLES)
+        sample = rows.select(key).dropna().where(F.xxhash64(key) % step == 0).distinct()
+        keys = sample.toArrow()[key].sort().to_numpy()
+        places = {no * len(keys) // parts for no in range(parts)} - {0}
+        return cls([int(keys[place]) for place in sorted(places)])
 
     def __len__(self) -> int:
         return len(self.edges) + 1
 
     def number(self, key: str) -> Column:
-        """The range that holds the key, by binary search. A null key lies in range 0."""
-        edges = array_literal(self.edges, "bigint")
-        steps = array_literal([2**bit for bit in reversed(range(len(self).bit_length()))], "int")
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(edges, passed + step) <= F.col(key)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+        """The range that holds the key. A null key lies in range 0."""
+        return count_up_to(self.edges, F.col(key))

@@ -21,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.llm.corpus import attach, content_digest, shuffle_partitions, stored, whole_text
+from emberwatch.llm.corpus import (
+    attach,
+    content_digest,
+    fetched_once,
+    shuffle_partitions,
+    stored,
+    whole_text,
+)
 from emberwatch.llm.disk_queue import disk_array, spill_file
 from emberwatch.llm.induced_sort import PADDING, sorted_suffixes
 from emberwatch.llm.rolling import MAX_WINDOW, opens_run, window_minima
@@ -66,18 +73,19 @@ def remove_repeats(
     spans = F.transform(runs, lambda r: _struct(start=r["first"], end=r["last"] + min_bytes))
     removals = checkpoint(repeated.select("text_id", spans.alias("removed")))
     removed = F.col("removed")
+    kept = fetched_once("text", lambda whole: _outside(whole, removed))
     return attach(rows, removals, ["text_id"], "left").select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
         F.coalesce(removed, F.array()).alias("removed"),
-        F.when(removed.isNull(), F.col("text")).otherwise(_outside(removed)).alias("kept"),
+        F.when(removed.isNull(), F.col("text")).otherwise(kept).alias("kept"),
     )
 
 
 def _repeated_windows(
     texts: DataFrame, window: int, anchor_lengths: Sequence[int], group_pieces: int
 ) -> DataFrame:
-    """For each ``text_id`` with repeats, the ordered ranges of the starts of repeated ``windows``."""
+    """Per ``text_id`` with repeats, the ordered ranges of the starts of repeated ``windows``."""
     pieces = stored(_shared_pieces(texts, window, anchor_lengths[0]), "pieces")
     distinct = pieces.groupBy("group", F.col("piece_id").alias("text_id"), "text")
     distinct = distinct.agg(F.sum("copies").alias("copies"))
@@ -115,13 +123,16 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFra
     def continues(run: Column, following: Column) -> Column:
         return (following["first"] == run["last"] + 1) & (following["group"] == run["group"])
 
-    def piece(run: Column) -> Column:
-        text = F.substring("text", run["first"] + 1, run["last"] - run["first"] + window)
-        return _struct(group=run["group"], offset=run["first"], text=text)
+    def pieces_of(text: Column) -> Column:
+        def piece(run: Column) -> Column:
+            own = text.substr(run["first"] + 1, run["last"] - run["first"] + window)
+            return _struct(group=run["group"], offset=run["first"], text=own)
+
+        return F.transform("runs", piece)
 
     plans = shared.groupBy("text_id").agg(in_order)
     plans = checkpoint(plans.withColumn("runs", _merged(F.col("runs"), continues)))
-    each_piece = F.inline(F.transform("runs", piece))
+    each_piece = F.inline(fetched_once("text", pieces_of))
     cut = attach(texts, plans, ["text_id"]).select("text_id", "copies", each_piece)
     return cut.withColumn("piece_id", content_digest(F.col("text")))
 
@@ -211,11 +222,11 @@ def _merged(ranges: Column, joins: Callable[[Column, Column], Column]) -> Column
     return F.zip_with(opening, closing, lambda first, last: first.withField("last", last["last"]))
 
 
-def _outside(spans: Column) -> Column:
-    """The bytes of ``text`` between the spans."""
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes of the text between the spans."""
     starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
     ends = F.array_append(spans["start"].cast("array<int>"), F.length("text"))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
+    parts = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
     # Spark joins only strings in one step. The casts there and back leave all bytes as they are.
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 

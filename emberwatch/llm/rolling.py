@@ -79,4 +79,5 @@ def _step_minima(symbols: np.ndarray, start: int, gram: int, window: int) -> Min
 
 @cache
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
-    return tuple(np.full(2**bits, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64)))
+    bases = _BASE, pow(_BASE, -1, 2**64)
+    return tuple(np.full(2**bits, base, np.uint64).cumprod() for base in bases)

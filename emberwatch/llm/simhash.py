@@ -19,6 +19,7 @@ from emberwatch.functions.values import array_literal
 from emberwatch.llm.components import LINKS_SCHEMA, component_roots, stars
 from emberwatch.llm.corpus import attach, whole_text
 from emberwatch.llm.tasks import Columns, derive, map_batches
+from emberwatch.llm.words import lower_case_words
 from emberwatch.session import checkpoint
 
 SHINGLE_WORDS = 3
@@ -29,7 +30,6 @@ _BITS = 64
 _SEED = 42
 # A key of three blocks has about 32 bits, so that unrelated fingerprints seldom meet.
 _BLOCKS_PER_KEY = 3
-_SHINGLES_PER_STEP = 2**15
 _LINKS_PER_STEP = 2**20
 
 
@@ -99,15 +99,20 @@ def group_fingerprints(
 
 
 def _simhash(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view(np.int64)
+    votes, count, words = np.zeros(_BITS, np.int64), 0, []
+    for following in lower_case_words(text):
+        words += following
+        hashes = _shingle_hashes(words, shingle_words)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, np.uint16)
+        count, words = count + len(hashes), words[len(hashes) :]
+    if words and not count:
+        return _shingle_hashes(words, len(words)).view(np.int64)
+    return np.packbits(2 * votes > count).view(np.int64)
+
+
+def _shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
+    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(length)), strict=False))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
 
 
 def _links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
@@ -129,7 +134,9 @@ def _links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> Data
     small = reduce(DataFrame.union, settled, members).groupBy("bucket")
     lists = small.agg(F.collect_list("fingerprint").alias("members")).select("members")
     shared = lists.where(F.size("members") > 1)
-    return map_batches(shared, lambda batch: _verified_links(batch, max_distance), LINKS_SCHEMA)
+    links = map_batches(shared, lambda batch: _verified_links(batch, max_distance), LINKS_SCHEMA)
+    # A task that runs again may choose other links. Stored, two choices cannot get mixed.
+    return checkpoint(links)
 
 
 def _key_masks(max_distance: int) -> list[int]:

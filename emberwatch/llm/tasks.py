@@ -1,22 +1,19 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
 
-import shutil
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberwatch.session import ship_package
+
 BATCH_BYTES = 8 * 2**20
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-
 
 def map_partitions(
     rows: DataFrame,
@@ -64,16 +61,6 @@ def list_array(sizes: Sequence[int], values: pa.Array | np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this library, unless it came as an archive, which they have too."""
-    added_files = Path(SparkFiles.getRootDirectory())
-    if _PACKAGE.is_dir() and not (added_files / f"{_PACKAGE.name}.zip").exists():
-        archive = str(added_files / "sources" / _PACKAGE.name)
-        spark.sparkContext.addPyFile(
-            shutil.make_archive(archive, "zip", _PACKAGE.parent, _PACKAGE.name)
-        )
-
-
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
         yield from _bounded(batch[: len(batch) // 2])

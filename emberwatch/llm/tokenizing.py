@@ -53,7 +53,9 @@ class Tokenizer:
 class _Encoder:
     """Passes whole texts to the library."""
 
-    def __init__(self, library: tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor) -> None:
+    def __init__(
+        self, library: tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor
+    ) -> None:
         self._library = library
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:

@@ -67,6 +67,6 @@ def test_odd_rows_are_drawn_like_others(spark):
 
 
 def test_bad_settings_are_refused():
-    for settings in ({"token_share": 0}, {"targets": {"host": {}}}, {"targets": {"lang": {"en": -1}}}):
+    for targets, share in (({}, 0), ({"host": {}}, 1), ({"lang": {"en": -1}}, 1)):
         with pytest.raises(ValueError):
-            Mixture(**settings)
+            Mixture(targets, token_share=share)

@@ -37,7 +37,8 @@ def test_odd_documents_come_back_whole_from_the_sequences(spark):
     assert list(np.frombuffer(last.ids, "<u4")[last.n_tokens :]) == [7] * (100 - last.n_tokens)
     found, wanted = defaultdict(bytes), defaultdict(bytes)
     for piece in pieces.orderBy("sequence_id", "offset").collect():
-        found[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        ids = sequences[piece.sequence_id].ids
+        found[piece.doc_id] += ids[4 * piece.offset :][: 4 * piece.length]
     for doc_id, text in odd_documents():
         wanted[doc_id] += document_ids(text)
     assert found == wanted
@@ -60,8 +61,9 @@ def test_sample_documents_are_packed_without_gaps(spark, sample_folder):
     for piece in packed_pieces(spark, sample_folder).orderBy("sequence_id", "offset").collect():
         assert (piece.sequence_id, piece.offset) == divmod(position, 1024)
         assert piece.start == placed[piece.doc_id] and piece.offset + piece.length <= 1024
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
-        assert 4 * piece.doc_tokens == len(ids[piece.doc_id])
+        whole = ids[piece.doc_id]
+        assert piece.ids_crc32 == zlib.crc32(whole[4 * piece.start :][: 4 * piece.length])
+        assert 4 * piece.doc_tokens == len(whole)
         position += piece.length
         placed[piece.doc_id] += piece.length
     assert placed == {doc_id: len(own) // 4 for doc_id, own in ids.items()}

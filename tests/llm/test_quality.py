@@ -29,7 +29,8 @@ def test_held_out_documents_are_classified_well(spark, sample_folder):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    assert not any(scores[r.doc_id].held_out for r in training_labels(spark, sample_folder).collect())
+    learned_from = training_labels(spark, sample_folder).collect()
+    assert not any(scores[row.doc_id].held_out for row in learned_from)
     labels = pq.read_table(f"{sample_folder}/labels.parquet").to_pylist()
     held_out = [label for label in labels if scores[label["doc_id"]].held_out]
     assert np.mean([scores[row["doc_id"]].predicted == row["quality"] for row in held_out]) > 0.97

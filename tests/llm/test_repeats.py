@@ -3,6 +3,7 @@ import os
 import random
 import tracemalloc
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -51,7 +52,7 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(runs, block, max_prefi
     positions, prefixes = map(np.concatenate, zip(*blocks, strict=True))
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     assert list(positions) == order
-    shared = [os.path.commonprefix([text[a:], text[b:]]) for a, b in zip(order, order[1:])]
+    shared = [os.path.commonprefix([text[a:], text[b:]]) for a, b in pairwise(order)]
     assert list(prefixes) == [0] + [min(len(prefix), max_prefix) for prefix in shared]
 
 

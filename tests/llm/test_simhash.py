@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -67,7 +68,7 @@ def test_crowded_buckets_lose_no_link(spark, bucket_size):
 
 def test_components_of_a_chain_and_a_star(spark, no_broadcasts):
     chain = random.Random(0).sample(range(24), 24)
-    links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(100, 300)), (7, 7)]
+    links = [*pairwise(chain), *((500, leaf) for leaf in range(100, 300)), (7, 7)]
     roots = component_roots(table(spark, links, "a bigint, b bigint").select("a", "b"))
     wanted = [(node, 0) for node in range(1, 24)] + [(n, 100) for n in [*range(101, 300), 500]]
     assert_same_rows(roots, wanted)

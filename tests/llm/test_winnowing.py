@@ -52,9 +52,10 @@ def test_prints_match_brute_force_with_rightmost_ties(spark):
 
 
 def test_likeness_and_printed_fingerprints(spark):
-    text = prose(0, 400)
-    pairs = [(text, text), (text, text[:1500] + prose(1)), (text, prose(1)), (None, ""), ("a", None)]
-    rows = table(spark, [(no, *p) for no, p in enumerate(pairs)], "doc_id int, text string, b string")
+    text, other = prose(0, 400), prose(1)
+    pairs = [(text, text), (text, text[:1500] + other), (text, other), (None, ""), ("a", None)]
+    numbered = [(no, *pair) for no, pair in enumerate(pairs)]
+    rows = table(spark, numbered, "doc_id int, text string, b string")
     found = compare_texts(rows, ["b"], printed=["text"]).orderBy("doc_id").collect()
     own, edited = (Counter(value for value, _ in brute_force(each)) for each in pairs[1])
     partly = (own & edited).total() / (own | edited).total()
