@@ -58,17 +58,17 @@ def load_object(
     split = with_fields(source.lines, len(source.header))
     object_name = F.lit(source.name).alias("object_name")
     set_aside = split.where("not well_formed").select(object_name, "line_no", "line_text")
-    types = infer_types(split, [], F.min("line_no").alias("first_line"))
-    if as_text and bronze.schema is None:
-        types = types.withColumn("column_type", F.lit("TEXT"))
-    malformed_lines, columns, (last_row, last_load) = run_together(
+    (columns, malformed_lines), (last_row, last_load) = run_together(
         bronze.spark,
-        lambda: malformed.append(set_aside),
-        lambda: collect_bounded(types, len(source.header), "columns"),
+        lambda: _inspect(split, len(source.header), as_text and bronze.schema is None),
         lambda: _last_arrival(bronze),
     )
+
+    def set_malformed_aside() -> int:
+        return malformed_lines and malformed.append(set_aside)
+
     if not columns:
-        return BronzeLoad(source.name, 0, malformed_lines)
+        return BronzeLoad(source.name, 0, set_malformed_aside())
 
     by_header = {}
     for column in sorted(columns, key=lambda column: column.column_no):
@@ -84,7 +84,8 @@ def load_object(
         F.lit(last_load + 1).cast("bigint").alias("load_id"),
         *values,
     )
-    return BronzeLoad(source.name, bronze.append(rows), malformed_lines)
+    counts = run_together(bronze.spark, lambda: bronze.append(rows), set_malformed_aside)
+    return BronzeLoad(source.name, *counts)
 
 
 def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
@@ -112,6 +113,19 @@ def append_objects(bucket: Bucket, bronze: Table) -> DataFrame:
     return verdicts.select("object_id", "object_name", "status", "line_count", "appended_rows")
 
 
+def _inspect(split: DataFrame, width: int, as_text: bool) -> tuple[list[Row], int]:
+    """From one pass: each column's type and ``first_line``, and the number of malformed lines."""
+    # The malformed lines form a group of their own, with one empty field each.
+    fields = F.when(F.col("well_formed"), F.col("fields")).otherwise(F.array(F.lit("")))
+    lines = [F.min("line_no").alias("first_line"), F.count("*").alias("lines")]
+    types = infer_types(split.withColumn("fields", fields), ["well_formed"], *lines)
+    if as_text:
+        types = types.withColumn("column_type", F.lit("TEXT"))
+    found = collect_bounded(types, width + 1, "columns")
+    malformed_lines = sum(each.lines for each in found if not each.well_formed)
+    return [each for each in found if each.well_formed], malformed_lines
+
+
 def _value_for(field: StructField, text: Column) -> Column:
     return parse_as(text, field.dataType).alias(field.name, metadata=field.metadata)
 

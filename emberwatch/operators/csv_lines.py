@@ -53,12 +53,12 @@ def read_under(
 
 
 def infer_types(split: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``column_no``, ``column_type`` and ``value_count`` of each position in well-formed lines.
+    """``column_no``, ``column_type`` and ``value_count`` of each position in the lines' fields.
 
     The type is the first of ``INFERRED_TYPES`` that can hold every non-empty field, or TEXT if
     there is no such field. All lines are looked at, not a sample.
     """
-    fields = split.where("well_formed").select("*", F.posexplode("fields").alias("_index", "_raw"))
+    fields = split.select("*", F.posexplode("fields").alias("_index", "_raw"))
     raw, kinds = F.col("_raw"), F.col("_kinds")
     columns = fields.groupBy(*by, (F.col("_index") + 1).alias("column_no")).agg(
         F.bit_or(_kind_of(raw)).alias("_kinds"),

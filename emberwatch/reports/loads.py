@@ -52,7 +52,7 @@ def column_types(bucket: Bucket) -> DataFrame:
     headers = objects.select("object_id", header_names(F.col("header_line")).alias("header"))
     widths = headers.select("object_id", F.array_size("header").alias("width"))
     split = with_fields(lookup(lines, widths, ["object_id"]), F.col("width"))
-    types = infer_types(split, ["object_id"])
+    types = infer_types(split.where("well_formed"), ["object_id"])
     name = F.get("header", F.col("column_no") - 1)
     return types.join(headers, "object_id").select(
         "object_id",
