@@ -78,13 +78,18 @@ class FolderBucket(Bucket):
         return self._open(next(file.files())) if file.is_file() else None
 
     def _newest(self, prefix: str) -> CsvObject | None:
-        files = [file for file in self._csv_files() if self._name(file).startswith(prefix)]
+        files = self._csv_files(prefix)
         return self._open(min(files, key=lambda f: (-f.modified, f.path))) if files else None
 
-    def _csv_files(self) -> list[ListedFile]:
+    def _csv_files(self, prefix: str = "") -> list[ListedFile]:
         if not self._folder.exists():
             raise MissingInputError(f"there is no bucket at {self._folder.path}")
-        return [file for file in self._folder.files() if file.path.lower().endswith(".csv")]
+        folder = self._folder.child(prefix.rpartition("/")[0])
+        return [
+            file
+            for file in (folder.files() if folder.exists() else [])
+            if self._name(file).startswith(prefix) and file.path.lower().endswith(".csv")
+        ]
 
     def _name(self, file: ListedFile) -> str:
         return file.path.removeprefix(self._folder.path.rstrip("/") + "/")

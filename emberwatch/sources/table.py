@@ -232,8 +232,12 @@ class Table:
         return path and path.rpartition(f"/{_MARKERS}/")[2]
 
     def _version(self) -> int:
-        marker = self._marker("*")
-        return int(marker.partition("/")[0][1:]) if marker else 0
+        newest = self._home.last_match(f"{_MARKERS}/{_VERSIONS}")
+        if newest is None:
+            return 0
+        # A stop may have left the newest version's folder without its first marker.
+        is_begun = Location(self.spark, newest).count("*") > 0
+        return int(newest.rpartition("/v")[2]) - (0 if is_begun else 1)
 
     def _writable_version(self) -> int:
         version = self._version()
