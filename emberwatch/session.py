@@ -1,9 +1,9 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
-import shutil
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -69,12 +69,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this library, unless it came as an archive, which they have too."""
-    added_files = Path(SparkFiles.getRootDirectory())
+    added = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}.zip")
     with _SHIPPING:
-        if _PACKAGE.is_dir() and not (added_files / f"{_PACKAGE.name}.zip").exists():
-            name = str(added_files / "sources" / _PACKAGE.name)
-            archive = shutil.make_archive(name, "zip", _PACKAGE.parent, _PACKAGE.name)
-            spark.sparkContext.addPyFile(archive)
+        if not _PACKAGE.is_dir() or added.exists():
+            return
+        built = added.parent / "built" / added.name
+        built.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(built, "w", strict_timestamps=False) as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        spark.sparkContext.addPyFile(str(built))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
