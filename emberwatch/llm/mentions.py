@@ -11,6 +11,9 @@ from emberwatch.operators.frames import stack, with_column_once
 CANDIDATE = "identifier"
 
 _CONTEXT_CHARACTERS = 64
+_MIN_CANDIDATE_LENGTH = 6
+# Every mention has one of these characters.
+_TELLTALE = "[0-9@_]"
 _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -55,13 +58,12 @@ _SHAPES = {
         lambda text: text.contains("+"),
         lambda value: F.length(_digits(value)).between(10, 15),
     ),
-    # A word with a digit or an @, which may have inner punctuation and spaces between digits.
+    # A word with a digit, @ or _, which may have inner punctuation and spaces between digits.
     CANDIDATE: _Shape(
-        r"\w(?<![\w.@/-].)(?<!\p{L}.)(?:(?<=[0-9])|(?=[A-Za-z_./-]*+[0-9@]))"
+        r"[\w@](?<![\w@].)(?<![\w@][./-].)(?<!\p{L}.)(?:(?<=[0-9@_])|(?=[A-Za-z./-]{0,64}+[0-9@_]))"
         r"(?:\w|[.@/-](?=\w)|(?<=[0-9])[ :](?=[0-9]))*+",
         lambda text: F.lit(True),
-        lambda value: (F.length(value) >= 6)
-        & ((F.length(_digits(value)) >= 2) | value.contains("@")),
+        lambda value: (F.length(value) >= _MIN_CANDIDATE_LENGTH) & value.rlike(_TELLTALE),
     ),
 }
 
@@ -109,7 +111,7 @@ def _matches(texts: DataFrame) -> DataFrame:
             for kind, s in _SHAPES.items()
         )
     )
-    searched = with_column_once(texts.where(text.rlike("[0-9@]")), "found", found)
+    searched = with_column_once(texts.where(text.rlike(_TELLTALE)), "found", found)
     per_kind = stack(
         {
             "kind": F.lit(kind),

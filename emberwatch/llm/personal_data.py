@@ -73,9 +73,9 @@ def _masked(wide_text: Column) -> Column:
 def _spans(docs: DataFrame, rules: Bootstrap) -> DataFrame:
     texts = docs.select(_text_key(), F.make_valid_utf8(whole_text()).alias("text"))
     mentions = checkpoint(find_mentions(texts))
-    judged = attach(mentions, discover_identifiers(texts, mentions, rules), ["value"], "left")
+    rated = attach(mentions, discover_identifiers(texts, mentions, rules), ["value"], "left")
     is_personal = (F.col("kind") != CANDIDATE) | F.col("reliability").isNotNull()
-    return judged.where(is_personal).select("text_key", "kind", "start", "end")
+    return rated.where(is_personal).select("text_key", "kind", "start", "end")
 
 
 def _text_key() -> Column:

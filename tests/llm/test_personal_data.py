@@ -62,15 +62,15 @@ def test_trust_spreads_from_seeds_through_patterns(spark, request, iterations):
     if iterations == 1:
         request.getfixturevalue("no_broadcasts")
     lines = [f"reach me: user{no}@example.org" for no in range(12)]
-    lines += [f"reach me: KX-{no}00417" for no in range(6)]
+    lines += [f"reach me: KX-{no}00417" for no in range(6)] + ["reach me: @some_one"]
     lines += [f"badge number KX-{no}00417" for no in range(6)] + ["badge number 77/ZZ/3141"]
     lines += [f"the 10.0.0.{no} the way the wind the sea" for no in range(9)]
     lines += ["the 5500123456", "in 2024-01-31", "reach me: tomorrow"]
     texts = [f"{prose(no, 9)}{line} {prose(99 + no, 40)}" for no, line in enumerate(lines)]
     found = found_spans(documents(spark, enumerate(texts)), Bootstrap(max_iterations=iterations))
     values = [texts[no][a:b] for no, spans in found for kind, a, b in spans if kind == "identifier"]
-    second_hand = ["77/ZZ/3141"] if iterations > 1 else []
-    assert sorted(values) == sorted(2 * [f"KX-{no}00417" for no in range(6)] + second_hand)
+    others = ["@some_one", "77/ZZ/3141"][:iterations]
+    assert sorted(values) == sorted(2 * [f"KX-{no}00417" for no in range(6)] + others)
 
 
 def test_masking_changes_only_the_spans(spark):
