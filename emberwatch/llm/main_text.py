@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. The text is empty for a null page or one that has only furniture.
     Broken or cut markup is read as far as it goes, the earlier of two equally good paths leads,
-    and a repeated row is returned again. Pages are judged one by one, so nothing is shuffled.
+    and a repeated row is returned again. Pages are taken one by one, so nothing is shuffled.
     """
 
     def compute(markups: pa.Array) -> Columns:

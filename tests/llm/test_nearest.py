@@ -56,7 +56,7 @@ def test_only_the_best_rows_survive_the_bounds():
 
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
-    given = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf]]
+    given = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
     vectors = table(spark, enumerate(given), "no int, vector array<float>").orderBy("no")
     found = [row[0] for row in vectors.select(quantize(F.col("vector"), 1024)).collect()]
-    assert found == [[512, -1], [], None, None, None, None]
+    assert found == [[512, -1], [], None, None, None, None, [2**63 - 1]]
