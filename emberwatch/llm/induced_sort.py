@@ -19,9 +19,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from emberwatch.llm.disk_queue import DiskQueue, disk_array
 from emberwatch.llm.rolling import opens_run
 
-PADDING = 32
+PADDING = 64
 
 _MIN_BLOCK = 2**15
+# Most suffixes differ this early. Only the others are compared ``PADDING`` symbols at a time.
+_SINGLE_SYMBOLS = 4
 
 # Suffix positions in order, and what each has in common with the one before.
 Block = tuple[np.ndarray, np.ndarray]
@@ -67,7 +69,7 @@ class _Level:
 
     def _is_valley(self, positions: np.ndarray) -> np.ndarray:
         is_end = positions == self._size - 1
-        return (self._rising[positions] & ~self._rising[positions - 1]) | is_end
+        return (self._rising.take(positions) & ~self._rising.take(positions - 1)) | is_end
 
     def _valleys(self) -> tuple[np.ndarray, np.ndarray]:
         """The valleys' positions, and each valley's number at half its position."""
@@ -112,7 +114,7 @@ class _Level:
         ordered = disk_array(len(valleys), np.int64)
         done, distinct, previous = 0, 0, len(valleys) - 1
         for positions, _ in self._induce(seeds, 0):
-            own = np.append(previous, numbers[positions[self._is_valley(positions)] >> 1])
+            own = np.append(previous, numbers[positions.compress(self._is_valley(positions)) >> 1])
             starts = valleys[own]
             lengths = valleys.take(own + 1, mode="clip") - starts + 1
             wanted = np.where((lengths[1:] == lengths[:-1]) & (own[1:] != own[:-1]), lengths[1:], 0)
@@ -127,7 +129,7 @@ class _Level:
     def _induce(self, valley_seeds: DiskQueue, max_prefix: int) -> Iterator[Block]:
         def falling_or_end(block: Block) -> Block:
             positions, prefixes = block
-            kept = ~self._rising[positions] | (positions == self._size - 1)
+            kept = np.flatnonzero(~self._rising.take(positions) | (positions == self._size - 1))
             return positions[kept], prefixes[kept]
 
         falling = map(falling_or_end, self._sweep(valley_seeds, False, max_prefix))
@@ -184,9 +186,10 @@ class _Level:
         a suffix that is left for the queue. The order ends where a chain was too long to follow.
         """
         longest = 8 * self._block // len(heads)
-        steps = self._chain_lengths(heads, horizon, descending, longest)
+        induces = self._is_induced(heads - 1, descending)
+        steps = self._chain_lengths(heads, np.flatnonzero(induces), horizon, descending, longest)
         if not steps.any():
-            return heads, np.ones(len(heads), bool), self._is_induced(heads - 1, descending)
+            return heads, np.ones(len(heads), bool), induces
         ends = np.cumsum(steps + 1) - 1
         starts = ends - steps
         positions = np.repeat(heads + starts, steps + 1) - np.arange(ends[-1] + 1)
@@ -202,40 +205,54 @@ class _Level:
         return positions[order], is_head[order], is_open[order]
 
     def _chain_lengths(
-        self, heads: np.ndarray, horizon: int, descending: bool, longest: int
+        self, heads: np.ndarray, rows: np.ndarray, horizon: int, descending: bool, longest: int
     ) -> np.ndarray:
-        """How many suffixes in a row, up to ``longest``, each head induces before the horizon."""
-        steps, rows, done = np.zeros(len(heads), np.int64), np.arange(len(heads)), 0
+        """How many suffixes in a row, up to ``longest``, these heads induce before the horizon."""
+        last_bucket = (horizon - self._seed_bit) // (2 * self._seed_bit)
+
+        def in_time(positions: np.ndarray) -> np.ndarray:
+            symbols = self._symbols.take(positions)
+            return symbols >= -last_bucket if descending else symbols <= last_bucket
+
+        steps, done = np.zeros(len(heads), np.int64), 1
+        rows = rows.compress(in_time(heads[rows] - 1))
+        steps[rows] = done
         while len(rows) and done < longest:
             reach = min(done + max(done // 2, 1), longest)
             offsets = np.arange(done, reach)[:, None]
             earlier = np.maximum(heads[rows] - (offsets + 1), -1)
-            in_time = self._bucket(earlier, descending) <= horizon - self._seed_bit
-            follows = in_time & self._is_induced(earlier, descending)
-            steps[rows] = found = np.where(follows, reach, offsets).min(axis=0)
-            rows, done = rows[found == reach], reach
+            follows = in_time(earlier) & self._is_induced(earlier, descending)
+            steps[rows] = found = np.maximum(follows * reach, offsets).min(axis=0)
+            rows, done = rows.compress(found == reach), reach
         return steps
 
     def _is_induced(self, positions: np.ndarray, descending: bool) -> np.ndarray:
-        return (self._rising[positions] == descending) & (positions >= 0)
+        rising = self._rising.take(positions)
+        return rising & (positions >= 0) if descending else ~rising
 
     def _bucket(self, positions: np.ndarray, descending: bool) -> np.ndarray:
         """The lowest priority for suffixes with the first symbol of these."""
-        return self._symbols[positions] * np.int64((-2 if descending else 2) * self._seed_bit)
+        buckets = self._symbols.take(positions).astype(np.int64)
+        buckets *= (-2 if descending else 2) * self._seed_bit
+        return buckets
 
     def _common_prefixes(
         self, left: np.ndarray, right: np.ndarray, limits: np.ndarray | int
     ) -> np.ndarray:
         """How many symbols each pair of different suffixes shares, by comparing them."""
         limits, lengths = np.broadcast_to(limits, len(left)), np.zeros(len(left), np.int64)
-        rows, done = np.flatnonzero((self._symbols[left] == self._symbols[right]) & (limits > 0)), 0
-        while len(rows):
+        rows = np.flatnonzero(limits)
+        for done in range(_SINGLE_SYMBOLS):
+            later = self._symbols[done:]
+            rows = rows.compress(later.take(left[rows]) == later.take(right[rows]))
+            lengths[rows] = done + 1
+        done = _SINGLE_SYMBOLS
+        while len(rows := rows.compress(limits[rows] > done)):
             differs = self._windows[left[rows] + done] != self._windows[right[rows] + done]
             first = differs.argmax(axis=1)
             all_equal = (first == 0) & ~differs[:, 0]
-            lengths[rows] = done + np.where(all_equal, PADDING, first)
-            done += PADDING
-            rows = rows[all_equal & (limits[rows] > done)]
+            lengths[rows] = done + first + PADDING * all_equal
+            rows, done = rows.compress(all_equal), done + PADDING
         return np.minimum(lengths, limits)
 
     def _queue(self) -> DiskQueue:
@@ -244,12 +261,12 @@ class _Level:
 
 def _chain_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order and ranks of chained suffixes: by key, then by the rank of the link before."""
-    order, ranks = np.argsort(keys), np.empty(len(keys), np.int64)
+    order, ranks = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int64)
     tied, tied_keys, reach = np.arange(len(keys)), keys[order], 1
     while True:
         opens = opens_run(tied_keys)
         ranks[order[tied]] = np.maximum.accumulate(tied * opens)
-        tied = tied[~(opens & np.append(opens[1:], True))]
+        tied = tied.compress(~(opens & np.append(opens[1:], True)))
         if not len(tied):
             return order, ranks
         links = order[tied]
