@@ -164,13 +164,16 @@ def _sort_shards(pieces: DataFrame, window: int) -> DataFrame:
             if shard.size >= SHARD_BYTES:
                 yield shard.repeated_windows(window)
                 shard = _Shard()
+            has_single = False
             for piece in members:
-                shard.add(piece["text_id"], piece["text"], piece["copies"])
+                # Pieces that occur once come first. Without any, there is nothing left to decide.
+                has_single |= piece["copies"] == 1
+                shard.add(piece["text_id"], piece["text"], piece["copies"], has_single)
         yield shard.repeated_windows(window)
 
     dealt = pieces.select("group", "text_id", "text", "copies")
-    dealt = dealt.repartition(shuffle_partitions(pieces), "group").sortWithinPartitions("group")
-    return map_partitions(dealt, compute, _WINDOWS_SCHEMA)
+    dealt = dealt.repartition(shuffle_partitions(pieces), "group")
+    return map_partitions(dealt.sortWithinPartitions("group", "copies"), compute, _WINDOWS_SCHEMA)
 
 
 class _Shard:
@@ -181,11 +184,12 @@ class _Shard:
         self._file = spill_file()
         self._pieces: list[tuple[bytes, int, int, int]] = []
 
-    def add(self, text_id: bytes, text: bytes, copies: int) -> None:
-        symbols = np.frombuffer(text, np.uint8) + np.uint16(_FIRST_BYTE)
-        self._file.write(np.append(symbols, np.uint16(_END_OF_PIECE)))
-        self._pieces.append((text_id, self.size, self.size + len(text), copies))
-        self.size += len(text) + 1
+    def add(self, text_id: bytes, text: bytes, copies: int, is_compared: bool) -> None:
+        self._pieces.append((text_id, self.size, len(text), copies))
+        if is_compared:
+            symbols = np.frombuffer(text, np.uint8) + np.uint16(_FIRST_BYTE)
+            self._file.write(np.append(symbols, np.uint16(_END_OF_PIECE)))
+            self.size += len(text) + 1
 
     def repeated_windows(self, window: int) -> Columns:
         """The ids of the pieces with repeats, and their ranges. The shard is closed."""
@@ -201,8 +205,9 @@ class _Shard:
             previous = positions[-1]
 
         ids, borders = [], []
-        for text_id, start, end, copies in self._pieces:
-            repeated = is_repeated[start : end - window + 1] | (copies > 1)
+        for text_id, start, length, copies in self._pieces:
+            count = length - window + 1
+            repeated = np.ones(count, bool) if copies > 1 else is_repeated[start : start + count]
             if repeated.any():
                 ids.append(text_id)
                 borders.append(np.flatnonzero(np.diff(repeated, prepend=False, append=False)))
