@@ -37,7 +37,7 @@ from emberwatch.operators.frames import named
 from emberwatch.session import checkpoint
 
 MIN_BYTES = 400
-GROUP_PIECES = 4096
+GROUP_PIECES = 256
 SHARD_BYTES = 2**20
 
 # Up to so many texts with one anchor send their windows to the group of the first of them. Near
@@ -112,7 +112,9 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFra
     schema = "text_id binary, anchor bigint, first int, last int, repeats boolean"
     anchors = map_batches(texts, lambda *batch: _anchors(*batch, window, anchor_length), schema)
     anchors = stored(anchors, "anchors")
-    home = F.when(F.count("*") <= _FEW_TEXTS, F.min(F.xxhash64("text_id")))
+    # With whole windows as anchors, a group can only hold parts of its first text, however common.
+    goes_home = (F.count("*") <= _FEW_TEXTS) | F.lit(anchor_length == window)
+    home = F.when(goes_home, F.min(F.xxhash64("text_id")))
     uses = anchors.groupBy("anchor").agg(
         F.coalesce(home, "anchor").alias("group"),
         ((F.count("*") > 1) | F.bool_or("repeats")).alias("is_shared"),
