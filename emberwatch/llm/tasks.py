@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from emberwatch.session import ship_package
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -31,6 +31,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(part for batch in batches for part in _bounded(batch)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on between tasks, and would keep all that Arrow has ever allocated.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
