@@ -1,7 +1,6 @@
 """Token ids of whole texts, from the vocabulary file of a public tokenizer."""
 
 import hashlib
-import json
 import os
 import string
 from dataclasses import dataclass
@@ -11,13 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MEMO_BYTES = 32 * 2**20
-_BYTES_PER_CALL = 2**18
+_MEMO_BYTES = 20 * 2**20
+_WORDS_PER_TEXT = 128
+_BYTES_PER_CALL = 2**12
 
 
 @dataclass(frozen=True)
@@ -82,61 +83,95 @@ class _WordMemo:
 
     _CUT_BEFORE = " \n.,"
 
-    def __init__(self, encoder: _Encoder) -> None:
-        self._encoder = encoder
-        self._forget()
+    def __init__(self, library: tokenizers.Tokenizer) -> None:
+        self._encoder = _Encoder(library)
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+        # The vocabulary spells every byte as one character, but added tokens as plain text.
+        sizes = {no: len(token) for token, no in library.get_vocab().items()}
+        added = library.get_added_tokens_decoder()
+        sizes |= {no: len(token.content.encode()) for no, token in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     @classmethod
-    def suits(cls, definition: dict) -> bool:
-        splitter = definition["pre_tokenizer"] or {}
+    def suits(cls, library: tokenizers.Tokenizer) -> bool:
+        splitter, model = library.pre_tokenizer, library.model
         return (
-            definition["normalizer"] is None
-            and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-            and splitter.get("use_regex", True)
-            and not definition["model"].get("dropout")
+            library.normalizer is None
+            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and isinstance(model, tokenizers.models.BPE)
+            and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(library.token_to_id, splitter.alphabet())
             and not any(
-                added["single_word"]
-                or added["lstrip"]
-                or added["rstrip"]
-                or set(added["content"]) & set(cls._CUT_BEFORE + string.whitespace)
-                for added in definition["added_tokens"]
+                added.single_word
+                or added.lstrip
+                or added.rstrip
+                or set(added.content) & set(cls._CUT_BEFORE + string.whitespace)
+                for added in library.get_added_tokens_decoder().values()
             )
         )
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        words, first_words = self._cut(texts)
-        known = len(self._words)
-        # The known words come first, so they keep their numbers and new words follow.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encoder.encode(self._words[known:])])
-        word_ids = self._ids.take(numbered.indices[known:])
-        return pa.ListArray.from_arrays(word_ids.offsets.take(first_words), word_ids.values)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    @staticmethod
-    def _cut(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-        """All words, and for each text and for the end the number of words before it."""
-        _, offset_buffer, text_buffer = pa.concat_arrays([texts.cast(pa.string())]).buffers()
-        offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1)
-        data = np.frombuffer(text_buffer, np.uint8, offsets[-1])
-        ends_visible = (data > 0x20) & (data < 0x7F)
-        # No two-byte character from U+00C0 on is white space.
-        ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-        is_space = (data == ord(" ")) | (data == ord("\n"))
-        is_stop = (data == ord(".")) | (data == ord(","))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (ends_visible[:-1] & is_space[1:]) | (is_letter[:-1] & is_stop[1:])
+        while self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            # Frequent words are met first, so the latest are forgotten.
+            kept = 3 * len(self._words) // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        data, offsets = _bytes_and_offsets(texts)
+        is_cut = _certain_borders(data)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), text_buffer)
-        return words, cuts.searchsorted(offsets)
+        cuts = np.flatnonzero(is_cut)
+        numbered = _strings(data, cuts).dictionary_encode()
+        word_ids = self._recall(numbered.dictionary).take(numbered.indices)
+        first_ids = word_ids.offsets.take(cuts.searchsorted(offsets))
+        return pa.ListArray.from_arrays(first_ids, word_ids.values)
+
+    def _recall(self, distinct: pa.StringArray) -> pa.ListArray:
+        """The ids of each word. Those that are new are encoded and remembered."""
+        # Looking the known words up among these keeps the hash table small.
+        wanted_at = pc.index_in(self._words, distinct).fill_null(len(distinct)).to_numpy()
+        places = np.full(len(distinct) + 1, -1, np.int32)
+        places[wanted_at] = np.arange(len(self._words), dtype=np.int32)
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        words = distinct.take(new)
+        ids = pa.concat_arrays([self._ids, self._encode_words(words)])
+        self._words, self._ids = pa.concat_arrays([self._words, words]), ids
+        return ids.take(places[:-1])
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """A call costs more than a word, so words are joined wherever the border is certain."""
+        data, offsets = _bytes_and_offsets(words)
+        is_apart = ~_certain_borders(data)[offsets]
+        is_apart[::_WORDS_PER_TEXT] = True
+        ids = self._encoder.encode(_strings(data, offsets[is_apart])).flatten()
+        first_ids = np.cumsum(self._token_bytes[ids.to_numpy()]).searchsorted(offsets, "right")
+        return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+
+
+def _certain_borders(data: np.ndarray) -> np.ndarray:
+    """For each place between two bytes, whether a pre-token is sure to end there."""
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # No two-byte character from U+00C0 on is white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_space = (data == ord(" ")) | (data == ord("\n"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = (ends_visible[:-1] & is_space[1:]) | (is_letter[:-1] & is_stop[1:])
+    return borders
+
+
+def _bytes_and_offsets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offset_buffer, text_buffer = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1)
+    return np.frombuffer(text_buffer, np.uint8, offsets[-1]), offsets
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
 @lru_cache(maxsize=2)
@@ -149,5 +184,4 @@ def _encoder(path: str, modified: int) -> _Encoder | _WordMemo:
     library = tokenizers.Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
-    encoder = _Encoder(library)
-    return _WordMemo(encoder) if _WordMemo.suits(json.loads(library.to_str())) else encoder
+    return _WordMemo(library) if _WordMemo.suits(library) else _Encoder(library)

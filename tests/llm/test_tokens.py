@@ -5,12 +5,13 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from emberwatch.llm import tokenizing
 from emberwatch.llm.queries import document_token_counts
 from emberwatch.llm.token_counts import count_tokens
 from emberwatch.llm.tokenizing import Tokenizer
 from emberwatch.sources.table import Table
 from tests.compare import assert_same_rows
-from tests.llm.texts import documents, odd_documents, sample_texts
+from tests.llm.texts import documents, odd_documents, prose, sample_texts
 
 TOKENIZER = Tokenizer.named()
 LIBRARY = tokenizers.Tokenizer.from_file(TOKENIZER.path)
@@ -31,6 +32,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(texts):
     assert TOKENIZER.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == wanted
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+    for text in map(prose, range(9)):
+        wanted = LIBRARY.encode(text, add_special_tokens=False).ids
+        assert TOKENIZER.encode(pa.array([text])).to_pylist() == [wanted]
+
+
 def test_other_kinds_of_tokenizer():
     texts = ["Hello,  wörld.\n", ""]
     words, pieces = Tokenizer.named("word_bpe_49k.json"), Tokenizer.named("piece_bpe_32k.model")
