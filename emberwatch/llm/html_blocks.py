@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from emberwatch.llm.furniture import furniture_words, is_label
+
 # A comment, an element whose content is not page text, a tag, or a declaration.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -16,6 +18,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_NUMBER = re.compile(r"[0-9]+")
 
 # Elements that lie within a line of text.
 _INLINE = frozenset(
@@ -37,12 +40,18 @@ _IMPLIED_ENDS = {
 }
 # Elements that lay a page out. Without a class, only their place tells them apart.
 _LAYOUT = frozenset({"article", "div", "table", "td", "tr"})
+# Elements that box other blocks in, and elements in which a box's label may stand.
+_BOXES = frozenset({"div", "section"})
+_LABEL_HOLDERS = _BOXES | {"h2", "h3", "h4", "h5", "h6", "p"}
 _LINK_BLOCK_SHARE = 0.8
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the page's root, with totals over the text that lies directly at its end."""
+    """A path from the page's root, with totals over what lies directly at its end.
+
+    ``first`` and ``last`` are the places of its blocks among those of the page.
+    """
 
     tag: str
     names: str = ""
@@ -52,9 +61,21 @@ class TagPath:
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
+    inputs: int = 0
+    first: int = 0
+    last: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
+@dataclass(slots=True)
+class _Element:
+    """An open element. It has no path if its content is not read."""
+
+    tag: str
+    path: TagPath | None
+    blocks_before: int
+
+
 class Page:
     """A page's ``title``, its ``paths``, parents first, and its ``blocks`` of text in order."""
 
@@ -63,12 +84,13 @@ class Page:
         self.paths = [TagPath("body", elements=1)]
         self.blocks: list[tuple[TagPath, str]] = []
         self._punctuation = punctuation
-        # The open elements, each with its path; None where the content is not shown.
-        self._open: list[tuple[str, TagPath | None]] = [("", self.paths[0])]
+        self._open = [_Element("", self.paths[0], 0)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_length = 0
-        self._in_link = self._after_break = False
+        # How many elements were open when the present link began; 0 outside links.
+        self._link_depth = 0
+        self._after_break = False
 
         position = 0
         for found in _MARKUP.finditer(markup):
@@ -93,28 +115,36 @@ class Page:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(written)}
         if tag not in _INLINE:
             self._end_block()
-            while self._open[-1][0] in _IMPLIED_ENDS.get(tag, {"p"}):
+            while self._open[-1].tag in _IMPLIED_ENDS.get(tag, {"p"}):
                 self._pop()
+        parent = self._open[-1].path
+        if tag == "input" and parent and attributes.get("type") != "hidden":
+            parent.inputs += 1
         if tag in _VOID or (tag in _UNREAD and written.endswith("/")):
             return
-        if tag in _UNREAD or _is_hidden(attributes) or self._open[-1][1] is None:
+        if tag in _UNREAD or _is_hidden(attributes) or parent is None:
             self._push(tag, None)
         elif tag == "a":
-            self._in_link = "href" in attributes
+            self._link_depth = len(self._open) if "href" in attributes else 0
         elif tag not in _INLINE:
-            names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).strip()
+            names = _names(tag, attributes)
             place = len(self.paths) if tag in _LAYOUT and not names else None
-            self._push(tag, self._step(self._open[-1][1], tag, names, place))
+            self._push(tag, self._step(parent, tag, names, place))
+        elif furniture_words(_names(tag, attributes)) and self._is_between_blocks():
+            self._push(tag, None)
 
     def _end(self, tag: str) -> None:
         is_open = self._open_tags[tag] > 0
         if is_open and tag not in _INLINE:
             self._end_block()
-        if tag in ("a", "p", "li", "nav", "td"):
-            self._in_link = False
+        if tag == "a":
+            self._link_depth = 0
         while is_open and self._pop() != tag:
             pass
 
+    def _is_between_blocks(self) -> bool:
+        return not self._texts and self._open[-1].tag in _BOXES | {"article", "main"}
+
     def _break_line(self) -> None:
         """One line break is white space; two in a row end the block."""
         if self._after_break:
@@ -123,18 +153,23 @@ class Page:
         self._after_break = True
 
     def _add_text(self, written: str) -> None:
-        if written and self._open[-1][1] is not None:
+        is_indentation = not self._texts and written.isspace()
+        if written and not is_indentation and self._open[-1].path:
             text = _decoded(written)
             self._texts.append(text)
             self._after_break &= text.isspace()
-            if self._in_link:
+            if self._link_depth:
                 self._link_length += len(" ".join(text.split())) + 1
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            path = next(path for _, path in reversed(self._open) if path is not None)
+            if is_label(text):
+                self._set_labelled_aside()
+            path = next(element.path for element in reversed(self._open) if element.path)
             if self._link_length >= _LINK_BLOCK_SHARE * len(text):
                 path = self._step(path, "a", "", None)
+            path.last = len(self.blocks)
+            path.first = path.first if path.blocks else path.last
             path.blocks += 1
             path.length += len(text)
             path.link_length += min(self._link_length, len(text))
@@ -142,6 +177,19 @@ class Page:
             self.blocks.append((path, text))
         self._texts, self._link_length, self._after_break = [], 0, False
 
+    def _set_labelled_aside(self) -> None:
+        """File the label that ends here as an aside, with the box that it opens, if any."""
+        own = self._open[-1]
+        if not own.path or own.tag not in _LABEL_HOLDERS or own.blocks_before < len(self.blocks):
+            return
+        box = self._open[-2]
+        opens_box = box.tag in _BOXES and box.blocks_before == len(self.blocks)
+        labelled = [box, own] if opens_box and own.tag not in _BOXES else [own]
+        parent = labelled[0].path.parent
+        for element in labelled:
+            element.path.elements -= 1
+            element.path = parent = self._step(parent, element.tag, "aside", None)
+
     def _step(self, parent: TagPath, tag: str, names: str, place: int | None) -> TagPath:
         if (path := parent.children.get((tag, names, place))) is None:
             path = parent.children[tag, names, place] = TagPath(tag, names, parent)
@@ -150,15 +198,27 @@ class Page:
         return path
 
     def _push(self, tag: str, path: TagPath | None) -> None:
-        self._open.append((tag, path))
+        self._open.append(_Element(tag, path, len(self.blocks)))
         self._open_tags[tag] += 1
 
     def _pop(self) -> str:
-        tag, _ = self._open.pop()
+        tag = self._open.pop().tag
         self._open_tags[tag] -= 1
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return tag
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """The classes, id and role. Ids that only number a series, as of paragraphs, are made alike."""
+    if not attributes:
+        return ""
+    classes, own, role = (attributes.get(key, "") for key in ("class", "id", "role"))
+    if classes or tag not in _LAYOUT:
+        own = _NUMBER.sub("", own)
+    return f"{classes} {own} {role}".strip()
+
+
 def _decoded(written: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written))
 

@@ -1,51 +1,45 @@
 """The main text of web pages, by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 Text length and punctuation are added up per root-to-leaf tag path of a page. The totals and their
-ratios per block are fused into one score per path, the scores are smoothed over neighbouring
-paths, and the blocks of every path that reaches a threshold are the main text. A one-word
-paragraph thus stays with its long siblings, and a long advert goes.
+ratios per block are fused into one score per path, the scores are smoothed over neighbours in the
+tree and in page order, and the blocks of every path that reaches a threshold are the main text. A
+one-word paragraph thus stays with its long siblings, and a long advert goes.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.llm.corpus import whole_text
+from emberwatch.llm.furniture import FURNITURE_TAGS, furniture_words
 from emberwatch.llm.html_blocks import Page, TagPath
 from emberwatch.llm.tasks import Columns, derive
 
 THRESHOLD = 0.5
 PUNCTUATION = ".,;:!?。，、！？"
 
-# Elements, and words in classes, ids and roles, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner"
-    " breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo"
-    " cookie cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead"
-    " menu modal nav navbar navigation newsletter notice pager pagination popup promo rail"
-    " recommended related replies reply responses share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar trending widget".split()
-)
-# A class such as "has-sidebar" describes what is near the element, not the element itself.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|category|tag)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _RUNNING_TEXT = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _TABLE_PARTS = frozenset({"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"})
+_LEAD_NAME = re.compile(r"\b(?:abstract|deck|intro|lead|lede|standfirst|subtitle|summary)\b")
 
 # The share of a score that smoothing passes across an element that groups other elements.
 _WITHIN_ARTICLE = 0.85
 _INTO_PLAIN_GROUP = 0.8
 _INTO_NAMED_PART = 0.65
 _ACROSS_BORDER = 0.3
-# What a path gains for being the headline, or for having the tags of the best path beside it.
+# What a path gains for having the tags of the best path beside it, within so many steps.
 _KINSHIP = 0.45
 _KINSHIP_STEPS = 3
+# What a path gains for its place in page order: as the headline, the lead or an insert in the body.
+_IN_FLOW = 0.5
+# A lead's blocks are at least this long, as a share of those of the best path.
+_LEAD_LENGTH = 0.4
+_MAX_FORM_BLOCKS = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -75,19 +69,25 @@ class _PathTree:
     def __init__(self, page: Page) -> None:
         paths = self._paths = page.paths
         self._titled = _heading_in_title(page)
-        self._blocks_below = Counter({path: path.blocks for path in paths})
-        self._prose_below = Counter({path: path.length - path.link_length for path in paths})
+        self._blocks_below = {path: path.blocks for path in paths}
+        self._links_below = {path: path.blocks * (path.tag == "a") for path in paths}
+        self._prose_below = {path: path.length - path.link_length for path in paths}
         self._above_title = {path for path in paths if path.tag in ("h1", "main")}
         self._above_title.add(self._titled)
         for path in reversed(paths[1:]):
-            self._blocks_below[path.parent] += self._blocks_below[path]
-            self._prose_below[path.parent] += self._prose_below[path]
+            for below in (self._blocks_below, self._links_below, self._prose_below):
+                below[path.parent] += below[path]
             if path in self._above_title:
                 self._above_title.add(path.parent)
+        self._parts = Counter(path.parent for path in paths if self._blocks_below[path])
         self._in_article: set[TagPath] = set()
         self._marks = {paths[0]: frozenset[str]()}
+        # The element in which a path's paragraphs, lists or tables lie.
+        self._box = {paths[0]: paths[0]}
         for path in paths[1:]:
             self._marks[path] = self._marks[path.parent] | self._furniture_marks(path)
+            is_text = path.tag in _RUNNING_TEXT or path.tag in _TABLE_PARTS or path.tag == "a"
+            self._box[path] = self._box[path.parent] if is_text else path
             if path.parent.tag == "article" or path.parent in self._in_article:
                 self._in_article.add(path)
 
@@ -102,11 +102,36 @@ class _PathTree:
         fused = {path: self._fused(path) * (0.1 + near_headline[path]) for path in candidates}
         best = max(fused, key=fused.get)
         near_best = self._closeness(best)
-        kin = self._kin(best, max(headlines, key=near_best.get, default=None))
-        return {
-            path: near_best[path] + _KINSHIP * (path in kin) + 0.5 * fused[path] / fused[best]
-            for path in candidates
-        }
+        headline = max(headlines, key=near_best.get, default=None)
+        body = self._twins(best, headline)
+        stretch = range(min(path.first for path in body), max(path.last for path in body))
+        scores = {}
+        for path in candidates:
+            in_flow = (
+                path is headline
+                or (path.first < stretch.start and self._is_lead(path, headline, best))
+                or (path.first in stretch and self._is_insert(path, best))
+            )
+            gain = _IN_FLOW if in_flow else _KINSHIP * (path in body)
+            scores[path] = near_best[path] + gain + 0.5 * fused[path] / fused[best]
+        return self._shared_within_boxes(scores, body, stretch)
+
+    def _shared_within_boxes(
+        self, scores: dict[TagPath, float], body: set[TagPath], stretch: range
+    ) -> dict[TagPath, float]:
+        """Let the headings, lists and links among a series of paragraphs share its score."""
+        of_box: Counter[TagPath] = Counter()
+        for path, score in scores.items():
+            if path.tag == "p" and (path.blocks > path.parent.elements or path in body):
+                of_box[path.parent] = max(of_box[path.parent], score)
+        shared = dict(scores)
+        for path, box in self._box.items():
+            if path in scores and box is not path:
+                shared[path] = max(scores[path], of_box[box])
+            elif path.tag == "a" and box is not path.parent and not self._marks[path]:
+                is_paragraph = path.parent.tag == "p" and path.first in stretch
+                shared[path] = scores.get(path.parent, of_box[box] * is_paragraph)
+        return shared
 
     def _fused(self, path: TagPath) -> float:
         """Text per element that groups it, times the root of text and of punctuation per block."""
@@ -118,43 +143,74 @@ class _PathTree:
         punctuation_ratio = (path.punctuation + 0.5) / (path.blocks + 1)
         return prose / group.elements * (text_ratio * punctuation_ratio) ** 0.5
 
-    def _kin(self, best: TagPath, headline: TagPath | None) -> set[TagPath]:
-        """The headline, and the paths that differ from the best one only in names.
+    def _twins(self, best: TagPath, headline: TagPath | None) -> set[TagPath]:
+        """The best path, and those that differ from it only in names.
 
         They are sought within the smallest element that holds the best path, the headline and
         several blocks.
         """
-        above_headline, path = set(), headline
-        while path:
-            above_headline.add(path)
-            path = path.parent
         top, tags = best, []
-        above_headline = above_headline or set(self._paths)
+        above_headline = set(_upwards(headline) if headline else self._paths)
         while top.parent and (self._blocks_below[top] < 2 or top not in above_headline):
             tags.append(top.tag)
             top = top.parent
         if len(tags) > _KINSHIP_STEPS or not top.parent:
-            return {headline}
+            return {best}
         twins = [top]
         for tag in reversed(tags):
             twins = [path for twin in twins for path in twin.children.values() if path.tag == tag]
-        return {headline, *twins}
+        return {twin for twin in twins if twin.blocks and self._may_be_content(twin)}
+
+    def _is_lead(self, path: TagPath, headline: TagPath | None, best: TagPath) -> bool:
+        """Whether a path ahead of the body is prose that follows the headline."""
+        if headline is None or path.first < headline.first:
+            return False
+        is_long = path.length / path.blocks >= _LEAD_LENGTH * best.length / best.blocks
+        is_beside = path.parent in (self._box[headline], self._box[headline].parent)
+        return (path.tag == "p" and is_beside and is_long) or bool(_LEAD_NAME.search(path.names))
+
+    def _is_insert(self, path: TagPath, best: TagPath) -> bool:
+        """Whether a path within the body is a heading, list, table or such in a mere wrapper."""
+        box = self._box[path]
+        if box is path or (path.tag == "p" and box is path.parent):
+            return False
+        return (self._parts[box] == 1 and not box.blocks) or box is self._box[best].parent
 
     def _may_be_content(self, path: TagPath) -> bool:
-        if _block_tag(path) in _HEADINGS:
-            return self._marks[path] <= ({"header"} if path in self._in_article else set())
-        return not self._marks[path] and path.tag != "a"
+        marks = self._marks[path]
+        if _block_tag(path) not in _HEADINGS:
+            return not marks and path.tag != "a"
+        if marks != {"header"} or path in self._in_article:
+            return marks <= {"header"}
+        if path not in self._above_title:
+            return False
+        # Unlike an article's header, the site's lies at the top of the tree or holds a menu.
+        header = next(above for above in _upwards(path) if not self._marks[above.parent])
+        return header.parent is not self._paths[0] and not self._links_below[header]
 
     def _furniture_marks(self, path: TagPath) -> frozenset[str]:
-        words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", path.names)))
-        marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS & {path.tag}
+        marks = furniture_words(path.names) | FURNITURE_TAGS & {path.tag}
+        is_above_title = path in self._above_title
         share = self._prose_below[path] / (1 + self._prose_below[self._paths[0]])
-        if path.tag == "form" or path.tag not in _FURNITURE_TAGS:
+        if not marks:
+            return marks if is_above_title or share > 0.9 else self._marks_by_content(path)
+        if path.tag == "form" or path.tag not in FURNITURE_TAGS:
             # Some sites wrap the whole page in a form, or in an element named after its layout.
-            if (path in self._above_title and share > 0.4) or (path.tag == "form" and share > 0.9):
+            if (is_above_title and share > 0.4) or (path.tag == "form" and share > 0.9):
                 return frozenset()
         return marks
 
+    def _marks_by_content(self, path: TagPath) -> frozenset[str]:
+        """A box of links under a heading is a menu, and a few lines around an input are a form."""
+        if path.tag not in ("div", "section"):
+            return frozenset()
+        blocks, links = self._blocks_below[path], self._links_below[path]
+        headings = sum(child.blocks for child in path.children.values() if child.tag in _HEADINGS)
+        if links > headings and links + headings == blocks:
+            return frozenset({"menu"})
+        is_form = path.inputs >= path.elements and blocks <= _MAX_FORM_BLOCKS * path.elements
+        return frozenset({"form"} if is_form else ())
+
     def _closeness(self, origin: TagPath) -> dict[TagPath, float]:
         """The smoothing kernel: 1 at the origin, and less beyond each element on the way."""
         closeness, path = {origin: 1.0}, origin
@@ -192,5 +248,11 @@ def _heading_in_title(page: Page) -> TagPath | None:
     return next((path for path, text in headings if len(text) >= half and text in page.title), None)
 
 
+def _upwards(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
+        yield path
+        path = path.parent
+
+
 def _block_tag(path: TagPath) -> str:
     return path.parent.tag if path.tag == "a" else path.tag

@@ -3,6 +3,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from emberwatch.llm.main_text import extract_main_text, main_text
 from emberwatch.llm.queries import page_texts
@@ -33,8 +35,35 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<tr><td><p>Terms.<p>More.</table>",
     "inside a form": f"<form><nav>{MENU}</nav><div class=story><h1>Title</h1>{BODY}</div></form>",
     "cut short": f'<article><h1>Title</h1>{BODY}<a href="/unfinished',
+    "header outside an article": f"<main><header><h1>Title</h1></header>{BODY}</main>",
+    "misleading classes": f"<h1>Title</h1><div class='text ad-free comments-open'>{BODY}</div>",
+    "unclosed link": f"<ul><li><a href=/>Home</ul><div><h1>Title</h1>{BODY}</div>",
+    "lead": f"<div class=a><h1>Title</h1>{BODY.replace('<h2>', '<div class=b><h2>')}</div></div>"
+    f"<div class=c><p>{NOISE}</div>",
+    "sections with ids": f"<div class=a><h1>Title</h1><section id=one><p>{FIRST}</section>"
+    "<section id=two><h2>Part</h2><p>Yes.<ul><li>one<li>two</ul></section>"
+    f"<section id=three><p>{SECOND}<p>{THIRD}</section></div><div class=c><p>{NOISE}</div>",
 }
 
+# What may stand between two paragraphs of an article, with the blocks that belong to the article.
+INSERTS = {
+    f"<p><a href=/x>{THIRD}</a></p>": [THIRD],
+    "<div class=q><table><tr><td>a<td>1</table></div>": ["a", "1"],
+    "<div class=q><pre><span class=comment># one</span> x</pre></div>": ["# one x"],
+    "<table><tr><th>Comments<td>none</table>": ["Comments", "none"],
+    "<section><h2>Related work</h2></section>": ["Related work"],
+    f"<section><h3>4 Comments</h3><ol>{f'<li>Reader says:<p>{NOISE}' * 4}</ol></section>": [],
+    "".join(f"<div id=k{no} class=q><b>Reader</b><p>{NOISE}</div>" for no in range(4)): [],
+    f"<div class=q><span>Advertisement</span><p>{NOISE}</div>": [],
+    "<span class=byline>By <span>someone</span> else</span>": [],
+    f"<div class=q><h3>More from us</h3>{MENU}</div>": [],
+    "<div class=q><p>Get our letter, every week.</p><input type=email></div>": [],
+}
+
+FRAGMENTS = "a article div h1 h2 header input li main p section span table td title".split()
+FRAGMENTS = [form.format(tag) for tag in FRAGMENTS for form in ("<{}>", "</{}>", "<{} class=ad>")]
+FRAGMENTS += ["<a href=x>", "<br>", "<b hidden>", "Comments", "Some words.", " ", "&nbsp;"] * 3
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
@@ -44,6 +73,21 @@ def test_the_article_is_found_in_any_layout(layout):
         assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("box", ["article", "div class=a"])
+@pytest.mark.parametrize("insert", INSERTS, ids=range(len(INSERTS)))
+def test_parts_of_the_article_stay_and_furniture_among_them_goes(box, insert):
+    markup = f"<{box}><h1>Title</h1><p id=p1>{FIRST}</p>{insert}<p id=p2>{SECOND}</p>"
+    assert main_text(markup).split("\n\n") == ["Title", FIRST, *INSERTS[insert], SECOND]
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=10, max_size=60).map("".join))
+def test_any_jumble_of_tags_gives_trimmed_blocks_without_markup(markup):
+    text = main_text(markup)
+    assert "<" not in text
+    assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_paragraphs_may_be_any_elements_with_names_of_their_own():
     paragraphs = [FIRST * 3, "Yes.", SECOND]
     body = "".join(f"<div class=p{no}>{text}</div>" for no, text in enumerate(paragraphs))
