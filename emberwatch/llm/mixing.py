@@ -58,15 +58,7 @@ def profile_documents(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     space. The topic is a MinHash bucket of the longer words: the more of them two documents share,
     the likelier they are to share it. It is null for a text without such words.
     """
-    words = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
-    split = with_column_once(docs.select("doc_id", "source", "lang", "text"), "words", words)
-
-    def topical_hash(word: Column) -> Column:
-        return F.when(F.octet_length(word) >= _TOPIC_WORD_BYTES, F.xxhash64(word))
-
-    bucket = F.pmod(F.array_min(F.transform("words", topical_hash)), F.lit(topics))
-    topic = F.concat(F.lit("topic"), bucket).alias("topic")
-    return split.select("doc_id", "source", "lang", topic, F.size("words").alias("n_tokens"))
+    return _profiles(docs, topics)
 
 
 def mix_documents(profiles: DataFrame, mixture: Mixture = Mixture(), seed: int = 0) -> DataFrame:
@@ -77,14 +69,21 @@ def mix_documents(profiles: DataFrame, mixture: Mixture = Mixture(), seed: int =
     document is drawn like the others of its cell. The draw is a hash of the seed and ``doc_id``,
     so it survives retries, and repeated rows all count and share their fate.
     """
-    margins = [F.coalesce(F.col(m).cast("string"), F.lit(UNKNOWN)).alias(m) for m in MARGINS]
-    tokens = F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens")
-    rows = checkpoint(profiles.select("doc_id", *margins, tokens))
-    cells = rake(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")), mixture)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
-    drawn = attach(rows, cells.select(*MARGINS, "probability"), MARGINS)
-    sampled = (draw < F.col("probability")).alias("sampled")
-    return drawn.select(*rows.columns, "probability", sampled)
+    rows = checkpoint(_filled(profiles.select("doc_id", *MARGINS, "n_tokens")))
+    return _drawn(rows, rake(_cells(rows), mixture), seed)
+
+
+def sample_documents(
+    docs: DataFrame, mixture: Mixture = Mixture(), seed: int = 0, topics: int = TOPICS
+) -> DataFrame:
+    """The rows that ``mix_documents`` draws by their profiles, with all their columns.
+
+    Texts are profiled once for raking and once more for the draw. Unlike joining the draws back
+    by id, that leaves every text where it is read, however many documents there are.
+    """
+    cells = rake(_cells(_filled(_profiles(docs, topics))), mixture)
+    rows = _filled(_profiles(docs, topics, F.struct("*").alias("row")))
+    return _drawn(rows, cells, seed).where("sampled").select("row.*")
 
 
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
@@ -106,6 +105,35 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     return cells.select(*MARGINS, "n_tokens", probability.alias("probability"))
 
 
+def _profiles(docs: DataFrame, topics: int, *carried: Column) -> DataFrame:
+    given = docs.select(*carried, "doc_id", "source", "lang", "text")
+    split = with_column_once(given, "words", F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0))
+
+    def topical_hash(word: Column) -> Column:
+        return F.when(F.octet_length(word) >= _TOPIC_WORD_BYTES, F.xxhash64(word))
+
+    bucket = F.pmod(F.array_min(F.transform("words", topical_hash)), F.lit(topics))
+    profile = {"topic": F.concat(F.lit("topic"), bucket), "n_tokens": F.size("words")}
+    return split.withColumns(profile).drop("text", "words")
+
+
+def _filled(profiles: DataFrame) -> DataFrame:
+    margins = {m: F.coalesce(F.col(m).cast("string"), F.lit(UNKNOWN)) for m in MARGINS}
+    tokens = F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0))
+    return profiles.withColumns({**margins, "n_tokens": tokens})
+
+
+def _cells(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens"))
+
+
+def _drawn(profiles: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
+    rated = attach(profiles, cells.select(*MARGINS, "probability"), MARGINS)
+    sampled = (draw < F.col("probability")).alias("sampled")
+    return rated.select(*profiles.columns, "probability", sampled)
+
+
 def _with_goals(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``<margin>_goal``: the tokens wanted of the cell's value of each margin."""
     aimed = cells

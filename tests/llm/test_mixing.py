@@ -3,8 +3,16 @@ import random
 import pandas as pd
 import pytest
 
-from emberwatch.llm.mixing import MARGINS, Mixture, mix_documents, profile_documents
-from tests.llm.texts import odd_documents, table
+from emberwatch.llm.mixing import (
+    MARGINS,
+    Mixture,
+    mix_documents,
+    profile_documents,
+    sample_documents,
+)
+from emberwatch.session import checkpoint
+from tests.compare import assert_same_rows
+from tests.llm.texts import odd_documents, prose, table
 
 PROFILES = "doc_id bigint, source string, lang string, topic string, n_tokens bigint"
 DOCUMENTS = "doc_id bigint, text string, source string, lang string"
@@ -66,6 +74,20 @@ def test_odd_rows_are_drawn_like_others(spark):
     assert mix_documents(profile_documents(table(spark, [], DOCUMENTS))).isEmpty()
 
 
+@pytest.mark.usefixtures("like_large_data")
+def test_whole_documents_are_drawn_alike_without_a_shuffle(spark, capsys):
+    texts = [*odd_documents(), *((no, prose(no, 20)) for no in range(60))]
+    rows = [(*row, [None, "web", "web"][no % 3], "en") for no, row in enumerate(texts)]
+    docs, mixture = checkpoint(table(spark, rows, DOCUMENTS)), Mixture(max_sweeps=2)
+    mixed = mix_documents(profile_documents(docs), mixture, seed=7)
+    drawn = {row.doc_id for row in mixed.where("sampled").collect()}
+    sample = sample_documents(docs, mixture, seed=7)
+    assert 0 < len(drawn) < len(rows) and sample.dtypes == docs.dtypes
+    assert_same_rows(sample, [row for row in docs.collect() if row.doc_id in drawn])
+    sample.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_bad_settings_are_refused():
     for targets, share in (({}, 0), ({"host": {}}, 1), ({"lang": {"en": -1}}, 1)):
         with pytest.raises(ValueError):
