@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwatch.llm.corpus import stored, without
-from emberwatch.llm.mixing import mix_documents, profile_documents
+from emberwatch.llm.mixing import sample_documents
 from emberwatch.llm.packing import pack_documents
 from emberwatch.llm.personal_data import mask_personal_data
 from emberwatch.llm.quality import classify_quality
@@ -39,8 +39,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample of half the tokens in which sources, languages and topics are more even."""
-    docs = spread_selection(docs, "doc_id")
-    return without(docs, mix_documents(profile_documents(docs)).where(~F.col("sampled")))
+    return sample_documents(spread_selection(docs, "doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
