@@ -53,6 +53,17 @@ def lookup(
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the table's rows that have none of the ``keys``, if those are few.
+
+    The keys are measured and broadcast, so that a small batch does not shuffle a large table. With
+    many keys the table is returned whole.
+    """
+    if measured_bytes(keys) > BROADCAST_BYTES:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def with_mapped(
     rows: DataFrame, name: str, text: Column, mapping: Mapping[str, object], value_type: DataType
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from emberwatch.functions.inputs import is_scorable
 from emberwatch.functions.times import hour_start
 from emberwatch.model.scoring import BurnoutModel, score
 from emberwatch.operators.frames import spread, sums
+from emberwatch.operators.joins import narrowed_to
 from emberwatch.operators.records import message_records
 from emberwatch.schemas import (
     BIGINT,
@@ -99,7 +100,8 @@ class DepartmentRisk(Monitor):
         day = F.col("published_at").cast("date").alias("publish_date")
         # A shared account may send much of the traffic. It reaches the join as one row per day.
         senders = _with_tallies(messages).groupBy("employee_key", day).agg(*sums(_TALLIES.names))
-        departments = self._silver.read().select(EMPLOYEE_ID, "departamento")
+        keys = messages.select(F.col("employee_key").alias(EMPLOYEE_ID))
+        departments = narrowed_to(self._silver.read().select(EMPLOYEE_ID, "departamento"), keys)
         placed = senders.join(departments, F.col("employee_key") == F.col(EMPLOYEE_ID), "left")
         is_known = F.col(EMPLOYEE_ID).isNotNull()
         return self._days.add(placed.withColumn("known_employee", is_known), commit)

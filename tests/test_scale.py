@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberwatch.errors import TooLargeError
+from emberwatch.operators import joins
 from emberwatch.operators.frames import collect_bounded, spread, spread_selection
-from emberwatch.operators.joins import MAX_INLINE_ENTRIES, lookup, with_mapped
+from emberwatch.operators.joins import MAX_INLINE_ENTRIES, lookup, narrowed_to, with_mapped
 from emberwatch.operators.keyed import first_per_key
 from emberwatch.plans.catalog import PLANS
 from emberwatch.schemas import INT
@@ -51,6 +52,14 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed):
         assert len({task for key, task in places if key == hot}) >= 4
 
 
+def test_a_table_is_narrowed_in_place_to_few_keys_only(spark, skewed, plan_of, monkeypatch):
+    table, keys = spark.range(2000).toDF("key"), skewed.where("id < 9").select("key")
+    assert_same_rows(narrowed_to(table, keys), [(2,), (5,), (8,)])
+    assert "hashpartitioning" not in plan_of(narrowed_to(table, keys))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert narrowed_to(table, keys) is table
+
+
 @pytest.mark.parametrize("size", [0, MAX_INLINE_ENTRIES, MAX_INLINE_ENTRIES + 1])
 def test_mapping_of_any_size(spark, size):
     mapping = {str(key): -key for key in range(size)}
